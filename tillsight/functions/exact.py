@@ -41,7 +41,7 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 def round_ratio(numerator: Column, denominator: Column, digits: int) -> Column:
     """Round the true quotient of two exact numbers; null unless the denominator is positive.
 
-    Decimal division rounds on its own, and rounding that again moves values that lie just beside
+    A decimal quotient is already rounded, and rounding it again moves values that lie just beside
     a half. The remainder above the last even step decides instead.
     """
     scaled = numerator.cast("decimal(38,6)") * 10**digits

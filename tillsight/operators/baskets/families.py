@@ -12,7 +12,8 @@ from tillsight.sources.storage import materialize
 def product_families(pair_rules: DataFrame, lines: DataFrame) -> DataFrame:
     """Each linked code with its family, named after its smallest code, and the family's revenue."""
     ends = ("antecedent", "consequent")
-    links = pair_rules.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).distinct()
+    high, low = F.greatest(*ends).alias("high"), F.least(*ends).alias("low")
+    links = pair_rules.select(high, low).distinct()
     degrees = _both_ways(links).groupBy("node").agg(F.count("*").alias("n_links"))
     sales = lines.select(F.col("stock_code").alias("node"), "revenue")
     revenue = sales.groupBy("node").agg(money_sum("revenue").alias("revenue"))
@@ -30,7 +31,7 @@ def product_families(pair_rules: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges ``high`` > ``low`` with the smallest node it reaches, its ``root``.
+    """Each ``node`` of the edges ``high`` > ``low``, with the smallest it reaches as ``root``.
 
     Alternating star contraction (Kiveris et al. 2014) needs few passes even for long chains, never
     adds edges, and runs until every component is one star. Neighbours are only ever reduced to

@@ -55,8 +55,9 @@ def frequent_items(baskets: Baskets, needed: Column, pair_share: float = 0.0) ->
     deferred = (F.col("size_class") >= _LARGE_SIZE_CLASS) & (
         F.col("from_class") <= F.col("pair_needs") * exact(_MAX_DEFERRED_SHARE)
     )
+    deferred_class = F.when(deferred, F.col("size_class")).otherwise(_NO_SIZE_CLASS)
     items = sizes.groupBy(*ITEM, "n_baskets", "count", "pair_needs").agg(
-        F.min(F.when(deferred, F.col("size_class")).otherwise(_NO_SIZE_CLASS)).alias("deferred_from"),
+        F.min(deferred_class).alias("deferred_from"),
         F.max(F.when(deferred, F.col("from_class")).otherwise(0)).alias("n_deferred"),
     )
     return materialize(items)
@@ -69,7 +70,7 @@ def frequent_pairs(baskets: Baskets, items: DataFrame) -> DataFrame:
     a pair needs, so each true partner also shows up in its other, smaller baskets. Only partners
     seen there often enough to still qualify are then looked up in the deferred ones.
     """
-    partners = items.select("market", F.col("item").alias("partner"), F.col("count").alias("theirs"))
+    partners = items.selectExpr("market", "item AS partner", "count AS theirs")
     is_commoner = (F.col("theirs") > F.col("count")) | (
         (F.col("theirs") == F.col("count")) & (F.col("partner") > F.col("item"))
     )
@@ -126,8 +127,8 @@ def describe_itemsets(counted: DataFrame) -> DataFrame:
 
 def frequent_itemsets(lines: DataFrame, settings: BasketSettings = DEFAULTS) -> DataFrame:
     """The sets of up to ``max_items`` codes that are in at least ``min_support`` of all baskets."""
-    needed = count_needed(settings.min_support)
-    return describe_itemsets(mine_itemsets(pack_baskets(lines, settings), needed, settings.max_items))
+    baskets, needed = pack_baskets(lines, settings), count_needed(settings.min_support)
+    return describe_itemsets(mine_itemsets(baskets, needed, settings.max_items))
 
 
 def approx_frequent_pairs(

@@ -32,30 +32,33 @@ def maximal_itemsets(lines: DataFrame, settings: BasketSettings = BasketSettings
     needed = count_needed(settings.min_support, settings.min_transactions)
     items = frequent_items(baskets, needed)
     pairs = materialize(frequent_pairs(baskets, items))
-    heads = items.select("market", F.array("item").alias("head"), F.col("count").alias("head_count"))
-    extensions = pairs.withColumn("head", F.slice("itemset", 1, 1)).join(heads, _HEAD)
-    found = [pairs]
-    while not (probes := materialize(_next_probes(extensions, pairs))).isEmpty():
-        frequent = materialize(baskets.count(probes).filter(F.col("count") >= needed))
-        found.append(frequent.select(*COUNTED))
-        finished = frequent.filter("is_whole_tail").select(*_HEAD)
-        extensions = frequent.join(finished, _HEAD, "left_anti")
-    return describe_itemsets(_without_subsets(stack(*found)))
+    singles = items.selectExpr("market", "array(item) AS head", "count AS head_count")
+    extensions = pairs.withColumn("head", F.slice("itemset", 1, 1)).join(singles, _HEAD)
+    found = []
+    while True:
+        heads = materialize(_next_heads(extensions, pairs))
+        found.append(heads.withColumnsRenamed({"head": "itemset", "head_count": "count"}))
+        growing = heads.filter(F.size("tail") > 0)
+        if growing.isEmpty():
+            return describe_itemsets(_without_subsets(stack(*found).select(*COUNTED)))
+        frequent = materialize(baskets.count(_probes(growing)).filter(F.col("count") >= needed))
+        finished = frequent.filter("is_whole_tail")
+        found.append(finished)
+        extensions = frequent.join(finished.select(*_HEAD), _HEAD, "left_anti")
 
 
-def _next_probes(extensions: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The sets to count next, given the frequent extensions of each head by one item.
+def _next_heads(extensions: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Turn the frequent extensions of each head by one item into heads of their own.
 
-    Each extension becomes a head. Its tail is the later extensions of the same head that pair
-    with it frequently. An item that is in every basket of its head joins all of that head's sets
-    at once, instead of doubling them.
+    A new head's tail is the later extensions of the same old head that pair with it frequently.
+    An item that is in every basket of the old head joins all its new heads at once, instead of
+    doubling them.
     """
     item, itemset = F.col("item"), F.col("itemset")
     is_constant = F.col("count") == F.col("head_count")
     constants = F.collect_list(F.when(is_constant, item)).over(Window.partitionBy(*_HEAD))
-    extensions = extensions.withColumn("item", F.element_at(itemset, -1)).withColumn(
-        "constants", F.sort_array(constants)
-    )
+    extensions = extensions.withColumn("item", F.element_at(itemset, -1))
+    extensions = extensions.withColumn("constants", F.sort_array(constants))
     links = pairs.select("market", F.explode(F.array(itemset, F.reverse(itemset))).alias("link"))
     varying = extensions.filter(~is_constant)
     siblings = varying.select(*_HEAD, item.alias("sibling"), F.col("count").alias("theirs"))
@@ -64,14 +67,16 @@ def _next_probes(extensions: DataFrame, pairs: DataFrame) -> DataFrame:
         .join(siblings, [*_HEAD, "sibling"])
         .filter("count < theirs OR (count = theirs AND item < sibling)")
     )
-    # A set that absorbed constant items has not been recorded yet, even if its tail is empty.
-    absorbing = extensions.filter(F.size("constants") > 0)
-    new_head = F.concat("head", "constants", F.array_compact(F.array(F.when(~is_constant, item))))
-    heads = (
-        stack(tails, absorbing)
+    new_head = F.array_union(F.concat("head", "constants"), F.array(item))
+    return (
+        stack(tails, extensions)
         .groupBy("market", "n_baskets", new_head.alias("head"), F.col("count").alias("head_count"))
         .agg(F.sort_array(F.collect_list("sibling")).alias("tail"))
     )
+
+
+def _probes(heads: DataFrame) -> DataFrame:
+    """The sets to count next: each head with one item of its tail, and with all of it."""
     additions = F.array_union(F.transform("tail", lambda added: F.array(added)), F.array("tail"))
     return heads.withColumn("added", F.explode(additions)).select(
         *_HEAD,
@@ -95,6 +100,5 @@ def _without_subsets(found: DataFrame) -> DataFrame:
         & (F.size("itemset") < F.size("theirs"))
         & contains_all(F.col("theirs"), F.col("itemset"))
     )
-    return found.join(holders, is_within, "left_anti").withColumn(
-        "itemset", F.sort_array("itemset")
-    ).distinct()
+    largest = found.join(holders, is_within, "left_anti")
+    return largest.withColumn("itemset", F.sort_array("itemset")).distinct()

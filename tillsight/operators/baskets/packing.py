@@ -19,7 +19,8 @@ def list_baskets(lines: DataFrame) -> DataFrame:
     """The sorted codes of every invoice that has at least two."""
     # Removing repeats first spreads a huge invoice over all tasks, and leaves it a row per code.
     codes = lines.select("invoice", "stock_code").distinct()
-    invoices = codes.groupBy("invoice").agg(F.sort_array(F.collect_list("stock_code")).alias("items"))
+    items = F.sort_array(F.collect_list("stock_code"))
+    invoices = codes.groupBy("invoice").agg(items.alias("items"))
     return invoices.withColumn("n_items", F.size("items")).filter(F.col("n_items") >= 2)
 
 

@@ -86,8 +86,9 @@ def describe_rules(rules: DataFrame, lines: DataFrame) -> DataFrame:
     codes = _code_facts(lines.join(members.select("stock_code"), "stock_code", "left_semi"))
 
     def label(side: str) -> Column:
-        on_side = F.when(F.array_contains(side, F.col("stock_code")), F.struct("stock_code", "label"))
-        return F.array_join(F.sort_array(F.collect_list(on_side))["label"], " + ")
+        on_side = F.array_contains(side, F.col("stock_code"))
+        labels = F.collect_list(F.when(on_side, F.struct("stock_code", "label")))
+        return F.array_join(F.sort_array(labels)["label"], " + ")
 
     return (
         members.join(codes, "stock_code")

@@ -29,9 +29,8 @@ _LEAD_LENGTH = 3
 
 def with_cost_ratio(table: DataFrame, costs: CostSettings = DEFAULTS) -> DataFrame:
     """Add the ratio of the first keyword found in the description, even inside a word."""
-    matches = (
-        F.when(F.col("lowered").contains(keyword), exact(share)) for keyword, share in costs.keywords
-    )
+    text = F.col("lowered")
+    matches = (F.when(text.contains(keyword), exact(share)) for keyword, share in costs.keywords)
     share = F.coalesce(*matches, exact(costs.default_ratio)).cast(RATIO)
     lowered = table.withColumn("lowered", F.lower("description"))
     return lowered.withColumn("estimated_cost_ratio", share).drop("lowered")
@@ -155,9 +154,8 @@ def _first_matching_rules(products: DataFrame, rules: DataFrame) -> DataFrame:
     """
     rules = rules.withColumn("lead", F.substring("keyword", 1, _LEAD_LENGTH))
     lead_lengths = rules.agg(F.collect_set(F.length("lead"))).first()[0] or [_LEAD_LENGTH]
-    fragments = (
-        F.regexp_extract_all("lowered", F.lit(f"(?s)(?=(.{{{length}}}))")) for length in lead_lengths
-    )
+    at_every_position = (f"(?s)(?=(.{{{length}}}))" for length in lead_lengths)
+    fragments = (F.regexp_extract_all("lowered", F.lit(pattern)) for pattern in at_every_position)
     return (
         products.withColumn("lowered", F.lower("description"))
         .withColumn("lead", F.explode(F.array_distinct(F.concat(*fragments))))

@@ -23,9 +23,12 @@ from tillsight.operators.forecasting.series import (
     with_calendar_features,
     with_lag_features,
 )
+from tillsight.operators.reports import stack
 from tillsight.settings import ForecastSettings
 from tillsight.sources.storage import materialize
 
+DEFAULTS = ForecastSettings()
+
 # Trees cannot take nulls. Scaled revenue is positive, so they can split this value off.
 _NO_LAG = -1.0
 _TRAINING_ROWS_PER_TASK = 50_000
@@ -33,17 +36,18 @@ _TRAINING_ROWS_PER_TASK = 50_000
 Predictor = Callable[[DataFrame], DataFrame]
 
 
-def boosted_forecast(series: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+def boosted_forecast(series: DataFrame, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """Predictions for each series' held-out weeks, beside the truth, and for its coming weeks."""
     n_weeks = F.col("n_weeks")
     n_lags = usable_lags(n_weeks)
+    first_held_out = n_lags + training_size(n_weeks - n_lags, settings)
     whole_series = Window.partitionBy("series_key")
     # A single week leaves nothing to train on; it then serves as its own scale.
     learnt_from = F.col("is_training") | (F.col("t") == 0)
     rows = materialize(
         with_lag_features(
             series.withColumn("n_weeks", F.count("*").over(whole_series).cast("int"))
-            .withColumn("is_training", F.col("t") < n_lags + training_size(n_weeks - n_lags, settings))
+            .withColumn("is_training", F.col("t") < first_held_out)
             .withColumn("scale", F.avg(F.when(learnt_from, F.col("revenue"))).over(whole_series))
         )
     )
@@ -57,11 +61,13 @@ def boosted_forecast(series: DataFrame, settings: ForecastSettings = ForecastSet
         "predicted",
     )
     coming = _walk_forward(rows.filter(F.col("t") == n_weeks - 1), predict, settings.horizon_weeks)
-    return held_out.unionByName(coming.withColumn("kind", F.lit("forecast")), True)
+    return stack(held_out, coming.withColumn("kind", F.lit("forecast")))
 
 
 def _with_inputs(rows: DataFrame) -> DataFrame:
-    scaled = {f"scaled_{lag}": F.coalesce(F.try_divide(lag, "scale"), F.lit(_NO_LAG)) for lag in LAGS}
+    scaled = {
+        f"scaled_{lag}": F.coalesce(F.try_divide(lag, "scale"), F.lit(_NO_LAG)) for lag in LAGS
+    }
     names = ["t", *calendar_features(F.col("week_start")), *scaled]
     described = with_calendar_features(rows).withColumns(scaled)
     return VectorAssembler(inputCols=names, outputCol="features").transform(described)
@@ -103,9 +109,8 @@ def _walk_forward(last_weeks: DataFrame, predict: Predictor, horizon: int) -> Da
         extended = F.array_append("values", F.col("predicted"))
         predicted = predict(state.withColumns(one_week_on))
         state = predicted.withColumn("values", extended).select(*state.columns)
-    steps = state.select(
-        "*", F.posexplode(F.reverse(last_values(F.col("values"), horizon))).alias("back", "predicted")
-    )
+    newest_first = F.reverse(last_values(F.col("values"), horizon))
+    steps = state.select("*", F.posexplode(newest_first).alias("back", "predicted"))
     return steps.select(
         "series_key",
         (F.col("week_start") - F.col("back") * 7).alias("week_start"),

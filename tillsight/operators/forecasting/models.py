@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.forecasting import solvers
 from tillsight.operators.forecasting.series import calendar_features, future_week, training_size
+from tillsight.session import fixed_partitions
 from tillsight.settings import ForecastSettings
 
 # The solvers travel with the tasks, so executors need not have this package installed.
@@ -95,7 +96,8 @@ def ridge(weeks: Column, revenues: Column, steps: Column, settings: ForecastSett
         for rows in solvers.equal_length_stacks(targets):
             values = np.stack(targets.values[rows])
             features = np.stack(past.values[rows]).reshape(*values.shape, -1)
-            for row, slopes, intercept in zip(rows, *solvers.ridge_lines(features, values, penalty)):
+            fitted = solvers.ridge_lines(features, values, penalty)
+            for row, slopes, intercept in zip(rows, *fitted):
                 path = future.values[row].reshape(-1, len(slopes)) @ slopes + intercept
                 paths[row] = np.maximum(path, 0)
         return pd.Series(paths, dtype=object)
@@ -117,15 +119,16 @@ def ridge(weeks: Column, revenues: Column, steps: Column, settings: ForecastSett
 
 def spread_for_fitting(histories: DataFrame) -> DataFrame:
     """Use every core, however few bytes the series take, and put equal lengths side by side."""
-    partitions = int(histories.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = fixed_partitions(histories.sparkSession)
     return histories.repartition(partitions, "series_key").sortWithinPartitions("n_weeks")
 
 
 def forecast_weeks(histories: DataFrame, path: Column) -> DataFrame:
     """One row per element of a forecast: ``step``, its week's dates and ``forecast_revenue``."""
     steps = histories.select("*", F.posexplode(path).alias("step", "forecast_revenue"))
-    monday = future_week(F.col("weeks"), F.col("step") + 1)
-    return steps.withColumns({"step": F.col("step") + 1, "week_start": monday, "week_end": monday + 6})
+    step = F.col("step") + 1
+    monday = future_week(F.col("weeks"), step)
+    return steps.withColumns({"step": step, "week_start": monday, "week_end": monday + 6})
 
 
 def moving_average_forecast(
@@ -139,7 +142,8 @@ def moving_average_forecast(
 def holt_winters_forecast(histories: DataFrame, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """One row per series with its smoothing fit and forecast; short ones get the moving average."""
     revenues, steps = F.col("revenues"), F.lit(settings.horizon_weeks)
-    fitted = spread_for_fitting(histories).withColumn("fit", holt_winters(revenues, steps, settings))
+    fit = holt_winters(revenues, steps, settings)
+    fitted = spread_for_fitting(histories).withColumn("fit", fit)
     path = F.col("fit.forecast")
     return fitted.select(
         "series_key",

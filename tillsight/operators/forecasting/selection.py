@@ -109,7 +109,8 @@ def _relative_error(model: str) -> Column:
         return F.when(actual > 0, F.abs(predicted - actual) / actual)
 
     error = models.mean_of(F.array_compact(F.zip_with(model, "held_out", miss)))
-    return F.when(error < _NEGLIGIBLE_ERROR, 0.0).when(is_finite(error), error).otherwise(FAILED_SCORE)
+    scored = F.when(error < _NEGLIGIBLE_ERROR, 0.0).when(is_finite(error), error)
+    return scored.otherwise(FAILED_SCORE)
 
 
 def _with_winning_path(tested: DataFrame, settings: ForecastSettings) -> DataFrame:

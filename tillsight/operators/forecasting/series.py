@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import week_start
@@ -33,9 +33,10 @@ def weekly_series(lines: DataFrame, total: bool = True, products: bool = True) -
 
 
 def histories(series: DataFrame) -> DataFrame:
-    """One row per series: ``n_weeks``, and its ``weeks`` and ``revenues`` as arrays in time order."""
+    """One row per series: ``n_weeks``, and arrays of its ``weeks`` and ``revenues`` in order."""
     points = F.sort_array(F.collect_list(F.struct("week_start", "revenue")))
-    return series.groupBy("series_key").agg(points.alias("points")).select(
+    gathered = series.groupBy("series_key").agg(points.alias("points"))
+    return gathered.select(
         "series_key",
         F.size("points").alias("n_weeks"),
         F.col("points.week_start").alias("weeks"),
@@ -95,5 +96,5 @@ def forecast_features(series: DataFrame) -> DataFrame:
     return with_lag_features(with_calendar_features(series))
 
 
-def _in_time():
+def _in_time() -> WindowSpec:
     return Window.partitionBy("series_key").orderBy("week_start")

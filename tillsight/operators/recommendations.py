@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.exact import MONEY, RATIO, exact, is_finite
+from tillsight.functions.exact import MONEY, RATIO, exact, is_finite, round_double
 from tillsight.operators.baskets.rules import LABELS, SIDES
 from tillsight.operators.ranking import rank
 from tillsight.operators.reports import stack
@@ -179,12 +179,11 @@ def priority(
     """A score out of 100 from the capped revenue impact, the confidence and the ease of acting."""
     share = F.try_divide(impact, full_marks)
     capped = F.when(share > 1, 1).when(share < 0, 0).otherwise(share)
-    weighted = (
+    return (
         capped * IMPACT_WEIGHT
         + confidence * CONFIDENCE_WEIGHT
         + actionability * ACTIONABILITY_WEIGHT
     )
-    return F.bround(weighted, 2)
 
 
 def score_proposals(actions: DataFrame) -> DataFrame:
@@ -192,7 +191,7 @@ def score_proposals(actions: DataFrame) -> DataFrame:
     full_marks = F.coalesce("impact_reference", F.lit(FULL_MARKS_IMPACT))
     guesses = (F.col("expected_revenue"), F.col("confidence"), F.col("actionability"), full_marks)
     score = priority(*(F.when(is_finite(guess), guess) for guess in guesses))
-    return actions.withColumn("priority_score", score)
+    return actions.withColumn("priority_score", round_double(score, 2))
 
 
 def bundle_recommendations(top_rules: DataFrame) -> DataFrame:
@@ -217,7 +216,8 @@ def replenishment_recommendations(products: DataFrame) -> DataFrame:
 
 def slow_stock_recommendations(products: DataFrame) -> DataFrame:
     """Clear overstocked slow sellers at no profit, given their stock risk."""
-    idle = products.filter("overstock_risk = 'HIGH' AND velocity_label = 'slow_moving'")
+    counted = products.dropna(subset="on_hand_units")
+    idle = counted.filter("overstock_risk = 'HIGH' AND velocity_label = 'slow_moving'")
     return _about_products(idle, SLOW_STOCK, F.lit(0), confidence=0.8)
 
 
@@ -275,7 +275,8 @@ def recommendation_feed(
 
 
 def _as_evidence(top_rules: DataFrame) -> DataFrame:
-    return top_rules.withColumnsRenamed({"position": "rule_position", "confidence": "rule_confidence"})
+    renamed = {"position": "rule_position", "confidence": "rule_confidence"}
+    return top_rules.withColumnsRenamed(renamed)
 
 
 def _about_rules(rules: DataFrame, action: Action, confidence: Column) -> DataFrame:
@@ -356,7 +357,7 @@ def _recommend(
             "rationale": F.lit(action.rationale),
             "recommended_action": F.format_string(action.advice, "subject"),
             "evidence": F.array(*evidence),
-            "priority_score": score,
+            "priority_score": F.bround(score, 2),
             "assumptions": F.lit([assumption]),
             "source_modules": F.lit(list(action.sources)),
         }

@@ -121,9 +121,9 @@ def profit_levers(economics: DataFrame, targets: DataFrame) -> DataFrame:
     """
     target = F.col("target_profit")
 
-    def entry(lever: Column, subject: Column, before: Column, gain: Column, after: Column) -> Column:
+    def entry(name: Column, subject: Column, before: Column, gain: Column, after: Column) -> Column:
         return F.struct(
-            lever.alias("lever"),
+            name.alias("lever"),
             subject.cast("string").alias("subject"),
             before.cast("double").alias("before"),
             gain.cast("double").alias("profit_impact"),
@@ -141,7 +141,7 @@ def profit_levers(economics: DataFrame, targets: DataFrame) -> DataFrame:
     return (
         targets.filter(is_finite(target) & (target > 0) & economics.exists())
         .withColumn("levers", levers.scalar())
-        .select("target_id", target, F.posexplode(F.array_append("levers", gap)).alias("at", "taken"))
+        .select("*", F.posexplode(F.array_append("levers", gap)).alias("at", "taken"))
         .filter(F.col("taken.before") < target)
         .select(
             "target_id",

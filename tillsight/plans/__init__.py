@@ -1,5 +1,5 @@
 """Ready-made jobs, by subject: each reads a data folder, applies operators and saves what it must.
 
 Every job is a function of ``(spark, data_dir, settings)`` that returns a DataFrame. Where SQL can
-state a job's result, a ``.sql`` file of the same name lies beside it, and the tests compare the two.
+state a job's result, a ``.sql`` file of the same name lies beside it; the tests compare the two.
 """

@@ -8,7 +8,6 @@ from tillsight.functions.exact import as_doubles
 from tillsight.operators import recommendations as actions
 from tillsight.operators.baskets.rules import LABELS, top_rules
 from tillsight.operators.economics import product_economics
-from tillsight.operators.findings import Findings
 from tillsight.operators.products import product_totals
 from tillsight.operators.seasonality import peak_periods
 from tillsight.operators.segments import rfm_segments, segment_summary
@@ -17,8 +16,8 @@ from tillsight.plans.inputs import (
     clean_lines,
     counted_stock,
     described_rules,
+    findings,
     publish,
-    stored_lines,
 )
 from tillsight.settings import Settings
 from tillsight.sources.profile_schema import FEED_OUTPUT
@@ -96,9 +95,8 @@ def recommendation_feed(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Save one ranked list of all recommended actions, with nested evidence, as JSON."""
-    counts = read_table(spark, data_dir, "stock_counts")
-    findings = Findings(stored_lines(spark, data_dir, settings), counts, settings)
-    return publish(findings.recommendations, FEED_OUTPUT, "json", settings)
+    feed = findings(spark, data_dir, settings).recommendations
+    return publish(feed, FEED_OUTPUT, "json", settings)
 
 
 def _report(found: DataFrame, *about: str) -> DataFrame:

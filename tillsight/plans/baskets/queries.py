@@ -48,7 +48,8 @@ def country_association_rules(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rules mined separately for every country."""
-    found = rules.country_association_rules(valid_lines(spark, data_dir, settings), settings.baskets)
+    lines = valid_lines(spark, data_dir, settings)
+    found = rules.country_association_rules(lines, settings.baskets)
     return found.drop("antecedent_count", "consequent_count")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.functions.exact import as_doubles
 from tillsight.operators import cleaning, inventory
 from tillsight.operators.baskets import rules
+from tillsight.operators.findings import Findings
 from tillsight.settings import Settings
 from tillsight.sources.files import save
 from tillsight.sources.storage import materialize, new_folder
@@ -50,6 +51,12 @@ def described_rules(spark: SparkSession, data_dir: str, settings: Settings) -> D
     return rules.describe_rules(mined, cleaning.clean_transactions(valid, settings.cleaning))
 
 
+def findings(spark: SparkSession, data_dir: str, settings: Settings) -> Findings:
+    """Every analysis of the history and the shelf counts, each computed when it is asked for."""
+    counts = read_table(spark, data_dir, "stock_counts")
+    return Findings(stored_lines(spark, data_dir, settings), counts, settings)
+
+
 def output_folder(spark: SparkSession, settings: Settings) -> str:
     """The folder that a job saves to."""
     return settings.output_dir or new_folder(spark, "output")

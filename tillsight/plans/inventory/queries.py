@@ -9,7 +9,6 @@ from tillsight.operators import inventory
 from tillsight.plans.inputs import DEFAULTS, clean_lines, counted_stock, publish
 from tillsight.settings import Settings
 from tillsight.sources.schemas import PRODUCT
-from tillsight.sources.tables import read_table
 
 
 def daily_demand(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

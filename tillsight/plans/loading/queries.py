@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,11 +10,10 @@ from tillsight.operators import cleaning, quality
 from tillsight.operators.incremental import CleanTable
 from tillsight.operators.reports import stack
 from tillsight.plans.inputs import DEFAULTS, clean_lines, output_folder, publish, raw_lines
-from tillsight.session import run_together
+from tillsight.plans.loading.ingest import load_exports, save_clean
 from tillsight.settings import Settings
-from tillsight.sources.exports import parse_records, well_formed_lines
+from tillsight.sources.exports import parse_records
 from tillsight.sources.files import save
-from tillsight.sources.storage import materialize
 from tillsight.sources.tables import read_table
 
 
@@ -93,7 +90,7 @@ def rejected_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def write_clean(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Save the clean table as Parquet and CSV, and return control totals of both saved copies."""
-    copies = _save_clean(clean_lines(spark, data_dir, settings), output_folder(spark, settings))
+    copies = save_clean(clean_lines(spark, data_dir, settings), output_folder(spark, settings))
     totals = (
         quality.control_totals(copy).select(F.lit(file_format).alias("format"), "*")
         for file_format, copy in copies.items()
@@ -109,25 +106,6 @@ def load_and_clean_exports(
     return load_exports(text, output_folder(spark, settings), settings)
 
 
-def load_exports(text: DataFrame, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Save the clean lines, a quality report and the malformed lines of numbered export text."""
-    records = materialize(
-        parse_records(text.withColumn("original", F.col("raw_line"))).withColumn(
-            "original", F.when(F.col("is_malformed"), F.col("original"))
-        )
-    )
-    raw = well_formed_lines(records)
-    report = quality.quality_report(raw, settings.cleaning)
-    malformed = records.filter("is_malformed").selectExpr("file_name", "line_no", "original raw_line")
-    run_together(
-        text.sparkSession,
-        partial(_save_clean, cleaning.clean_transactions(raw, settings.cleaning), output_dir),
-        partial(save, report, output_dir, "quality_report", "json"),
-        partial(save, malformed, output_dir, "malformed_lines", "parquet"),
-    )
-    return as_doubles(quality.account_for_records(text, records, settings.cleaning))
-
-
 def merge_feed_into_clean(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -144,9 +122,3 @@ def merge_feed_into_clean(
         money_sum("revenue").alias("revenue"),
     )
     return as_doubles(months)
-
-
-def _save_clean(lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """The CSV copy is made from the Parquet one, so that the lines are cleaned once."""
-    parquet = save(lines, output_dir, "clean_transactions", "parquet")
-    return {"parquet": parquet, "csv": save(parquet, output_dir, "clean_transactions", "csv")}

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,9 @@ from tillsight.sources.profile_schema import FEED_OUTPUT, PROFILE_OUTPUT
 
 # The saved copy of each output, by its name and format.
 Outputs = dict[tuple[str, str], DataFrame]
+_Builders = dict[str, Callable[[], DataFrame]]
+
+CLEAN_OUTPUT = "clean_transactions"
 
 _REVENUE_COLUMNS = ("revenue", "total_revenue", "monetary")
 
@@ -39,45 +45,45 @@ def run_analytics(
     output replaces the last one whole and cannot be loaded until it is complete, so a stopped run
     is simply started again. With ``mine_baskets`` off, the rules are not written.
     """
-    spark = raw.sparkSession
     clean = clean_transactions(raw, settings.cleaning)
-    lines = save(clean, output_dir, "clean_transactions", "parquet")
+    lines = save(clean, output_dir, CLEAN_OUTPUT, "parquet")
     findings = Findings(lines, stock_counts, settings, mine_baskets, forecast)
-    outputs = {("clean_transactions", "parquet"): lines}
-
-    def write(name: str, table: DataFrame, file_format: str = "csv") -> None:
-        outputs[name, file_format] = save(table, output_dir, name, file_format)
-
-    def write_quality_report() -> None:
-        write("quality_report", quality_report(raw, settings.cleaning, lines.count()), "json")
-
-    def write_rules() -> None:
-        if mine_baskets:
-            write("product_relationships", as_doubles(product_relationships(findings.rules)))
-
-    run_together(
-        spark,
-        lambda: outputs.update(save_profile(findings, output_dir)),
-        write_rules,
-        write_quality_report,
-        lambda: write("clean_transactions", lines),
-        lambda: write("daily_season_features", as_doubles(daily_season_features(lines))),
-        lambda: write("product_intelligence", as_doubles(findings.products)),
-        lambda: write("product_economics", as_doubles(findings.products)),
-        lambda: write("rfm_segments", as_doubles(findings.customers)),
-        lambda: write("inventory_model", as_doubles(findings.inventory)),
+    documents, tables, copy = run_together(
+        raw.sparkSession,
+        partial(save_documents, raw, findings, output_dir),
+        partial(save_tables, findings, output_dir),
+        partial(save, lines, output_dir, CLEAN_OUTPUT, "csv"),
     )
-    return outputs
+    return {(CLEAN_OUTPUT, "parquet"): lines, (CLEAN_OUTPUT, "csv"): copy, **tables, **documents}
+
+
+def save_tables(findings: Findings, output_dir: str) -> Outputs:
+    """Save the derived tables as CSV. Both product tables hold intelligence and economics."""
+    tables = {
+        "product_intelligence": lambda: findings.products,
+        "product_economics": lambda: findings.products,
+        "rfm_segments": lambda: findings.customers,
+        "daily_season_features": lambda: daily_season_features(findings.lines),
+        "inventory_model": lambda: findings.inventory,
+    }
+    if findings.mine_baskets:
+        tables["product_relationships"] = lambda: product_relationships(findings.rules)
+    return _save_all(findings, tables, output_dir, "csv")
+
+
+def save_documents(raw: DataFrame, findings: Findings, output_dir: str) -> Outputs:
+    """Save the quality report of the raw lines, the recommendations and the profile as JSON."""
+
+    def report() -> DataFrame:
+        return quality_report(raw, findings.settings.cleaning, n_clean=findings.lines.count())
+
+    documents = {"quality_report": report, **_profile_documents(findings)}
+    return _save_all(findings, documents, output_dir, "json")
 
 
 def save_profile(findings: Findings, output_dir: str) -> Outputs:
     """Save the business profile, and the whole recommendation feed beside it, as JSON."""
-    profile = business_profile(findings)
-    feed = as_doubles(findings.recommendations)
-    return {
-        (name, "json"): save(table, output_dir, name, "json")
-        for name, table in ((FEED_OUTPUT, feed), (PROFILE_OUTPUT, profile))
-    }
+    return _save_all(findings, _profile_documents(findings), output_dir, "json")
 
 
 def describe_outputs(outputs: Outputs) -> DataFrame:
@@ -94,3 +100,19 @@ def describe_outputs(outputs: Outputs) -> DataFrame:
         )
 
     return stack(*(describe(*output) for output in sorted(outputs)))
+
+
+def _profile_documents(findings: Findings) -> _Builders:
+    return {
+        FEED_OUTPUT: lambda: findings.recommendations,
+        PROFILE_OUTPUT: lambda: business_profile(findings),
+    }
+
+
+def _save_all(findings: Findings, tables: _Builders, output_dir: str, file_format: str) -> Outputs:
+    def build_and_save(name: str) -> DataFrame:
+        return save(as_doubles(tables[name]()), output_dir, name, file_format)
+
+    actions = (partial(build_and_save, name) for name in tables)
+    copies = run_together(findings.lines.sparkSession, *actions)
+    return {(name, file_format): copy for name, copy in zip(tables, copies)}

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.exact import money_sum
-from tillsight.operators.findings import Findings
 from tillsight.operators.profile import profile_entries
 from tillsight.operators.reports import side_by_side
-from tillsight.plans.inputs import DEFAULTS, output_folder, raw_lines, stored_lines
-from tillsight.plans.runs.analytics import describe_outputs, run_analytics, save_profile
+from tillsight.plans.inputs import DEFAULTS, findings, output_folder, raw_lines
+from tillsight.plans.runs.analytics import (
+    describe_outputs,
+    run_analytics,
+    save_documents,
+    save_profile,
+    save_tables,
+)
 from tillsight.settings import Settings
 from tillsight.sources.exports import parse_records, well_formed_lines
 from tillsight.sources.profile_schema import (
@@ -28,11 +33,32 @@ def business_profile(
 ) -> DataFrame:
     """Save the profile of the business as JSON, load it again and list its entries."""
     folder = output_folder(spark, settings)
-    counts = read_table(spark, data_dir, "stock_counts")
-    save_profile(Findings(stored_lines(spark, data_dir, settings), counts, settings), folder)
+    save_profile(findings(spark, data_dir, settings), folder)
     return profile_entries(load_profile(spark, folder), load_recommendations(spark, folder))
 
 
+def read_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The saved profile as one nested row. It is built first if the output folder has none."""
+    folder = output_folder(spark, settings)
+    try:
+        return load_profile(spark, folder)
+    except FileNotFoundError:
+        save_profile(findings(spark, data_dir, settings), folder)
+        return load_profile(spark, folder)
+
+
+def write_table_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Refresh only the six derived CSV tables, and measure each one as it reads back."""
+    saved = save_tables(findings(spark, data_dir, settings), output_folder(spark, settings))
+    return describe_outputs(saved)
+
+
+def write_json(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Refresh only the quality report, recommendations and profile, and count their records."""
+    raw, folder = raw_lines(spark, data_dir), output_folder(spark, settings)
+    return describe_outputs(save_documents(raw, findings(spark, data_dir, settings), folder))
+
+
 def full_analytics_run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,17 +1,18 @@
 """The DuckDB SQL that restates a job's result, as an independent check on the Spark code.
 
-A file may build on others, which it names in a first line of the form ``-- uses: a, b``. The SQL
-counts money in ``ticks`` of 1/10000 and in ``cents``: dividing two whole numbers lands on a half
-only if the true quotient does, so ``round_even`` then rounds exactly.
+A file may build on others, which it names in lines of the form ``-- uses: a, b``. The SQL counts
+money in ``ticks`` of 1/10000 and in ``cents``: dividing two whole numbers lands on a half only if
+the true quotient does, which makes ``round_even`` exact.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import KeysView
 from functools import cache
 from pathlib import Path
 
-_USES = "-- uses: "
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def names() -> KeysView[str]:
@@ -22,7 +23,7 @@ def names() -> KeysView[str]:
 def statement(name: str) -> str:
     """One self-contained statement over views named after the input tables."""
     steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_texts()[step]})" for step in _steps(name))
-    return f"WITH RECURSIVE {steps}\nSELECT * FROM {name}"
+    return f"WITH {steps}\nSELECT * FROM {name}"
 
 
 @cache
@@ -32,6 +33,5 @@ def _texts() -> dict[str, str]:
 
 
 def _steps(name: str) -> list[str]:
-    heading = _texts()[name].splitlines()[0]
-    used = heading.removeprefix(_USES).split(", ") if heading.startswith(_USES) else []
+    used = [other for line in _USES.findall(_texts()[name]) for other in line.split(", ")]
     return list(dict.fromkeys([*(step for other in used for step in _steps(other)), name]))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, is_dataclass, replace
+from typing import Any
 
 # Estimated cost as a share of revenue, by keyword in the description. The first match wins.
 DEFAULT_COST_KEYWORDS = (
@@ -144,3 +146,12 @@ class Settings:
     inventory: InventorySettings = InventorySettings()
     forecast: ForecastSettings = ForecastSettings()
     business: BusinessSettings = BusinessSettings()
+
+    def updated(self, changes: Mapping[str, Any]) -> Settings:
+        """A copy with changes such as ``{"baskets": {"min_lift": 2}}``; unknown names raise."""
+
+        def changed(name: str, value: Any) -> Any:
+            group = getattr(self, name, None)
+            return replace(group, **value) if is_dataclass(group) else value
+
+        return replace(self, **{name: changed(name, value) for name, value in changes.items()})

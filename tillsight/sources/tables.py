@@ -1,4 +1,4 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``."""
+"""Reading the input tables from Parquet."""
 
 from __future__ import annotations
 
@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from tillsight.sources.schemas import INPUT_TABLES, require_columns
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table in its declared types. A missing column is an error, not nulls."""
-    columns = INPUT_TABLES[name]
-    stored = require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), columns)
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Read an input table from a data folder, where it is stored as ``<table>.parquet``."""
+    return read_as(spark, f"{data_dir}/{table}.parquet", table)
+
+
+def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read files in the declared types of an input table. A missing column raises an error."""
+    columns = INPUT_TABLES[table]
+    stored = require_columns(spark.read.parquet(path), columns)
     return stored.withColumns({name: F.col(name).cast(kind) for name, kind in columns.items()})

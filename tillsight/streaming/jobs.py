@@ -7,7 +7,7 @@ deliveries changes a result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillsight.functions.exact import money_sum
@@ -53,8 +53,8 @@ def quality_report(feed: DataFrame, folder: str, settings: Settings = DEFAULTS)
 
 def daily_sales(feed: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveTable:
     """Keep revenue, units and the exact number of orders of every date of sale."""
-    lines = cleaning.valid_lines(feed, settings.cleaning).withColumn("date", F.to_date("invoice_ts"))
-    days = _lines_and_orders(lines, "date").agg(
+    lines = cleaning.valid_lines(feed, settings.cleaning)
+    days = _lines_and_orders(lines.withColumn("date", F.to_date("invoice_ts")), "date").agg(
         _revenue().alias("revenue"),
         F.sum("line.quantity").alias("total_units"),
         _orders().alias("orders"),
@@ -92,7 +92,6 @@ def basket_offers(
     baskets = holdings(cleaning.valid_lines(feed, settings.cleaning), "invoice", dependable)
 
     def with_offers(changed: DataFrame) -> DataFrame:
-        changed = materialize(changed)
         offers = match_offers(changed, "invoice", dependable).groupBy("invoice").agg(
             F.collect_list(F.struct("stock_code", "confidence", "n_rules")).alias("offers")
         )
@@ -122,7 +121,7 @@ def stock_risk(
     return upserting(latest_counts(counts), folder, PRODUCT, before_saving=assess)
 
 
-def _lines_and_orders(lines: DataFrame, group: str):
+def _lines_and_orders(lines: DataFrame, group: str) -> GroupedData:
     """Group every distinct ``line``, and one row with a null ``line`` per invoice of a group.
 
     Streams have no exact distinct count. Sending a marker for its order along with each line lets

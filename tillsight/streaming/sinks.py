@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillsight.session import fixed_partitions
+from tillsight.sources.files import save
 from tillsight.sources.keyed_table import KeyedTable
 
 Step = Callable[[DataFrame], DataFrame]
@@ -58,16 +60,19 @@ def upserting(
     stream: DataFrame,
     folder: str,
     key: tuple[str, ...],
-    before_saving: Step = lambda rows: rows,
+    before_saving: Step | None = None,
     after_reading: Step = lambda rows: rows,
 ) -> LiveTable:
     """Upsert the groups that each batch changes. A repeated batch rewrites its own version."""
     table = KeyedTable(stream.sparkSession, f"{folder}/table", key)
 
-    def save(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(before_saving(changed), batch_id)
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        if before_saving:
+            # The state is committed by running the batch once and in full, which a join may not do.
+            changed = before_saving(save(changed, folder, "last_batch", "parquet"))
+        table.upsert(changed, batch_id)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(save)
+    writer = stream.writeStream.outputMode("update").foreachBatch(upsert)
     return LiveTable(
         table.spark,
         writer.option("checkpointLocation", f"{folder}/progress"),
@@ -78,9 +83,10 @@ def upserting(
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts. Those the user chose are respected."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = {**STATE_DEFAULTS, "spark.sql.shuffle.partitions": fixed_partitions(spark)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
