@@ -13,7 +13,6 @@ JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePa
 def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs finish sooner without the JVM's optimizing compiler.

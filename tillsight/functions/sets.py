@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SCANNED_ELEMENTS = 5
+
 
 def contains_all(items: Column, wanted: Column) -> Column:
-    """Whether ``items`` holds every element of the non-empty array ``wanted``."""
-    # One plain scan turns most sets down before the set difference has to build a hash table.
-    holds_last = F.array_contains(items, F.element_at(wanted, -1))
-    return holds_last & (F.size(F.array_except(wanted, items)) == 0)
+    """Whether ``items`` holds every element of ``wanted``.
+
+    Plain scans settle the usual short sets; only a longer one pays for a set difference.
+    """
+    size = F.size(wanted)
+    # Callers have mostly matched the first element already, so it is tested last.
+    order = (*range(1, _SCANNED_ELEMENTS), 0)
+    scans = ((size <= at) | F.array_contains(items, F.get(wanted, at)) for at in order)
+    rest = (size <= _SCANNED_ELEMENTS) | (F.size(F.array_except(wanted, items)) == 0)
+    return reduce(operator.and_, scans) & rest
 
 
 def proper_subsets(items: Column) -> Column:

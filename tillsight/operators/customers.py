@@ -12,20 +12,20 @@ from pyspark.sql import functions as F
 from tillsight.functions.dates import whole_days
 from tillsight.functions.exact import money_sum, percent, round_ratio
 from tillsight.operators.cleaning import is_known_customer
+from tillsight.operators.reports import distinct_counts, side_by_side
 
 
 def customer_metrics(lines: DataFrame) -> DataFrame:
     """Revenue, orders, products, order value and lifespan per customer."""
-    customers = (
-        lines.filter(is_known_customer())
-        .groupBy("customer_id")
-        .agg(
-            money_sum("revenue").alias("total_revenue"),
-            F.count_distinct("invoice").alias("n_orders"),
-            F.count_distinct("stock_code").alias("n_products"),
-            F.min("invoice_ts").alias("first_purchase"),
-            F.max("invoice_ts").alias("last_purchase"),
-        )
+    known, by = lines.filter(is_known_customer()), ["customer_id"]
+    totals = known.groupBy(*by).agg(
+        money_sum("revenue").alias("total_revenue"),
+        F.min("invoice_ts").alias("first_purchase"),
+        F.max("invoice_ts").alias("last_purchase"),
+    )
+    counts = distinct_counts(known, by, n_orders="invoice", n_products="stock_code")
+    customers = side_by_side(totals, *counts, by=by).select(
+        *by, "total_revenue", "n_orders", "n_products", "first_purchase", "last_purchase"
     )
     return customers.withColumns(
         {

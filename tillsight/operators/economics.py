@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.dates import year_month
 from tillsight.functions.exact import MONEY, RATIO, count_sum, exact, money_sum, percent, ratio
 from tillsight.operators.cleaning import is_known_customer
-from tillsight.operators.reports import stack
+from tillsight.operators.reports import side_by_side, stack
 from tillsight.settings import CostSettings
 from tillsight.sources.schemas import PRODUCT
 
@@ -77,20 +77,28 @@ def profit_by_country_month(lines: DataFrame, costs: CostSettings = DEFAULTS) ->
 
     ``level`` tells a subtotal from the group of lines that name no country.
     """
-    # The cube and its distinct counts multiply their input, so they start from orders.
-    orders = (
-        line_economics(lines, costs)
-        .groupBy("country", "year", "month", "invoice", "customer_id")
-        .agg(money_sum("revenue").alias("revenue"), F.sum("estimated_cogs").alias("cost"))
-        .withColumn("month_start", F.make_date("year", "month", F.lit(1)))
-    )
+    cell = ("country", "month_start")
+    dated = lines.withColumn("month_start", F.trunc("date", "month"))
     levels = F.lit(["country_month", "country", "month", "all"])
-    groups = orders.cube("country", "month_start").agg(
-        F.get(levels, F.grouping_id().cast("int")).alias("level"),
+
+    def at_all_levels(cells: DataFrame, *measures: Column) -> DataFrame:
+        level = F.get(levels, F.grouping_id().cast("int")).alias("level")
+        return cells.cube(*cell).agg(level, *measures)
+
+    def distinct(source: DataFrame, column: str, name: str) -> DataFrame:
+        values = source.select(*cell, column).distinct()
+        return at_all_levels(values, F.count_distinct(column).alias(name))
+
+    # A cube copies its input once per level, so each figure is first reduced to the finest one.
+    sums = (
         money_sum("revenue").alias("revenue"),
-        F.sum("cost").cast("decimal(34,8)").alias("estimated_cogs"),
-        F.count_distinct("invoice").alias("orders"),
-        F.count_distinct(F.when(is_known_customer(), F.col("customer_id"))).alias("customers"),
+        F.sum("estimated_cogs").cast("decimal(34,8)").alias("estimated_cogs"),
+    )
+    groups = side_by_side(
+        at_all_levels(line_economics(dated, costs).groupBy(*cell).agg(*sums), *sums),
+        distinct(dated, "invoice", "orders"),
+        distinct(dated.filter(is_known_customer()), "customer_id", "customers"),
+        by=("level", *cell),
     )
     month, profit = F.col("month_start"), F.col("revenue") - F.col("estimated_cogs")
     return groups.select(
@@ -102,7 +110,7 @@ def profit_by_country_month(lines: DataFrame, costs: CostSettings = DEFAULTS) ->
         profit.alias("gross_profit"),
         (100 * ratio(profit, F.col("revenue"))).alias("gross_margin_pct"),
         "orders",
-        "customers",
+        F.coalesce("customers", F.lit(0)).alias("customers"),
     )
 
 

@@ -120,7 +120,8 @@ def ridge(weeks: Column, revenues: Column, steps: Column, settings: ForecastSett
 def spread_for_fitting(histories: DataFrame) -> DataFrame:
     """Use every core, however few bytes the series take, and put equal lengths side by side."""
     partitions = fixed_partitions(histories.sparkSession)
-    return histories.repartition(partitions, "series_key").sortWithinPartitions("n_weeks")
+    spread = histories.repartition(partitions, "n_weeks", "series_key")
+    return spread.sortWithinPartitions("n_weeks")
 
 
 def forecast_weeks(histories: DataFrame, path: Column) -> DataFrame:

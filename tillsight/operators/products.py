@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.dates import months_before, whole_days
 from tillsight.functions.exact import exact, money_sum, percent, ratio, round_ratio
 from tillsight.operators.ranking import rank, top, top_per_group
+from tillsight.operators.reports import distinct_counts, side_by_side
 from tillsight.sources.schemas import PRODUCT
 
 MOMENTUM_MONTHS = 3
@@ -48,18 +49,15 @@ def product_totals(lines: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
-def best_sellers(lines: DataFrame, size: int) -> DataFrame:
-    """The best products by revenue. Orders, the costly figure, are counted for these alone."""
-    best = top(product_totals(lines), by_revenue(), size).select(
+def best_sellers(totals: DataFrame, lines: DataFrame, size: int) -> DataFrame:
+    """The best of the product totals. Orders, the costly figure, are counted for these alone."""
+    best = top(totals, by_revenue(), size).select(
         F.col("position").cast("bigint").alias("rank"), *PRODUCT, "total_revenue", "total_units"
     )
-    sales = lines.select(*(F.col(name).alias(f"sold_{name}") for name in PRODUCT), "invoice")
-    same_product = [F.col(name).eqNullSafe(F.col(f"sold_{name}")) for name in PRODUCT]
-    return (
-        sales.join(F.broadcast(best), same_product)
-        .groupBy(*best.columns)
-        .agg(F.count_distinct("invoice").alias("n_orders"))
-    )
+    their_lines = lines.filter(F.col("stock_code").isin([row.stock_code for row in best.collect()]))
+    orders = distinct_counts(their_lines, PRODUCT, n_orders="invoice")
+    counted = side_by_side(best, *orders, by=PRODUCT).dropna(subset="rank")
+    return counted.select(*best.columns, "n_orders")
 
 
 def product_performance(lines: DataFrame) -> DataFrame:
@@ -177,24 +175,27 @@ def _frequency_score() -> Column:
 
 
 def _product_sales(lines: DataFrame) -> DataFrame:
-    products = product_totals(
-        lines,
-        F.count_distinct("invoice").alias("n_orders"),
-        F.count_distinct("customer_id").alias("n_customers"),
-        ratio(F.sum("unit_price"), F.count("*")).alias("avg_unit_price"),
-        *_time_on_sale(),
-    )
-    codes = lines.groupBy("stock_code").agg(
-        ratio(F.sum("quantity"), F.count_distinct("invoice")).alias("avg_qty_per_order")
+    mean_price = ratio(F.sum("unit_price"), F.count("*")).alias("avg_unit_price")
+    products = side_by_side(
+        product_totals(lines, mean_price, *_time_on_sale()),
+        *distinct_counts(lines, PRODUCT, n_orders="invoice", n_customers="customer_id"),
+        by=PRODUCT,
     )
+    [codes] = distinct_counts(lines, ["stock_code"], code_orders="invoice")
     return products.join(codes, "stock_code")
 
 
 def _ranked(products: DataFrame) -> DataFrame:
+    """Ranking stores the products, so the figures that add them up come cheaply afterwards."""
     ranked = rank(products, by_revenue()).rows.withColumnRenamed("position", "rank")
+    codes = ranked.groupBy("stock_code").agg(F.sum("total_units").alias("code_units"))
     whole = ranked.agg(money_sum("total_revenue")).scalar()
-    share = percent(F.col("total_revenue"), F.col("whole"), digits=4)
-    return ranked.withColumn("whole", whole).withColumn("revenue_contribution_pct", share)
+    return (
+        ranked.join(codes, "stock_code", "left")
+        .withColumn("avg_qty_per_order", ratio(F.col("code_units"), F.col("code_orders")))
+        .withColumn("whole", whole)
+        .withColumn("revenue_contribution_pct", percent(F.col("total_revenue"), F.col("whole"), 4))
+    )
 
 
 def _monthly_revenue(lines: DataFrame) -> DataFrame:

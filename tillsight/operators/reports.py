@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,22 @@ def stack(*tables: DataFrame) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def side_by_side(*reports: DataFrame) -> DataFrame:
-    """One row with the columns of several reports of at most one row; an empty one gives nulls."""
+def side_by_side(*reports: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The columns of several reports, each with at most one row per key, or one row in all.
+
+    Null keys match, and a report that lacks a key gives nulls.
+    """
     stacked = stack(*reports)
-    return stacked.agg(*(F.first(name, ignorenulls=True).alias(name) for name in stacked.columns))
+    figures = (F.first(name, ignorenulls=True).alias(name) for name in stacked.drop(*by).columns)
+    return stacked.groupBy(*by).agg(*figures)
+
+
+def distinct_counts(lines: DataFrame, by: Sequence[str], **counted: str) -> list[DataFrame]:
+    """One report per exact distinct count, to set beside the sums of the same groups.
+
+    In one aggregation Spark would copy every line, with all its sums, once per count. Apart, a
+    count shuffles only (group, value) pairs, which also spreads a hot group over all tasks, and
+    Spark skips the removal of repeated lines for it.
+    """
+    groups = lines.groupBy(*by)
+    return [groups.agg(F.count_distinct(column).alias(name)) for name, column in counted.items()]

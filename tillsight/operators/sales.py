@@ -13,7 +13,8 @@ from tillsight.functions.dates import day_name, week_start, whole_days, year_mon
 from tillsight.functions.exact import count_sum, money_sum, percent, ratio, round_ratio
 from tillsight.operators.customers import repeat_rate
 from tillsight.operators.products import best_sellers
-from tillsight.operators.reports import side_by_side
+from tillsight.operators.reports import distinct_counts, side_by_side
+from tillsight.sources.schemas import PRODUCT
 from tillsight.sources.storage import materialize
 
 SUMMARY_PRODUCTS = 10
@@ -103,43 +104,31 @@ def country_metrics(lines: DataFrame) -> DataFrame:
 
     A country's anonymous buyers count as one customer.
     """
-    # Two distinct counts triple their input, so they start from orders instead of lines.
-    orders = (
-        lines.filter(F.col("country").isNotNull())
-        .groupBy("country", "invoice", "customer_id")
-        .agg(money_sum("revenue").alias("revenue"))
-    )
-    countries = materialize(
-        orders.groupBy("country").agg(
-            money_sum("revenue").alias("revenue"),
-            F.count_distinct("invoice").alias("orders"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
-    )
+    named, by = lines.dropna(subset="country"), ["country"]
+    revenue = named.groupBy(*by).agg(money_sum("revenue").alias("revenue"))
+    counts = distinct_counts(named, by, orders="invoice", customers="customer_id")
+    countries = materialize(side_by_side(revenue, *counts, by=by))
     share = percent(F.col("revenue"), F.col("whole"))
     with_whole = countries.withColumn("whole", total_revenue(countries).scalar())
     return with_whole.withColumn("revenue_pct", share).drop("whole")
 
 
 def business_summary(lines: DataFrame) -> DataFrame:
-    """The headline figures in one row, with the ten best products.
-
-    Each figure reads only the columns it needs, so pass stored lines rather than a long plan.
-    """
-    totals = lines.agg(
-        F.min("invoice_ts").alias("first_sale"),
-        F.max("invoice_ts").alias("last_sale"),
-        money_sum("revenue").alias("revenue"),
-        count_sum("quantity").alias("total_units_sold"),
-        F.count_distinct("stock_code").alias("total_products"),
-    )
-    best = best_sellers(lines, SUMMARY_PRODUCTS)
+    """The headline figures in one row, with the ten best products."""
+    periods, products = _period_and_product_totals(lines)
+    best = best_sellers(products, lines, SUMMARY_PRODUCTS)
     figures = side_by_side(
-        totals,
+        periods.agg(
+            F.min("first_sale").alias("first_sale"),
+            F.max("last_sale").alias("last_sale"),
+            money_sum("revenue").alias("revenue"),
+            count_sum("total_units").alias("total_units_sold"),
+        ),
+        products.agg(F.count_distinct("stock_code").alias("total_products")),
         _order_shape(lines),
         repeat_rate(lines),
-        _latest_growth(lines),
-        _top_country(lines),
+        _latest_growth(periods),
+        _top_country(periods),
         best.agg(F.sort_array(F.collect_list(F.struct(*best.columns))).alias("top_products")),
     )
     return figures.select(
@@ -177,13 +166,29 @@ def _with_previous_month(months: DataFrame) -> DataFrame:
     return months.withColumn("previous", F.lag("revenue").over(Window.orderBy("year", "month")))
 
 
-def _latest_growth(lines: DataFrame) -> DataFrame:
-    months = _with_previous_month(sales_by(lines, "year", "month"))
-    latest = months.orderBy(F.desc("year"), F.desc("month")).limit(1)
+def _period_and_product_totals(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Totals per month and country, and per product, from a single pass over the lines."""
+    period = ("year", "month", "country")
+    totals = materialize(
+        lines.groupingSets([period, PRODUCT], *period, *PRODUCT).agg(
+            money_sum("revenue").alias("revenue"),
+            F.sum("quantity").alias("total_units"),
+            F.min("invoice_ts").alias("first_sale"),
+            F.max("invoice_ts").alias("last_sale"),
+        )
+    )
+    products = totals.dropna(subset="stock_code").withColumnRenamed("revenue", "total_revenue")
+    return totals.dropna(subset="year"), products
+
+
+def _latest_growth(periods: DataFrame) -> DataFrame:
+    months = periods.groupBy("year", "month").agg(money_sum("revenue").alias("revenue"))
+    latest = _with_previous_month(months).orderBy(F.desc("year"), F.desc("month")).limit(1)
     growth = percent(F.col("revenue") - F.col("previous"), F.col("previous"))
     return latest.select(growth.alias("growth"))
 
 
-def _top_country(lines: DataFrame) -> DataFrame:
-    countries = sales_by(lines.filter(F.col("country").isNotNull()), "country")
+def _top_country(periods: DataFrame) -> DataFrame:
+    named = periods.dropna(subset="country")
+    countries = named.groupBy("country").agg(money_sum("revenue").alias("revenue"))
     return countries.orderBy(F.desc("revenue"), "country").limit(1).select("country")

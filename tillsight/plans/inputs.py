@@ -10,6 +10,7 @@ from tillsight.operators.baskets import rules
 from tillsight.operators.findings import Findings
 from tillsight.settings import Settings
 from tillsight.sources.files import save
+from tillsight.sources.schemas import CLEAN_LINE, require_columns
 from tillsight.sources.storage import materialize, new_folder
 from tillsight.sources.tables import read_table
 
@@ -23,16 +24,22 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_lines(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The history's faultless lines, for jobs whose result repeats cannot change."""
+    if settings.clean_table:
+        return clean_lines(spark, data_dir, settings)
     return cleaning.valid_lines(raw_lines(spark, data_dir), settings.cleaning)
 
 
 def clean_lines(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The clean history, for jobs that pass over it once."""
+    """The clean history, for jobs that need it in one plan."""
+    if settings.clean_table:
+        return require_columns(spark.read.parquet(settings.clean_table), CLEAN_LINE)
     return cleaning.clean_transactions(raw_lines(spark, data_dir), settings.cleaning)
 
 
 def stored_lines(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The clean history with its repeats removed once, for jobs that pass over it many times."""
+    if settings.clean_table:
+        return clean_lines(spark, data_dir, settings)
     distinct = cleaning.drop_duplicate_lines(valid_lines(spark, data_dir, settings))
     return cleaning.as_facts(materialize(distinct))
 
@@ -46,9 +53,8 @@ def counted_stock(spark: SparkSession, data_dir: str, settings: Settings) -> Dat
 
 def described_rules(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The history's rules with labels and revenue. Only the revenue needs repeats removed."""
-    valid = valid_lines(spark, data_dir, settings)
-    mined = rules.association_rules(valid, settings.baskets)
-    return rules.describe_rules(mined, cleaning.clean_transactions(valid, settings.cleaning))
+    mined = rules.association_rules(valid_lines(spark, data_dir, settings), settings.baskets)
+    return rules.describe_rules(mined, clean_lines(spark, data_dir, settings))
 
 
 def findings(spark: SparkSession, data_dir: str, settings: Settings) -> Findings:

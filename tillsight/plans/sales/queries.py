@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.exact import as_doubles
 from tillsight.operators import sales, summaries
-from tillsight.plans.inputs import DEFAULTS, clean_lines, output_folder, stored_lines
+from tillsight.plans.inputs import DEFAULTS, clean_lines, output_folder
 from tillsight.settings import Settings
 from tillsight.sources.files import save
 
@@ -15,7 +15,7 @@ def business_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The headline figures of the business and its ten best products, in one row."""
-    return as_doubles(sales.business_summary(stored_lines(spark, data_dir, settings)))
+    return as_doubles(sales.business_summary(clean_lines(spark, data_dir, settings)))
 
 
 def total_revenue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -16,6 +16,12 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when the next aggregation could have reused the partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Removing repeats groups by nearly unique keys, which only overflow the small first-level map.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Sketches and sets for ten years of days are kept in a hash map instead of being sorted.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # One analytics run generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Spread small inputs over all cores; large ones are still split by maxPartitionBytes.
     "spark.sql.files.openCostInBytes": "262144",
     # Recording the Python call site of every column expression slows down plan building.

@@ -65,7 +65,7 @@ class BasketSettings:
     min_transactions: int = 20
     max_items: int = 3
     top_rules: int = 30
-    bulk_invoice_lines: int = 512
+    bulk_invoice_lines: int = 1000
 
     def __post_init__(self) -> None:
         _require(0 <= self.min_support <= 1, "min_support must lie between 0 and 1")
@@ -136,9 +136,15 @@ class BusinessSettings:
 
 @dataclass(frozen=True)
 class Settings:
-    """The settings of any job. Without an ``output_dir`` it saves to a new shared folder."""
+    """The settings of any job.
+
+    Without an ``output_dir``, a job saves to a new folder in shared storage. ``clean_table`` names
+    a saved Parquet table of clean lines; analyses then read it instead of cleaning the raw history
+    again, which is most of their cost.
+    """
 
     output_dir: str | None = None
+    clean_table: str | None = None
     cleaning: CleaningSettings = CleaningSettings()
     costs: CostSettings = CostSettings()
     baskets: BasketSettings = BasketSettings()

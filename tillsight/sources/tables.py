@@ -17,4 +17,6 @@ def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read files in the declared types of an input table. A missing column raises an error."""
     columns = INPUT_TABLES[table]
     stored = require_columns(spark.read.parquet(path), columns)
-    return stored.withColumns({name: F.col(name).cast(kind) for name, kind in columns.items()})
+    # Even a cast that changes nothing can keep two branches of a plan from sharing a shuffle.
+    other = [name for name, kind in stored.dtypes if kind != columns[name]]
+    return stored.withColumns({name: F.col(name).cast(columns[name]) for name in other})
