@@ -6,21 +6,25 @@ import pytest
 
 from tillsight import build_session
 
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Thousands of tiny jobs finish sooner without the JVM's optimizing compiler.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m "
+    "-XX:+UseParallelGC -Xms3g"
+)
+TEST_CONF = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
+    "spark.buffer.pageSize": "1m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    conf = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.buffer.pageSize": "1m",
-        "spark.driver.memory": "6g",
-        # Thousands of tiny jobs finish sooner without the JVM's optimizing compiler.
-        "spark.driver.extraJavaOptions": JVM_OPTIONS,
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-    }
-    session = build_session("local[*]", conf)
+    session = build_session("local[*]", TEST_CONF)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

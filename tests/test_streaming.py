@@ -90,10 +90,15 @@ def test_an_older_count_that_arrives_later_changes_nothing(spark, deliver):
     assert risks == {"A": ("HIGH", "LOW"), "B": ("LOW", "HIGH")}
 
 
-def test_a_replay_delivers_the_whole_table_in_several_batches(spark, small_data, tmp_path):
-    feed = replay_table(spark, small_data, "invoice_feed", str(tmp_path / "landing"))
-    query = jobs.quality_report(feed, str(tmp_path)).start(availableNow=True)
-    query.awaitTermination()
-    batches = [progress.numInputRows for progress in query.recentProgress]
-    assert len(batches) == 3
-    assert sum(batches) == spark.read.parquet(f"{small_data}/invoice_feed.parquet").count()
+def test_a_replay_delivers_the_table_once_in_several_batches(spark, small_data, tmp_path):
+    def replay():
+        feed = replay_table(spark, small_data, "invoice_feed", str(tmp_path))
+        query = jobs.quality_report(feed, str(tmp_path)).start(availableNow=True)
+        query.awaitTermination()
+        return [batch for batch in query.recentProgress if batch.numInputRows]
+
+    batches = replay()
+    n_messages = spark.read.parquet(f"{small_data}/invoice_feed.parquet").count()
+    assert (len(batches), sum(batch.numInputRows for batch in batches)) == (3, n_messages)
+    assert any("rocksdb" in metric for metric in batches[0].stateOperators[0].customMetrics)
+    assert replay() == []

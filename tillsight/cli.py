@@ -15,6 +15,7 @@ from tillsight.session import build_session
 from tillsight.settings import Settings
 from tillsight.sources.exports import read_export_files, read_invoice_csv
 from tillsight.sources.files import save
+from tillsight.sources.storage import materialize
 from tillsight.sources.tables import read_as
 
 _SHOWN_ROWS = 30
@@ -63,7 +64,7 @@ def _settings(options: argparse.Namespace) -> Settings:
 def _run(options: argparse.Namespace) -> None:
     settings, spark = _settings(options), build_session()
     if options.format == "csv":
-        raw = read_invoice_csv(spark, options.input)
+        raw = materialize(read_invoice_csv(spark, options.input))
     else:
         raw = read_as(spark, options.input, "invoice_lines")
     outputs = run_analytics(

@@ -15,7 +15,8 @@ def product_families(pair_rules: DataFrame, lines: DataFrame) -> DataFrame:
     high, low = F.greatest(*ends).alias("high"), F.least(*ends).alias("low")
     links = pair_rules.select(high, low).distinct()
     degrees = _both_ways(links).groupBy("node").agg(F.count("*").alias("n_links"))
-    sales = lines.select(F.col("stock_code").alias("node"), "revenue")
+    linked = pair_rules.select(F.explode(F.array(*ends)).alias("stock_code"))
+    sales = lines.join(linked, "stock_code", "left_semi").withColumnRenamed("stock_code", "node")
     revenue = sales.groupBy("node").agg(money_sum("revenue").alias("revenue"))
     members = materialize(connected_components(links).join(degrees, "node").join(revenue, "node"))
     families = members.groupBy("root").agg(

@@ -45,7 +45,7 @@ def frequent_items(baskets: Baskets, needed: Column, pair_share: float = 0.0) ->
     sizes = (
         baskets.entries()
         .groupBy(*ITEM, "size_class")
-        .agg(F.count("*").alias("in_class"))
+        .agg(F.sum("weight").alias("in_class"))
         .withColumn("count", F.sum("in_class").over(of_item))
         .withColumn("from_class", F.sum("in_class").over(of_item.orderBy(F.desc("size_class"))))
         .join(baskets.totals(), "market")
@@ -80,7 +80,7 @@ def frequent_pairs(baskets: Baskets, items: DataFrame) -> DataFrame:
         .join(partners, ["market", "partner"])
         .filter(is_commoner)
         .groupBy(*ITEM, "partner")
-        .count()
+        .agg(F.sum("weight").alias("count"))
     )
     hopefuls = materialize(
         sightings.join(items.drop("count"), ITEM)
@@ -108,6 +108,7 @@ def mine_itemsets(
     items = frequent_items(baskets, needed, pair_share)
     levels = [items.withColumn("itemset", F.array("item")).select(*COUNTED)]
     if max_items >= 2:
+        baskets = baskets.narrowed(items)
         levels.append(materialize(frequent_pairs(baskets, items)))
     while len(levels) < max_items and not levels[-1].isEmpty():
         candidates = _grow(levels[-1], len(levels), pairs=levels[1])
@@ -148,11 +149,9 @@ def approx_frequent_pairs(
         draw = F.xxhash64("invoice") / 2.0**64 + 0.5
         lines = lines.filter(draw < wanted / n_baskets)
     baskets = pack_baskets(lines, settings)
-    pairs = frequent_pairs(baskets, frequent_items(baskets, count_needed(settings.min_support)))
-    items = F.col("items")
-    return describe_itemsets(pairs).select(
-        items[0].alias("item_a"), items[1].alias("item_b"), "support"
-    )
+    items = frequent_items(baskets, count_needed(settings.min_support))
+    pairs = describe_itemsets(frequent_pairs(baskets.narrowed(items), items))
+    return pairs.selectExpr("items[0] AS item_a", "items[1] AS item_b", "support")
 
 
 def _share_of(count: Column, share: float) -> Column:

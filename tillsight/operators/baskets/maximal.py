@@ -31,6 +31,7 @@ def maximal_itemsets(lines: DataFrame, settings: BasketSettings = BasketSettings
     baskets = pack_baskets(lines, settings)
     needed = count_needed(settings.min_support, settings.min_transactions)
     items = frequent_items(baskets, needed)
+    baskets = baskets.narrowed(items)
     pairs = materialize(frequent_pairs(baskets, items))
     singles = items.selectExpr("market", "array(item) AS head", "count AS head_count")
     extensions = pairs.withColumn("head", F.slice("itemset", 1, 1)).join(singles, _HEAD)

@@ -128,7 +128,7 @@ def as_facts(lines: DataFrame) -> DataFrame:
 
 
 def clean_transactions(raw: DataFrame, settings: CleaningSettings = DEFAULTS) -> DataFrame:
-    """The clean fact table, from a batch or a stream of raw lines.
+    """The clean fact table.
 
     Faults are filtered at the scan, ahead of the one shuffle that removes repeats. Customers are
     filled in last, so a line without one and its twin booked as unknown are two sales.

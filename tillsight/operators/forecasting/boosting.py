@@ -31,7 +31,9 @@ DEFAULTS = ForecastSettings()
 
 # Trees cannot take nulls. Scaled revenue is positive, so they can split this value off.
 _NO_LAG = -1.0
-_TRAINING_ROWS_PER_TASK = 50_000
+
+# Training passes over the rows hundreds of times, so tasks are few until they would get too large.
+_ROWS_PER_SMALL_TASK, _SMALL_TASKS, _ROWS_PER_LARGE_TASK = 50_000, 8, 2_000_000
 
 Predictor = Callable[[DataFrame], DataFrame]
 
@@ -79,9 +81,9 @@ def _train(rows: DataFrame, settings: ForecastSettings) -> Predictor:
     if n_rows == 0:
         return lambda weeks: weeks.withColumn("predicted", F.col("scale"))
     # MLlib draws its split points partition by partition, so the layout must follow from the data.
-    arranged = rows.repartition(
-        math.ceil(n_rows / _TRAINING_ROWS_PER_TASK), "series_key"
-    ).sortWithinPartitions("series_key", "t")
+    tasks = max(min(n_rows / _ROWS_PER_SMALL_TASK, _SMALL_TASKS), n_rows / _ROWS_PER_LARGE_TASK)
+    spread = rows.repartition(math.ceil(tasks), "series_key")
+    arranged = spread.sortWithinPartitions("series_key", "t")
     trees = GBTRegressor(
         maxIter=settings.boosted_trees, maxDepth=settings.boosted_depth, seed=settings.boosted_seed
     )

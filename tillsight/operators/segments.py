@@ -94,24 +94,29 @@ def rank_score(values: DataFrame, measure: str, bins: int) -> Column:
     return 1 + _cuts_below(key(F.col(measure), F.col("customer_id")), cuts)
 
 
+def customer_segments(lines: DataFrame, settings: RfmSettings = DEFAULTS) -> DataFrame:
+    """Every known customer's values and ``segment``, for which spend need not be ranked."""
+    return _with_segment(rfm_values(lines, settings), settings)
+
+
 def rfm_segments(lines: DataFrame, settings: RfmSettings = DEFAULTS) -> DataFrame:
-    """Every known customer with three scores and the segment that recency and frequency give."""
+    """Every known customer with three scores, and their segment with its description."""
     values = rfm_values(lines, settings)
-    recency, frequency, monetary = run_together(
+    segmented, monetary = run_together(
         values.sparkSession,
-        lambda: recency_score(values),
-        lambda: rank_score(values, "frequency", settings.frequency_bins),
+        lambda: _with_segment(values, settings),
         lambda: rank_score(values, "monetary", settings.monetary_bins),
     )
-    names = F.lit([list(SEGMENTS[score]) for score in sorted(SEGMENTS)])
     descriptions = F.map_from_arrays(
         F.lit(list(SEGMENT_DESCRIPTIONS)), F.lit(list(SEGMENT_DESCRIPTIONS.values()))
     )
-    return (
-        values.withColumns({"r_score": recency, "f_score": frequency, "m_score": monetary})
-        .withColumn("rfm_score", F.concat_ws("", "r_score", "f_score", "m_score"))
-        .withColumn("segment", names[F.col("r_score") - 1][F.least("f_score", F.lit(3)) - 1])
-        .withColumn("segment_description", descriptions[F.col("segment")])
+    scores = ("r_score", "f_score", "m_score")
+    return segmented.withColumn("m_score", monetary).select(
+        *values.columns,
+        *scores,
+        F.concat_ws("", *scores).alias("rfm_score"),
+        "segment",
+        descriptions[F.col("segment")].alias("segment_description"),
     )
 
 
@@ -167,8 +172,8 @@ def segment_migration(
     )
     now, then = run_together(
         lines.sparkSession,
-        lambda: rfm_segments(orders, settings),
-        lambda: rfm_segments(orders.filter(~F.col("is_recent")), settings),
+        lambda: customer_segments(orders, settings),
+        lambda: customer_segments(orders.filter(~F.col("is_recent")), settings),
     )
     earlier = then.select(
         "customer_id", F.col("segment").alias("was"), F.col("monetary").alias("had_spent")
@@ -214,5 +219,17 @@ def segment_top_products(
     )
 
 
+def _with_segment(values: DataFrame, settings: RfmSettings) -> DataFrame:
+    recency, frequency = run_together(
+        values.sparkSession,
+        lambda: recency_score(values),
+        lambda: rank_score(values, "frequency", settings.frequency_bins),
+    )
+    names = F.lit([list(SEGMENTS[score]) for score in sorted(SEGMENTS)])
+    name = names[F.col("r_score") - 1][F.least("f_score", F.lit(3)) - 1]
+    scored = values.withColumns({"r_score": recency, "f_score": frequency})
+    return scored.withColumn("segment", name)
+
+
 def _cuts_below(value: Column, cuts: Iterable[Column]) -> Column:
     return sum(((value > cut).cast("int") for cut in cuts), F.lit(0))

@@ -10,7 +10,7 @@ from tillsight.operators.baskets.rules import LABELS, top_rules
 from tillsight.operators.economics import product_economics
 from tillsight.operators.products import product_totals
 from tillsight.operators.seasonality import peak_periods
-from tillsight.operators.segments import rfm_segments, segment_summary
+from tillsight.operators.segments import customer_segments, segment_summary
 from tillsight.plans.inputs import (
     DEFAULTS,
     clean_lines,
@@ -70,8 +70,9 @@ def retention_recommendations(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Win-back campaigns for customer segments that are slipping away."""
-    segments = segment_summary(rfm_segments(clean_lines(spark, data_dir, settings), settings.rfm))
-    return _report(actions.retention_recommendations(segments), *actions.RETENTION.evidence)
+    customers = customer_segments(clean_lines(spark, data_dir, settings), settings.rfm)
+    found = actions.retention_recommendations(segment_summary(customers))
+    return _report(found, *actions.RETENTION.evidence)
 
 
 def seasonal_recommendations(

@@ -36,7 +36,7 @@ def upsert_customer_metrics(
     """Save the customer table of the history, then bring it up to date from the till feed."""
     folder = output_folder(spark, settings)
     lines = incremental.CleanTable(spark, f"{folder}/clean_table", settings.cleaning)
-    lines.create(raw_lines(spark, data_dir))
+    lines.merge(raw_lines(spark, data_dir))
     table = incremental.create_customer_table(lines, f"{folder}/customer_table")
     incremental.apply_delivery(lines, table, read_table(spark, data_dir, "invoice_feed"))
     return as_doubles(table.read())
@@ -68,7 +68,8 @@ def frequency_monetary_scores(
 
 def rfm_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score and segment every customer, and save the table as CSV."""
-    return publish(_scored(spark, data_dir, settings), "rfm_segments", "csv", settings)
+    scored = segments.rfm_segments(clean_lines(spark, data_dir, settings), settings.rfm)
+    return publish(scored, "rfm_segments", "csv", settings)
 
 
 def approx_rfm_scores(
@@ -80,7 +81,7 @@ def approx_rfm_scores(
 
 def segment_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Which customer segments bring in the revenue."""
-    return as_doubles(segments.segment_summary(_scored(spark, data_dir, settings)))
+    return as_doubles(segments.segment_summary(_segmented(spark, data_dir, settings)))
 
 
 def segment_migration(
@@ -96,20 +97,20 @@ def segment_top_products(
 ) -> DataFrame:
     """The ten products that earn the most estimated profit in each segment."""
     lines = stored_lines(spark, data_dir, settings)
-    scored = segments.rfm_segments(lines, settings.rfm)
-    return as_doubles(segments.segment_top_products(lines, scored, costs=settings.costs))
+    segmented = segments.customer_segments(lines, settings.rfm)
+    return as_doubles(segments.segment_top_products(lines, segmented, costs=settings.costs))
 
 
 def customer_clusters(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Ten customer groups learnt from recency, frequency and spend."""
-    return clusters.customer_clusters(_scored(spark, data_dir, settings))
+    return clusters.customer_clusters(_segmented(spark, data_dir, settings))
 
 
 def _values(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return segments.rfm_values(clean_lines(spark, data_dir, settings), settings.rfm)
 
 
-def _scored(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return segments.rfm_segments(clean_lines(spark, data_dir, settings), settings.rfm)
+def _segmented(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return segments.customer_segments(clean_lines(spark, data_dir, settings), settings.rfm)

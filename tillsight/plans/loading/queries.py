@@ -111,7 +111,7 @@ def merge_feed_into_clean(
 ) -> DataFrame:
     """Save the clean history, merge the till feed into it, and report what each month gained."""
     table = CleanTable(spark, f"{output_folder(spark, settings)}/clean_table", settings.cleaning)
-    table.create(raw_lines(spark, data_dir))
+    table.merge(raw_lines(spark, data_dir))
     before = table.read().select("year", "month", F.lit(1).alias("before"))
     table.merge(read_table(spark, data_dir, "invoice_feed"))
     after = table.read().select("year", "month", F.lit(1).alias("after"), "revenue")

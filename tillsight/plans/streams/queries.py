@@ -18,7 +18,7 @@ def stream_clean_transactions(
 ) -> DataFrame:
     """Clean the till feed as it arrives, appending each line exactly once."""
     folder = f"{output_folder(spark, settings)}/live_clean_transactions"
-    feed = replay_table(spark, data_dir, "invoice_feed", f"{folder}/landing")
+    feed = replay_table(spark, data_dir, "invoice_feed", folder)
     return jobs.clean_transactions(feed, folder, settings).catch_up()
 
 
@@ -27,7 +27,7 @@ def stream_quality_report(
 ) -> DataFrame:
     """Keep a running quality report of the till feed, per day sent."""
     folder = f"{output_folder(spark, settings)}/live_quality_report"
-    feed = replay_table(spark, data_dir, "invoice_feed", f"{folder}/landing")
+    feed = replay_table(spark, data_dir, "invoice_feed", folder)
     return jobs.quality_report(feed, folder, settings).catch_up()
 
 
@@ -36,7 +36,7 @@ def stream_daily_sales(
 ) -> DataFrame:
     """Keep daily revenue and orders current, correcting past days for late lines."""
     folder = f"{output_folder(spark, settings)}/live_daily_sales"
-    feed = replay_table(spark, data_dir, "invoice_feed", f"{folder}/landing")
+    feed = replay_table(spark, data_dir, "invoice_feed", folder)
     return as_doubles(jobs.daily_sales(feed, folder, settings).catch_up())
 
 
@@ -45,7 +45,7 @@ def stream_rfm_values(
 ) -> DataFrame:
     """Keep each customer's last purchase, order count and spend current."""
     folder = f"{output_folder(spark, settings)}/live_rfm_values"
-    feed = replay_table(spark, data_dir, "invoice_feed", f"{folder}/landing")
+    feed = replay_table(spark, data_dir, "invoice_feed", folder)
     return as_doubles(jobs.rfm_values(feed, folder, settings).catch_up())
 
 
@@ -54,7 +54,7 @@ def stream_basket_offers(
 ) -> DataFrame:
     """Match baskets, as their lines arrive, against the rules mined from the history."""
     folder = f"{output_folder(spark, settings)}/live_basket_offers"
-    feed = replay_table(spark, data_dir, "invoice_feed", f"{folder}/landing")
+    feed = replay_table(spark, data_dir, "invoice_feed", folder)
     rules = association_rules(valid_lines(spark, data_dir, settings), settings.baskets)
     return jobs.basket_offers(feed, rules, folder, settings).catch_up()
 
@@ -64,6 +64,6 @@ def stream_stock_risk(
 ) -> DataFrame:
     """Update stockout and overstock risks as shelf counts arrive."""
     folder = f"{output_folder(spark, settings)}/live_stock_risk"
-    counts = replay_table(spark, data_dir, "stock_counts", f"{folder}/landing")
+    counts = replay_table(spark, data_dir, "stock_counts", folder)
     demand = daily_demand(clean_lines(spark, data_dir, settings))
     return as_doubles(jobs.stock_risk(counts, demand, folder, settings).catch_up())

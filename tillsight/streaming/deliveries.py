@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.sources.schemas import INPUT_TABLES, ddl
-from tillsight.sources.storage import is_complete
+from tillsight.sources.storage import is_complete, list_folder
 from tillsight.sources.tables import read_table
 
+_LANDING = "landing-"
+
 
 def read_deliveries(
     spark: SparkSession, landing_dir: str, table: str, files_per_batch: int = 1000
@@ -22,17 +25,20 @@ def read_deliveries(
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, table: str, landing_dir: str, deliveries: int = 3
+    spark: SparkSession, data_dir: str, table: str, folder: str, deliveries: int = 3
 ) -> DataFrame:
     """Stream all rows of a stored table in several deliveries, as for a backfill.
 
-    A landing folder that is already filled is kept, so that a restarted job resumes in it.
+    They land in a new subfolder of the job's folder. A restarted job finds and resumes in it.
     """
-    if not is_complete(spark, landing_dir):
+    names = list_folder(spark, folder)
+    landed = (f"{folder}/{name}" for name in names if name.startswith(_LANDING))
+    landing_dir = next((path for path in landed if is_complete(spark, path)), None)
+    if landing_dir is None:
+        landing_dir = f"{folder}/{_LANDING}{uuid.uuid4().hex}"
         turn = F.monotonically_increasing_id() % deliveries
         rows = read_table(spark, data_dir, table).withColumn("delivery", turn)
         # A partitioned write of no rows leaves no file, and the job would never see a delivery.
-        folders = [] if rows.isEmpty() else ["delivery"]
-        rows.write.partitionBy(*folders).parquet(landing_dir, mode="overwrite")
+        rows.write.parquet(landing_dir, partitionBy=None if rows.isEmpty() else "delivery")
     files = spark.read.schema(ddl(INPUT_TABLES[table])).parquet(landing_dir).inputFiles()
     return read_deliveries(spark, landing_dir, table, math.ceil(len(files) / deliveries))

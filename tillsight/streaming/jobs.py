@@ -19,6 +19,7 @@ from tillsight.operators.segments import with_recency
 from tillsight.settings import Settings
 from tillsight.sources.schemas import PRODUCT, RAW_LINE
 from tillsight.sources.storage import materialize
+from tillsight.streaming.repeats import first_arrivals
 from tillsight.streaming.sinks import LiveTable, appending, upserting
 
 DEFAULTS = Settings()
@@ -28,7 +29,8 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 
 def clean_transactions(feed: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveTable:
     """Clean lines as they arrive, by the rules of the batch job, and append each one once."""
-    return appending(cleaning.clean_transactions(feed, settings.cleaning), folder)
+    lines = first_arrivals(cleaning.valid_lines(feed, settings.cleaning))
+    return appending(cleaning.as_facts(lines), folder)
 
 
 def quality_report(feed: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveTable:
@@ -40,14 +42,12 @@ def quality_report(feed: DataFrame, folder: str, settings: Settings = DEFAULTS)
         "n_no_customer": cleaning.lacks_any("customer_id"),
         "n_late": F.col("sent_at") - F.col("invoice_ts") > F.expr(LATE_AFTER),
     }
-    days = (
-        feed.dropDuplicates(["message_id"])
-        .groupBy(F.to_date("sent_at").alias("sent_date"))
-        .agg(
-            F.count("*").alias("n_messages"),
-            *(F.count_if(shows).alias(name) for name, shows in signs.items()),
-        )
+    messages = feed.withColumns(signs).select(
+        "message_id", F.to_date("sent_at").alias("sent_date"), *signs
     )
+    counts = (F.count_if(name).alias(name) for name in signs)
+    by_day = first_arrivals(messages).groupBy("sent_date")
+    days = by_day.agg(F.count("*").alias("n_messages"), *counts)
     return upserting(days, folder, ("sent_date",))
 
 
@@ -56,7 +56,7 @@ def daily_sales(feed: DataFrame, folder: str, settings: Settings = DEFAULTS) ->
     lines = cleaning.valid_lines(feed, settings.cleaning)
     days = _lines_and_orders(lines.withColumn("date", F.to_date("invoice_ts")), "date").agg(
         _revenue().alias("revenue"),
-        F.sum("line.quantity").alias("total_units"),
+        F.sum("quantity").alias("total_units"),
         _orders().alias("orders"),
     )
     return upserting(days, folder, ("date",))
@@ -69,7 +69,7 @@ def rfm_values(feed: DataFrame, folder: str, settings: Settings = DEFAULTS) -> L
     """
     lines = cleaning.valid_lines(feed, settings.cleaning).filter(cleaning.is_known_customer())
     customers = _lines_and_orders(lines, "customer_id").agg(
-        F.max("line.invoice_ts").alias("last_purchase"),
+        F.max("invoice_ts").alias("last_purchase"),
         _orders().alias("frequency"),
         _revenue().alias("monetary"),
     )
@@ -122,19 +122,19 @@ def stock_risk(
 
 
 def _lines_and_orders(lines: DataFrame, group: str) -> GroupedData:
-    """Group every distinct ``line``, and one row with a null ``line`` per invoice of a group.
+    """Group every distinct line, and one otherwise empty row per invoice of a group.
 
     Streams have no exact distinct count. Sending a marker for its order along with each line lets
     a single deduplication remove repeated lines and repeated orders alike.
     """
     rest = F.struct(*(name for name in RAW_LINE if name not in (group, "invoice")))
-    marked = lines.select(group, "invoice", F.explode(F.array(rest, F.lit(None))).alias("line"))
-    return marked.dropDuplicates().groupBy(group)
+    marked = lines.select(group, "invoice", F.inline(F.array(rest, F.lit(None))))
+    return first_arrivals(marked).groupBy(group)
 
 
 def _revenue() -> Column:
-    return money_sum(F.col("line.quantity") * F.col("line.unit_price"))
+    return money_sum(F.col("quantity") * F.col("unit_price"))
 
 
 def _orders() -> Column:
-    return F.count_if(F.col("line").isNull())
+    return F.count_if(F.col("stock_code").isNull())

@@ -1,0 +1,23 @@
+"""Removing repeated rows from a stream."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, however far apart its copies arrive.
+
+    Unlike its batch form, streaming deduplication shuffles every copy, so a till stuck in a retry
+    loop would flood one task. Each block of rows therefore drops its own repeats first.
+    """
+
+    def distinct_per_block(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            groups = pa.table(block).group_by(block.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_per_block, stream.schema).dropDuplicates()
