@@ -4,6 +4,8 @@ import os
 
 import pytest
 
+from tests import awkward
+from tests.support import data_folder
 from tillsight import build_session
 
 # Thousands of tiny jobs finish sooner without the JVM's optimizing compiler.
@@ -42,3 +44,9 @@ def small_data():
 def medium_data():
     """Sample tables ten times that size."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory):
+    """Small made-up tables full of ties, nulls, repeats and troublesome text."""
+    return data_folder(tmp_path_factory.mktemp("awkward"), **awkward.tables())

@@ -1,4 +1,4 @@
-"""Customer analyses that SQL does not restate: estimates, clusters and migration."""
+"""Customer analyses that SQL does not restate: estimates and clusters."""
 
 import math
 from collections import defaultdict
@@ -6,17 +6,20 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, clean, keyed, line, records, sql_records
+from tests.support import clean, keyed, line, records, sql_records
 from tillsight.operators import clusters, segments, summaries
 from tillsight.plans.customers import queries
-from tillsight.plans.inputs import DEFAULTS, clean_lines
 from tillsight.plans.sales.queries import approx_period_kpis
 
 
-def test_approximate_quartiles_are_close_and_decide_the_scores(spark, medium_data):
-    rows = records(queries.approx_rfm_scores(spark, medium_data))
+@pytest.fixture(params=["medium_data", "awkward_data"])
+def data(request):
+    return request.getfixturevalue(request.param)
+
+
+def test_approximate_quartiles_are_close_and_decide_the_scores(spark, data):
+    rows = records(queries.approx_rfm_scores(spark, data))
     for measure, name in zip(segments.MEASURES, ("recency", "frequency", "monetary")):
         values = np.array([row[measure] for row in rows])
         [cuts] = {tuple(row[f"{name}_cuts"]) for row in rows}
@@ -27,9 +30,9 @@ def test_approximate_quartiles_are_close_and_decide_the_scores(spark, medium_dat
         assert [row[f"{name[0]}_score"] for row in rows] == list(expected)
 
 
-def test_clusters_are_settled_and_tighter_than_the_segments(spark, medium_data):
-    values = keyed(sql_records(medium_data, "rfm_values"), "customer_id", *segments.MEASURES)
-    rows = records(queries.customer_clusters(spark, medium_data))
+def test_clusters_are_settled_and_tighter_than_the_segments(spark, data):
+    values = keyed(sql_records(data, "rfm_values"), "customer_id", *segments.MEASURES)
+    rows = records(queries.customer_clusters(spark, data))
     logs = np.log1p([values[row["customer_id"]] for row in rows])
     points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
     centres = keyed(rows, "cluster", "centre")
@@ -48,36 +51,24 @@ def test_clusters_are_settled_and_tighter_than_the_segments(spark, medium_data):
     assert sum(row["distance"] ** 2 for row in rows) < scatter
 
 
-def test_equal_customers_share_a_cluster(spark):
+def test_equal_customers_share_a_cluster_and_constant_measures_count_as_zero(spark):
     lines = [line(str(n), price=1 if n < 6 else 50, customer=str(n)) for n in range(9)]
-    found = records(clusters.customer_clusters(segments.rfm_segments(clean(spark, lines))))
+    customers = segments.customer_segments(clean(spark, lines)).repartition(3)
+    found = records(clusters.customer_clusters(customers))
     groups = defaultdict(set)
     for row in found:
         groups[row["cluster"]].add(row["customer_id"])
     assert sorted(map(sorted, groups.values())) == [list("012345"), list("678")]
     assert [row["distance"] for row in found] == pytest.approx([0] * 9, abs=1e-9)
+    assert all(row["centre"][:2] == [0, 0] for row in found)
 
 
-def test_migration_sets_todays_segments_against_those_at_the_cutoff(spark, small_data):
-    lines = clean_lines(spark, small_data, DEFAULTS)
-    cutoff = lines.agg(F.expr("string(max(invoice_ts) - INTERVAL 3 MONTHS)")).first()[0]
-    earlier = lines.filter(f"invoice_ts < TIMESTAMP_NTZ '{cutoff}'")
-    then = keyed(segments.rfm_segments(earlier), "customer_id", "segment", "monetary")
-    moves = defaultdict(list)
-    for row in sql_records(small_data, "rfm_segments"):
-        was, had_spent = then.get(row["customer_id"], ("Not Yet A Customer", 0))
-        moves[was, row["segment"]].append(row["monetary"] - float(had_spent))
-    columns = ("from_segment", "to_segment", "n_customers", "recent_revenue")
-    expected = [dict(zip(columns, (*move, len(sums), sum(sums)))) for move, sums in moves.items()]
-    assert_same_rows(queries.segment_migration(spark, small_data), expected)
-
-
-def test_period_figures_from_daily_summaries_are_within_five_percent(spark, medium_data):
+def test_period_figures_from_daily_summaries_are_within_five_percent(spark, data):
     periods = defaultdict(list)
-    for row in sql_records(medium_data, "clean_transactions"):
+    for row in sql_records(data, "clean_transactions"):
         for period in (f"{row['date']:%Y-%m}", str(row["year"]), "all"):
             periods[period].append(row)
-    found = records(approx_period_kpis(spark, medium_data))
+    found = records(approx_period_kpis(spark, data))
     assert sorted(row["period"] for row in found) == sorted(periods)
     counted = {"orders": "invoice", "customers": "customer_id", "products": "stock_code"}
     for row in found:

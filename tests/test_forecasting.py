@@ -9,7 +9,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, keyed, records
+from tests.support import assert_same_rows, keyed, records, sql_records
 from tillsight.operators.forecasting import boosting, models, selection, series
 from tillsight.plans.forecasts import queries
 from tillsight.settings import ForecastSettings, Settings
@@ -208,11 +208,24 @@ def test_the_band_follows_the_spread_of_recent_weeks(tested, key):
         assert [row.lower_bound, row.upper_bound] == pytest.approx(band, abs=0.011)
 
 
-def test_the_forecast_jobs_agree_and_save_history_and_scores(spark, small_data, tmp_path):
+def test_the_model_jobs_handle_awkward_lines(spark, awkward_data):
+    points = defaultdict(list)
+    for row in sorted(sql_records(awkward_data, "weekly_series"), key=lambda row: row["t"]):
+        points[row["series_key"]].append((row["week_start"], row["revenue"]))
+    regressions = paths(queries.ridge_forecast(spark, awkward_data))
+    fits = records(queries.holt_winters_forecast(spark, awkward_data))
+    assert regressions.keys() == points.keys() == {fit["series_key"] for fit in fits}
+    for key, path in regressions.items():
+        assert path == pytest.approx(plain_ridge(points[key], 8))
+    for fit in filter(lambda fit: fit["period"], fits):
+        assert fit["forecast"] == pytest.approx(replay(fit, points[fit["series_key"]], 8)[1])
+
+
+def test_the_forecast_jobs_agree_and_save_history_and_scores(spark, awkward_data, tmp_path):
     settings = Settings(output_dir=str(tmp_path))
-    scores = records(queries.forecast_backtest(spark, small_data))
-    total = records(queries.total_forecast(spark, small_data, settings))
-    products = records(queries.product_forecast(spark, small_data, settings))
+    scores = records(queries.forecast_backtest(spark, awkward_data))
+    total = records(queries.total_forecast(spark, awkward_data, settings))
+    products = records(queries.product_forecast(spark, awkward_data, settings))
     saved = spark.read.parquet(*map(str, tmp_path.glob("*_history_and_scores.parquet")))
     assert_same_rows(saved.select(*selection.SCORE_COLUMNS), scores)
     winners = keyed(scores, "series_key", "best_model")

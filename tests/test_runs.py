@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 
 from tests import awkward
-from tests.support import data_folder, line, raw, records, run_all, sql_records
+from tests.support import data_folder, keyed, line, raw, records, run_all, sql_records
 from tillsight import cli
 from tillsight.plans import catalog, statements
 from tillsight.plans.runs import queries
@@ -73,6 +73,16 @@ def test_a_run_restarted_after_a_stop_leaves_the_same_outputs(spark, tmp_path):
     assert saved_text(tmp_path) == first
 
 
+def test_a_run_with_relaxed_cleaning_keeps_returns_and_undescribed_lines(spark, awkward_data):
+    relaxed = {"min_quantity": -9, "min_unit_price": -9, "drop_missing_description": False}
+    settings = Settings().updated({"cleaning": relaxed})
+    outputs = keyed(queries.full_analytics_run(spark, awkward_data, settings), "output", "revenue")
+    [strict] = sql_records(awkward_data, "total_revenue")
+    whole = ("clean_transactions", "product_economics", "inventory_model", "daily_season_features")
+    [revenue] = {outputs[name] for name in whole}
+    assert revenue != strict["total_revenue"]
+
+
 def test_the_quick_run_skips_rules_and_forecast(spark, medium_data, tmp_path):
     parsed = sql_records(medium_data, "read_transactions")
     rows = [[row[name] for name in RAW_LINE] for row in parsed if not row["is_malformed"]]

@@ -5,8 +5,7 @@ from functools import partial
 
 import pytest
 
-from tests import awkward
-from tests.support import assert_same_rows, data_folder, records, run_all, sql_records
+from tests.support import assert_same_rows, records, run_all, sql_records
 from tillsight.operators.baskets.itemsets import count_needed, frequent_items
 from tillsight.operators.baskets.packing import pack_baskets
 from tillsight.plans.catalog import jobs
@@ -53,17 +52,16 @@ def test_a_giant_invoice_is_neither_gathered_nor_searched_for_partners(spark):
     assert items.groupBy("n_deferred").count().collect() == [(1, 100)]
 
 
-def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, tmp_path):
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, awkward_data):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
-    folder = data_folder(tmp_path, **awkward.tables())
 
     def run(name):
-        return records(jobs()[name](session, folder))
+        return records(jobs()[name](session, awkward_data))
 
     names = ("business_profile", "product_buckets", "rfm_segments", "upsert_customer_metrics")
     for name, result in run_all({name: partial(run, name) for name in names}).items():
-        assert_same_rows(result.result(), sql_records(folder, name))
+        assert_same_rows(result.result(), sql_records(awkward_data, name))

@@ -1,15 +1,16 @@
 """Streaming jobs across deliveries, restarts and repeated batches."""
 
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, assert_same_rows, clean, keyed, line, moment, records
 from tillsight.operators.inventory import daily_demand
-from tillsight.streaming import jobs
+from tillsight.sources.keyed_table import KeyedTable
+from tillsight.streaming import jobs, sinks
 from tillsight.streaming.deliveries import read_deliveries, replay_table
-from tillsight.streaming.sinks import STATE_DEFAULTS
 
 SENT = moment("2024-03-02 10:00")
 FIRST = [
@@ -46,7 +47,7 @@ def test_each_clean_line_is_appended_once(spark, deliver):
     deliver(jobs.clean_transactions, FIRST)
     expected = clean(spark, [message[2:] for message in FIRST + SECOND])
     assert_same_rows(deliver(jobs.clean_transactions, SECOND), expected)
-    assert all(spark.conf.get(name, None) is None for name in STATE_DEFAULTS)
+    assert all(spark.conf.get(name, None) is None for name in sinks.STATE_DEFAULTS)
 
 
 def test_late_lines_correct_their_own_day(deliver):
@@ -58,6 +59,12 @@ def test_late_lines_correct_their_own_day(deliver):
     }
 
 
+def test_a_batch_that_writes_a_snapshot_keeps_the_untouched_days(deliver, monkeypatch):
+    monkeypatch.setattr(sinks, "KeyedTable", partial(KeyedTable, snapshot_every=1))
+    deliver(jobs.daily_sales, FIRST)
+    assert sorted(day["revenue"] for day in deliver(jobs.daily_sales, SECOND)) == [3, 5, 13]
+
+
 def test_a_late_order_counts_but_is_not_the_last_purchase(deliver):
     deliver(jobs.rfm_values, FIRST)
     [customer] = deliver(jobs.rfm_values, SECOND)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.exact import exact
+from tillsight.operators.baskets.counting import NarrowBaskets, narrow
 from tillsight.operators.baskets.packing import ITEM, Baskets, pack_baskets
 from tillsight.operators.reports import stack
 from tillsight.settings import BasketSettings
@@ -45,7 +46,7 @@ def frequent_items(baskets: Baskets, needed: Column, pair_share: float = 0.0) ->
     sizes = (
         baskets.entries()
         .groupBy(*ITEM, "size_class")
-        .agg(F.sum("weight").alias("in_class"))
+        .agg(F.count("*").alias("in_class"))
         .withColumn("count", F.sum("in_class").over(of_item))
         .withColumn("from_class", F.sum("in_class").over(of_item.orderBy(F.desc("size_class"))))
         .join(baskets.totals(), "market")
@@ -63,31 +64,21 @@ def frequent_items(baskets: Baskets, needed: Column, pair_share: float = 0.0) ->
     return materialize(items)
 
 
-def frequent_pairs(baskets: Baskets, items: DataFrame) -> DataFrame:
+def frequent_pairs(baskets: NarrowBaskets, items: DataFrame) -> DataFrame:
     """Count the frequent pairs exactly, without listing all pairs of the large baskets.
 
     This is prefix filtering (Chaudhuri, Ganti and Kaushik 2006). An item defers fewer baskets than
     a pair needs, so each true partner also shows up in its other, smaller baskets. Only partners
     seen there often enough to still qualify are then looked up in the deferred ones.
     """
-    partners = items.selectExpr("market", "item AS partner", "count AS theirs")
-    is_commoner = (F.col("theirs") > F.col("count")) | (
-        (F.col("theirs") == F.col("count")) & (F.col("partner") > F.col("item"))
-    )
-    is_deferred = F.col("size_class") >= F.col("deferred_from")
-    sightings = (
-        baskets.partners(items.select(*ITEM, "count", "deferred_from"), ~is_deferred)
-        .join(partners, ["market", "partner"])
-        .filter(is_commoner)
-        .groupBy(*ITEM, "partner")
-        .agg(F.sum("weight").alias("count"))
-    )
     hopefuls = materialize(
-        sightings.join(items.drop("count"), ITEM)
+        baskets.sightings()
+        .join(items.drop("count"), ITEM)
         .filter(F.col("count") + F.col("n_deferred") >= F.col("pair_needs"))
         .withColumn("itemset", F.array("item", "partner"))
         .select(*COUNTED, "pair_needs", "deferred_from")
     )
+    is_deferred = F.col("size_class") >= F.col("deferred_from")
     lookups = baskets.from_size_class(_LARGE_SIZE_CLASS).count(hopefuls.drop("count"), is_deferred)
     return (
         stack(hopefuls, lookups)
@@ -107,12 +98,13 @@ def mine_itemsets(
     """
     items = frequent_items(baskets, needed, pair_share)
     levels = [items.withColumn("itemset", F.array("item")).select(*COUNTED)]
-    if max_items >= 2:
-        baskets = baskets.narrowed(items)
-        levels.append(materialize(frequent_pairs(baskets, items)))
+    if max_items == 1:
+        return levels[0]
+    narrowed = narrow(baskets, items)
+    levels.append(materialize(frequent_pairs(narrowed, items)))
     while len(levels) < max_items and not levels[-1].isEmpty():
         candidates = _grow(levels[-1], len(levels), pairs=levels[1])
-        levels.append(materialize(baskets.count(candidates).filter(F.col("count") >= needed)))
+        levels.append(materialize(narrowed.count(candidates).filter(F.col("count") >= needed)))
     return stack(*levels)
 
 
@@ -150,7 +142,7 @@ def approx_frequent_pairs(
         lines = lines.filter(draw < wanted / n_baskets)
     baskets = pack_baskets(lines, settings)
     items = frequent_items(baskets, count_needed(settings.min_support))
-    pairs = describe_itemsets(frequent_pairs(baskets.narrowed(items), items))
+    pairs = describe_itemsets(frequent_pairs(narrow(baskets, items), items))
     return pairs.selectExpr("items[0] AS item_a", "items[1] AS item_b", "support")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.sets import contains_all
+from tillsight.operators.baskets.counting import narrow
 from tillsight.operators.baskets.itemsets import (
     COUNTED,
     count_needed,
@@ -31,8 +32,8 @@ def maximal_itemsets(lines: DataFrame, settings: BasketSettings = BasketSettings
     baskets = pack_baskets(lines, settings)
     needed = count_needed(settings.min_support, settings.min_transactions)
     items = frequent_items(baskets, needed)
-    baskets = baskets.narrowed(items)
-    pairs = materialize(frequent_pairs(baskets, items))
+    narrowed = narrow(baskets, items)
+    pairs = materialize(frequent_pairs(narrowed, items))
     singles = items.selectExpr("market", "array(item) AS head", "count AS head_count")
     extensions = pairs.withColumn("head", F.slice("itemset", 1, 1)).join(singles, _HEAD)
     found = []
@@ -42,7 +43,7 @@ def maximal_itemsets(lines: DataFrame, settings: BasketSettings = BasketSettings
         growing = heads.filter(F.size("tail") > 0)
         if growing.isEmpty():
             return describe_itemsets(_without_subsets(stack(*found).select(*COUNTED)))
-        frequent = materialize(baskets.count(_probes(growing)).filter(F.col("count") >= needed))
+        frequent = materialize(narrowed.count(_probes(growing)).filter(F.col("count") >= needed))
         finished = frequent.filter("is_whole_tail")
         found.append(finished)
         extensions = frequent.join(finished.select(*_HEAD), _HEAD, "left_anti")

@@ -1,4 +1,4 @@
-"""Baskets, stored once in a form that every mining pass can scan without shuffling them again."""
+"""Gathering invoice lines into baskets."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.sets import contains_all
 from tillsight.operators.reports import stack
 from tillsight.session import run_together
 from tillsight.settings import BasketSettings
@@ -16,8 +15,6 @@ from tillsight.sources.storage import materialize
 BASKET = ["market", "invoice"]
 ITEM = ["market", "item"]
 
-_MAX_NARROWING_ITEMS = 2000
-
 
 def list_baskets(lines: DataFrame) -> DataFrame:
     """The sorted codes of every invoice that has at least two."""
@@ -30,12 +27,11 @@ def list_baskets(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Baskets:
-    """The baskets of one or more markets, each of which is mined on its own.
+    """The stored baskets of one or more markets, each of which is mined on its own.
 
     ``packed`` holds the ordinary invoices, each as an array of bounded length. ``bulk`` holds the
     longer ones, if there are any, as one row per item, so no task has to assemble them. Both carry
-    a ``size_class``, the whole part of the base-2 logarithm of the basket's size, and a ``weight``,
-    the number of equal baskets that they stand for.
+    a ``size_class``: the whole part of the base-2 logarithm of the basket's size.
     """
 
     packed: DataFrame
@@ -43,71 +39,19 @@ class Baskets:
 
     def totals(self) -> DataFrame:
         """``n_baskets`` per market."""
-        baskets = self.packed.select("market", "weight")
+        baskets = self.packed
         if self.bulk is not None:
-            baskets = stack(baskets, self.bulk.select(*BASKET, "weight").distinct())
-        return baskets.groupBy("market").agg(F.sum("weight").alias("n_baskets"))
+            baskets = stack(baskets, self.bulk.select(*BASKET).distinct())
+        return baskets.groupBy("market").agg(F.count("*").alias("n_baskets"))
+
+    def packed_entries(self) -> DataFrame:
+        """A row for every ``item`` in every ordinary basket."""
+        return self.packed.withColumn("item", F.explode("items")).drop("items")
 
     def entries(self) -> DataFrame:
         """A row for every ``item`` in every basket."""
-        entries = self.packed.withColumn("item", F.explode("items")).drop("items")
-        return entries if self.bulk is None else stack(entries, self.bulk.drop("invoice"))
-
-    def narrowed(self, items: DataFrame) -> Baskets:
-        """The same baskets for counting sets of these items, and usually far fewer rows.
-
-        Other items are dropped and the baskets that are then equal are merged. With very many
-        items few would merge, and the baskets stay as they are.
-        """
-        codes = [row.item for row in items.take(_MAX_NARROWING_ITEMS + 1)]
-        if len(codes) > _MAX_NARROWING_ITEMS:
-            return self
-        kept = F.sort_array(F.filter("items", lambda item: item.isin(set(codes))))
-        merged = self.packed.groupBy("market", "size_class", kept.alias("items"))
-        return Baskets(materialize(merged.agg(F.sum("weight").alias("weight"))), self.bulk)
-
-    def from_size_class(self, size_class: int) -> Baskets:
-        """Only the baskets of this size class and above."""
-        large = F.col("size_class") >= size_class
-        bulk = None if self.bulk is None else self.bulk.filter(large)
-        return Baskets(self.packed.filter(large), bulk)
-
-    def partners(self, anchors: DataFrame, where: Column) -> DataFrame:
-        """Each anchor ``item`` with every ``partner`` in those of its baskets that pass a test."""
-        columns = (*anchors.columns, "partner", "weight")
-        found = self._holding(anchors).filter(where).withColumn("partner", F.explode("items"))
-        if self.bulk is None:
-            return found.select(*columns)
-        others = self.bulk.select(*BASKET, F.col("item").alias("partner"))
-        found_in_bulk = self.bulk.join(anchors, ITEM).filter(where).join(others, BASKET)
-        return found.select(*columns).union(found_in_bulk.select(*columns))
-
-    def count(self, candidates: DataFrame, where: Column | None = None) -> DataFrame:
-        """Add to distinct candidates the ``count`` of baskets that hold their ``itemset``.
-
-        A candidate has two items or more. It is tried only on the baskets that hold its first
-        item, so that should be its rarest. One that is in no basket has no row.
-        """
-        where = F.lit(True) if where is None else where
-        columns = (*candidates.columns, "weight")
-        anchors = candidates.withColumn("item", F.col("itemset")[0])
-        held = contains_all(F.col("items"), F.col("itemset"))
-        hits = self._holding(anchors).filter(where & held).select(*columns)
-        if self.bulk is not None:
-            bulk_hits = (
-                self.bulk.join(anchors, ITEM)
-                .filter(where)
-                .withColumn("item", F.explode(F.slice("itemset", 2, F.size("itemset"))))
-                .join(self.bulk.select(*BASKET, "item"), [*BASKET, "item"], "left_semi")
-                .groupBy("invoice", *columns)
-                .count()
-                .filter(F.col("count") == F.size("itemset") - 1)
-            )
-            hits = hits.union(bulk_hits.select(*columns))
-        return hits.groupBy(*candidates.columns).agg(F.sum("weight").alias("count"))
-
-    def _holding(self, anchors: DataFrame) -> DataFrame:
-        return self.packed.withColumn("item", F.explode("items")).join(anchors, ITEM)
+        entries = self.packed_entries()
+        return entries if self.bulk is None else stack(entries, self.bulk)
 
 
 def pack_baskets(
@@ -131,18 +75,17 @@ def pack_baskets(
     return Baskets(packed, bulk)
 
 
-def _size_class_and_weight(size: Column) -> tuple[Column, Column]:
-    return F.log2(size).cast("int").alias("size_class"), F.lit(1).cast("bigint").alias("weight")
+def _size_class(size: Column) -> Column:
+    return F.log2(size).cast("int").alias("size_class")
 
 
 def _as_arrays(entries: DataFrame) -> DataFrame:
     invoices = entries.groupBy(*BASKET).agg(F.collect_set("item").alias("items"))
-    baskets = invoices.filter(F.size("items") >= 2)
-    return materialize(baskets.select("market", "items", *_size_class_and_weight(F.size("items"))))
+    size = F.size("items")
+    return materialize(invoices.filter(size >= 2).select("*", _size_class(size)))
 
 
 def _as_rows(entries: DataFrame) -> DataFrame:
     rows = entries.distinct()
     sizes = rows.groupBy(*BASKET).count().filter(F.col("count") >= 2)
-    baskets = sizes.select(*BASKET, *_size_class_and_weight(F.col("count")))
-    return materialize(rows.join(baskets, BASKET))
+    return materialize(rows.join(sizes.select(*BASKET, _size_class(F.col("count"))), BASKET))

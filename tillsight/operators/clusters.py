@@ -20,6 +20,7 @@ Point = tuple[float, ...]
 
 # Means are rounded so that the order of summation cannot steer the search.
 _CENTRE_DIGITS = 10
+_FLOATING_NOISE = 1e-12
 
 
 def customer_clusters(customers: DataFrame, tolerance: float = 0.02) -> DataFrame:
@@ -47,12 +48,10 @@ def _standardised(customers: DataFrame) -> DataFrame:
     """Each measure on a log scale, in standard deviations from its mean; 0 if it is constant."""
     logs = customers.select("customer_id", "segment", *(F.log1p(m).alias(m) for m in MEASURES))
     moments = logs.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in MEASURES)).first()
-    return logs.withColumns(
-        {
-            name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-            for name, (mean, deviation) in zip(MEASURES, moments)
-        }
-    )
+    for name, (mean, deviation) in zip(MEASURES, moments):
+        varies = deviation is not None and deviation > _FLOATING_NOISE
+        logs = logs.withColumn(name, (F.col(name) - mean) / deviation if varies else F.lit(0.0))
+    return logs
 
 
 def _assigned(points: DataFrame, centres: list[Point]) -> DataFrame:

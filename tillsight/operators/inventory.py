@@ -76,7 +76,7 @@ def with_stock_levels(demand: DataFrame, settings: InventorySettings = DEFAULTS)
 
 def with_order_quantity(demand: DataFrame, settings: InventorySettings = DEFAULTS) -> DataFrame:
     """Add the economic order quantity, which balances ordering cost against holding cost."""
-    yearly_units = F.col("avg_daily_units").cast("double") * DAYS_PER_YEAR
+    yearly_units = F.greatest("avg_daily_units", F.lit(0.0)) * DAYS_PER_YEAR
     holding = F.greatest(F.col("avg_unit_price") * settings.holding_rate, F.lit(MIN_HOLDING_COST))
     quantity = F.sqrt(2 * settings.order_cost * yearly_units / holding)
     return demand.withColumn("recommended_reorder_qty", round_double(quantity, 0).cast("bigint"))

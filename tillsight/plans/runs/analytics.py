@@ -75,7 +75,9 @@ def save_documents(raw: DataFrame, findings: Findings, output_dir: str) -> Outpu
     """Save the quality report of the raw lines, the recommendations and the profile as JSON."""
 
     def report() -> DataFrame:
-        return quality_report(raw, findings.settings.cleaning, n_clean=findings.lines.count())
+        # A clean table saved earlier need not stem from exactly these raw lines.
+        n_clean = None if findings.settings.clean_table else findings.lines.count()
+        return quality_report(raw, findings.settings.cleaning, n_clean)
 
     documents = {"quality_report": report, **_profile_documents(findings)}
     return _save_all(findings, documents, output_dir, "json")

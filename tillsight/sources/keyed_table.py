@@ -35,19 +35,25 @@ class KeyedTable:
         """Save rows, one per key, as the next version or as the given one again."""
         if version is None:
             version = max(self._live_versions(), default=-1) + 1
-        if version % self.snapshot_every == 0 and self._live_versions(before=version):
-            untouched = self.read(before=version).join(rows, list(self.key), "left_anti")
-            rows = rows.unionByName(untouched)
+        if version % self.snapshot_every == 0 and (earlier := self._live_versions(before=version)):
+            numbered = rows.withColumn("version", F.lit(version))
+            rows = self._newest(numbered.unionByName(self._read_versions(earlier)))
         write_parquet(rows, self._version_folder(version))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
-        folders = [self._version_folder(version) for version in self._live_versions(before)]
-        if not folders:
+    def read(self) -> DataFrame:
+        """The current rows; later upserts do not show in them."""
+        versions = self._live_versions()
+        if not versions:
             raise FileNotFoundError(f"nothing has been saved completely at {self.folder}")
-        versions = self.spark.read.option("basePath", self.folder).parquet(*folders)
+        return self._newest(self._read_versions(versions))
+
+    def _read_versions(self, versions: list[int]) -> DataFrame:
+        folders = map(self._version_folder, versions)
+        return self.spark.read.option("basePath", self.folder).parquet(*folders)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
-        return versions.withColumn("age", age).filter(F.col("age") == 1).drop("age", "version")
+        return rows.withColumn("age", age).filter(F.col("age") == 1).drop("age", "version")
 
     def _live_versions(self, before: int | None = None) -> list[int]:
         """The complete versions, from the newest back to the last snapshot."""
