@@ -1,6 +1,7 @@
 """Building small inputs, and comparing results. All rows that the tests build are made up."""
 
 import math
+import os
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
@@ -96,8 +97,8 @@ def sql_records(data_dir, name):
 
 
 def run_all(actions: Mapping[str, Callable]) -> dict[str, Future]:
-    """Run many small Spark jobs a few at a time; each failure is raised by its own result."""
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    """Run many small Spark jobs side by side; each failure is raised by its own result."""
+    with ThreadPoolExecutor(max_workers=os.cpu_count()) as pool:
         return {name: pool.submit(action) for name, action in actions.items()}
 
 

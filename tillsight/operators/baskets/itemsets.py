@@ -42,6 +42,7 @@ def frequent_items(baskets: Baskets, needed: Column, pair_share: float = 0.0) ->
     the baskets of its rarer item. An item defers its ``n_deferred`` largest baskets, those from
     size class ``deferred_from`` on, which are always fewer than that.
     """
+    # These windows run over one row per size class of an item.
     of_item = Window.partitionBy(*ITEM)
     sizes = (
         baskets.entries()
@@ -95,6 +96,7 @@ def mine_itemsets(
     """Every frequent set of up to ``max_items`` items (Apriori; Agrawal and Srikant 1994).
 
     Each level is one scan of the stored baskets, for the sets whose subsets are all frequent.
+    ``pair_share`` drops weak pairs early, so it is only for mining that ends at pairs.
     """
     items = frequent_items(baskets, needed, pair_share)
     levels = [items.withColumn("itemset", F.array("item")).select(*COUNTED)]

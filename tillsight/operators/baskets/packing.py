@@ -17,7 +17,10 @@ ITEM = ["market", "item"]
 
 
 def list_baskets(lines: DataFrame) -> DataFrame:
-    """The sorted codes of every invoice that has at least two."""
+    """The sorted codes of every invoice that has at least two, for people to look at.
+
+    Here a basket has to be one row, however long. Mining uses :func:`pack_baskets` instead.
+    """
     # Removing repeats first spreads a huge invoice over all tasks, and leaves it a row per code.
     codes = lines.select("invoice", "stock_code").distinct()
     items = F.sort_array(F.collect_list("stock_code"))

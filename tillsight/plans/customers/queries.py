@@ -34,11 +34,10 @@ def upsert_customer_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Save the customer table of the history, then bring it up to date from the till feed."""
-    folder = output_folder(spark, settings)
-    lines = incremental.CleanTable(spark, f"{folder}/clean_table", settings.cleaning)
-    lines.merge(raw_lines(spark, data_dir))
-    table = incremental.create_customer_table(lines, f"{folder}/customer_table")
-    incremental.apply_delivery(lines, table, read_table(spark, data_dir, "invoice_feed"))
+    folder = f"{output_folder(spark, settings)}/customer_table"
+    table = incremental.CustomerTable(spark, folder, settings.cleaning)
+    table.load_history(raw_lines(spark, data_dir))
+    table.apply(read_table(spark, data_dir, "invoice_feed"))
     return as_doubles(table.read())
 
 

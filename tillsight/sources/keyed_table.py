@@ -25,11 +25,9 @@ class KeyedTable:
     key: tuple[str, ...]
     snapshot_every: int = 32
 
-    def create(self, rows: DataFrame) -> None:
-        """Make these rows the whole table, by saving them as the next snapshot."""
-        newest = max(self._live_versions(), default=-1)
-        snapshot = (newest // self.snapshot_every + 1) * self.snapshot_every
-        write_parquet(rows, self._version_folder(snapshot))
+    def exists(self) -> bool:
+        """Whether any version has been saved completely."""
+        return bool(self._live_versions())
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Save rows, one per key, as the next version or as the given one again."""
