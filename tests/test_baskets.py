@@ -8,7 +8,8 @@ from itertools import combinations
 import pytest
 
 from tests.support import keyed, line, raw
-from tillsight.operators.baskets import families, itemsets, maximal, rules
+from tillsight.operators.baskets import itemsets, maximal, rules
+from tillsight.operators.components import connected_components
 from tillsight.settings import BasketSettings
 
 
@@ -127,7 +128,7 @@ def test_components_are_whole_for_long_chains_and_hubs(spark):
     chain = random.Random(6).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((999, n) for n in range(500, 600)), (700, 701)]
     edges = spark.createDataFrame([(max(link), min(link)) for link in links], "high int, low int")
-    assert keyed(families.connected_components(edges), "node", "root") == {
+    assert keyed(connected_components(edges), "node", "root") == {
         **dict.fromkeys(chain, 0),
         **dict.fromkeys([999, *range(500, 600)], 500),
         **dict.fromkeys([700, 701], 700),

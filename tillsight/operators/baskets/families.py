@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.exact import money_sum
+from tillsight.operators.components import connected_components, neighbourhoods
+from tillsight.operators.skew import hot_keys, salted_join
 from tillsight.sources.storage import materialize
 
 
@@ -14,58 +16,18 @@ def product_families(pair_rules: DataFrame, lines: DataFrame) -> DataFrame:
     ends = ("antecedent", "consequent")
     high, low = F.greatest(*ends).alias("high"), F.least(*ends).alias("low")
     links = pair_rules.select(high, low).distinct()
-    degrees = _both_ways(links).groupBy("node").agg(F.count("*").alias("n_links"))
-    linked = pair_rules.select(F.explode(F.array(*ends)).alias("stock_code"))
-    sales = lines.join(linked, "stock_code", "left_semi").withColumnRenamed("stock_code", "node")
-    revenue = sales.groupBy("node").agg(money_sum("revenue").alias("revenue"))
+    degrees = neighbourhoods(links).select("node", F.col("degree").alias("n_links"))
+    sales = lines.groupBy(F.col("stock_code").alias("node"))
+    revenue = sales.agg(money_sum("revenue").alias("revenue"))
     members = materialize(connected_components(links).join(degrees, "node").join(revenue, "node"))
     families = members.groupBy("root").agg(
         F.count("*").alias("family_size"), money_sum("revenue").alias("family_revenue")
     )
-    return members.join(families, "root").select(
+    giants = hot_keys(families, ["root"], "family_size")
+    return salted_join(members, families, ["root"], giants, by=["node"]).select(
         F.col("node").alias("stock_code"),
         F.col("root").alias("family"),
         "family_size",
         "n_links",
         "family_revenue",
     )
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of the edges ``high`` > ``low``, with the smallest it reaches as ``root``.
-
-    Alternating star contraction (Kiveris et al. 2014) needs few passes even for long chains, never
-    adds edges, and runs until every component is one star. Neighbours are only ever reduced to
-    their minimum, so a hub is never gathered in one task.
-    """
-    while True:
-        edges = materialize(_link_smaller_neighbours(_link_larger_neighbours(edges)))
-        around = _both_ways(edges).groupBy("node").agg(
-            F.min("neighbour").alias("smallest"), F.count("*").alias("degree")
-        )
-        if around.filter("smallest < node AND degree > 1").isEmpty():
-            return around.select("node", F.least("node", "smallest").alias("root"))
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
-
-
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("smallest"))
-
-
-def _link_larger_neighbours(edges: DataFrame) -> DataFrame:
-    """Move each edge's lower end on to that node's own smallest neighbour, if it is smaller."""
-    onward = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(onward, "low", "left").select("high", F.least("low", "smallest").alias("low"))
-
-
-def _link_smaller_neighbours(edges: DataFrame) -> DataFrame:
-    """Link each node and all its smaller neighbours to the smallest of them."""
-    moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return (
-        edges.join(_smallest_neighbours(edges), "high")
-        .select(moved.alias("high"), F.col("smallest").alias("low"))
-        .distinct()
-    )

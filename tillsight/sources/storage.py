@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from tillsight.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_intermediate_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -37,14 +40,25 @@ def materialize(table: DataFrame) -> DataFrame:
 
     Unlike a cache this survives lost executors and cuts the lineage. Spark also learns the
     table's true size, so it broadcasts it in a join only if it is small and shuffles it otherwise.
-    The folder made here is removed when the application ends.
+    The folder made here is removed by :func:`release`, or else when the application ends.
     """
     spark = table.sparkSession
     folder = new_folder(spark, "intermediate")
     table.write.parquet(folder)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
-    return spark.read.schema(table.schema).parquet(folder)
+    stored = spark.read.schema(table.schema).parquet(folder)
+    _intermediate_folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free results of :func:`materialize` that nothing reads any more. Other tables are ignored."""
+    for table in tables:
+        if folder := _intermediate_folders.pop(table, None):
+            file_system, path = _locate(table.sparkSession, folder)
+            file_system.cancelDeleteOnExit(path)
+            file_system.delete(path, True)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
