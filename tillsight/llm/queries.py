@@ -104,7 +104,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), fold(10) == 0
     labels = read_corpus_table(spark, data_dir, "labels").filter(~held_out)
     categories = toxicity.categories_by_cue(F.col("toxic") == 1)
-    chain = toxicity.fit_toxicity_chain(docs, labels.select("doc_id", "toxic"), categories)
+    chain = toxicity.fit_toxicity_chain(docs, labels, categories)
     return toxicity.score_toxicity(docs, chain).withColumn("held_out", held_out)
 
 

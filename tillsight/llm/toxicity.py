@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.text import TextBlock, count_pairs, lists, text_udf
+from tillsight.llm.text import TextBlock, count_pairs, lists, record, text_udf
 from tillsight.llm.training import gather, sigmoid, training_sample
 
 # Common English words that show which kind of abuse a toxic text holds.
@@ -26,6 +26,10 @@ CATEGORY_CUES = {
     "contempt": ("disgusting", "filth", "pathetic", "scum", "trash", "vermin", "worthless"),
 }
 
+_BAG = "words array<int>, amounts array<float>"
+# A word that occurs once in a text of this many words has an amount of 1.
+_TYPICAL_WORDS = 100
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -41,18 +45,19 @@ class ToxicitySettings:
     max_words: int = 2000
     min_evidence: float = 12.0
     min_gain: float = 0.4
-    steps: int = 200
-    learning_rate: float = 1.0
-    penalty: float = 0.3
+    steps: int = 100
+    learning_rate: float = 6.0
+    penalty: float = 0.001
     threshold: float = 0.5
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Which rows hold which words of a vocabulary, and further inputs with one column each."""
+    """How much of a vocabulary's words each row holds, and further inputs with a column each."""
 
     rows: np.ndarray
     words: np.ndarray
+    amounts: np.ndarray
     dense: np.ndarray
 
     def extended(self, probabilities: np.ndarray) -> Examples:
@@ -62,14 +67,15 @@ class Examples:
 
 @dataclass(frozen=True)
 class Link:
-    """A logistic regression on words, a constant, the length and earlier probabilities."""
+    """A logistic regression on words, a constant and earlier probabilities."""
 
     word_weights: np.ndarray
     dense_weights: np.ndarray
 
     def probabilities(self, examples: Examples) -> np.ndarray:
         """The chance that each example is in the link's category."""
-        by_word = np.bincount(examples.rows, self.word_weights[examples.words], len(examples.dense))
+        terms = self.word_weights[examples.words] * examples.amounts
+        by_word = np.bincount(examples.rows, terms, len(examples.dense))
         return sigmoid(by_word + (examples.dense * self.dense_weights).sum(axis=1))
 
 
@@ -82,9 +88,9 @@ class ToxicityChain:
     links: tuple[Link, ...]
     threshold: float
 
-    def probabilities(self, word_sets: pa.ListArray) -> np.ndarray:
+    def probabilities(self, bags: pa.StructArray) -> np.ndarray:
         """One row per document, with the probability of each category in order."""
-        examples = _examples(word_sets, self.vocabulary)
+        examples = _examples(bags, self.vocabulary)
         for link in self.links:
             examples = examples.extended(link.probabilities(examples))
         return examples.dense[:, -len(self.links) :]
@@ -106,24 +112,26 @@ def fit_toxicity_chain(
     docs: DataFrame,
     labels: DataFrame,
     categories: Mapping[str, Column],
+    label_columns: Sequence[str] = ("toxic",),
     settings: ToxicitySettings = ToxicitySettings(),
 ) -> ToxicityChain:
     """Fit one link per category, in order. The last category is the overall verdict.
 
-    A category is a condition on ``text`` and the columns of ``labels``; null counts as false. Label
+    A category is a condition on ``text`` and the ``label_columns``; null counts as false. Label
     rows with a null or without a document are ignored, and a repeated id counts once, with its
     highest labels. Copies of a text share a fold. Without any label nothing is found toxic.
     """
+    labels = labels.select("doc_id", *label_columns)
     sample = training_sample(docs.select("doc_id", "text"), labels, settings.sample_size)
     fetched = gather(
         sample,
-        words=text_udf(_word_sets, "array<int>")(F.col("text")),
+        bags=text_udf(_bags, _BAG)(F.col("text")),
         fold=F.pmod(F.xxhash64("text"), F.lit(settings.folds)),
         marks=F.array(*(F.coalesce(mark, F.lit(False)) for mark in categories.values())),
     )
     marks = fetched["marks"].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(categories))
     targets = dict(zip(categories, marks.T))
-    return _fit(fetched["words"], targets, fetched["fold"].to_numpy(), settings)
+    return _fit(fetched["bags"], targets, fetched["fold"].to_numpy(), settings)
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
@@ -134,7 +142,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     """
 
     def probabilities(texts: pa.Array) -> pa.Array:
-        chances = chain.probabilities(_word_sets(texts))
+        chances = chain.probabilities(_bags(texts))
         return lists(chances.ravel(), [len(chain.links)] * len(texts))
 
     chances = text_udf(probabilities, "array<double>")(F.col("text"))
@@ -147,28 +155,39 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     )
 
 
-def _word_sets(texts: pa.Array) -> pa.ListArray:
+def _bags(texts: pa.Array) -> pa.StructArray:
+    """The hashes of each text's distinct words. An amount grows with the root of a word's share."""
     block = TextBlock(texts)
     words = block.words(*block.characters())
-    owners, hashes, _ = count_pairs(words.owners, words.hashes >> 32)
-    return lists(hashes.astype(np.int32), np.bincount(owners, minlength=len(block)))
+    owners, hashes, counts = count_pairs(words.owners, words.hashes >> 32)
+    n_words = np.bincount(words.owners)[owners]
+    amounts = np.sqrt(2 * _TYPICAL_WORDS * counts / (n_words + _TYPICAL_WORDS))
+    lengths = np.bincount(owners, minlength=len(block))
+    return record(
+        words=lists(hashes.astype(np.int32), lengths),
+        amounts=lists(amounts.astype(np.float32), lengths),
+    )
 
 
-def _examples(word_sets: pa.ListArray, vocabulary: np.ndarray) -> Examples:
-    lengths = word_sets.value_lengths().to_numpy()
-    places = pc.index_in(word_sets.flatten(), pa.array(vocabulary, pa.int32()))
-    rows = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-    known = places.is_valid().to_numpy(zero_copy_only=False)
-    dense = np.column_stack([np.ones(len(lengths)), np.log1p(lengths / 100)])
-    return Examples(rows[known], places.drop_null().to_numpy(), dense)
+def _examples(bags: pa.StructArray, vocabulary: np.ndarray) -> Examples:
+    lengths = bags.field("words").value_lengths().to_numpy()
+    places = pc.index_in(bags.field("words").flatten(), pa.array(vocabulary, pa.int32()))
+    known = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False))
+    return Examples(
+        rows=np.searchsorted(np.cumsum(lengths), known, side="right"),
+        words=places.drop_null().to_numpy().astype(np.intp),
+        amounts=bags.field("amounts").flatten().to_numpy()[known],
+        dense=np.ones((len(bags), 1)),
+    )
 
 
 def _fit(
-    word_sets: pa.ListArray,
+    bags: pa.StructArray,
     targets: Mapping[str, np.ndarray],
     folds: np.ndarray,
     settings: ToxicitySettings,
 ) -> ToxicityChain:
+    word_sets = bags.field("words")
     marked = word_sets.filter(np.any(list(targets.values()), axis=0))
     vocabulary, counts = np.unique(marked.flatten().to_numpy(), return_counts=True)
     vocabulary = vocabulary[counts > 1]
@@ -194,7 +213,7 @@ def _fit(
         ]
     )
     used = strengths.any(axis=(0, 1))
-    examples, links = _examples(word_sets, vocabulary[used]), []
+    examples, links = _examples(bags, vocabulary[used]), []
     for target, by_fold in zip(targets.values(), strengths[:, :, used]):
         fitted = [_fit_link(examples, target, *own, settings) for own in zip(training, by_fold)]
         chances = np.array([link.probabilities(examples) for link in fitted])
