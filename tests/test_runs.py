@@ -7,13 +7,24 @@ from functools import partial
 import pytest
 
 from tests import awkward
-from tests.support import data_folder, keyed, line, raw, records, run_all, sql_records
+from tests.support import (
+    assert_same_rows,
+    data_folder,
+    keyed,
+    line,
+    raw,
+    records,
+    run_all,
+    sql_records,
+)
 from tillsight import cli
 from tillsight.plans import catalog, statements
-from tillsight.plans.runs import queries
+from tillsight.plans.loading.queries import write_clean
+from tillsight.plans.runs import analytics, queries
 from tillsight.plans.runs.analytics import run_analytics
 from tillsight.settings import Settings
 from tillsight.sources.exports import HEADER
+from tillsight.sources.files import MANIFEST, load, save
 from tillsight.sources.profile_schema import load_profile
 from tillsight.sources.schemas import RAW_LINE
 
@@ -32,7 +43,9 @@ def saved_text(folder):
 
 
 def test_the_profile_keeps_the_figures_of_its_sources(spark, small_data, tmp_path):
-    [profile] = records(queries.read_profile(spark, small_data, Settings(output_dir=str(tmp_path))))
+    settings = Settings(output_dir=str(tmp_path))
+    queries.business_profile(spark, small_data, settings)
+    [profile] = records(queries.read_profile(spark, "no data is needed", settings))
     for section, source in {
         "summary": "business_summary",
         "portfolio_economics": "portfolio_economics",
@@ -51,9 +64,9 @@ def test_the_profile_keeps_the_figures_of_its_sources(spark, small_data, tmp_pat
     assert document["currency"] and document["disclosures"]
 
 
-def test_loading_a_profile_that_was_never_saved_fails_clearly(spark, tmp_path):
+def test_loading_a_profile_that_was_never_saved_fails_clearly(spark, small_data, tmp_path):
     with pytest.raises(FileNotFoundError, match="business_profile"):
-        load_profile(spark, str(tmp_path))
+        queries.read_profile(spark, small_data, Settings(output_dir=str(tmp_path)))
 
 
 def test_a_run_without_a_raw_column_writes_nothing(spark, tmp_path):
@@ -62,10 +75,18 @@ def test_a_run_without_a_raw_column_writes_nothing(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_a_run_restarted_after_a_stop_leaves_the_same_outputs(spark, tmp_path):
+def test_a_run_restarted_after_a_stop_leaves_the_same_outputs(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
     lines = awkward.tables()["invoice_lines"]
     run_analytics(raw(spark, lines), str(tmp_path))
     first = saved_text(tmp_path)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(analytics, "stage_documents", stop)
+        run_analytics(raw(spark, lines[:9]), str(tmp_path), mine_baskets=False)
+    assert saved_text(tmp_path) == first
+
     (tmp_path / "rfm_segments.csv" / "_SUCCESS").unlink()
     (tmp_path / "rfm_segments.csv" / "part-stray.csv").write_text("customer_id\nhalf written")
     run_analytics(raw(spark, lines[::-1]).repartition(3), str(tmp_path))
@@ -73,6 +94,14 @@ def test_a_run_restarted_after_a_stop_leaves_the_same_outputs(spark, tmp_path):
     assert saved_text(tmp_path) == first
 
 
+def test_the_clean_table_can_be_saved_over_itself(spark, small_data, tmp_path):
+    before = records(write_clean(spark, small_data, Settings(output_dir=str(tmp_path))))
+    saved = tmp_path / "clean_transactions.parquet"
+    settings = Settings(output_dir=str(tmp_path), clean_table=str(saved))
+    assert_same_rows(write_clean(spark, "no raw lines here", settings), before)
+    assert {path.name for path in saved.glob("year=*")} == {f"year={row['year']}" for row in before}
+
+
 def test_a_run_with_relaxed_cleaning_keeps_returns_and_undescribed_lines(spark, awkward_data):
     relaxed = {"min_quantity": -9, "min_unit_price": -9, "drop_missing_description": False}
     settings = Settings().updated({"cleaning": relaxed})
@@ -89,6 +118,7 @@ def test_the_quick_run_skips_rules_and_forecast(spark, medium_data, tmp_path):
     expected = partial(sql_records, data_folder(tmp_path, invoice_lines=rows))
     kinds = ("retention", "seasonal", "profit")
     settings = Settings(output_dir=str(tmp_path / "out"))
+    save(spark.range(1), settings.output_dir, analytics.RULES_OUTPUT, "csv")
     assert records(queries.quick_analytics_run(spark, medium_data, settings)) == [
         {
             "raw_rows": len(rows),
@@ -102,8 +132,11 @@ def test_the_quick_run_skips_rules_and_forecast(spark, medium_data, tmp_path):
             "has_forecast": False,
         }
     ]
-    written = {path.name for path in (tmp_path / "out").iterdir()}
+    written = sorted(path.name for path in (tmp_path / "out").glob("[a-z]*"))
     assert len(written) == 10 and "product_relationships.csv" not in written
+    assert json.loads((tmp_path / "out" / MANIFEST).read_text())["outputs"] == written
+    with pytest.raises(FileNotFoundError):
+        load(spark, settings.output_dir, analytics.RULES_OUTPUT, "csv", "id long")
 
 
 def test_jobs_without_sql_cope_with_empty_tables(spark, tmp_path):

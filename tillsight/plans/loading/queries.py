@@ -10,10 +10,10 @@ from tillsight.operators import cleaning, quality
 from tillsight.operators.incremental import CleanTable
 from tillsight.operators.reports import stack
 from tillsight.plans.inputs import DEFAULTS, clean_lines, output_folder, publish, raw_lines
-from tillsight.plans.loading.ingest import load_exports, save_clean
+from tillsight.plans.loading.ingest import load_exports, stage_clean
 from tillsight.settings import Settings
 from tillsight.sources.exports import parse_records
-from tillsight.sources.files import save
+from tillsight.sources.files import publishing, save
 from tillsight.sources.tables import read_table
 
 
@@ -90,10 +90,11 @@ def rejected_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def write_clean(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Save the clean table as Parquet and CSV, and return control totals of both saved copies."""
-    copies = save_clean(clean_lines(spark, data_dir, settings), output_folder(spark, settings))
+    with publishing(spark, output_folder(spark, settings)) as publication:
+        stage_clean(clean_lines(spark, data_dir, settings), publication)
     totals = (
         quality.control_totals(copy).select(F.lit(file_format).alias("format"), "*")
-        for file_format, copy in copies.items()
+        for (_, file_format), copy in publication.outputs().items()
     )
     return as_doubles(stack(*totals))
 

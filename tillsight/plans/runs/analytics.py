@@ -16,16 +16,15 @@ from tillsight.operators.profile import business_profile
 from tillsight.operators.quality import quality_report
 from tillsight.operators.reports import stack
 from tillsight.operators.seasonality import daily_season_features
+from tillsight.plans.loading.ingest import CLEAN_OUTPUT, stage_clean_parquet
 from tillsight.session import run_together
 from tillsight.settings import Settings
-from tillsight.sources.files import save
+from tillsight.sources.files import Outputs, Publication, publishing
 from tillsight.sources.profile_schema import FEED_OUTPUT, PROFILE_OUTPUT
 
-# The saved copy of each output, by its name and format.
-Outputs = dict[tuple[str, str], DataFrame]
-_Builders = dict[str, Callable[[], DataFrame]]
+RULES_OUTPUT = "product_relationships"
 
-CLEAN_OUTPUT = "clean_transactions"
+_Builders = dict[str, Callable[[], DataFrame]]
 
 _REVENUE_COLUMNS = ("revenue", "total_revenue", "monetary")
 
@@ -41,24 +40,25 @@ def run_analytics(
 ) -> Outputs:
     """Write every output to ``<output_dir>/<name>.<format>``, and return the saved copies.
 
-    The lines are cleaned once, and all analyses read the saved Parquet copy side by side. Each
-    output replaces the last one whole and cannot be loaded until it is complete, so a stopped run
-    is simply started again. With ``mine_baskets`` off, the rules are not written.
+    The lines are cleaned once, and all analyses read that Parquet copy side by side. The earlier
+    outputs stay in place until all new ones are complete, so a stopped run is simply started again.
+    With ``mine_baskets`` off no rules are written, and those of an earlier run are set aside.
     """
     clean = clean_transactions(raw, settings.cleaning)
-    lines = save(clean, output_dir, CLEAN_OUTPUT, "parquet")
-    findings = Findings(lines, stock_counts, settings, mine_baskets, forecast)
-    documents, tables, copy = run_together(
-        raw.sparkSession,
-        partial(save_documents, raw, findings, output_dir),
-        partial(save_tables, findings, output_dir),
-        partial(save, lines, output_dir, CLEAN_OUTPUT, "csv"),
-    )
-    return {(CLEAN_OUTPUT, "parquet"): lines, (CLEAN_OUTPUT, "csv"): copy, **tables, **documents}
-
-
-def save_tables(findings: Findings, output_dir: str) -> Outputs:
-    """Save the derived tables as CSV. Both product tables hold intelligence and economics."""
+    with publishing(raw.sparkSession, output_dir, manifest=True) as publication:
+        lines = stage_clean_parquet(clean, publication)
+        findings = Findings(lines, stock_counts, settings, mine_baskets, forecast)
+        run_together(
+            raw.sparkSession,
+            partial(stage_documents, raw, findings, publication),
+            partial(stage_tables, findings, publication),
+            partial(publication.stage, lines, CLEAN_OUTPUT, "csv"),
+        )
+    return publication.outputs()
+
+
+def stage_tables(findings: Findings, publication: Publication) -> None:
+    """Stage the derived tables as CSV. Both product tables hold intelligence and economics."""
     tables = {
         "product_intelligence": lambda: findings.products,
         "product_economics": lambda: findings.products,
@@ -67,12 +67,14 @@ def save_tables(findings: Findings, output_dir: str) -> Outputs:
         "inventory_model": lambda: findings.inventory,
     }
     if findings.mine_baskets:
-        tables["product_relationships"] = lambda: product_relationships(findings.rules)
-    return _save_all(findings, tables, output_dir, "csv")
+        tables[RULES_OUTPUT] = lambda: product_relationships(findings.rules)
+    else:
+        publication.withdraw(RULES_OUTPUT, "csv")
+    _stage_all(findings, tables, publication, "csv")
 
 
-def save_documents(raw: DataFrame, findings: Findings, output_dir: str) -> Outputs:
-    """Save the quality report of the raw lines, the recommendations and the profile as JSON."""
+def stage_documents(raw: DataFrame, findings: Findings, publication: Publication) -> None:
+    """Stage the quality report of the raw lines, the recommendations and the profile as JSON."""
 
     def report() -> DataFrame:
         # A clean table saved earlier need not stem from exactly these raw lines.
@@ -80,12 +82,13 @@ def save_documents(raw: DataFrame, findings: Findings, output_dir: str) -> Outpu
         return quality_report(raw, findings.settings.cleaning, n_clean)
 
     documents = {"quality_report": report, **_profile_documents(findings)}
-    return _save_all(findings, documents, output_dir, "json")
+    _stage_all(findings, documents, publication, "json")
 
 
-def save_profile(findings: Findings, output_dir: str) -> Outputs:
+def save_profile(findings: Findings, output_dir: str) -> None:
     """Save the business profile, and the whole recommendation feed beside it, as JSON."""
-    return _save_all(findings, _profile_documents(findings), output_dir, "json")
+    with publishing(findings.lines.sparkSession, output_dir) as publication:
+        _stage_all(findings, _profile_documents(findings), publication, "json")
 
 
 def describe_outputs(outputs: Outputs) -> DataFrame:
@@ -111,10 +114,10 @@ def _profile_documents(findings: Findings) -> _Builders:
     }
 
 
-def _save_all(findings: Findings, tables: _Builders, output_dir: str, file_format: str) -> Outputs:
-    def build_and_save(name: str) -> DataFrame:
-        return save(as_doubles(tables[name]()), output_dir, name, file_format)
+def _stage_all(
+    findings: Findings, tables: _Builders, publication: Publication, file_format: str
+) -> None:
+    def build_and_stage(name: str) -> None:
+        publication.stage(as_doubles(tables[name]()), name, file_format)
 
-    actions = (partial(build_and_save, name) for name in tables)
-    copies = run_together(findings.lines.sparkSession, *actions)
-    return {(name, file_format): copy for name, copy in zip(tables, copies)}
+    run_together(findings.lines.sparkSession, *(partial(build_and_stage, name) for name in tables))

@@ -12,12 +12,13 @@ from tillsight.plans.inputs import DEFAULTS, findings, output_folder, raw_lines
 from tillsight.plans.runs.analytics import (
     describe_outputs,
     run_analytics,
-    save_documents,
     save_profile,
-    save_tables,
+    stage_documents,
+    stage_tables,
 )
 from tillsight.settings import Settings
 from tillsight.sources.exports import parse_records, well_formed_lines
+from tillsight.sources.files import publishing
 from tillsight.sources.profile_schema import (
     FEED_OUTPUT,
     PROFILE_OUTPUT,
@@ -38,25 +39,26 @@ def business_profile(
 
 
 def read_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The saved profile as one nested row. It is built first if the output folder has none."""
+    """The profile saved in the output folder, as one nested row; without a folder, a new one."""
     folder = output_folder(spark, settings)
-    try:
-        return load_profile(spark, folder)
-    except FileNotFoundError:
+    if settings.output_dir is None:
         save_profile(findings(spark, data_dir, settings), folder)
-        return load_profile(spark, folder)
+    return load_profile(spark, folder)
 
 
 def write_table_csv(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Refresh only the six derived CSV tables, and measure each one as it reads back."""
-    saved = save_tables(findings(spark, data_dir, settings), output_folder(spark, settings))
-    return describe_outputs(saved)
+    with publishing(spark, output_folder(spark, settings)) as publication:
+        stage_tables(findings(spark, data_dir, settings), publication)
+    return describe_outputs(publication.outputs())
 
 
 def write_json(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Refresh only the quality report, recommendations and profile, and count their records."""
-    raw, folder = raw_lines(spark, data_dir), output_folder(spark, settings)
-    return describe_outputs(save_documents(raw, findings(spark, data_dir, settings), folder))
+    raw = raw_lines(spark, data_dir)
+    with publishing(spark, output_folder(spark, settings)) as publication:
+        stage_documents(raw, findings(spark, data_dir, settings), publication)
+    return describe_outputs(publication.outputs())
 
 
 def full_analytics_run(

@@ -1,17 +1,24 @@
 """Saving results as CSV, JSON or Parquet so that they read back unchanged.
 
-Every write replaces the previous one, and every read takes a declared schema.
+Outputs are written to a staging folder and replace the earlier ones only when all are complete, so
+a failed job changes nothing and a job may read what it replaces. Every read takes a declared schema.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillsight.sources.storage import is_complete
+from tillsight.sources import storage
+
+MANIFEST = "_manifest.json"
 
 # Standard CSV: quotes are doubled, backslashes are ordinary and outer spaces belong to the value.
 _CSV_DIALECT = {
@@ -30,7 +37,7 @@ def write_csv(table: DataFrame, folder: str) -> None:
     nested = [field.name for field in table.schema if isinstance(field.dataType, _NESTED)]
     flat = table.withColumns({name: F.to_json(name) for name in nested})
     writer = flat.write.options(**_CSV_DIALECT, timestampNTZFormat=_TIME_FORMAT)
-    writer.csv(folder, mode="overwrite")
+    writer.csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
@@ -42,6 +49,8 @@ def read_csv(spark: SparkSession, folder: str, schema: T.StructType | str) -> Da
     # Unquoted empty fields are null anyway; with the default null text "" would become null too.
     never_written = uuid.uuid4().hex
     reader = spark.read.options(**_CSV_DIALECT, multiLine=True, nullValue=never_written)
+    # By default the parser takes NUL for the escape of an escape, and drops it before a quote.
+    reader = reader.option("charToEscapeQuoteEscaping", '"')
     table = reader.csv(folder, schema=T.StructType(flat), mode="FAILFAST")
     return table.withColumns({name: F.from_json(name, kind) for name, kind in nested.items()})
 
@@ -49,7 +58,7 @@ def read_csv(spark: SparkSession, folder: str, schema: T.StructType | str) -> Da
 def write_json(table: DataFrame, folder: str) -> None:
     """Write one JSON document per row, with explicit nulls and times as ISO text."""
     writer = table.write.options(ignoreNullFields=False, timestampNTZFormat=_TIME_FORMAT)
-    writer.json(folder, mode="overwrite")
+    writer.json(folder)
 
 
 def read_json(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
@@ -58,15 +67,19 @@ def read_json(spark: SparkSession, folder: str, schema: T.StructType | str) -> D
     return spark.read.json(folder, schema=schema, mode="FAILFAST")
 
 
-def write_parquet(table: DataFrame, folder: str) -> None:
-    """Write Parquet files."""
-    table.write.parquet(folder, mode="overwrite")
+def write_parquet(table: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write Parquet files, in a subfolder per value of any partition columns."""
+    table.write.partitionBy(*partition_by).parquet(folder)
+    if partition_by and not storage.list_folder(table.sparkSession, folder):
+        # Without rows a partitioned write leaves no file, and so no schema for other readers.
+        table.limit(0).write.parquet(folder, mode="append")
 
 
 def read_parquet(spark: SparkSession, folder: str, schema: T.StructType | str) -> DataFrame:
     """Read what :func:`write_parquet` wrote."""
     _require_saved(spark, folder)
-    return spark.read.schema(schema).parquet(folder)
+    fields = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.read.schema(fields).parquet(folder).select(*fields.names)
 
 
 _FORMATS = {
@@ -76,11 +89,68 @@ _FORMATS = {
 }
 
 
+# The saved copy of each output, by its name and format.
+Outputs = dict[tuple[str, str], DataFrame]
+
+
+class Publication:
+    """Outputs that are staged together; see :func:`publishing`. Threads may share one."""
+
+    def __init__(self, spark: SparkSession, output_dir: str, staging: str) -> None:
+        self._spark, self._output_dir, self._staging = spark, output_dir, staging
+        self._schemas: dict[tuple[str, str], T.StructType] = {}
+        self._stale: list[str] = []
+
+    def stage(self, table: DataFrame, name: str, file_format: str, **options) -> DataFrame:
+        """Write an output. The copy that is returned can be read until the outputs are published."""
+        write, _ = _FORMATS[file_format]
+        write(table, f"{self._staging}/{name}.{file_format}", **options)
+        self._schemas[name, file_format] = table.schema
+        return load(self._spark, self._staging, name, file_format, table.schema)
+
+    def withdraw(self, name: str, file_format: str) -> None:
+        """Have an earlier output set aside, which would otherwise look as if it were current."""
+        self._stale.append(f"{name}.{file_format}")
+
+    def outputs(self) -> Outputs:
+        """The published copies."""
+        return {
+            output: load(self._spark, self._output_dir, *output, schema)
+            for output, schema in self._schemas.items()
+        }
+
+    def _publish(self, manifest: bool) -> None:
+        entries = sorted(map(".".join, self._schemas))
+        if manifest:
+            now = datetime.now(timezone.utc).isoformat(timespec="seconds")
+            listing = json.dumps({"published_at": now, "outputs": entries}, indent=2)
+            storage.write_text(self._spark, f"{self._staging}/{MANIFEST}", listing)
+            entries.append(MANIFEST)
+        for entry in self._stale:
+            storage.retire(self._spark, self._output_dir, entry)
+        for entry in entries:
+            storage.put_in_place(self._spark, self._staging, self._output_dir, entry)
+
+
+@contextmanager
+def publishing(
+    spark: SparkSession, output_dir: str, manifest: bool = False
+) -> Iterator[Publication]:
+    """Move all that the block stages to ``<output_dir>/<name>.<format>``, unless it fails.
+
+    Replaced copies are kept below ``_replaced``. A manifest names the outputs, and is written last.
+    """
+    with storage.staging_folder(spark, output_dir) as staging:
+        publication = Publication(spark, output_dir, staging)
+        yield publication
+        publication._publish(manifest)
+
+
 def save(table: DataFrame, output_dir: str, name: str, file_format: str) -> DataFrame:
-    """Write a table to ``<output_dir>/<name>.<file_format>`` and return the saved copy."""
-    write, _ = _FORMATS[file_format]
-    write(table, f"{output_dir}/{name}.{file_format}")
-    return load(table.sparkSession, output_dir, name, file_format, table.schema)
+    """Publish a single table as ``<output_dir>/<name>.<file_format>`` and return the saved copy."""
+    with publishing(table.sparkSession, output_dir) as publication:
+        publication.stage(table, name, file_format)
+    return publication.outputs()[name, file_format]
 
 
 def load(
@@ -88,9 +158,9 @@ def load(
 ) -> DataFrame:
     """Read a table that :func:`save` wrote."""
     _, read = _FORMATS[file_format]
-    return read(spark, f"{output_dir}/{name}.{file_format}", schema)
+    return read(spark, storage.current_copy(spark, output_dir, f"{name}.{file_format}"), schema)
 
 
 def _require_saved(spark: SparkSession, folder: str) -> None:
-    if not is_complete(spark, folder):
+    if not storage.is_complete(spark, folder):
         raise FileNotFoundError(f"nothing has been saved completely at {folder}")

@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.sources.files import write_parquet
-from tillsight.sources.storage import is_complete, list_folder
+from tillsight.sources.storage import (
+    discard,
+    is_complete,
+    list_folder,
+    put_in_place,
+    staging_folder,
+)
 
 
 @dataclass(frozen=True)
@@ -17,7 +23,8 @@ class KeyedTable:
 
     No earlier data is touched, and readers ignore a version until it is complete, so a stopped
     upsert is simply repeated. Every ``snapshot_every``-th version holds the whole table, which
-    bounds what a reader merges and lets a retention policy expire the versions before it.
+    bounds what a reader merges. Versions before the last snapshot but one have expired: the process
+    that wrote them deletes them, and :meth:`expired_folders` lists any that earlier runs left.
     """
 
     spark: SparkSession
@@ -36,7 +43,17 @@ class KeyedTable:
         if version % self.snapshot_every == 0 and (earlier := self._live_versions(before=version)):
             numbered = rows.withColumn("version", F.lit(version))
             rows = self._newest(numbered.unionByName(self._read_versions(earlier)))
-        write_parquet(rows, self._version_folder(version))
+        with staging_folder(self.spark, self.folder) as staging:
+            write_parquet(rows, f"{staging}/version={version}")
+            put_in_place(self.spark, staging, self.folder, f"version={version}")
+        if version % self.snapshot_every == 0:
+            for folder in self.expired_folders():
+                discard(self.spark, folder)
+
+    def expired_folders(self) -> list[str]:
+        """The versions that neither a reader nor a repeated upsert needs any more."""
+        first_needed = min(self._live_versions(), default=0) - self.snapshot_every
+        return [self._version_folder(number) for number in self._versions() if number < first_needed]
 
     def read(self) -> DataFrame:
         """The current rows; later upserts do not show in them."""
@@ -55,10 +72,8 @@ class KeyedTable:
 
     def _live_versions(self, before: int | None = None) -> list[int]:
         """The complete versions, from the newest back to the last snapshot."""
-        names = list_folder(self.spark, self.folder)
-        versions = sorted((int(name.removeprefix("version=")) for name in names), reverse=True)
         live = []
-        for version in versions:
+        for version in reversed(self._versions()):
             wanted = before is None or version < before
             if wanted and is_complete(self.spark, self._version_folder(version)):
                 live.append(version)
@@ -66,5 +81,9 @@ class KeyedTable:
                     break
         return live
 
+    def _versions(self) -> list[int]:
+        names = list_folder(self.spark, self.folder)
+        return sorted(int(name.removeprefix("version=")) for name in names)
+
     def _version_folder(self, version: int) -> str:
         return f"{self.folder}/version={version}"

@@ -1,9 +1,15 @@
-"""Shared storage: where intermediate tables go, and listing files on any Hadoop file system."""
+"""Shared storage: where intermediate tables go, and handling folders on any Hadoop file system.
+
+Nothing here deletes a folder that this process did not make.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import datetime, timezone
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.session import is_single_machine
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+REPLACED = "_replaced"
+
+_RETIRED = "-retired"
 
+_published_folders: set[str] = set()
 _intermediate_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -61,10 +71,71 @@ def release(*tables: DataFrame) -> None:
             file_system.delete(path, True)
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new hidden folder to write to. What has not been moved out of it goes when the block ends."""
+    folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+
+
+def put_in_place(spark: SparkSession, staging: str, parent: str, name: str) -> None:
+    """Move a staged entry into a folder. One of that name is set aside, below ``_replaced``."""
+    _set_aside(spark, parent, name)
+    _move(spark, f"{staging}/{name}", f"{parent}/{name}")
+    _published_folders.add(f"{parent}/{name}")
+
+
+def retire(spark: SparkSession, parent: str, name: str) -> None:
+    """Set an entry aside without a successor, if it exists."""
+    _set_aside(spark, parent, name, _RETIRED)
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder if this process put it in place. Any other is left alone."""
+    if folder in _published_folders:
+        _published_folders.remove(folder)
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+
+
+def current_copy(spark: SparkSession, parent: str, name: str) -> str:
+    """Where an entry is: in its place, or still set aside if a stop cut its replacement short."""
+    if not exists(spark, f"{parent}/{name}"):
+        earlier = list_folder(spark, f"{parent}/{REPLACED}/{name}")
+        if earlier and not earlier[-1].endswith(_RETIRED):
+            return f"{parent}/{REPLACED}/{name}/{earlier[-1]}"
+    return f"{parent}/{name}"
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
-    file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
-    return file_system.exists(marker)
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a new small file."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def count_data_files(spark: SparkSession, folder_pattern: str) -> int:
+    """How many files Spark has written to the folders that match a pattern."""
+    file_system, pattern = _locate(spark, f"{folder_pattern}/part-*")
+    return len(file_system.globStatus(pattern))
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
@@ -76,6 +147,20 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def _set_aside(spark: SparkSession, parent: str, name: str, suffix: str = "") -> None:
+    if exists(spark, f"{parent}/{name}"):
+        now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        _move(spark, f"{parent}/{name}", f"{parent}/{REPLACED}/{name}/{now}{suffix}")
+        _published_folders.discard(f"{parent}/{name}")
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = _locate(spark, target)
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(_locate(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillsight.session import fixed_partitions
-from tillsight.sources.files import save
 from tillsight.sources.keyed_table import KeyedTable
+from tillsight.sources.storage import materialize, release
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -67,10 +67,13 @@ def upserting(
     table = KeyedTable(stream.sparkSession, f"{folder}/table", key)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        if before_saving:
-            # The state is committed by running the batch once and in full, which a join may not do.
-            changed = before_saving(save(changed, folder, "last_batch", "parquet"))
-        table.upsert(changed, batch_id)
+        if before_saving is None:
+            table.upsert(changed, batch_id)
+            return
+        # The state is committed by running the batch once and in full, which a join may not do.
+        stored = materialize(changed)
+        table.upsert(before_saving(stored), batch_id)
+        release(stored)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(upsert)
     return LiveTable(
