@@ -6,12 +6,27 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_same_rows, clean, keyed, line, moment, records
+from tests import awkward
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    clean,
+    keyed,
+    line,
+    moment,
+    records,
+    run_all,
+    sql_records,
+)
 from tillsight.operators.inventory import daily_demand
+from tillsight.plans import catalog
+from tillsight.settings import Settings
 from tillsight.sources.keyed_table import KeyedTable
 from tillsight.streaming import jobs, sinks
 from tillsight.streaming.deliveries import read_deliveries, replay_table
 
+STREAMS = {name: job for name, job in catalog.jobs().items() if name.startswith("stream_")}
+
 SENT = moment("2024-03-02 10:00")
 FIRST = [
     (1, SENT, *line("1", "A", 2, 5, "2024-03-01 10:00")),
@@ -109,3 +124,45 @@ def test_a_replay_delivers_the_table_once_in_several_batches(spark, small_data,
     assert (len(batches), sum(batch.numInputRows for batch in batches)) == (3, n_messages)
     assert any("rocksdb" in metric for metric in batches[0].stateOperators[0].customMetrics)
     assert replay() == []
+
+
+def test_lines_that_differ_in_a_microsecond_or_a_null_are_not_repeats(deliver):
+    lines = [line(), line(at="2023-01-10 10:00:00.000001"), line(country=None), line(country="")]
+    assert len(deliver(jobs.clean_transactions, [(1, SENT, *row) for row in lines * 2])) == 4
+
+
+@pytest.fixture(scope="module")
+def reruns(spark, tmp_path_factory):
+    """Every stream job run on part of its table, then again once the table has grown.
+
+    One file stays as it is, one is rewritten with more rows, and one is new.
+    """
+    tables, data = awkward.tables(), tmp_path_factory.mktemp("growing")
+    settings = Settings(output_dir=str(tmp_path_factory.mktemp("live")))
+    history = arrow_table("invoice_lines", tables["invoice_lines"])
+    pq.write_table(history, data / "invoice_lines.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    for setting, value in sinks.STATE_DEFAULTS.items():
+        session.conf.set(setting, value)
+
+    def run_with(**parts):
+        for name in ("invoice_feed", "stock_counts"):
+            (data / f"{name}.parquet").mkdir(exist_ok=True)
+            for part, quarters in parts.items():
+                rows = [row for at, row in enumerate(tables[name]) if at % 4 in quarters]
+                pq.write_table(arrow_table(name, rows), data / f"{name}.parquet" / part)
+
+        def run(job):
+            return records(job(session, str(data), settings))
+
+        return run_all({name: partial(run, job) for name, job in STREAMS.items()})
+
+    return run_with(kept=[0], rewritten=[1]), run_with(rewritten=[1, 2], new=[3])
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_rerun_takes_up_what_the_table_has_gained(reruns, awkward_data, name):
+    before, after = (results[name].result() for results in reruns)
+    assert sorted(before, key=repr) != sorted(after, key=repr)
+    assert_same_rows(after, sql_records(awkward_data, name))

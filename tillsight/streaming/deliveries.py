@@ -8,11 +8,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.sources import storage
+from tillsight.sources.files import write_parquet
 from tillsight.sources.schemas import INPUT_TABLES, ddl
-from tillsight.sources.storage import is_complete, list_folder
 from tillsight.sources.tables import read_table
 
-_LANDING = "landing-"
+# What tells one state of a source file from another.
+_ORIGIN = {"file_path": "string", "file_size": "bigint", "file_modification_time": "timestamp"}
 
 
 def read_deliveries(
@@ -29,16 +31,34 @@ def replay_table(
 ) -> DataFrame:
     """Stream all rows of a stored table in several deliveries, as for a backfill.
 
-    They land in a new subfolder of the job's folder. A restarted job finds and resumes in it.
+    Rows land below the job's folder, marked with the file they came from. A rerun lands the files
+    that are new or have changed since, and resumes the stream. The jobs count a repeated row once,
+    so landing a changed file whole does no harm. Rows that left the table are not taken back.
     """
-    names = list_folder(spark, folder)
-    landed = (f"{folder}/{name}" for name in names if name.startswith(_LANDING))
-    landing_dir = next((path for path in landed if is_complete(spark, path)), None)
-    if landing_dir is None:
-        landing_dir = f"{folder}/{_LANDING}{uuid.uuid4().hex}"
-        turn = F.monotonically_increasing_id() % deliveries
-        rows = read_table(spark, data_dir, table).withColumn("delivery", turn)
-        # A partitioned write of no rows leaves no file, and the job would never see a delivery.
-        rows.write.parquet(landing_dir, partitionBy=None if rows.isEmpty() else "delivery")
-    files = spark.read.schema(ddl(INPUT_TABLES[table])).parquet(landing_dir).inputFiles()
-    return read_deliveries(spark, landing_dir, table, math.ceil(len(files) / deliveries))
+    landing_dir = f"{folder}/landing"
+    origin = F.struct(*(f"_metadata.{name}" for name in _ORIGIN))
+    rows = read_table(spark, data_dir, table).withColumn("origin", origin)
+    if storage.list_folder(spark, landing_dir):
+        rows = _not_landed(rows, landing_dir)
+    if rows is None:
+        return read_deliveries(spark, landing_dir, table)
+    name = uuid.uuid4().hex
+    with storage.staging_folder(spark, folder) as staging:
+        dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
+        write_parquet(dealt, f"{staging}/{name}", partition_by=["delivery"])
+        storage.put_in_place(spark, staging, landing_dir, name)
+    n_files = storage.count_data_files(spark, f"{landing_dir}/{name}/delivery=*")
+    return read_deliveries(spark, landing_dir, table, math.ceil(max(n_files, 1) / deliveries))
+
+
+def _not_landed(rows: DataFrame, landing_dir: str) -> DataFrame | None:
+    """The rows of the files that have not landed as they are now, if there are any."""
+    reader = rows.sparkSession.read.schema(f"origin struct<{ddl(_ORIGIN)}>")
+    landed = reader.parquet(landing_dir, recursiveFileLookup=True).distinct()
+    new = storage.materialize(rows.select("origin").distinct().join(landed, "origin", "left_anti"))
+    changed_at = F.col("origin.file_modification_time")
+    since = new.agg(F.unix_micros(F.min(changed_at))).first()[0]
+    if since is None:
+        return None
+    # The filter lets Spark skip older files unopened.
+    return rows.filter(changed_at >= F.timestamp_micros(F.lit(since))).join(new, "origin", "left_semi")

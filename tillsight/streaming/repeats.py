@@ -6,13 +6,17 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row once, however far apart its copies arrive.
 
     Unlike its batch form, streaming deduplication shuffles every copy, so a till stuck in a retry
-    loop would flood one task. Each block of rows therefore drops its own repeats first.
+    loop would flood one task. Each block of rows therefore drops its own repeats first. The state
+    holds a 32-byte digest per row, however long its texts are.
     """
 
     def distinct_per_block(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -20,4 +24,6 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
             groups = pa.table(block).group_by(block.schema.names, use_threads=False)
             yield from groups.aggregate([]).to_batches()
 
-    return stream.mapInArrow(distinct_per_block, stream.schema).dropDuplicates()
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*stream.columns), _FULL_PRECISION), 256))
+    rows = stream.mapInArrow(distinct_per_block, stream.schema)
+    return rows.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
