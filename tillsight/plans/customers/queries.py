@@ -36,7 +36,7 @@ def upsert_customer_metrics(
     """Save the customer table of the history, then bring it up to date from the till feed."""
     folder = f"{output_folder(spark, settings)}/customer_table"
     table = incremental.CustomerTable(spark, folder, settings.cleaning)
-    table.load_history(raw_lines(spark, data_dir))
+    table.load_history(lambda: raw_lines(spark, data_dir))
     table.apply(read_table(spark, data_dir, "invoice_feed"))
     return as_doubles(table.read())
 

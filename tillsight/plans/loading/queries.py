@@ -110,9 +110,9 @@ def load_and_clean_exports(
 def merge_feed_into_clean(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Save the clean history, merge the till feed into it, and report what each month gained."""
+    """Merge the till feed into the clean history, saved once, and report what each month gained."""
     table = CleanTable(spark, f"{output_folder(spark, settings)}/clean_table", settings.cleaning)
-    table.merge(raw_lines(spark, data_dir))
+    table.load_history(lambda: raw_lines(spark, data_dir))
     before = table.read().select("year", "month", F.lit(1).alias("before"))
     table.merge(read_table(spark, data_dir, "invoice_feed"))
     after = table.read().select("year", "month", F.lit(1).alias("after"), "revenue")
