@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from tests.support import keyed, line, raw
-from tillsight.operators.baskets import itemsets, maximal, rules
+from tillsight.operators.baskets import itemsets, maximal, quick_pairs, rules
 from tillsight.operators.components import connected_components
 from tillsight.settings import BasketSettings
 
@@ -106,22 +106,24 @@ def test_long_sets_are_found_without_listing_their_subsets(spark):
     assert sizes == [(2, 30), (2, 30), (41, 20), (41, 21)]
 
 
-def test_sampled_pairs_stay_within_the_tolerance_and_repeat(spark):
-    draw = random.Random(5)
-    baskets = [draw.choices("abcdef", [8, 6, 3, 1, 1, 1], k=3) for _ in range(20_000)]
+def test_quick_pairs_keep_their_bounds_with_default_settings_and_repeat(spark):
+    draw, codes = random.Random(5), [f"p{n}" for n in range(40)]
+    baskets = [draw.choices(codes, [1 / (n + 2) for n in range(40)], k=4) for _ in range(20_000)]
+    baskets += [["loud"] * 900, ["loud", "p0"]]
     total, counts = count_subsets(baskets, 2)
     truth = {pair: n / total for pair, n in counts.items() if len(pair) == 2}
-    lines, settings = as_lines(spark, baskets), BasketSettings(min_support=0.15)
+    lines = as_lines(spark, baskets)
 
-    def estimate(source, **tolerance):
-        found = itemsets.approx_frequent_pairs(source, settings, **tolerance).collect()
+    def estimate(source):
+        found = quick_pairs.approx_frequent_pairs(source).collect()
         return {(row.item_a, row.item_b): row.support for row in found}
 
-    sampled = estimate(lines, tolerance=0.05)
-    assert {pair for pair, support in truth.items() if support >= 0.2} <= sampled.keys()
-    assert all(0 < abs(support - truth[pair]) < 0.05 for pair, support in sampled.items())
-    assert estimate(lines.repartition(3), tolerance=0.05) == sampled
-    assert estimate(lines) == {pair: support for pair, support in truth.items() if support >= 0.15}
+    found = estimate(lines)
+    assert sum(0.006 < support < 0.014 for support in truth.values()) > 50
+    assert {pair for pair, support in truth.items() if support >= 0.012} <= found.keys()
+    assert all(truth[pair] >= 0.008 for pair in found)
+    assert all(abs(support - truth[pair]) <= 0.002 for pair, support in found.items())
+    assert estimate(lines.repartition(3)) == found
 
 
 def test_components_are_whole_for_long_chains_and_hubs(spark):

@@ -252,7 +252,7 @@ def test_boosted_trees_beat_repeating_the_last_week(spark, small_data):
 
 
 def test_boosted_trees_never_learn_from_held_out_weeks(spark):
-    settings = ForecastSettings(boosted_trees=3, horizon_weeks=2)
+    settings = ForecastSettings(boosted_trees=3, horizon_weeks=2, boosted_partitions=4)
     altered = {key: [*points[:-1], (points[-1][0], 1e6)] for key, points in SERIES.items()}
 
     def predictions(table):

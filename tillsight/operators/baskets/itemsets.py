@@ -6,8 +6,6 @@ Internally an ``itemset`` lists its items from the rarest to the commonest, and
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,8 +25,6 @@ _LARGE_SIZE_CLASS = 5
 _MAX_DEFERRED_SHARE = 0.95
 _NO_SIZE_CLASS = 64
 
-_SAMPLE_FAILURE_ODDS = 1e-9
-
 
 def count_needed(min_support: float, min_count: int = 1) -> Column:
     """The fewest baskets in which a set is frequent, given the ``n_baskets`` column."""
@@ -126,28 +122,6 @@ def frequent_itemsets(lines: DataFrame, settings: BasketSettings = DEFAULTS) ->
     return describe_itemsets(mine_itemsets(baskets, needed, settings.max_items))
 
 
-def approx_frequent_pairs(
-    lines: DataFrame, settings: BasketSettings = DEFAULTS, tolerance: float = 0.002
-) -> DataFrame:
-    """Estimate the frequent pairs, and their support to within ``tolerance``, from a sample.
-
-    Hoeffding's inequality fixes the number of baskets needed, about 2.7 million by default, so the
-    mining costs the same on any larger input; a smaller one is used whole. Invoices are drawn by
-    their hash, which gives the same sample in every run.
-    """
-    wanted = math.log(2 / _SAMPLE_FAILURE_ODDS) / (2 * tolerance**2)
-    code = F.xxhash64("stock_code")
-    invoices = lines.groupBy("invoice").agg((F.min(code) < F.max(code)).alias("is_basket"))
-    n_baskets = invoices.filter("is_basket").count()
-    if n_baskets > wanted:
-        draw = F.xxhash64("invoice") / 2.0**64 + 0.5
-        lines = lines.filter(draw < wanted / n_baskets)
-    baskets = pack_baskets(lines, settings)
-    items = frequent_items(baskets, count_needed(settings.min_support))
-    pairs = describe_itemsets(frequent_pairs(narrow(baskets, items), items))
-    return pairs.selectExpr("items[0] AS item_a", "items[1] AS item_b", "support")
-
-
 def _share_of(count: Column, share: float) -> Column:
     return F.ceil(count * exact(share)).cast("bigint")
 

@@ -6,7 +6,6 @@ same shapes, and a short series profits from the others.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 from pyspark.ml.feature import VectorAssembler
@@ -24,6 +23,7 @@ from tillsight.operators.forecasting.series import (
     with_lag_features,
 )
 from tillsight.operators.reports import stack
+from tillsight.session import fixed_partitions
 from tillsight.settings import ForecastSettings
 from tillsight.sources.storage import materialize
 
@@ -32,9 +32,6 @@ DEFAULTS = ForecastSettings()
 # Trees cannot take nulls. Scaled revenue is positive, so they can split this value off.
 _NO_LAG = -1.0
 
-# Training passes over the rows hundreds of times, so tasks are few until they would get too large.
-_ROWS_PER_SMALL_TASK, _SMALL_TASKS, _ROWS_PER_LARGE_TASK = 50_000, 8, 2_000_000
-
 Predictor = Callable[[DataFrame], DataFrame]
 
 
@@ -77,12 +74,11 @@ def _with_inputs(rows: DataFrame) -> DataFrame:
 
 def _train(rows: DataFrame, settings: ForecastSettings) -> Predictor:
     """Fit the trees, and return a function that adds ``predicted`` to rows with lags."""
-    n_rows = rows.count()
-    if n_rows == 0:
+    if rows.isEmpty():
         return lambda weeks: weeks.withColumn("predicted", F.col("scale"))
-    # MLlib draws its split points partition by partition, so the layout must follow from the data.
-    tasks = max(min(n_rows / _ROWS_PER_SMALL_TASK, _SMALL_TASKS), n_rows / _ROWS_PER_LARGE_TASK)
-    spread = rows.repartition(math.ceil(tasks), "series_key")
+    # MLlib draws its split points partition by partition, so the layout must not be left to chance.
+    tasks = settings.boosted_partitions or fixed_partitions(rows.sparkSession)
+    spread = rows.repartition(tasks, "series_key")
     arranged = spread.sortWithinPartitions("series_key", "t")
     trees = GBTRegressor(
         maxIter=settings.boosted_trees, maxDepth=settings.boosted_depth, seed=settings.boosted_seed

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.exact import as_doubles
-from tillsight.operators.baskets import families, itemsets, maximal, offers, packing, rules
+from tillsight.operators.baskets import (
+    families,
+    itemsets,
+    maximal,
+    offers,
+    packing,
+    quick_pairs,
+    rules,
+)
 from tillsight.plans.inputs import DEFAULTS, clean_lines, described_rules, publish, valid_lines
 from tillsight.settings import Settings
 
@@ -25,8 +33,9 @@ def frequent_itemsets(
 def approx_frequent_pairs(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """An estimate of the frequent pairs whose mining cost stops growing with the data."""
-    return itemsets.approx_frequent_pairs(valid_lines(spark, data_dir, settings), settings.baskets)
+    """The pairs in at least 1% of baskets, found quickly among the codes with the most lines."""
+    lines = valid_lines(spark, data_dir, settings)
+    return quick_pairs.approx_frequent_pairs(lines, settings.baskets)
 
 
 def maximal_itemsets(

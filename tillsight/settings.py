@@ -102,7 +102,11 @@ class InventorySettings:
 
 @dataclass(frozen=True)
 class ForecastSettings:
-    """Horizon, hold-out split and model parameters of the weekly forecasts."""
+    """Horizon, hold-out split and model parameters of the weekly forecasts.
+
+    Boosted trees train in ``boosted_partitions`` tasks, by default as many as the session shuffles
+    to. Set it to get the same trees from sessions of different sizes.
+    """
 
     horizon_weeks: int = 8
     train_share: float = 0.80
@@ -114,6 +118,7 @@ class ForecastSettings:
     boosted_trees: int = 100
     boosted_depth: int = 3
     boosted_seed: int = 42
+    boosted_partitions: int | None = None
 
     def __post_init__(self) -> None:
         _require(self.horizon_weeks >= 1, "horizon_weeks must be at least 1")
