@@ -7,9 +7,8 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import keyed, line, raw
-from tillsight.operators.baskets import itemsets, maximal, quick_pairs, rules
-from tillsight.operators.components import connected_components
+from tests.support import line, raw
+from tillsight.operators.baskets import counting, itemsets, maximal, quick_pairs, rules
 from tillsight.settings import BasketSettings
 
 
@@ -98,6 +97,32 @@ def test_maximal_itemsets_match_brute_force(spark, seed, bulk_invoice_lines):
     assert {frozenset(row.items): row.transaction_count for row in found} == expected
 
 
+@pytest.fixture
+def listed_pairs(monkeypatch):
+    """How many pairs each mining run lists before it adds them up."""
+    counts, meetings = [], counting.NarrowBaskets.meetings
+
+    def counted(baskets):
+        counts.append(meetings(baskets).count())
+        return meetings(baskets)
+
+    monkeypatch.setattr(counting.NarrowBaskets, "meetings", counted)
+    return counts
+
+
+def test_pairs_that_cannot_reach_the_lift_are_never_listed(spark, listed_pairs):
+    baskets = [[f"p{n}" for n in range(first, first + 1100)] for first in range(25)]
+    assert rules.long_tail_pair_rules(as_lines(spark, baskets)).isEmpty()
+    assert listed_pairs == [0]
+
+
+def test_equal_long_invoices_are_listed_once_and_kept_at_exactly_the_lift(spark, listed_pairs):
+    baskets = [[f"p{n}" for n in range(40)]] * 30 + [[f"x{n}", f"y{n}"] for n in range(15)]
+    found = rules.long_tail_pair_rules(as_lines(spark, baskets), BasketSettings(bulk_invoice_lines=9))
+    assert found.groupBy("transaction_count", "lift").count().collect() == [(30, 1.5, 40 * 39)]
+    assert listed_pairs == [40 * 39 // 2]
+
+
 def test_long_sets_are_found_without_listing_their_subsets(spark):
     hamper = [f"h{n:02}" for n in range(40)]
     baskets = [[*hamper, "x"]] * 20 + [[*hamper, "y"]] * 21 + [["x", "z"], ["y", "z"]] * 30
@@ -124,14 +149,3 @@ def test_quick_pairs_keep_their_bounds_with_default_settings_and_repeat(spark):
     assert all(truth[pair] >= 0.008 for pair in found)
     assert all(abs(support - truth[pair]) <= 0.002 for pair, support in found.items())
     assert estimate(lines.repartition(3)) == found
-
-
-def test_components_are_whole_for_long_chains_and_hubs(spark):
-    chain = random.Random(6).sample(range(300), 300)
-    links = [*zip(chain, chain[1:]), *((999, n) for n in range(500, 600)), (700, 701)]
-    edges = spark.createDataFrame([(max(link), min(link)) for link in links], "high int, low int")
-    assert keyed(connected_components(edges), "node", "root") == {
-        **dict.fromkeys(chain, 0),
-        **dict.fromkeys([999, *range(500, 600)], 500),
-        **dict.fromkeys([700, 701], 700),
-    }

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.sets import contains_all
 from tillsight.operators.baskets.packing import BASKET, ITEM, Baskets
 from tillsight.operators.reports import stack
-from tillsight.sources.storage import materialize
+from tillsight.operators.skew import hot_keys, salted_join
+from tillsight.sources.storage import materialize, release
 
 
 @dataclass(frozen=True)
@@ -19,55 +20,57 @@ class NarrowBaskets:
 
     As in :class:`Baskets`, ordinary ones are ``packed`` and long ones are ``bulk`` rows. Packed
     items run from the rarest to the commonest, and a ``weight`` tells how many baskets are alike.
-    ``searches`` marks the items that look for partners in this basket.
+    ``searches`` marks the items that look for partners in this basket. Joins on the item spread the
+    ``best_sellers`` over many tasks.
     """
 
     packed: DataFrame
     bulk: DataFrame | None
+    best_sellers: DataFrame
 
-    def from_size_class(self, size_class: int) -> NarrowBaskets:
-        """Only the baskets that were of this size class or above."""
-        large = F.col("size_class") >= size_class
-        bulk = None if self.bulk is None else self.bulk.filter(large)
-        return NarrowBaskets(self.packed.filter(large), bulk)
-
-    def sightings(self) -> DataFrame:
-        """How often each ``item`` meets each commoner ``partner`` where it searches."""
+    def meetings(self) -> DataFrame:
+        """A weighted row for each ``item`` and commoner ``partner`` in a basket that it searches."""
         commoner = F.slice("items", F.col("at") + 2, F.size("items"))
         met = (
             self.packed.select("*", F.posexplode("items").alias("at", "item"))
             .filter(F.col("searches")[F.col("at")])
             .select(*ITEM, F.explode(commoner).alias("partner"), "weight")
         )
-        if self.bulk is not None:
-            others = self.bulk.selectExpr(*BASKET, "item AS partner", "popularity AS theirs")
-            met_in_bulk = (
-                self.bulk.filter("searches")
-                .join(others, BASKET)
-                .filter("theirs > popularity OR (theirs = popularity AND partner > item)")
-            )
-            met = stack(met, met_in_bulk.select(*met.columns))
-        return met.groupBy(*ITEM, "partner").agg(F.sum("weight").alias("count"))
+        if self.bulk is None:
+            return met
+        # The searching items of a long basket are dealt out in blocks, each to a task of its own.
+        searching = self.bulk.filter("searches")
+        longest = hot_keys(searching.groupBy(*BASKET).count(), BASKET)
+        others = self.bulk.selectExpr(*BASKET, "item AS partner", "popularity AS theirs")
+        met_in_bulk = salted_join(searching, others, BASKET, longest, by=["item"]).filter(
+            "theirs > popularity OR (theirs = popularity AND partner > item)"
+        )
+        return stack(met, met_in_bulk.select(*met.columns))
 
-    def count(self, candidates: DataFrame, where: Column | None = None) -> DataFrame:
+    def sightings(self) -> DataFrame:
+        """How often each ``item`` meets each commoner ``partner`` where it searches."""
+        return self.meetings().groupBy(*ITEM, "partner").agg(F.sum("weight").alias("count"))
+
+    def count(self, candidates: DataFrame, deferred_only: bool = False) -> DataFrame:
         """Add to distinct candidates the ``count`` of baskets that hold their ``itemset``.
 
         A candidate has two items or more. It is tried only on the baskets that hold its first
-        item, so that should be its rarest. One that is in no basket has no row.
+        item, so that should be its rarest; with ``deferred_only``, on those which that item does
+        not search. One that is in no basket has no row.
         """
-        where = F.lit(True) if where is None else where
+        tried = ~F.col("searches") if deferred_only else F.lit(True)
         columns = (*candidates.columns, "weight")
         anchors = candidates.withColumn("item", F.col("itemset")[0])
+        members = F.inline(F.arrays_zip("items", "searches")).alias("item", "searches")
+        holders = self.packed.select("market", "items", "weight", members).filter(tried)
         hits = (
-            self.packed.withColumn("item", F.explode("items"))
-            .join(anchors, ITEM)
-            .filter(where & contains_all(F.col("items"), F.col("itemset")))
+            salted_join(holders, anchors, ITEM, self.best_sellers, by=["items"])
+            .filter(contains_all(F.col("items"), F.col("itemset")))
             .select(*columns)
         )
         if self.bulk is not None:
             bulk_hits = (
-                self.bulk.join(anchors, ITEM)
-                .filter(where)
+                salted_join(self.bulk.filter(tried), anchors, ITEM, self.best_sellers, ["invoice"])
                 .withColumn("item", F.explode(F.slice("itemset", 2, F.size("itemset"))))
                 .join(self.bulk.select(*BASKET, "item"), [*BASKET, "item"], "left_semi")
                 .groupBy("invoice", *columns)
@@ -81,22 +84,37 @@ class NarrowBaskets:
 def narrow(baskets: Baskets, items: DataFrame) -> NarrowBaskets:
     """Keep only the given frequent items, and merge the baskets that are then alike."""
     known = items.select(*ITEM, F.col("count").alias("popularity"), "deferred_from")
+    best_sellers = hot_keys(items, ITEM)
 
     def frequent(entries: DataFrame) -> DataFrame:
         searches = F.col("size_class") < F.col("deferred_from")
-        return entries.join(known, ITEM).withColumn("searches", searches).drop("deferred_from")
+        joined = salted_join(entries, known, ITEM, best_sellers, by=["invoice"])
+        return joined.withColumn("searches", searches).drop("deferred_from", "size_class")
 
     members = F.sort_array(F.collect_list(F.struct("popularity", "item", "searches")))
-    packed = (
+    packed = materialize(
         frequent(baskets.packed_entries())
-        .groupBy(*BASKET, "size_class")
+        .groupBy(*BASKET)
         .agg(members.alias("members"))
         .filter(F.size("members") >= 2)
-        .selectExpr("market", "size_class", "members.item AS items", "members.searches")
-        .groupBy("market", "size_class", "items", "searches")
+        .selectExpr("market", "members.item AS items", "members.searches")
+        .groupBy("market", "items", "searches")
         .agg(F.count("*").alias("weight"))
     )
-    if baskets.bulk is None:
-        return NarrowBaskets(materialize(packed), None)
-    bulk = frequent(baskets.bulk).withColumn("weight", F.lit(1))
-    return NarrowBaskets(materialize(packed), materialize(bulk))
+    bulk = None if baskets.bulk is None else _merge_alike(materialize(frequent(baskets.bulk)))
+    return NarrowBaskets(packed, bulk, best_sellers)
+
+
+def _merge_alike(rows: DataFrame) -> DataFrame:
+    """Keep one of the long baskets that have the same 128-bit digest, with their number."""
+    digest = [F.bit_xor(F.xxhash64(F.lit(half), "item", "searches")) for half in range(2)]
+    kinds = materialize(
+        rows.groupBy(*BASKET)
+        .agg(F.count("*").alias("size"), F.array(*digest).alias("digest"))
+        .groupBy("market", "size", "digest")
+        .agg(F.min("invoice").alias("invoice"), F.count("*").alias("weight"))
+    )
+    weights, longest = kinds.select(*BASKET, "weight"), hot_keys(kinds, BASKET, "size")
+    merged = materialize(salted_join(rows, weights, BASKET, longest, by=["item"]))
+    release(rows, kinds)
+    return merged

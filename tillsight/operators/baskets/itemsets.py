@@ -14,7 +14,7 @@ from tillsight.operators.baskets.counting import NarrowBaskets, narrow
 from tillsight.operators.baskets.packing import ITEM, Baskets, pack_baskets
 from tillsight.operators.reports import stack
 from tillsight.settings import BasketSettings
-from tillsight.sources.storage import materialize
+from tillsight.sources.storage import materialize, release
 
 DEFAULTS = BasketSettings()
 
@@ -46,7 +46,7 @@ def frequent_items(baskets: Baskets, needed: Column, pair_share: float = 0.0) ->
         .agg(F.count("*").alias("in_class"))
         .withColumn("count", F.sum("in_class").over(of_item))
         .withColumn("from_class", F.sum("in_class").over(of_item.orderBy(F.desc("size_class"))))
-        .join(baskets.totals(), "market")
+        .transform(baskets.with_totals)
         .filter(F.col("count") >= needed)
         .withColumn("pair_needs", F.greatest(needed, _share_of(F.col("count"), pair_share)))
     )
@@ -73,10 +73,9 @@ def frequent_pairs(baskets: NarrowBaskets, items: DataFrame) -> DataFrame:
         .join(items.drop("count"), ITEM)
         .filter(F.col("count") + F.col("n_deferred") >= F.col("pair_needs"))
         .withColumn("itemset", F.array("item", "partner"))
-        .select(*COUNTED, "pair_needs", "deferred_from")
+        .select(*COUNTED, "pair_needs")
     )
-    is_deferred = F.col("size_class") >= F.col("deferred_from")
-    lookups = baskets.from_size_class(_LARGE_SIZE_CLASS).count(hopefuls.drop("count"), is_deferred)
+    lookups = baskets.count(hopefuls.drop("count"), deferred_only=True)
     return (
         stack(hopefuls, lookups)
         .groupBy("market", "n_baskets", "itemset", "pair_needs")
@@ -87,14 +86,20 @@ def frequent_pairs(baskets: NarrowBaskets, items: DataFrame) -> DataFrame:
 
 
 def mine_itemsets(
-    baskets: Baskets, needed: Column, max_items: int, pair_share: float = 0.0
+    baskets: Baskets,
+    needed: Column,
+    max_items: int,
+    pair_share: float = 0.0,
+    pair_lift: float = 0.0,
 ) -> DataFrame:
     """Every frequent set of up to ``max_items`` items (Apriori; Agrawal and Srikant 1994).
 
     Each level is one scan of the stored baskets, for the sets whose subsets are all frequent.
-    ``pair_share`` drops weak pairs early, so it is only for mining that ends at pairs.
+    ``pair_share`` and ``pair_lift`` drop weak pairs early, so they are only for mining that ends at
+    pairs. No pair's lift exceeds all baskets over those of either item.
     """
-    items = frequent_items(baskets, needed, pair_share)
+    may_lift = F.col("n_baskets") >= F.col("count") * exact(pair_lift)
+    items = frequent_items(baskets, needed, pair_share).filter(may_lift)
     levels = [items.withColumn("itemset", F.array("item")).select(*COUNTED)]
     if max_items == 1:
         return levels[0]
@@ -103,6 +108,8 @@ def mine_itemsets(
     while len(levels) < max_items and not levels[-1].isEmpty():
         candidates = _grow(levels[-1], len(levels), pairs=levels[1])
         levels.append(materialize(narrowed.count(candidates).filter(F.col("count") >= needed)))
+        release(candidates)
+    release(*filter(None, (narrowed.packed, narrowed.bulk)))
     return stack(*levels)
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.reports import stack
+from tillsight.operators.skew import hot_keys, salted_join
 from tillsight.session import run_together
 from tillsight.settings import BasketSettings
-from tillsight.sources.storage import materialize
+from tillsight.sources.storage import materialize, release
 
 BASKET = ["market", "invoice"]
 ITEM = ["market", "item"]
@@ -39,6 +40,15 @@ class Baskets:
 
     packed: DataFrame
     bulk: DataFrame | None
+    by_market: bool
+
+    def with_totals(self, items: DataFrame) -> DataFrame:
+        """Add the ``n_baskets`` of its market to each row about an item."""
+        if not self.by_market:
+            return items.withColumn("n_baskets", self.totals().agg(F.sum("n_baskets")).scalar())
+        totals = materialize(self.totals())
+        large = hot_keys(totals, ["market"], "n_baskets")
+        return salted_join(items, totals, ["market"], large, by=["item"])
 
     def totals(self) -> DataFrame:
         """``n_baskets`` per market."""
@@ -67,15 +77,20 @@ def pack_baskets(
         F.col("stock_code").alias("item"),
     )
     is_long = F.col("count") > settings.bulk_invoice_lines
-    long_invoices = materialize(entries.groupBy("invoice").count().filter(is_long).drop("count"))
+    long_invoices = materialize(entries.groupBy("invoice").count().filter(is_long))
     if long_invoices.isEmpty():
-        return Baskets(_as_arrays(entries), None)
+        return Baskets(_as_arrays(entries), None, by_market=bool(market))
+    longest = hot_keys(long_invoices, ["invoice"])
+
+    def split(how: str) -> DataFrame:
+        return salted_join(entries, long_invoices, ["invoice"], longest, ["item"], how)
+
     packed, bulk = run_together(
         lines.sparkSession,
-        lambda: _as_arrays(entries.join(long_invoices, "invoice", "left_anti")),
-        lambda: _as_rows(entries.join(long_invoices, "invoice", "left_semi")),
+        lambda: _as_arrays(split("left_anti")),
+        lambda: _as_rows(split("left_semi")),
     )
-    return Baskets(packed, bulk)
+    return Baskets(packed, bulk, by_market=bool(market))
 
 
 def _size_class(size: Column) -> Column:
@@ -89,6 +104,9 @@ def _as_arrays(entries: DataFrame) -> DataFrame:
 
 
 def _as_rows(entries: DataFrame) -> DataFrame:
-    rows = entries.distinct()
-    sizes = rows.groupBy(*BASKET).count().filter(F.col("count") >= 2)
-    return materialize(rows.join(sizes.select(*BASKET, _size_class(F.col("count"))), BASKET))
+    rows = materialize(entries.distinct())
+    sizes = materialize(rows.groupBy(*BASKET).count().filter(F.col("count") >= 2))
+    classes = sizes.select(*BASKET, _size_class(F.col("count")))
+    classed = materialize(salted_join(rows, classes, BASKET, hot_keys(sizes, BASKET), by=["item"]))
+    release(rows, sizes)
+    return classed

@@ -14,7 +14,7 @@ from tillsight.operators.baskets.packing import pack_baskets
 from tillsight.operators.ranking import rank, top
 from tillsight.settings import BasketSettings
 from tillsight.sources.schemas import PRODUCT
-from tillsight.sources.storage import materialize
+from tillsight.sources.storage import materialize, release
 
 DEFAULTS = BasketSettings()
 
@@ -32,12 +32,13 @@ def association_rules(
     column, each of its values is mined on its own, all in the same jobs.
     """
     needed = count_needed(settings.min_support, settings.min_transactions)
-    # When pairs are the last level, only those that can reach the confidence matter.
-    pair_share = settings.min_confidence if settings.max_items == 2 else 0.0
+    # When pairs are the last level, only those that can reach the confidence and lift matter.
+    bounds = (settings.min_confidence, settings.min_lift) if settings.max_items == 2 else ()
     baskets = pack_baskets(lines, settings, market)
-    itemsets = mine_itemsets(baskets, needed, settings.max_items, pair_share).withColumn(
+    itemsets = mine_itemsets(baskets, needed, settings.max_items, *bounds).withColumn(
         "itemset", F.sort_array("itemset")
     )
+    release(*filter(None, (baskets.packed, baskets.bulk)))
     rules = (
         itemsets.filter(F.size("itemset") > 1)
         .withColumnRenamed("count", "transaction_count")
