@@ -9,7 +9,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame
 
-from tillsight.operators import inventory, products, sales, seasonality, segments
+from tillsight.operators import inventory, products, rollups, sales, seasonality, segments
 from tillsight.operators.baskets import rules
 from tillsight.operators.economics import product_economics
 from tillsight.operators.forecasting import selection, series
@@ -37,8 +37,8 @@ def _finding(compute: Callable[[Findings], DataFrame | None]) -> property:
 class Findings:
     """Each finding is computed when first asked for and then kept in shared storage.
 
-    ``lines`` should be stored, since every analysis scans them. A finding that is switched off is
-    ``None``, and its work is never started.
+    ``lines`` should be stored. Most analyses read one of two rollups instead of scanning them. A
+    finding that is switched off is ``None``, and its work is never started.
     """
 
     lines: DataFrame
@@ -53,15 +53,30 @@ class Findings:
         """Compute several findings side by side."""
         run_together(self.lines.sparkSession, *(partial(getattr, self, name) for name in names))
 
+    @_finding
+    def visits(self) -> DataFrame:
+        """The lines added up by invoice, buyer and hour."""
+        return materialize(rollups.visits(self.lines))
+
+    @_finding
+    def product_days(self) -> DataFrame:
+        """The lines added up by product and date."""
+        return materialize(rollups.product_days(self.lines))
+
+    @_finding
+    def code_orders(self) -> DataFrame:
+        """The number of orders of every code."""
+        return materialize(products.code_orders(self.lines))
+
     @_finding
     def summary(self) -> DataFrame:
         """The headline figures."""
-        return materialize(sales.business_summary(self.lines).drop("top_products"))
+        return materialize(sales.headline_figures(self.visits, self.code_orders))
 
     @_finding
     def products(self) -> DataFrame:
         """Product intelligence with estimated economics."""
-        table = products.product_intelligence(self.lines)
+        table = products.product_intelligence(self.lines, self.code_orders)
         return materialize(product_economics(table, self.settings.costs))
 
     @_finding
@@ -70,7 +85,7 @@ class Findings:
         if not self.mine_baskets:
             return None
         mined = rules.association_rules(self.lines, self.settings.baskets)
-        return materialize(rules.describe_rules(mined, self.lines))
+        return materialize(rules.describe_rules(mined, self.product_days))
 
     @_finding
     def top_rules(self) -> DataFrame | None:
@@ -82,7 +97,7 @@ class Findings:
     @_finding
     def customers(self) -> DataFrame:
         """Every known customer with scores and a segment."""
-        return segments.rfm_segments(self.lines, self.settings.rfm)
+        return segments.rfm_segments(self.visits, self.settings.rfm)
 
     @_finding
     def segments(self) -> DataFrame:
@@ -92,17 +107,17 @@ class Findings:
     @_finding
     def peaks(self) -> DataFrame:
         """The fourth-quarter uplift and the busiest times."""
-        return materialize(seasonality.peak_periods(self.lines))
+        return materialize(seasonality.peak_periods(self.visits))
 
     @_finding
     def seasonal_products(self) -> DataFrame:
         """The most seasonal products."""
-        return materialize(seasonality.seasonal_products(self.lines))
+        return materialize(seasonality.seasonal_products(self.product_days))
 
     @_finding
     def inventory(self) -> DataFrame:
         """The inventory model, from sales alone."""
-        return inventory.inventory_model(self.lines, self.settings.inventory)
+        return inventory.inventory_model(self.product_days, self.settings.inventory)
 
     @_finding
     def stock(self) -> DataFrame:
@@ -115,7 +130,7 @@ class Findings:
         """The total revenue series with each model's score."""
         if not self.forecast:
             return None
-        history = series.histories(series.weekly_series(self.lines, products=False))
+        history = series.histories(series.weekly_series(self.visits, products=False))
         return materialize(selection.backtest(history, self.settings.forecast))
 
     @_finding

@@ -15,6 +15,7 @@ from tillsight.functions.exact import ratio, round_double, round_ratio
 from tillsight.operators.economics import with_cost_ratio
 from tillsight.operators.products import by_revenue, product_totals
 from tillsight.operators.ranking import rank, top_per_group
+from tillsight.operators.rollups import line_count
 from tillsight.settings import CostSettings, InventorySettings
 from tillsight.sources.schemas import PRODUCT
 from tillsight.sources.storage import materialize
@@ -41,7 +42,7 @@ def daily_demand(lines: DataFrame) -> DataFrame:
             lines,
             F.count_distinct("date").cast("int").alias("n_days_active"),
             F.sum("unit_price").alias("summed_prices"),
-            F.count("*").alias("n_lines"),
+            line_count(lines).alias("n_lines"),
         )
     )
     prices = products.groupBy("stock_code").agg(

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import months_before, whole_days
 from tillsight.functions.exact import exact, money_sum, percent, ratio, round_ratio
-from tillsight.operators.ranking import rank, top, top_per_group
-from tillsight.operators.reports import distinct_counts, side_by_side
+from tillsight.operators.ranking import rank, top_per_group
 from tillsight.sources.schemas import PRODUCT
+from tillsight.sources.storage import materialize
 
 MOMENTUM_MONTHS = 3
 MIN_TREND_MONTHS = 3
@@ -49,32 +49,30 @@ def product_totals(lines: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
-def best_sellers(totals: DataFrame, lines: DataFrame, size: int) -> DataFrame:
-    """The best of the product totals. Orders, the costly figure, are counted for these alone."""
-    best = top(totals, by_revenue(), size).select(
-        F.col("position").cast("bigint").alias("rank"), *PRODUCT, "total_revenue", "total_units"
+def code_orders(lines: DataFrame) -> DataFrame:
+    """The ``code_orders`` and ``last_sale`` of every code. Repeated lines change neither."""
+    return lines.groupBy("stock_code").agg(
+        F.count_distinct("invoice").alias("code_orders"), F.max("invoice_ts").alias("last_sale")
     )
-    their_lines = lines.filter(F.col("stock_code").isin([row.stock_code for row in best.collect()]))
-    orders = distinct_counts(their_lines, PRODUCT, n_orders="invoice")
-    counted = side_by_side(best, *orders, by=PRODUCT).dropna(subset="rank")
-    return counted.select(*best.columns, "n_orders")
 
 
 def product_performance(lines: DataFrame) -> DataFrame:
     """Every product ranked by revenue, with units, orders, customers, price and revenue share."""
-    return _ranked(_product_sales(lines)).select(*PERFORMANCE_COLUMNS)
+    return _ranked(_product_sales(lines, code_orders(lines))).select(*PERFORMANCE_COLUMNS)
 
 
-def code_dynamics(lines: DataFrame) -> DataFrame:
+def code_dynamics(lines: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """Trend, momentum and lifecycle stage of every code, from one pass over its monthly sales.
 
     The trend is the least-squares slope of monthly revenue as a share of its mean, skipping months
     without sales. Momentum compares the three months up to the latest sale of any product with
     the three before. A code silent in both is staged by its trend, and one that returns is new.
+    Stored :func:`code_orders` spare the scan for that latest sale.
     """
     month_no = F.row_number().over(Window.partitionBy("stock_code").orderBy("year", "month")) - 1
-    codes = (
-        _monthly_revenue(lines)
+    sales = lines if codes is None else codes.select(F.col("last_sale").alias("invoice_ts"))
+    series = (
+        _monthly_revenue(lines, sales)
         .withColumn("month_no", month_no)
         .groupBy("stock_code")
         .agg(
@@ -99,7 +97,7 @@ def code_dynamics(lines: DataFrame) -> DataFrame:
         .otherwise("steady")
     )
     change = F.when(is_new, 100).otherwise(percent(last - previous, previous))
-    return codes.select(
+    return series.select(
         "stock_code",
         F.coalesce(ratio(rise, run), F.lit(0.0)).alias("monthly_revenue_trend"),
         months.cast("int").alias("n_active_months"),
@@ -118,10 +116,14 @@ def purchase_frequency(lines: DataFrame) -> DataFrame:
     )
 
 
-def product_intelligence(lines: DataFrame) -> DataFrame:
-    """The product table: performance, time on sale, dynamics and purchase frequency."""
-    dynamics = code_dynamics(lines)
-    products = _product_sales(lines).join(dynamics, "stock_code")
+def product_intelligence(lines: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+    """The product table: performance, time on sale, dynamics and purchase frequency.
+
+    Pass the stored :func:`code_orders` of the lines if you have them.
+    """
+    codes = materialize(code_orders(lines)) if codes is None else codes
+    dynamics = code_dynamics(lines, codes)
+    products = _product_sales(lines, codes).join(dynamics, "stock_code")
     return _ranked(products).select(
         *PERFORMANCE_COLUMNS,
         "first_seen",
@@ -174,15 +176,15 @@ def _frequency_score() -> Column:
     return round_ratio(F.col("n_active_months") * month, days, 2)
 
 
-def _product_sales(lines: DataFrame) -> DataFrame:
-    mean_price = ratio(F.sum("unit_price"), F.count("*")).alias("avg_unit_price")
-    products = side_by_side(
-        product_totals(lines, mean_price, *_time_on_sale()),
-        *distinct_counts(lines, PRODUCT, n_orders="invoice", n_customers="customer_id"),
-        by=PRODUCT,
+def _product_sales(lines: DataFrame, codes: DataFrame) -> DataFrame:
+    products = product_totals(
+        lines,
+        ratio(F.sum("unit_price"), F.count("*")).alias("avg_unit_price"),
+        *_time_on_sale(),
+        F.count_distinct("invoice").alias("n_orders"),
+        F.count_distinct("customer_id").alias("n_customers"),
     )
-    [codes] = distinct_counts(lines, ["stock_code"], code_orders="invoice")
-    return products.join(codes, "stock_code")
+    return products.join(codes.select("stock_code", "code_orders"), "stock_code")
 
 
 def _ranked(products: DataFrame) -> DataFrame:
@@ -198,7 +200,7 @@ def _ranked(products: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_revenue(lines: DataFrame) -> DataFrame:
+def _monthly_revenue(lines: DataFrame, sales: DataFrame) -> DataFrame:
     """Revenue per code and month, with the parts that fall in the two momentum periods."""
     latest = F.max("invoice_ts")
     starts = F.struct(
@@ -208,7 +210,7 @@ def _monthly_revenue(lines: DataFrame) -> DataFrame:
     in_last = F.col("invoice_ts") >= F.col("starts.last")
     in_previous = (F.col("invoice_ts") >= F.col("starts.previous")) & ~in_last
     return (
-        lines.withColumn("starts", lines.agg(starts).scalar())
+        lines.withColumn("starts", sales.agg(starts).scalar())
         .groupBy("stock_code", "year", "month")
         .agg(
             money_sum("revenue").alias("revenue"),

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from tillsight.functions.dates import day_name, week_start, whole_days, year_month
 from tillsight.functions.exact import count_sum, money_sum, percent, ratio, round_ratio
 from tillsight.operators.customers import repeat_rate
-from tillsight.operators.products import best_sellers
+from tillsight.operators.products import by_revenue
+from tillsight.operators.ranking import top
 from tillsight.operators.reports import distinct_counts, side_by_side
+from tillsight.operators.rollups import BUYER, order_measures
 from tillsight.sources.schemas import PRODUCT
 from tillsight.sources.storage import materialize
 
@@ -43,7 +45,8 @@ def average_order_value(lines: DataFrame) -> DataFrame:
 
 def average_basket_size(lines: DataFrame) -> DataFrame:
     """Distinct product codes per order, single-product orders included."""
-    return _order_shape(lines).select("average_basket_size")
+    orders = lines.groupBy("invoice").agg(F.count_distinct("stock_code").alias("n_codes"))
+    return orders.agg(_average(F.sum("n_codes"), F.count("*")).alias("average_basket_size"))
 
 
 def sales_by(lines: DataFrame, *period: Column | str) -> DataFrame:
@@ -114,22 +117,32 @@ def country_metrics(lines: DataFrame) -> DataFrame:
 
 
 def business_summary(lines: DataFrame) -> DataFrame:
-    """The headline figures in one row, with the ten best products."""
-    periods, products = _period_and_product_totals(lines)
-    best = best_sellers(products, lines, SUMMARY_PRODUCTS)
+    """The headline figures in one row, with the ten best products, from two passes."""
+    orders, products = _order_and_product_totals(lines)
+    best = top(products, by_revenue(), SUMMARY_PRODUCTS).select(
+        F.col("position").cast("bigint").alias("rank"), *PRODUCT, "total_revenue", "total_units"
+    )
+    codes = materialize(_orders_of_codes(lines, best))
+    n_orders = F.element_at("orders_by_rank", F.col("rank").cast("int")).alias("n_orders")
+    listed = codes.join(F.broadcast(best), "stock_code").select(*best.columns, n_orders)
+    top_products = F.sort_array(F.collect_list(F.struct(*listed.columns))).alias("top_products")
+    return side_by_side(headline_figures(orders, codes), listed.agg(top_products))
+
+
+def headline_figures(orders: DataFrame, codes: DataFrame) -> DataFrame:
+    """One row of figures, from a stored rollup by buyer and the ``code_orders`` of every code."""
     figures = side_by_side(
-        periods.agg(
+        orders.agg(
             F.min("first_sale").alias("first_sale"),
-            F.max("last_sale").alias("last_sale"),
+            F.max("invoice_ts").alias("last_sale"),
             money_sum("revenue").alias("revenue"),
-            count_sum("total_units").alias("total_units_sold"),
+            count_sum("quantity").alias("total_units_sold"),
+            F.count_distinct("invoice").alias("total_orders"),
         ),
-        products.agg(F.count_distinct("stock_code").alias("total_products")),
-        _order_shape(lines),
-        repeat_rate(lines),
-        _latest_growth(periods),
-        _top_country(periods),
-        best.agg(F.sort_array(F.collect_list(F.struct(*best.columns))).alias("top_products")),
+        codes.agg(F.count("*").alias("total_products"), F.sum("code_orders").alias("n_items")),
+        repeat_rate(orders),
+        _latest_growth(orders),
+        _top_country(orders),
     )
     return figures.select(
         F.to_date("first_sale").alias("period_start"),
@@ -141,11 +154,10 @@ def business_summary(lines: DataFrame) -> DataFrame:
         "total_customers",
         "total_products",
         _average(F.col("revenue"), F.col("total_orders")).alias("average_order_value"),
-        "average_basket_size",
+        _average(F.col("n_items"), F.col("total_orders")).alias("average_basket_size"),
         "repeat_rate_pct",
         F.coalesce("growth", F.lit(0)).alias("revenue_growth_mom_pct"),
         F.coalesce("country", F.lit("N/A")).alias("top_country"),
-        "top_products",
     )
 
 
@@ -153,34 +165,38 @@ def _average(total: Column, count: Column) -> Column:
     return F.coalesce(round_ratio(total, count, 2), F.lit(0))
 
 
-def _order_shape(lines: DataFrame) -> DataFrame:
-    orders = lines.groupBy("invoice").agg(F.count_distinct("stock_code").alias("n_codes"))
-    return orders.agg(
-        F.count("*").alias("total_orders"),
-        _average(F.sum("n_codes"), F.count("*")).alias("average_basket_size"),
-    )
-
-
 def _with_previous_month(months: DataFrame) -> DataFrame:
     """The window runs over one row per calendar month, however many lines there were."""
     return months.withColumn("previous", F.lag("revenue").over(Window.orderBy("year", "month")))
 
 
-def _period_and_product_totals(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Totals per month and country, and per product, from a single pass over the lines."""
-    period = ("year", "month", "country")
-    totals = materialize(
-        lines.groupingSets([period, PRODUCT], *period, *PRODUCT).agg(
-            money_sum("revenue").alias("revenue"),
-            F.sum("quantity").alias("total_units"),
-            F.min("invoice_ts").alias("first_sale"),
-            F.max("invoice_ts").alias("last_sale"),
-        )
+def _order_and_product_totals(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Totals per buyer and month, and per product, from a single pass over the lines."""
+    order = (*BUYER, "year", "month")
+    groups = lines.groupingSets([order, PRODUCT], *order, *PRODUCT)
+    totals = materialize(groups.agg(*order_measures()))
+    products = totals.dropna(subset="stock_code").withColumnsRenamed(
+        {"revenue": "total_revenue", "quantity": "total_units"}
     )
-    products = totals.dropna(subset="stock_code").withColumnRenamed("revenue", "total_revenue")
     return totals.dropna(subset="year"), products
 
 
+def _orders_of_codes(lines: DataFrame, best: DataFrame) -> DataFrame:
+    """Each code's ``code_orders``, and a list by rank of how many hold each of a few products."""
+    code, description = map(F.col, PRODUCT)
+    holds = {
+        f"holds_{row.rank}": (code == row.stock_code) & description.eqNullSafe(row.description)
+        for row in sorted(best.collect())
+    }
+    orders = lines.groupBy("stock_code", "invoice").agg(
+        F.max(F.lit(1)).alias("once"), *(F.max(test).alias(name) for name, test in holds.items())
+    )
+    return orders.groupBy("stock_code").agg(
+        F.sum("once").alias("code_orders"),
+        F.array(*map(F.count_if, holds)).cast("array<bigint>").alias("orders_by_rank"),
+    )
+
+
 def _latest_growth(periods: DataFrame) -> DataFrame:
     months = periods.groupBy("year", "month").agg(money_sum("revenue").alias("revenue"))
     latest = _with_previous_month(months).orderBy(F.desc("year"), F.desc("month")).limit(1)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.exact import as_doubles, money_sum
+from tillsight.functions.exact import as_doubles, count_sum, money_sum
 from tillsight.operators.baskets.rules import product_relationships
 from tillsight.operators.cleaning import clean_transactions
 from tillsight.operators.findings import Findings
@@ -63,7 +63,7 @@ def stage_tables(findings: Findings, publication: Publication) -> None:
         "product_intelligence": lambda: findings.products,
         "product_economics": lambda: findings.products,
         "rfm_segments": lambda: findings.customers,
-        "daily_season_features": lambda: daily_season_features(findings.lines),
+        "daily_season_features": lambda: daily_season_features(findings.visits),
         "inventory_model": lambda: findings.inventory,
     }
     if findings.mine_baskets:
@@ -78,7 +78,9 @@ def stage_documents(raw: DataFrame, findings: Findings, publication: Publication
 
     def report() -> DataFrame:
         # A clean table saved earlier need not stem from exactly these raw lines.
-        n_clean = None if findings.settings.clean_table else findings.lines.count()
+        if findings.settings.clean_table:
+            return quality_report(raw, findings.settings.cleaning)
+        n_clean = findings.visits.agg(count_sum("n_lines")).first()[0]
         return quality_report(raw, findings.settings.cleaning, n_clean)
 
     documents = {"quality_report": report, **_profile_documents(findings)}
