@@ -1,11 +1,9 @@
 """Fixtures shared by all tests."""
 
-import os
-
 import pytest
 
 from tests import awkward
-from tests.support import data_folder
+from tests.support import data_folder, sample_folder
 from tillsight import build_session
 
 # Thousands of tiny jobs finish sooner without the JVM's optimizing compiler.
@@ -37,13 +35,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_data():
     """The smallest folder of sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
     """Sample tables ten times that size."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

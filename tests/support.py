@@ -27,6 +27,13 @@ ARROW_TYPES = {
 }
 
 
+def sample_folder(name):
+    """One of the folders of sample tables."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample tables {name}")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def moment(text):
     """A time from ISO text; a time or null is passed through."""
     return datetime.fromisoformat(text) if isinstance(text, str) else text

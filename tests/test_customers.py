@@ -11,6 +11,7 @@ from tests.support import clean, keyed, line, records, sql_records
 from tillsight.operators import clusters, segments, summaries
 from tillsight.plans.customers import queries
 from tillsight.plans.sales.queries import approx_period_kpis
+from tillsight.settings import RfmSettings
 
 
 @pytest.fixture(params=["medium_data", "awkward_data"])
@@ -85,3 +86,22 @@ def test_any_date_range_counts_a_returning_value_once(spark):
     saved = summaries.daily_summaries(clean(spark, days))
     found = summaries.kpis_between(saved, date(2023, 1, 2), date(2023, 1, 3)).first()
     assert tuple(found) == (2, 2, 1, 0, 1)
+
+
+def test_other_numbers_of_bins_keep_the_segments_in_proportion(spark):
+    lines = [
+        line(f"{n}-{order}", at=f"2023-01-{n + 1:02}", customer=f"{n:02}")
+        for n in range(18)
+        for order in range(n + 1)
+    ]
+    settings = RfmSettings(frequency_bins=9, recency_bins=3)
+    found = sorted(segments.customer_segments(clean(spark, lines), settings).collect())
+    assert [row.r_score for row in found] == [1] * 6 + [2] * 6 + [3] * 6
+    assert [row.f_score for row in found] == [1 + n // 2 for n in range(18)]
+    assert [row.segment for row in found] == [
+        *["About To Sleep"] * 4,
+        *["Needs Attention"] * 2,
+        *["Potential Loyalists"] * 2,
+        *["Loyal Customers"] * 4,
+        *["Champions"] * 6,
+    ]

@@ -18,6 +18,9 @@ from tillsight.sources.schemas import CLEAN_LINE, RAW_LINE, UNKNOWN_CUSTOMER, re
 
 DEFAULTS = CleaningSettings()
 
+# Just below the largest amount that the revenue column can hold.
+_MAX_REVENUE = 9.99999999999e19
+
 
 def is_cancelled(settings: CleaningSettings = DEFAULTS) -> Column:
     """Whether the invoice number starts with the cancellation prefix, in either case."""
@@ -40,6 +43,14 @@ def is_low_price(settings: CleaningSettings = DEFAULTS) -> Column:
     return F.col("unit_price") < exact(settings.min_unit_price)
 
 
+def is_absurd_quantity() -> Column:
+    """Whether so many units are booked that their revenue could not be stored; never null."""
+    revenue = F.col("quantity").cast("double") * F.col("unit_price").cast("double")
+    # No price is high enough to take fewer units over the limit, which spares most lines the test.
+    is_large = ~F.col("quantity").between(-(10**5), 10**5)
+    return (is_large & (F.abs(revenue) > _MAX_REVENUE)).eqNullSafe(True)
+
+
 def lacks_any(*names: str) -> Column:
     """Whether any of the columns is null."""
     return reduce(operator.or_, (F.col(name).isNull() for name in names))
@@ -54,7 +65,7 @@ def faults(settings: CleaningSettings = DEFAULTS) -> dict[str, Column]:
     """The reasons to reject a line, in the order they are tried. No condition is ever null."""
     return {
         "cancelled": is_cancelled(settings),
-        "bad_quantity": lacks_any("quantity") | is_low_quantity(settings),
+        "bad_quantity": lacks_any("quantity") | is_low_quantity(settings) | is_absurd_quantity(),
         "bad_price": lacks_any("unit_price") | is_low_price(settings),
         "missing_description": lacks_any("description") & F.lit(settings.drop_missing_description),
         "missing_key": lacks_any("invoice", "stock_code", "invoice_ts"),

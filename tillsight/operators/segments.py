@@ -71,11 +71,13 @@ def with_recency(customers: DataFrame, settings: RfmSettings = DEFAULTS) -> Data
     return customers.select("customer_id", "last_purchase", recency, "frequency", "monetary")
 
 
-def recency_score(values: DataFrame) -> Column:
-    """4 for the most recent quarter of these customers down to 1; equal recencies score alike."""
+def recency_score(values: DataFrame, bins: int = DEFAULTS.recency_bins) -> Column:
+    """``bins`` for the most recent of these customers, down to 1; equal recencies score alike."""
     # The exact percentile keeps one counter per distinct value: at most one per calendar day.
-    cuts = values.agg(F.percentile("recency_days", QUARTILES)).first()[0] or []
-    return 4 - _cuts_below(F.col("recency_days"), map(F.lit, cuts))
+    shares = [step / bins for step in range(1, bins + 1)]
+    cuts = values.agg(F.percentile("recency_days", shares)).first()[0] or []
+    # Shares such as a third are not exact, and must not push a cut just below a whole day.
+    return bins - _cuts_below(F.col("recency_days"), (F.lit(round(cut, 6)) for cut in cuts[:-1]))
 
 
 def rank_score(values: DataFrame, measure: str, bins: int) -> Column:
@@ -222,14 +224,20 @@ def segment_top_products(
 def _with_segment(values: DataFrame, settings: RfmSettings) -> DataFrame:
     recency, frequency = run_together(
         values.sparkSession,
-        lambda: recency_score(values),
+        lambda: recency_score(values, settings.recency_bins),
         lambda: rank_score(values, "frequency", settings.frequency_bins),
     )
     names = F.lit([list(SEGMENTS[score]) for score in sorted(SEGMENTS)])
-    name = names[F.col("r_score") - 1][F.least("f_score", F.lit(3)) - 1]
+    recent = _quarter("r_score", settings.recency_bins)
+    frequent = _quarter("f_score", settings.frequency_bins)
+    name = names[recent - 1][F.least(frequent, F.lit(3)) - 1]
     scored = values.withColumns({"r_score": recency, "f_score": frequency})
     return scored.withColumn("segment", name)
 
 
+def _quarter(score: str, bins: int) -> Column:
+    return F.ceil(F.col(score) * 4 / bins).cast("int")
+
+
 def _cuts_below(value: Column, cuts: Iterable[Column]) -> Column:
     return sum(((value > cut).cast("int") for cut in cuts), F.lit(0))

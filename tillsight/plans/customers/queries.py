@@ -49,7 +49,7 @@ def rfm_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 def recency_score(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each customer's quartile of recency, 4 being the most recent."""
     values = _values(spark, data_dir, settings)
-    score = segments.recency_score(values).alias("r_score")
+    score = segments.recency_score(values, settings.rfm.recency_bins).alias("r_score")
     return values.select("customer_id", "recency_days", score)
 
 

@@ -75,14 +75,18 @@ class BasketSettings:
 
 @dataclass(frozen=True)
 class RfmSettings:
-    """How customers are scored. Recency is measured from a snapshot after the last sale."""
+    """How customers are scored. Recency is measured from a snapshot after the last sale.
+
+    Segments are named by quarters, so with other bins a score counts as the quarter it ends in.
+    """
 
     snapshot_offset_days: int = 1
     frequency_bins: int = 4
     monetary_bins: int = 4
+    recency_bins: int = 4
 
     def __post_init__(self) -> None:
-        for bins in (self.frequency_bins, self.monetary_bins):
+        for bins in (self.frequency_bins, self.monetary_bins, self.recency_bins):
             _require(1 <= bins <= 9, "a score is one digit, so there can be 1 to 9 bins")
 
 
