@@ -19,7 +19,7 @@ from tests.support import (
 )
 from tillsight import cli
 from tillsight.plans import catalog, statements
-from tillsight.plans.loading.queries import write_clean
+from tillsight.plans.loading.queries import load_and_clean_exports, write_clean
 from tillsight.plans.runs import analytics, queries
 from tillsight.plans.runs.analytics import run_analytics
 from tillsight.settings import Settings
@@ -147,7 +147,7 @@ def test_jobs_without_sql_cope_with_empty_tables(spark, tmp_path):
 
     sizes = run_all({name: partial(size, name) for name in JOBS_WITHOUT_SQL})
     reports = {name: found.result() for name, found in sizes.items() if found.result()}
-    assert reports == {"quick_analytics_run": 1, "read_profile": 1}
+    assert reports == {"planning_reports_run": 4, "quick_analytics_run": 1, "read_profile": 1}
 
 
 def test_settings_change_by_name_and_reject_nonsense():
@@ -178,3 +178,10 @@ def test_the_command_line_loads_and_analyses_csv_files(spark, tmp_path):
     cli.main(["run", *options, "--skip-baskets", "--skip-forecast"])
     profile = load_profile(spark, str(out)).first()
     assert (profile.summary.total_revenue, profile.rules, profile.forecast_model) == (3.0, [], None)
+
+
+def test_a_record_whose_revenue_cannot_be_stored_is_rejected_and_counted(spark, tmp_path):
+    texts = [f"{n},A,MUG,{units},2023-01-10,25,7,V" for n, units in enumerate([2**63 - 1, 10**9])]
+    exports = [("a.csv", number, text) for number, text in enumerate(texts, 1)]
+    found = load_and_clean_exports(spark, data_folder(tmp_path, invoice_exports=exports))
+    assert found.collect() == [("a.csv", 2, 0, 0, 1, 1, 25e9)]

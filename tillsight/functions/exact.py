@@ -78,6 +78,23 @@ def as_doubles(table: DataFrame, keep: Collection[str] = ()) -> DataFrame:
     )
 
 
+def as_documents(table: DataFrame) -> DataFrame:
+    """Publish nested rows as JSON: decimals become doubles, and non-finite numbers null."""
+    fields = ((field.name, _floating(field.dataType)) for field in table.schema)
+    return table.select(*(conform(F.col(name), kind).alias(name) for name, kind in fields))
+
+
+def conform(value: Column, kind: T.DataType) -> Column:
+    """Keep the declared fields in their declared types. JSON has no NaN or infinity, only null."""
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda element: conform(element, kind.elementType))
+    if isinstance(kind, T.StructType):
+        fields = (conform(value[field.name], field.dataType).alias(field.name) for field in kind)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    typed = value.cast(kind.simpleString())
+    return F.when(is_finite(typed), typed) if isinstance(kind, T.DoubleType) else typed
+
+
 def _floating(kind: T.DataType) -> T.DataType:
     if isinstance(kind, T.DecimalType):
         return T.DoubleType()

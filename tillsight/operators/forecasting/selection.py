@@ -13,6 +13,8 @@ from tillsight.settings import ForecastSettings
 
 DEFAULTS = ForecastSettings()
 
+FORECAST_DISCLOSURE = "Forecasts are a model's projection of past weeks, and promise nothing."
+
 # The simpler model wins when two errors agree to this many decimals.
 CONTENDERS = (MOVING_AVERAGE, SMOOTHING, REGRESSION)
 SCORE_DIGITS = 4

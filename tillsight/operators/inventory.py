@@ -22,6 +22,11 @@ from tillsight.sources.storage import materialize
 
 DEFAULTS = InventorySettings()
 
+STOCK_DISCLOSURE = (
+    "Days of stock are modelled from past demand per day with sales, and where no shelf count "
+    "exists, so is the stock itself."
+)
+
 DAYS_PER_YEAR = 365
 MIN_HOLDING_COST = 0.01
 WATCHLIST_SIZE = 10

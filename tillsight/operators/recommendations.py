@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.exact import MONEY, RATIO, exact, is_finite, round_double
 from tillsight.operators.baskets.rules import LABELS, SIDES
 from tillsight.operators.ranking import rank
-from tillsight.operators.reports import stack
+from tillsight.operators.reports import side_by_side, stack
 from tillsight.sources.schemas import PRODUCT
 
 # The revenue impact that earns full marks, and the weights of the three parts of a priority.
@@ -274,6 +274,27 @@ def recommendation_feed(
     return ranked.select("position", *RECOMMENDATION).withColumnRenamed("rationale", "description")
 
 
+def feed_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Whether each type and subject of two feeds was added, dropped, changed or is unchanged.
+
+    Only a different estimate is a change, not a different position. Where a feed names a type and
+    subject twice, its first entry counts.
+    """
+    key, shown = ("type", "subject"), ("position", "priority_score", "estimated_revenue_impact")
+    first = F.min(F.struct("position", *ESTIMATES))
+    sides = {"old": old, "new": new}
+    entries = (feed.groupBy(*key).agg(first.alias(side)) for side, feed in sides.items())
+    before, after = (F.col(side).dropFields("position") for side in sides)
+    change = (
+        F.when(before.isNull(), "added")
+        .when(after.isNull(), "dropped")
+        .when(before == after, "unchanged")
+        .otherwise("changed")
+    )
+    figures = (F.col(side)[name].alias(f"{side}_{name}") for name in shown for side in sides)
+    return side_by_side(*entries, by=key).select(*key, change.alias("change"), *figures)
+
+
 def _as_evidence(top_rules: DataFrame) -> DataFrame:
     renamed = {"position": "rule_position", "confidence": "rule_confidence"}
     return top_rules.withColumnsRenamed(renamed)

@@ -49,6 +49,11 @@ SEGMENT_DESCRIPTIONS = {
 }
 
 
+def by_spend() -> list[Column | str]:
+    """The order in which customers rank."""
+    return [F.desc("monetary"), "customer_id"]
+
+
 def rfm_values(lines: DataFrame, settings: RfmSettings = DEFAULTS) -> DataFrame:
     """Last purchase, recency, number of orders and spend of each known customer."""
     customers = (

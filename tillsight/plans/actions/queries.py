@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.functions.exact import as_doubles
 from tillsight.operators import recommendations as actions
 from tillsight.operators.baskets.rules import LABELS, top_rules
+from tillsight.operators.cleaning import as_facts, drop_duplicate_lines, valid_lines
 from tillsight.operators.economics import product_economics
+from tillsight.operators.findings import Findings
 from tillsight.operators.products import product_totals
 from tillsight.operators.seasonality import peak_periods
 from tillsight.operators.segments import customer_segments, segment_summary
@@ -17,13 +19,20 @@ from tillsight.plans.inputs import (
     counted_stock,
     described_rules,
     findings,
+    output_folder,
     publish,
+    raw_lines,
 )
+from tillsight.session import run_together
 from tillsight.settings import Settings
+from tillsight.sources.files import publishing, save
 from tillsight.sources.profile_schema import FEED_OUTPUT
-from tillsight.sources.schemas import PRODUCT
+from tillsight.sources.schemas import PRODUCT, RAW_LINE
+from tillsight.sources.storage import current_copy, is_complete, materialize
 from tillsight.sources.tables import read_table
 
+_CHANGES_OUTPUT = "recommendation_changes"
+
 
 def priority_score(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A transparent priority for every action that staff have proposed."""
@@ -100,5 +109,34 @@ def recommendation_feed(
     return publish(feed, FEED_OUTPUT, "json", settings)
 
 
+def refresh_recommendations(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Republish the recommendations with the till feed's sales, and report what has changed."""
+    folder, counts = output_folder(spark, settings), read_table(spark, data_dir, "stock_counts")
+
+    def of_history() -> DataFrame:
+        feed = as_doubles(findings(spark, data_dir, settings).recommendations)
+        # A list that is already current stays so until the whole new one is ready.
+        if not is_complete(spark, current_copy(spark, folder, f"{FEED_OUTPUT}.json")):
+            save(feed, folder, FEED_OUTPUT, "json")
+        return feed
+
+    def with_new_sales() -> DataFrame:
+        delivered = read_table(spark, data_dir, "invoice_feed").select(*RAW_LINE)
+        valid = valid_lines(raw_lines(spark, data_dir).union(delivered), settings.cleaning)
+        lines = as_facts(materialize(drop_duplicate_lines(valid)))
+        return as_doubles(Findings(lines, counts, settings).recommendations)
+
+    old, new = run_together(spark, of_history, with_new_sales)
+    with publishing(spark, folder) as publication:
+        changes = actions.feed_changes(
+            publication.stage(old, f"previous_{FEED_OUTPUT}", "json"),
+            publication.stage(new, FEED_OUTPUT, "json"),
+        )
+        publication.stage(changes, _CHANGES_OUTPUT, "json")
+    return publication.outputs()[_CHANGES_OUTPUT, "json"]
+
+
 def _report(found: DataFrame, *about: str) -> DataFrame:
     return as_doubles(found.select(*about, *actions.ESTIMATES, "title", "recommended_action"))

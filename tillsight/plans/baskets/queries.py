@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.exact import as_doubles
 from tillsight.operators.baskets import (
+    backtest,
     families,
     itemsets,
     maximal,
@@ -69,6 +70,11 @@ def long_tail_pair_rules(
     return rules.long_tail_pair_rules(valid_lines(spark, data_dir, settings), settings.baskets)
 
 
+def rule_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether the rules mined from the earlier weeks still hold in the later ones."""
+    return backtest.rule_backtest(valid_lines(spark, data_dir, settings), settings.baskets)
+
+
 def rule_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Both sides of every rule in words."""
     return described_rules(spark, data_dir, settings).select(*rules.SIDES, *rules.LABELS)

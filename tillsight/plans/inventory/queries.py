@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.exact import as_doubles
-from tillsight.operators import inventory
+from tillsight.operators import inventory, reordering
 from tillsight.plans.inputs import DEFAULTS, clean_lines, counted_stock, publish
 from tillsight.settings import Settings
 from tillsight.sources.schemas import PRODUCT
@@ -70,5 +70,13 @@ def reorder_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return as_doubles(inventory.reorder_plan(stock, settings.costs))
 
 
+def reorder_policy_backtest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Where each product's stock and reorder policy would have run out against its real sales."""
+    lines = clean_lines(spark, data_dir, settings)
+    return reordering.reorder_policy_backtest(lines, settings.inventory)
+
+
 def _demand(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return inventory.daily_demand(clean_lines(spark, data_dir, settings))

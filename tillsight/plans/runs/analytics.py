@@ -12,10 +12,12 @@ from tillsight.functions.exact import as_doubles, count_sum, money_sum
 from tillsight.operators.baskets.rules import product_relationships
 from tillsight.operators.cleaning import clean_transactions
 from tillsight.operators.findings import Findings
+from tillsight.operators.products import by_revenue
 from tillsight.operators.profile import business_profile
 from tillsight.operators.quality import quality_report
 from tillsight.operators.reports import stack
 from tillsight.operators.seasonality import daily_season_features
+from tillsight.operators.segments import by_spend
 from tillsight.plans.loading.ingest import CLEAN_OUTPUT, stage_clean_parquet
 from tillsight.session import run_together
 from tillsight.settings import Settings
@@ -62,9 +64,9 @@ def stage_tables(findings: Findings, publication: Publication) -> None:
     tables = {
         "product_intelligence": lambda: findings.products,
         "product_economics": lambda: findings.products,
-        "rfm_segments": lambda: findings.customers,
+        "rfm_segments": lambda: findings.customers.orderBy(*by_spend()),
         "daily_season_features": lambda: daily_season_features(findings.visits),
-        "inventory_model": lambda: findings.inventory,
+        "inventory_model": lambda: findings.inventory.orderBy(*by_revenue()),
     }
     if findings.mine_baskets:
         tables[RULES_OUTPUT] = lambda: product_relationships(findings.rules)
