@@ -1,10 +1,14 @@
 """Fixtures shared by all tests."""
 
+from collections import defaultdict
+from functools import partial
+
 import pytest
 
 from tests import awkward
-from tests.support import data_folder, sample_folder
+from tests.support import data_folder, records, run_all, sample_folder
 from tillsight import build_session
+from tillsight.plans import catalog
 
 # Thousands of tiny jobs finish sooner without the JVM's optimizing compiler.
 JVM_OPTIONS = (
@@ -48,3 +52,19 @@ def medium_data():
 def awkward_data(tmp_path_factory):
     """Small made-up tables full of ties, nulls, repeats and troublesome text."""
     return data_folder(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def job_results(spark):
+    """The rows of jobs on a data folder. Each runs once, beside the others that are asked for."""
+    done, jobs = defaultdict(dict), catalog.jobs()
+
+    def run(name, folder):
+        return records(jobs[name](spark, folder))
+
+    def results(folder, names):
+        missing = (name for name in names if name not in done[folder])
+        done[folder] |= run_all({name: partial(run, name, folder) for name in missing})
+        return done[folder]
+
+    return results
