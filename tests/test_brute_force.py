@@ -72,7 +72,8 @@ def borderline_tables():
     lines += [line(f"t{n}", f"t{n}", at=at, customer=f"t{n}") for n, at in enumerate(times)]
     # A product that sells evenly until a run empties its shelf.
     for day in range(200):
-        lines.append(line(f"d{day}", "run", 90 if 60 < day < 70 else 1, 900, start + timedelta(day)))
+        demand = 90 if 60 < day < 70 else 1
+        lines.append(line(f"d{day}", "run", demand, 9000, start + timedelta(day)))
     counted = {f"s{stock}": stock for stock in (14, 15, 21, 22, 90, 91)}
     lines += [line(code, code, at=f"2023-0{month}-01") for code in counted for month in (2, 3)]
     counts = [(n, code, start, stock) for n, (code, stock) in enumerate(counted.items())]

@@ -18,7 +18,8 @@ def hot_keys(sizes: DataFrame, keys: Sequence[str], size: str = "count") -> Data
 
     The result has two numbers per row and at most ``MAX_HOT_KEYS`` rows, so it can be broadcast.
     """
-    most_lanes = 2 * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Lanes are hashed to partitions, so it takes several per partition to fill them evenly.
+    most_lanes = 8 * int(sizes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lanes = F.least(F.ceil(F.max(size) / LANE_ROWS), F.lit(most_lanes))
     return (
         sizes.filter(F.col(size) > LANE_ROWS)
