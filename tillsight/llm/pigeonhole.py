@@ -16,10 +16,11 @@ from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators.skew import LANE, LANE_ROWS, deal, hot_keys, salted_join
+from tillsight.sources.storage import materialize
 
 BITS = 64
 
@@ -67,7 +68,8 @@ def spanning_links(prints: DataFrame, distance: int, n_groups: int) -> DataFrame
     """Edges ``high`` > ``low`` that connect exactly what the links within the distance connect.
 
     ``prints`` is a stored table of distinct values of ``fingerprint``. Each task reduces the links
-    it verified to a forest, so a crowd of near copies never leaves it as a list of pairs.
+    it verified to a forest, so a crowd of near copies never leaves it as a list of pairs. A
+    repeated task may pick another forest, so the edges are stored before anything shuffles them.
     """
     if not 0 <= distance < BITS or not 1 <= n_groups <= BITS:
         raise ValueError(f"distance must be below {BITS}, and n_groups from 1 to {BITS}")
@@ -89,20 +91,20 @@ def spanning_links(prints: DataFrame, distance: int, n_groups: int) -> DataFrame
     probes = prints.select("fingerprint").mapInArrow(
         lambda batches: _probes(batches, groups, n_prints), "bucket long, fingerprint long"
     )
-    verified = F.filter(
-        "members",
-        lambda other: (other < fingerprint) & (F.bit_count(other.bitwiseXOR(fingerprint)) <= distance),
-    )
-    return (
+
+    def is_link(other: Column) -> Column:
+        return (other < fingerprint) & (F.bit_count(other.bitwiseXOR(fingerprint)) <= distance)
+
+    return materialize(
         salted_join(probes, postings, ["bucket"], crowded, by=["fingerprint"])
-        .select("fingerprint", verified.alias("linked"))
+        .select("fingerprint", F.filter("members", is_link).alias("linked"))
         .filter(F.size("linked") > 0)
         .mapInArrow(_forests, "high long, low long")
     )
 
 
 def measure_groups(prints: DataFrame, distance: int, n_groups: int) -> tuple[list[BitGroup], int]:
-    """Groups of correlated bits with their histograms over all fingerprints, and how many those are."""
+    """Groups of correlated bits with histograms over all fingerprints, and the number of those."""
     moments = _sum_over(prints, _moments, (BITS + 1, BITS + 1))
     n_prints = int(moments[BITS, BITS])
     shares = moments / max(n_prints, 1)
@@ -175,9 +177,11 @@ def _probes(
         for group, thresholds in zip(groups, allocated):
             for threshold in np.unique(thresholds[thresholds >= 0]):
                 flips, chosen = group.flips(threshold), prints[thresholds == threshold]
-                for own in np.array_split(chosen, ceil(chosen.size * flips.size / _PROBES_PER_BATCH)):
+                n_batches = ceil(chosen.size * flips.size / _PROBES_PER_BATCH)
+                for own in np.array_split(chosen, n_batches):
                     buckets = ((own & group.mask)[:, None] ^ flips).ravel()
-                    yield pa.record_batch({"bucket": buckets, "fingerprint": own.repeat(flips.size)})
+                    askers = own.repeat(flips.size)
+                    yield pa.record_batch({"bucket": buckets, "fingerprint": askers})
 
 
 def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
