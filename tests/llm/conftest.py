@@ -1,11 +1,11 @@
 """Fixtures of the corpus tests."""
 
-import os
-
 import pytest
 
+from tests.support import sample_folder
+
 
 @pytest.fixture(scope="session")
 def large_data():
     """Sample tables with enough labels to learn rare words from."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")

@@ -1,7 +1,6 @@
 """Small corpora for the tests. Every text, label and address here is made up."""
 
 import random
-from itertools import product
 
 import pyarrow as pa
 
@@ -62,7 +61,7 @@ def frame(spark, rows, **types):
 def odd_rows():
     """Every odd text twice over, and rows with nulls in the other columns."""
     rows = [document(at, text) for at, text in enumerate(ODD_TEXTS)] * 2
-    return rows + [(doc_id, text, None, None, None) for doc_id, text in product([None], ["mi", None])]
+    return rows + [(None, text, None, None, None) for text in ("mi", None)]
 
 
 def with_clashes(table):

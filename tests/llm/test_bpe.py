@@ -44,7 +44,7 @@ def expected_ids(library, texts):
 
 def test_shared_prefixes_are_stored_once():
     trie = bpe.WordTrie.of_sorted(pa.array([b"car", b"card", b"care", b"do"]))
-    nodes = [(depth, chr(s % 256), s >= bpe.WORD_END) for depth, s in zip(trie.depths, trie.symbols)]
+    nodes = [(d, chr(s % 256), s >= bpe.WORD_END) for d, s in zip(trie.depths, trie.symbols)]
     assert nodes == [
         *((0, "c", False), (1, "a", False), (2, "r", True), (2, "r", False)),
         *((3, "d", True), (3, "e", True), (0, "d", False), (1, "o", True)),
@@ -103,7 +103,7 @@ def test_odd_rows_make_the_round_trip(spark, tokenizer, library):
     rows = [*odd_rows(), (99, "ab" * 40_000, None, None, None)]
     encoded = bpe.encode(with_clashes(documents(spark, rows)), tokenizer)
     ids = expected_ids(library, [row[1] for row in rows])
-    assert [tuple(row.values()) for row in records(encoded)] == [(r[0], i) for r, i in zip(rows, ids)]
+    assert encoded.collect() == [(row[0], own) for row, own in zip(rows, ids)]
     decoded = [row["decoded"] for row in records(bpe.decode(encoded, tokenizer))]
     assert decoded == library.decode_batch(ids, False)
     assert bpe.decode(bpe.encode(documents(spark, []), tokenizer), tokenizer).isEmpty()

@@ -61,7 +61,7 @@ def test_overlap_matches_brute_force(spark, settings):
 
     texts = [babble(size) for size in (5, 12, 13, 14, 40, 600)] + ["solo", "Two words", "", None]
     items = [*enumerate(texts), (10, texts[4]), (4, texts[4]), (None, "no id here"), (4, "q r s")]
-    planted = [f"{babble(draw.randrange(9))} {draw.choice(items)[1]} {babble(4)}" for _ in range(60)]
+    planted = [f"{babble(at % 9)} {draw.choice(items)[1]} {babble(4)}" for at in range(60)]
     across_pieces = [f"{'x ' * lead}{texts[3]} solo" for lead in range(496, 516)]
     others = [babble(3000), *texts, texts[4][2:], "two", "solo " * 1100, "two words " * 3]
     rows = [document(100 + at, text) for at, text in enumerate(planted + across_pieces + others)]

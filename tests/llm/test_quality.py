@@ -71,7 +71,8 @@ def test_odd_rows_and_odd_labels_give_scores_in_range(spark):
     model = quality.fit_quality_model(docs, labels, settings=SETTINGS)
     found = records(quality.score_quality(docs, model))
     assert len(found) == len(rows)
-    assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7) for row in found)
+    assert all(0 <= row["score"] <= 1 for row in found)
+    assert all(row["predicted"] == (row["score"] >= 0.7) for row in found)
     scores = keyed(found, "doc_id", "score")
     assert scores[0] == scores[1]
     assert scores[500] < 0.7 < scores[101]

@@ -42,7 +42,8 @@ def test_urls_are_split_and_the_longest_rule_wins(spark):
     found = records(urls.judge_urls(pages.union(pages), F.col("label"), queries.URL_RULES))
     assert len(found) == 2 * len(PARSED)
     assert keyed(found, "page_id", "host", "path", "rule") == dict(enumerate(PARSED.values()))
-    assert all((r["verdict"] == "block") == (r["rule"] in ("net/", "example.com/de/")) for r in found)
+    for row in found:
+        assert (row["verdict"] == "block") == (row["rule"] in ("net/", "example.com/de/"))
 
 
 @pytest.fixture(scope="module")
@@ -114,4 +115,5 @@ def test_the_job_applies_its_rules_to_every_page(spark, medium_data):
         }
         rule = max(fitting, key=len, default=None)
         verdict = fitting.get(rule, "block" if row["purity"] >= 0.8 else "allow")
-        assert (row["host"], row["path"], row["rule"], row["verdict"]) == (host, path, rule, verdict)
+        assert (row["host"], row["path"]) == (host, path)
+        assert (row["rule"], row["verdict"]) == (rule, verdict)

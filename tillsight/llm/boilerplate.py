@@ -39,14 +39,14 @@ def strip_boilerplate(
     not mistaken for boilerplate. Rows with a null host form one site. A null text is no page and
     stays null; a text of nothing but boilerplate becomes empty.
     """
-    stripped = _strip(docs, host, settings)
-    return stripped.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    rewritten = F.col("row").withField("text", F.col("text"))
+    return _strip(docs, host, settings).select(rewritten.alias("row")).select("row.*")
 
 
 def boilerplate_report(
     docs: DataFrame, host: Column, settings: BoilerplateSettings = BoilerplateSettings()
 ) -> DataFrame:
-    """``doc_id``, the ``text`` that :func:`strip_boilerplate` leaves, and the lines before and gone."""
+    """``doc_id``, ``text`` as :func:`strip_boilerplate` leaves it, ``n_lines``, ``n_dropped``."""
     return _strip(docs, host, settings).select("row.doc_id", "text", "n_lines", "n_dropped")
 
 

@@ -247,7 +247,7 @@ class _Memo(dict):
 
 
 def encode(docs: DataFrame, tokenizer: WordBpe, with_decoded: bool = False) -> DataFrame:
-    """``doc_id`` and the ``ids`` of its whole text, and on request the text they are ``decoded`` to.
+    """``doc_id`` and the ``ids`` of its whole text, and on request what they are ``decoded`` to.
 
     Every row is encoded, repeats included. A null or empty text has no ids and decodes to the empty
     text. No other column is read, and nothing is shuffled.
@@ -267,7 +267,7 @@ def encode(docs: DataFrame, tokenizer: WordBpe, with_decoded: bool = False) -> D
 
 
 def decode(encoded: DataFrame, tokenizer: WordBpe) -> DataFrame:
-    """``doc_id`` and the ``decoded`` text of its ``ids``, special tokens included; null is empty."""
+    """``doc_id`` and the ``decoded`` text of its ``ids``, special tokens too; null is empty."""
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -175,7 +175,8 @@ def _candidates(places: DataFrame, prefixes: DataFrame, settings: OverlapSetting
         reduce(DataFrame.union, joins, places.join(first_block, "shingle", "left"))
         .withColumn("start", F.col("place") - F.col("offset"))
         .filter((F.col("place") == _COUNT_PLACE) | (long_enough & in_place))
-        .select("key", "n_words", (F.col("first") + start).alias("start"), _passage().alias("passage"))
+        .withColumn("passage", _passage())
+        .select("key", "n_words", (F.col("first") + start).alias("start"), "passage")
     )
 
 

@@ -1,4 +1,4 @@
-"""Document quality from a factorisation machine (Rendle 2010) over words, structure and metadata."""
+"""Document quality by a factorisation machine (Rendle 2010) on words, structure and metadata."""
 
 from __future__ import annotations
 
@@ -154,7 +154,7 @@ def _hashed(metadata: Sequence[Column], settings: QualitySettings) -> Column:
 
 
 def _features(texts: pa.Array, metadata: pa.ListArray, settings: QualitySettings) -> pa.Array:
-    """Statistics, and the amount in each bucket: 1 for metadata, the root of its share for a word."""
+    """Statistics, and each bucket's amount: 1 for metadata, the root of its share for a word."""
     block = TextBlock(texts)
     kinds, lowered = block.characters()
     words = block.words(kinds, lowered)

@@ -115,7 +115,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     it is unwanted if the document is toxic or of low quality.
     """
     number = F.regexp_extract(urls.url_path(F.col("url")), r"/([0-9]++)[^0-9]*+\z", 1)
-    pages = read_corpus_table(spark, data_dir, "pages").withColumn("doc_id", number.try_cast("long"))
+    doc_id = number.try_cast("long")
+    pages = read_corpus_table(spark, data_dir, "pages").withColumn("doc_id", doc_id)
     labels = (
         read_corpus_table(spark, data_dir, "labels")
         .groupBy("doc_id")

@@ -89,7 +89,7 @@ def drop_near_duplicates(
 
 
 def _link(docs: DataFrame, settings: SimHashSettings) -> tuple[DataFrame, DataFrame]:
-    """The fingerprinted rows, and each distinct fingerprint's ``root``, ``first`` row and copies."""
+    """The fingerprinted rows, and each fingerprint's ``root``, ``first`` row and ``copies``."""
     rows = materialize(
         docs.select(
             identity().alias("key"),

@@ -83,10 +83,9 @@ def judge_urls(
     url, path = F.col("url"), F.col("path")
     generalised = F.regexp_replace(F.btrim(path, F.lit("/")), _VARIABLE, WILDCARD)
     segments = F.array_remove(F.split(generalised, "/+", settings.max_depth), "")
+    parts = (url_host(url).alias("host"), url_path(url).alias("path"))
     parsed = materialize(
-        pages.select(
-            "page_id", url_host(url).alias("host"), url_path(url).alias("path"), unwanted.alias("bad")
-        ).select(
+        pages.select("page_id", *parts, unwanted.alias("bad")).select(
             "page_id",
             "host",
             "path",
@@ -166,7 +165,8 @@ def _named_branches(children: DataFrame, settings: TemplateSettings) -> DataFram
     branch = F.when(F.col("alike") & (F.size("merged") > 1), together).otherwise(segment)
     return (
         salted_join(frequent, parents, _NODE, wide, by=["segment"])
-        .filter((F.col("n_pages") >= settings.min_share * F.col("n_parent")) & (segment != WILDCARD))
+        .filter(F.col("n_pages") >= settings.min_share * F.col("n_parent"))
+        .filter(segment != WILDCARD)
         .withColumn("alike", gap <= settings.max_deviations * error)
         .withColumn("merged", merged)
         .select(*_NODE, "segment", branch.alias("branch"))
