@@ -140,7 +140,8 @@ class PlainShop:
     @property
     def quality(self):
         def count(name, test):
-            return sum(getattr(row, name) is not None and test(getattr(row, name)) for row in self.raw)
+            values = (getattr(row, name) for row in self.raw)
+            return sum(value is not None and test(value) for value in values)
 
         yield {
             "n_rows": len(self.raw),
@@ -268,8 +269,8 @@ class PlainShop:
         months = grouped(own, lambda sale: f"{sale.date:%Y-%m}")
         series = [revenue(months[month]) for month in sorted(months)]
         centred = [place - Fraction(len(series) - 1, 2) for place in range(len(series))]
-        rise = sum(x * y for x, y in zip(centred, series))
-        trend = rise / sum(x * x for x in centred) / mean(series) if len(series) > 2 else Fraction(0)
+        rise, run = sum(x * y for x, y in zip(centred, series)), sum(x * x for x in centred)
+        trend = rise / run / mean(series) if len(series) > 2 else Fraction(0)
         last, both = (
             Fraction(revenue(s for s in own if s.invoice_ts >= months_back(self.latest, n)))
             for n in (3, 6)
@@ -357,7 +358,8 @@ class PlainShop:
 
     @property
     def portfolio(self):
-        yield {name: round(value, 2) for name, value in self._margins(DEFAULT_COST_KEYWORDS).items()}
+        figures = self._margins(DEFAULT_COST_KEYWORDS)
+        yield {name: round(value, 2) for name, value in figures.items()}
 
     @property
     def cost_models(self):
@@ -420,7 +422,8 @@ class PlainShop:
     @property
     def country_rules(self):
         for country, own in grouped(self.lines, lambda sale: sale.country).items():
-            yield from ({"country": country, **rule} for rule in rules_of(own) if country is not None)
+            if country is not None:
+                yield from ({"country": country, **rule} for rule in rules_of(own))
 
     @property
     def tested_rules(self):
@@ -453,7 +456,7 @@ class PlainShop:
             fitting = (rule for rule in rules if held.issuperset(rule["antecedents"]))
             for code, found in grouped(fitting, lambda rule: rule["consequents"][0]).items():
                 if code not in held:
-                    yield {"customer_id": name, "stock_code": code, "n_rules": len(found), **found[0]}
+                    yield dict(found[0], customer_id=name, stock_code=code, n_rules=len(found))
 
     @property
     def segments(self):
@@ -530,7 +533,7 @@ class PlainShop:
     def watchlists(self):
         for name in ("stockout", "overstock", "fast_movers", "slow_movers"):
             listed = [row for row in self.stock if row[name]][:10]
-            yield from ({**row, "watchlist": name, "position": n} for n, row in enumerate(listed, 1))
+            yield from (dict(row, watchlist=name, position=n) for n, row in enumerate(listed, 1))
 
     @property
     def reorders(self):
@@ -566,8 +569,8 @@ class PlainShop:
 
     @property
     def series(self):
-        keyed = {"total": self.lines, **{f"product:{code}": own for code, own in self.codes.items()}}
-        for key, own in keyed.items():
+        by_code = {f"product:{code}": own for code, own in self.codes.items()}
+        for key, own in dict(by_code, total=self.lines).items():
             weeks = sorted(grouped(own, lambda sale: sale.monday).items())
             values, n_lags = [revenue(sales) for _, sales in weeks], min(4, len(weeks) // 4)
             for t, (monday, _) in enumerate(weeks):

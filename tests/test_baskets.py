@@ -118,7 +118,8 @@ def test_pairs_that_cannot_reach_the_lift_are_never_listed(spark, listed_pairs):
 
 def test_equal_long_invoices_are_listed_once_and_kept_at_exactly_the_lift(spark, listed_pairs):
     baskets = [[f"p{n}" for n in range(40)]] * 30 + [[f"x{n}", f"y{n}"] for n in range(15)]
-    found = rules.long_tail_pair_rules(as_lines(spark, baskets), BasketSettings(bulk_invoice_lines=9))
+    settings = BasketSettings(bulk_invoice_lines=9)
+    found = rules.long_tail_pair_rules(as_lines(spark, baskets), settings)
     assert found.groupBy("transaction_count", "lift").count().collect() == [(30, 1.5, 40 * 39)]
     assert listed_pairs == [40 * 39 // 2]
 

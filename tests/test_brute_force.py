@@ -86,8 +86,10 @@ def assert_as_worked_out(found, shop, job):
 
     expected = list(getattr(shop, LISTS[job]))
     columns = [name for name in (found or [{}])[0] if name != "disclosure"]
-    found, expected = ([{c: plain(row[c]) for c in columns} for row in t] for t in (found, expected))
-    assert_same_rows(found, expected)
+    assert_same_rows(
+        [{name: row[name] for name in columns} for row in found],
+        [{name: plain(row[name]) for name in columns} for row in expected],
+    )
 
 
 @pytest.fixture(scope="module")

@@ -87,7 +87,8 @@ def test_exported_files_hold_their_records_in_order(spark, small_data, tmp_path)
 def test_changes_ignore_positions_and_later_entries_of_a_subject(spark):
     def feed(*entries):
         rows = [(at, "T", name, 1.0, gain, 0.5, 9.0) for at, (name, gain) in enumerate(entries, 1)]
-        return spark.createDataFrame(rows, ["position", "type", "subject", *recommendations.ESTIMATES])
+        columns = ["position", "type", "subject", *recommendations.ESTIMATES]
+        return spark.createDataFrame(rows, columns)
 
     old = feed(("moved", 1.0), ("gone", 1.0), ("better", 1.0), ("moved", 7.0))
     new = feed(("better", 2.0), ("fresh", 1.0), ("moved", 1.0))
@@ -112,7 +113,8 @@ def test_a_refresh_publishes_the_whole_new_list_or_leaves_the_old(
     tables, settings = awkward.tables(), Settings(output_dir=str(tmp_path / "out"))
     lines = tables["invoice_lines"] + [message[2:] for message in tables["invoice_feed"]]
     merged = data_folder(tmp_path, invoice_lines=lines, stock_counts=tables["stock_counts"])
-    old, new = (entries(sql_records(data, "recommendation_order")) for data in (awkward_data, merged))
+    old = entries(sql_records(awkward_data, "recommendation_order"))
+    new = entries(sql_records(merged, "recommendation_order"))
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(recommendations, "feed_changes", stop)
         refresh_recommendations(spark, awkward_data, settings)

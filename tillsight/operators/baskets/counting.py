@@ -29,7 +29,7 @@ class NarrowBaskets:
     best_sellers: DataFrame
 
     def meetings(self) -> DataFrame:
-        """A weighted row for each ``item`` and commoner ``partner`` in a basket that it searches."""
+        """A weighted row for each ``item`` and commoner ``partner`` in a basket it searches."""
         commoner = F.slice("items", F.col("at") + 2, F.size("items"))
         met = (
             self.packed.select("*", F.posexplode("items").alias("at", "item"))

@@ -42,7 +42,7 @@ def approx_frequent_pairs(
 
 
 def _tallies(lines: DataFrame) -> DataFrame:
-    """From one pass: the ``count`` of lines of every code, and under a null code that of baskets."""
+    """From one pass: every code's ``count`` of lines, and under a null code that of baskets."""
     hashed = lines.select("invoice", "stock_code", F.xxhash64("stock_code").alias("code"))
     groups = hashed.groupingSets([["invoice"], ["stock_code"]], "invoice", "stock_code").agg(
         F.count("*").alias("n_lines"), (F.min("code") < F.max("code")).alias("is_basket")

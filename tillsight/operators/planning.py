@@ -21,7 +21,7 @@ SCENARIO_ASSUMPTIONS = (
 LEVER_DESCRIPTIONS = {
     "volume": f"Sell {whatif.VOLUME_GAIN:.0%}% more of the high-margin product %s.",
     "bundle": f"Offer %s as a bundle, for {whatif.BUNDLE_GAIN:.0%}% more profit on both.",
-    "clearance": f"Clear the low-margin products, to free {whatif.CLEARANCE_GAIN:.0%}% of their cost.",
+    "clearance": f"Clear low-margin products to free {whatif.CLEARANCE_GAIN:.0%}% of their cost.",
     "gap": "No lever covers this remainder of the target.",
 }
 
@@ -57,7 +57,9 @@ def profit_plan_reports(economics: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def forecast_reports(tested: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+def forecast_reports(
+    tested: DataFrame, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
     """Every stored, backtested series with its history and any scores, model and coming weeks."""
     is_total = F.col("series_key") == TOTAL_KEY
     key = F.coalesce(F.concat(F.lit(PRODUCT_PREFIX), "stock_code"), F.lit(TOTAL_KEY))

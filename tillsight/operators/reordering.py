@@ -64,7 +64,7 @@ def reorder_policy_backtest(
 
 
 def _replay(sales: pa.ListArray, policy: pa.StructArray, last_day: int, lead_days: int) -> pa.Array:
-    """Step a batch of products through the days together, skipping days when none sells or orders."""
+    """Step a batch of products through the days, skipping those when none sells or orders."""
     stock, reorder_point, order_size = (policy.field(name).to_numpy().copy() for name in _POLICY)
     owners = np.repeat(np.arange(len(sales)), sales.value_lengths().to_numpy())
     days, units = (field.to_numpy() for field in sales.flatten().flatten())

@@ -1,7 +1,7 @@
 """Saving results as CSV, JSON or Parquet so that they read back unchanged.
 
 Outputs are written to a staging folder and replace the earlier ones only when all are complete, so
-a failed job changes nothing and a job may read what it replaces. Every read takes a declared schema.
+a failed job changes nothing and a job may read what it replaces. Reads take a declared schema.
 """
 
 from __future__ import annotations
@@ -102,7 +102,7 @@ class Publication:
         self._stale: list[str] = []
 
     def stage(self, table: DataFrame, name: str, file_format: str, **options) -> DataFrame:
-        """Write an output. The copy that is returned can be read until the outputs are published."""
+        """Write an output. The returned copy can be read until the outputs are published."""
         write, _ = _FORMATS[file_format]
         write(table, f"{self._staging}/{name}.{file_format}", **options)
         self._schemas[name, file_format] = table.schema

@@ -53,7 +53,7 @@ class KeyedTable:
     def expired_folders(self) -> list[str]:
         """The versions that neither a reader nor a repeated upsert needs any more."""
         first_needed = min(self._live_versions(), default=0) - self.snapshot_every
-        return [self._version_folder(number) for number in self._versions() if number < first_needed]
+        return [self._version_folder(old) for old in self._versions() if old < first_needed]
 
     def read(self) -> DataFrame:
         """The current rows; later upserts do not show in them."""

@@ -73,7 +73,7 @@ def release(*tables: DataFrame) -> None:
 
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new hidden folder to write to. What has not been moved out of it goes when the block ends."""
+    """A new hidden folder to write to. What is not moved out of it goes when the block ends."""
     folder = f"{parent}/_staging-{uuid.uuid4().hex}"
     try:
         yield folder

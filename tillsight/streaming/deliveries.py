@@ -61,4 +61,5 @@ def _not_landed(rows: DataFrame, landing_dir: str) -> DataFrame | None:
     if since is None:
         return None
     # The filter lets Spark skip older files unopened.
-    return rows.filter(changed_at >= F.timestamp_micros(F.lit(since))).join(new, "origin", "left_semi")
+    recent = rows.filter(changed_at >= F.timestamp_micros(F.lit(since)))
+    return recent.join(new, "origin", "left_semi")
