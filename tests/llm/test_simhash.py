@@ -18,7 +18,7 @@ from tests.llm.support import (
     unbroadcast,
     with_clashes,
 )
-from tests.support import assert_same_rows, keyed, records
+from tests.support import assert_same_rows, records
 from tillsight.llm import pigeonhole, queries, simhash
 from tillsight.sources.storage import materialize
 
