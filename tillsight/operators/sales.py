@@ -184,16 +184,17 @@ def _order_and_product_totals(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _orders_of_codes(lines: DataFrame, best: DataFrame) -> DataFrame:
     """Each code's ``code_orders``, and a list by rank of how many hold each of a few products."""
     code, description = map(F.col, PRODUCT)
-    holds = {
-        f"holds_{row.rank}": (code == row.stock_code) & description.eqNullSafe(row.description)
-        for row in sorted(best.collect())
-    }
-    orders = lines.groupBy("stock_code", "invoice").agg(
-        F.max(F.lit(1)).alias("once"), *(F.max(test).alias(name) for name, test in holds.items())
+    bits = (
+        F.when((code == row.stock_code) & description.eqNullSafe(row.description), 1 << row.rank)
+        for row in best.collect()
     )
-    return orders.groupBy("stock_code").agg(
-        F.sum("once").alias("code_orders"),
-        F.array(*map(F.count_if, holds)).cast("array<bigint>").alias("orders_by_rank"),
+    held = F.bit_or(F.coalesce(*bits, F.lit(0))).alias("ranks_held")
+    counts = (F.sum(F.bit_get("ranks_held", F.lit(at + 1))) for at in range(SUMMARY_PRODUCTS))
+    return (
+        lines.groupBy("stock_code", "invoice")
+        .agg(held)
+        .groupBy("stock_code")
+        .agg(F.count("*").alias("code_orders"), F.array(*counts).alias("orders_by_rank"))
     )
 
 

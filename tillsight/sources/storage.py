@@ -10,6 +10,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from functools import cache
+from pathlib import Path
+from threading import Lock
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,7 @@ REPLACED = "_replaced"
 
 _RETIRED = "-retired"
 
+_first_use = Lock()
 _published_folders: set[str] = set()
 _intermediate_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -28,16 +32,16 @@ _intermediate_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Only a single-machine session may leave the setting out. It gets a temporary folder, which goes
+    with all that is in it when the process ends.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not is_single_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillsight-"))
-    return context.getCheckpointDir()
+    with _first_use:
+        return Path(_temporary_folder().name).as_uri()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -147,6 +151,11 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="tillsight-", ignore_cleanup_errors=True)
+
+
 def _set_aside(spark: SparkSession, parent: str, name: str, suffix: str = "") -> None:
     if exists(spark, f"{parent}/{name}"):
         now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
