@@ -16,7 +16,7 @@ from math import ceil, comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators.skew import LANE, LANE_ROWS, deal, hot_keys, salted_join
@@ -30,6 +30,7 @@ _CELL_BITS = 11
 _PROBE_COST = 8
 _POSTING_LENGTH = 256
 _PROBES_PER_BATCH = 1 << 18
+_FOREST_EDGES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -85,21 +86,25 @@ def spanning_links(prints: DataFrame, distance: int, n_groups: int) -> DataFrame
         deal(entries, ["bucket"], crowded, by=["fingerprint"])
         .withColumn("page", F.ceil(place / _POSTING_LENGTH))
         .groupBy("bucket", LANE, "page")
-        .agg(F.collect_list("fingerprint").alias("members"))
-        .select("bucket", "members")
+        .agg(
+            F.collect_list(fingerprint).alias("members"),
+            F.min(fingerprint).alias("smallest"),
+            F.bit_and(fingerprint).alias("in_all"),
+            F.bit_or(fingerprint).alias("in_any"),
+        )
+        .drop(LANE, "page")
     )
     probes = prints.select("fingerprint").mapInArrow(
         lambda batches: _probes(batches, groups, n_prints), "bucket long, fingerprint long"
     )
-
-    def is_link(other: Column) -> Column:
-        return (other < fingerprint) & (F.bit_count(other.bitwiseXOR(fingerprint)) <= distance)
-
+    # Either end of a link would find it, so only the larger one looks. It skips a page if it
+    # differs from all the members alike in too many bits.
+    from_all = F.expr("bit_count((fingerprint & ~in_any) | (~fingerprint & in_all))")
     return materialize(
         salted_join(probes, postings, ["bucket"], crowded, by=["fingerprint"])
-        .select("fingerprint", F.filter("members", is_link).alias("linked"))
-        .filter(F.size("linked") > 0)
-        .mapInArrow(_forests, "high long, low long")
+        .filter((F.col("smallest") < fingerprint) & (from_all <= distance))
+        .select("fingerprint", "members")
+        .mapInArrow(lambda batches: _forests(batches, distance), "high long, low long")
     )
 
 
@@ -184,20 +189,32 @@ def _probes(
                     yield pa.record_batch({"bucket": buckets, "fingerprint": askers})
 
 
-def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of links by edges to the smallest fingerprint that they reach."""
+def _forests(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
+    """Verify a task's candidates, and grow a forest of the links until it is large enough to go."""
+    forest = np.empty((2, 0), np.int64)
     for batch in batches:
-        highs = batch["fingerprint"].to_numpy().repeat(batch["linked"].value_lengths().to_numpy())
-        nodes, ends = np.unique([highs, batch["linked"].flatten().to_numpy()], return_inverse=True)
-        ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-            ends = roots[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        joined = nodes != nodes[roots]
-        yield pa.record_batch({"high": nodes[joined], "low": nodes[roots][joined]})
+        askers = batch["fingerprint"].to_numpy().repeat(batch["members"].value_lengths().to_numpy())
+        members = batch["members"].flatten().to_numpy()
+        close = np.bitwise_count((askers ^ members).view(np.uint64)) <= distance
+        forest = _stars(np.hstack([forest, [askers[close], members[close]]]))
+        if forest.shape[1] >= _FOREST_EDGES:
+            yield pa.record_batch(list(forest), ["high", "low"])
+            forest = forest[:, :0]
+    yield pa.record_batch(list(forest), ["high", "low"])
+
+
+def _stars(edges: np.ndarray) -> np.ndarray:
+    """Replace edges, one per column, by one from each node to the smallest that it reaches."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    ends, roots = ends.reshape(edges.shape), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    joined = nodes != nodes[roots]
+    return np.array([nodes[joined], nodes[roots][joined]])
 
 
 def _sum_over(
