@@ -78,9 +78,11 @@ def test_groups_match_brute_force(spark):
 
 def test_one_whole_row_of_each_group_stays(spark):
     rows = [*corpus(), document(100, "another text under a used id"), document(4, "x", "other")]
-    docs = with_clashes(documents(spark, rows))
+    docs = with_clashes(documents(unbroadcast(spark), rows))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    # One shuffle of the rows, and two to find the first of each group and bring it to them.
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 3
     found = records(kept.select("doc_id", "text"))
     groups = linked(list({fingerprint(row[1]) for row in rows}), 4)
     expected = {(min(groups[own]), first) for _, own, first in by_brute_force(rows)}

@@ -78,7 +78,9 @@ def drop_near_duplicates(
     """
     _, prints = _link(docs, settings)
     firsts = prints.groupBy("root").agg(F.min("first").dropFields("no_id").alias("key"))
-    keyed = docs.select(identity().alias("key"), F.struct("*").alias("row"))
+    # With keys of one type the join needs no cast, and keeps the partitioning of the window.
+    key = identity().cast(firsts.schema["key"].dataType)
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     by_content = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
     return (
         keyed.withColumn("copy", F.row_number().over(by_content))
