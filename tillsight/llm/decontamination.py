@@ -20,7 +20,8 @@ from tillsight.operators.skew import hot_keys, salted_join
 from tillsight.sources.storage import materialize
 
 # After lower-casing, a word is a run of anything but ASCII controls, spaces and punctuation.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks up characters that are listed one by one in a table, but tries ranges in turn.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 # Texts are cut into overlapping pieces of about this many words, which bounds the size of a row.
 _PIECE_WORDS = 512
