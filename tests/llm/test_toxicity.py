@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import document, documents, frame, odd_rows, prose, with_clashes
 from tests.support import keyed, records
 from tillsight.llm import queries, toxicity
+from tillsight.llm.training import sigmoid
 
 ABUSE = {"insult": "idiot", "contempt": "worthless", "uncued": "grrzk", "clean": "kalo"}
 CATEGORIES = ("p_insult", "p_contempt", "score")
@@ -64,6 +65,16 @@ def test_later_links_are_fed_out_of_fold_probabilities(monkeypatch):
     assert inputs[-1][first, -1].max() < 0.1
 
 
+def test_a_link_has_the_least_log_loss_when_a_word_occurs_in_varying_amounts():
+    draw = np.random.default_rng(0)
+    amounts = draw.uniform(0.1, 3, 4000)
+    target = draw.random(4000) < sigmoid(2 * amounts - 3)
+    examples = toxicity.Examples(np.arange(4000), np.zeros(4000, int), amounts, np.ones((4000, 1)))
+    settings = toxicity.ToxicitySettings(steps=1000)
+    link = toxicity._fit_link(examples, target, np.ones(4000, bool), np.ones(1), settings)
+    assert [*link.word_weights, *link.dense_weights] == pytest.approx([2, -3], abs=0.2)
+
+
 def test_odd_rows_are_clean_and_abuse_at_the_very_end_counts(spark, chain):
     late = document(77, prose(random.Random(3), 20_000) + " idiot" * 400)
     rows = [*odd_rows(), late]

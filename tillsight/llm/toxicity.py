@@ -254,7 +254,7 @@ def _fit_link(
     for _ in range(settings.steps):
         link = Link(*np.split(free * scales, [n_words]))
         errors = (link.probabilities(examples) - target) * training
-        by_word = np.bincount(examples.words, errors[examples.rows], n_words)
+        by_word = np.bincount(examples.words, errors[examples.rows] * examples.amounts, n_words)
         gradient = np.append(by_word, errors @ examples.dense) * scales + settings.penalty * free
         history += gradient**2
         free -= settings.learning_rate * gradient / np.sqrt(history)
