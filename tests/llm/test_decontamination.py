@@ -90,6 +90,21 @@ def test_only_the_rarest_shingle_of_a_window_is_joined(spark, monkeypatch):
     assert seen[0].filter(F.col("passage").isNotNull()).count() == 1
 
 
+def test_no_scan_holds_more_than_one_block_of_the_benchmark(spark, monkeypatch):
+    plans, materialize = [], decontamination.materialize
+
+    def watched(table):
+        plans.append(table._jdf.queryExecution().sparkPlan().toString())
+        return materialize(table)
+
+    monkeypatch.setattr(decontamination, "materialize", watched)
+    session, text = unbroadcast(spark), " ".join(f"w{at}" for at in range(20))
+    docs, benchmark = documents(session, [text]), items_of(session, [(1, text)])
+    assert benchmark_overlap(docs, benchmark, OverlapSettings(block_rows=6)).first().n_hit == 20
+    blocks_held = [plan.count("BroadcastHashJoin [shingle") for plan in plans]
+    assert max(blocks_held) == 1 and sum(blocks_held) > 3
+
+
 def test_empty_tables(spark):
     nothing, docs = items_of(spark, []), documents(spark, ["a b"])
     assert benchmark_overlap(docs, nothing).collect() == [(0, 2, 0, [], [], False)]

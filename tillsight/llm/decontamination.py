@@ -8,6 +8,7 @@ windows that cannot fit, and the rest are compared word for word.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 from math import ceil
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.documents import ascii_lower, identity
 from tillsight.operators.skew import hot_keys, salted_join
-from tillsight.sources.storage import materialize
+from tillsight.sources.storage import materialize, release
 
 # After lower-casing, a word is a run of anything but ASCII controls, spaces and punctuation.
 # Java looks up characters that are listed one by one in a table, but tries ranges in turn.
@@ -33,8 +34,8 @@ _COUNT_PLACE = -1
 class OverlapSettings:
     """A document is contaminated if at least one of every ``words_per_hit`` words is hit.
 
-    Texts are never shuffled: the benchmark's shingles are broadcast in blocks of about
-    ``block_rows``, and each block costs a scan. Neither that nor the shingle size changes a result.
+    The search shuffles no text: the benchmark's shingles are broadcast in blocks of about
+    ``block_rows``, one block per scan. Neither that nor the shingle size changes a result.
     """
 
     window_words: int = 13
@@ -76,8 +77,10 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings) -
     shingles = materialize(_window_shingles(windows, settings))
     widths = [row.width for row in shingles.select("width").distinct().collect()]
     places = _shingle_places(_pieces(docs, identity(), settings), widths, settings)
-    prefixes = materialize(_prefixes(shingles, _frequencies(places, shingles, settings)))
-    found = materialize(_candidates(places, prefixes, settings))
+    frequencies = _frequencies(places, shingles, settings)
+    prefixes = materialize(_prefixes(shingles, frequencies))
+    found = _candidates(places, prefixes, settings)
+    release(shingles, frequencies, prefixes)
     lengths = found.filter(F.col("passage").isNull()).select("key", "n_words")
     candidates = found.filter(F.col("passage").isNotNull())
     common = hot_keys(candidates.groupBy("passage").count(), ["passage"])
@@ -147,9 +150,13 @@ def _shingle_places(pieces: DataFrame, widths: list[int], settings: OverlapSetti
 def _frequencies(places: DataFrame, shingles: DataFrame, settings: OverlapSettings) -> DataFrame:
     """How often each shingle of the benchmark occurs in all documents, if it does."""
     owned = places.filter(F.col("place") < _PIECE_WORDS).select("shingle")
-    wanted = _blocks(materialize(shingles.select("shingle").distinct()), settings)
-    found = reduce(DataFrame.union, (owned.join(block, "shingle") for block in wanted))
-    return found.groupBy("shingle").agg(F.count("*").alias("frequency"))
+    wanted = materialize(shingles.select("shingle").distinct())
+    frequencies = _one_by_one(
+        owned.join(block, "shingle").groupBy("shingle").agg(F.count("*").alias("frequency"))
+        for block in _blocks(wanted, settings)
+    )
+    release(wanted)
+    return frequencies
 
 
 def _prefixes(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
@@ -157,7 +164,7 @@ def _prefixes(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
     rarity = F.struct(F.coalesce("frequency", F.lit(0)), "shingle", "offset", "length")
     shared = hot_keys(shingles.groupBy("shingle").count(), ["shingle"])
     return (
-        salted_join(shingles, materialize(frequencies), ["shingle"], shared, ["passage"], "left")
+        salted_join(shingles, frequencies, ["shingle"], shared, ["passage"], "left")
         .groupBy("passage")
         .agg(F.min(rarity).alias("rarest"))
         .select("rarest.shingle", "rarest.offset", "rarest.length")
@@ -167,17 +174,16 @@ def _prefixes(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
 
 def _candidates(places: DataFrame, prefixes: DataFrame, settings: OverlapSettings) -> DataFrame:
     """The passages that hold a prefix where a window would, and a row without one per document."""
-    first_block, *other_blocks = _blocks(prefixes, settings)
-    joins = (places.join(block, "shingle") for block in other_blocks)
     start = F.col("start")
     long_enough = F.col("length") <= F.col("n_words")
     in_place = start.between(0, _PIECE_WORDS - 1) & (start + F.col("length") <= F.size("words"))
-    return (
-        reduce(DataFrame.union, joins, places.join(first_block, "shingle", "left"))
+    return _one_by_one(
+        places.join(block, "shingle", "inner" if at else "left")
         .withColumn("start", F.col("place") - F.col("offset"))
         .filter((F.col("place") == _COUNT_PLACE) | (long_enough & in_place))
         .withColumn("passage", _passage())
         .select("key", "n_words", (F.col("first") + start).alias("start"), "passage")
+        for at, block in enumerate(_blocks(prefixes, settings))
     )
 
 
@@ -205,6 +211,11 @@ def _blocks(stored: DataFrame, settings: OverlapSettings) -> list[DataFrame]:
     return [F.broadcast(stored.filter(block == at)) for at in range(n_blocks)]
 
 
+def _one_by_one(scans: Iterable[DataFrame]) -> DataFrame:
+    """The stored rows of all scans. In a single plan, all their blocks would be held at once."""
+    return reduce(DataFrame.union, map(materialize, scans))
+
+
 def _shingle(settings: OverlapSettings) -> Column:
     """The hash of ``width`` words from ``place`` on. The hash function skips nulls."""
     places = range(settings.shingle_words)
