@@ -1,6 +1,7 @@
 """Small corpora for the tests. Every text, label and address here is made up."""
 
 import random
+import tracemalloc
 
 import pyarrow as pa
 
@@ -69,6 +70,16 @@ def with_clashes(table):
     return table.selectExpr("*", *(f"'own' AS `{name}`" for name in CLASHING), "map(1, 2) AS `a.b`")
 
 
+def peak_bytes(action):
+    """The most memory that Python and NumPy hold at once for an action."""
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def unbroadcast(spark):
     """A session that joins by shuffling over several partitions, as it would on large tables."""
     session = spark.newSession()

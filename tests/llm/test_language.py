@@ -10,7 +10,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.llm.support import SYLLABLES, document, documents, odd_rows, prose, with_clashes
+from tests.llm.support import (
+    SYLLABLES,
+    document,
+    documents,
+    odd_rows,
+    peak_bytes,
+    prose,
+    with_clashes,
+)
 from tests.support import keyed, records
 from tillsight.llm import language, queries
 from tillsight.llm.text import TextBlock
@@ -70,6 +78,22 @@ def test_the_whole_text_decides(spark, model):
     assert predictions(spark, model, [text])[0][0] == "bb"
 
 
+def test_a_text_in_parts_adds_up_to_the_whole(model, monkeypatch):
+    draw = random.Random(5)
+    mixed = " ".join(prose(draw, 20_000, name) for name in SYLLABLES)
+    texts = pa.array(["kalo", mixed, None, "1 " * 100_000 + "über", "2 " * 100_000])
+    in_parts = model._embed(texts)
+    monkeypatch.setattr("tillsight.llm.text.cut_at_spaces", lambda text: [text])
+    for found, whole in zip(in_parts, model._embed(texts), strict=True):
+        np.testing.assert_allclose(found, whole, rtol=1e-9)
+
+
+def test_a_very_long_text_takes_little_memory_beyond_its_own(model):
+    texts = pa.array(["kalo mi " * 1_000_000])
+    assert peak_bytes(lambda: model._predict(texts)) < 8 * texts.nbytes
+    assert peak_bytes(lambda: language._excerpts(texts, SETTINGS)) < 8 * texts.nbytes
+
+
 def test_odd_rows_each_get_a_result(spark, model):
     rows = odd_rows()
     for row, (name, score, rejected) in zip(rows, predictions(spark, model, rows), strict=True):

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.text import LOWER, MARK, TextBlock, lists, record, text_udf
+from tillsight.llm.text import LOWER, MARK, TextBlock, in_parts, lists, record, text_udf
 from tillsight.llm.training import gather, training_sample
 
 UNDETERMINED = "und"
@@ -64,13 +64,10 @@ class LanguageModel:
         return text_udf(self._predict, _PREDICTION)(text)
 
     def _predict(self, texts: pa.Array) -> pa.Array:
-        block = TextBlock(texts)
-        buckets, has_letter = _subwords(block, self.settings)
+        sums, counts, has_letter = self._embed(texts)
         if not self.languages:
-            names = pa.array([UNDETERMINED] * len(block), pa.string())
-            return record(lang_pred=names, score=np.zeros(len(block)), rejected=~has_letter)
-        sums = block.totals(sum(self.embeddings.take(row, axis=0) for row in buckets))
-        counts = block.totals((buckets > 0).sum(axis=0, dtype=np.uint8))[:, None]
+            names = pa.array([UNDETERMINED] * len(texts), pa.string())
+            return record(lang_pred=names, score=np.zeros(len(texts)), rejected=~has_letter)
         logits = np.einsum("td,dl->tl", sums / np.maximum(counts, 1), self.weights)
         chances = _softmax(logits * self.sharpness * counts / (counts + self.half_length))
         names = np.where(has_letter, np.take(self.languages, chances.argmax(axis=1)), UNDETERMINED)
@@ -78,6 +75,19 @@ class LanguageModel:
         rejected = ~has_letter | (scores < self.settings.min_confidence)
         return record(lang_pred=pa.array(names, pa.string()), score=scores, rejected=rejected)
 
+    def _embed(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's sum of embeddings, its number of subwords, and whether it has a letter."""
+        sums, counts = np.zeros((len(texts), self.embeddings.shape[1])), np.zeros((len(texts), 1))
+        has_letter = np.zeros(len(texts), bool)
+        for rows, block in in_parts(texts):
+            buckets, lettered = _subwords(block, self.settings)
+            has_letter[rows[lettered]] = True
+            np.add.at(counts[:, 0], rows, block.totals((buckets > 0).sum(axis=0, dtype=np.uint8)))
+            if self.languages:
+                embedded = sum(self.embeddings.take(row, axis=0) for row in buckets)
+                np.add.at(sums, rows, block.totals(embedded))
+        return sums, counts, has_letter
+
 
 def fit_language_model(
     docs: DataFrame, settings: LanguageSettings = LanguageSettings()
@@ -126,17 +136,21 @@ def _subwords(block: TextBlock, settings: LanguageSettings) -> tuple[np.ndarray,
 
 def _excerpts(texts: pa.Array, settings: LanguageSettings) -> pa.Array:
     """Runs of subwords from all over each text, so that a training row has a bounded size."""
-    block = TextBlock(texts)
-    buckets, has_letter = _subwords(block, settings)
-    rows = []
-    for start, length in zip(block.starts, (block.lengths + 1) * has_letter):
-        own = buckets[:, start : start + length].T
-        own = own[own > 0]
-        if len(own) > _RUNS * _RUN_LENGTH:
-            firsts = np.linspace(0, len(own) - _RUN_LENGTH, _RUNS).astype(int)
-            own = own[(firsts[:, None] + np.arange(_RUN_LENGTH)).ravel()]
-        rows.append(own)
-    return lists(np.concatenate(rows).astype(np.int32), [len(row) for row in rows])
+    of_parts = [[] for _ in range(len(texts))]
+    for rows, block in in_parts(texts):
+        buckets, has_letter = _subwords(block, settings)
+        for row, start, length in zip(rows, block.starts, (block.lengths + 1) * has_letter):
+            own = buckets[:, start : start + length].T
+            of_parts[row].append(_spread_runs(own[own > 0]))
+    excerpts = [_spread_runs(np.concatenate(own)) for own in of_parts]
+    return lists(np.concatenate(excerpts).astype(np.int32), [len(own) for own in excerpts])
+
+
+def _spread_runs(subwords: np.ndarray) -> np.ndarray:
+    if len(subwords) <= _RUNS * _RUN_LENGTH:
+        return subwords
+    firsts = np.linspace(0, len(subwords) - _RUN_LENGTH, _RUNS).astype(int)
+    return subwords[(firsts[:, None] + np.arange(_RUN_LENGTH)).ravel()]
 
 
 def _fit(excerpts: pa.ListArray, names: pa.Array, settings: LanguageSettings) -> LanguageModel:

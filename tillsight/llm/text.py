@@ -1,5 +1,6 @@
 """Working on many texts at once inside a task, in blocks of bounded size."""
 
+import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -17,6 +18,7 @@ BLOCK_BYTES = 1 << 17
 # Kinds of character. Words consist of the kinds from DIGIT on.
 SPACE, NEWLINE, STOP, PAUSE, SYMBOL, DIGIT, MARK, LOWER, UPPER = KINDS = range(9)
 
+_PART = re.compile(rb".{1,%d}\S*" % BLOCK_BYTES, re.DOTALL)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 _MIXER = 0xD6E8FEB86659FD93
@@ -47,6 +49,11 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.fill_null("").cast(pa.large_binary()).to_pylist()
 
 
+def cut_at_spaces(text: bytes) -> list[bytes]:
+    """A text in parts of about a block's size. Words stay whole, and an empty text is one part."""
+    return _PART.findall(text) if len(text) > BLOCK_BYTES else [text]
+
+
 def lists(values: np.ndarray | pa.Array, lengths: np.ndarray | list[int]) -> pa.ListArray:
     """Cut values into consecutive lists of the given lengths."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
@@ -130,6 +137,15 @@ class TextBlock:
         return np.add.reduceat(values[:-1], self.starts, dtype=np.float64)
 
 
+def in_parts(texts: pa.Array) -> Iterator[tuple[np.ndarray, TextBlock]]:
+    """Blocks of the texts' parts, with the row of each part, for work that adds up word by word."""
+    cut = [cut_at_spaces(text) for text in utf8(texts)]
+    rows = np.repeat(np.arange(len(cut)), [len(own) for own in cut])
+    parts = pa.array([part for own in cut for part in own], pa.large_binary())
+    for block in blocks(pc.binary_length(parts), BLOCK_BYTES):
+        yield rows[block], TextBlock(parts[block])
+
+
 def _kind(character: str) -> int:
     if character.isalpha():
         return UPPER if character.isupper() else LOWER
