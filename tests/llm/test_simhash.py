@@ -14,12 +14,14 @@ from tests.llm.support import (
     documents,
     frame,
     odd_rows,
+    peak_bytes,
     prose,
     unbroadcast,
     with_clashes,
 )
 from tests.support import assert_same_rows, records
 from tillsight.llm import pigeonhole, queries, simhash
+from tillsight.llm.text import BLOCK_BYTES
 from tillsight.sources.storage import materialize
 
 
@@ -69,6 +71,18 @@ def corpus():
     return [document(100 + at, text) for at, text in enumerate(texts)] + odd_rows()
 
 
+@pytest.mark.parametrize("n_words", [0, 1, 3, 4, 5, 12])
+def test_shingles_reach_across_the_parts_of_a_long_text(n_words):
+    gaps = [" " * BLOCK_BYTES, "\n", "\t" * 3 * BLOCK_BYTES]
+    text = gaps[0] + "".join(f"Wörd{at}{gaps[at % 3]}" for at in range(n_words)) + gaps[2]
+    assert np.frombuffer(simhash._fingerprint(text.encode(), 4), "u8")[0] == fingerprint(text)
+
+
+def test_a_very_long_text_takes_little_memory_beyond_its_own():
+    text = b"kalomi nuta " * 250_000
+    assert peak_bytes(lambda: simhash._fingerprint(text, 4)) < 4 * len(text)
+
+
 def test_groups_match_brute_force(spark):
     rows = corpus()
     found = simhash.near_duplicate_groups(with_clashes(documents(unbroadcast(spark), rows)))

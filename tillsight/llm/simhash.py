@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 
 from tillsight.llm.documents import identity
 from tillsight.llm.pigeonhole import BITS, spanning_links
-from tillsight.llm.text import text_udf, utf8
+from tillsight.llm.text import cut_at_spaces, text_udf, utf8
 from tillsight.operators.components import connected_components
 from tillsight.operators.skew import hot_keys, salted_join
 from tillsight.sources.storage import materialize
@@ -109,8 +109,21 @@ def _link(docs: DataFrame, settings: SimHashSettings) -> tuple[DataFrame, DataFr
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
-    words = text.lower().split()
-    shingles = zip(*(words[at:] for at in range(min(shingle_words, len(words)))))
+    """A long text votes part by part. The last words of a part begin shingles of the next."""
+    votes, words, n_words = np.zeros(BITS, np.int64), [], 0
+    for part in cut_at_spaces(text):
+        added = part.lower().split()
+        words = words[max(len(words) - shingle_words + 1, 0) :] + added
+        n_words += len(added)
+        votes += _votes(words, shingle_words)
+    if n_words < shingle_words:
+        votes = _votes(words, n_words)
+    return np.packbits(votes > 0).tobytes()
+
+
+def _votes(words: list[bytes], shingle_words: int) -> np.ndarray:
+    """For every bit, how many more of the shingles' hashes have it set than not."""
+    shingles = zip(*(words[at:] for at in range(shingle_words)))
     hashes = map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED))
     bits = np.unpackbits(np.fromiter(hashes, np.uint64).view(np.uint8)).reshape(-1, BITS)
-    return np.packbits(bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2).tobytes()
+    return 2 * bits.sum(axis=0, dtype=np.int32) - len(bits)
