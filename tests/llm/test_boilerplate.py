@@ -1,5 +1,6 @@
 """Line dedup at its thresholds, and against its SQL."""
 
+import random
 from importlib.resources import files
 
 import duckdb
@@ -7,7 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import arrow_rows, document, documents, odd_rows, unbroadcast, with_clashes
+from tests.llm.support import (
+    arrow_rows,
+    document,
+    documents,
+    odd_rows,
+    prose,
+    unbroadcast,
+    with_clashes,
+)
 from tests.support import assert_same_rows, keyed
 from tillsight.llm import queries
 from tillsight.llm.boilerplate import BoilerplateSettings, strip_boilerplate
@@ -44,6 +53,19 @@ def test_pages_that_share_very_many_lines(spark):
     assert stripped(spark, {"s": [f"{shared}\n{own}" for own in "abc"]}) == {"s": list("abc")}
 
 
+def test_rare_footers_go_while_near_copies_and_clean_pages_keep_their_text(spark):
+    draw = random.Random(1)
+    story = "\n".join(prose(draw, 20) for _ in range(5))
+    bodies = [f"{story}\n{prose(draw, 30)}" for _ in range(80)]
+    bodies += [f"{prose(draw, 20)}\nYes.\n{prose(draw, 20)}" for _ in range(4)]
+    bodies += [prose(draw, 30) for _ in range(1915)] + ["short"]
+    footers = {n: "\nBack to the top" for n in range(0, 2000, 25)}
+    footers |= {n: "\nPrint this page" for n in (*range(1, 1100, 100), 1999)}
+    texts = [body + footers.get(n, "") for n, body in enumerate(bodies)]
+    result = strip_boilerplate(documents(unbroadcast(spark), texts), F.col("source"))
+    assert keyed(result, "doc_id", "text") == dict(enumerate(bodies))
+
+
 @pytest.mark.parametrize("data", ["sample", "odd and hot", "empty"])
 def test_the_job_agrees_with_its_sql(spark, medium_data, tmp_path, data):
     hot = [document(100 + n, f"own {n}\nshared {n % 12}\nrare {n % 20}") for n in range(1200)]

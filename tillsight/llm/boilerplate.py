@@ -22,10 +22,15 @@ class BoilerplateSettings:
     """A line is boilerplate on a site if more than ``max_share`` of the site's pages hold it.
 
     They must also be at least ``min_pages``, or a small site would lose all its lines.
+
+    Near copies repeat lines too, but consist of little else. So a line on up to ``max_copy_share``
+    of the pages goes only if ``min_pages`` of them are originals: pages whose distinct lines have
+    at least half of their characters outside such repeated lines.
     """
 
-    max_share: float = 0.05
+    max_share: float = 0.005
     min_pages: int = 3
+    max_copy_share: float = 0.05
 
 
 def strip_boilerplate(
@@ -60,15 +65,20 @@ def _strip(docs: DataFrame, host: Column, settings: BoilerplateSettings) -> Data
         F.xxhash64("text").alias("page"),
         F.transform(F.split("text", "\n"), line_hash).alias("lines"),
     )
-    filled = F.array_remove(F.array_distinct("lines"), line_hash(F.lit("")))
+    trimmed = F.transform(F.split("row.text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
+    filled = F.transform(
+        F.array_remove(F.array_distinct(trimmed), ""),
+        lambda line: F.struct(F.xxhash64(line).alias("line"), F.length(line).alias("n_chars")),
+    )
     distinct = materialize(
         pages.filter(F.col("row.text").isNotNull())
         .select("site", "page", filled.alias("lines"))
         .distinct()
     )
     sites = materialize(distinct.groupBy("site").agg(F.count("*").alias("n_pages")))
-    boilerplate = materialize(_boilerplate_by_site(distinct, sites, settings))
-    release(distinct, sites)
+    repeated = materialize(_repeated_lines(distinct, sites, settings))
+    boilerplate = materialize(_boilerplate_by_site(distinct, repeated, settings))
+    release(distinct, sites, repeated)
     # Copies weigh on this join too, so its hot sites are found by rows, not by distinct pages.
     busy = hot_keys(pages.groupBy("site").count(), ["site"])
     joined = salted_join(pages, boilerplate, ["site"], busy, ["page", "row.doc_id"], "left")
@@ -83,21 +93,46 @@ def _strip(docs: DataFrame, host: Column, settings: BoilerplateSettings) -> Data
     )
 
 
+def _repeated_lines(pages: DataFrame, sites: DataFrame, settings: BoilerplateSettings) -> DataFrame:
+    """Each site's repeated lines: fewer than those of its average page over ``max_share``."""
+    counted = (
+        pages.select("site", F.explode("lines.line").alias("line"))
+        .groupBy("site", "line")
+        .count()
+        .filter(F.col("count") >= settings.min_pages)
+    )
+    return (
+        salted_join(counted, sites, ["site"], hot_keys(sites, ["site"], "n_pages"), by=["line"])
+        .select("site", "line", "count", (F.col("count") / F.col("n_pages")).alias("share"))
+        .filter(F.col("share") > settings.max_share)
+    )
+
+
 def _boilerplate_by_site(
-    pages: DataFrame, sites: DataFrame, settings: BoilerplateSettings
+    pages: DataFrame, repeated: DataFrame, settings: BoilerplateSettings
 ) -> DataFrame:
-    """Each site's boilerplate lines: fewer than those of its average page over ``max_share``."""
-    repeated = (
-        pages.select("site", F.explode("lines").alias("line"))
-        .groupBy("site", "line")
+    """Each site's repeated lines as one list, without those that only near copies share."""
+    keys = ["site", "line"]
+    page_chars = F.aggregate("lines.n_chars", F.lit(0), lambda total, n: total + n)
+    lines = pages.select("site", "page", page_chars.alias("page_chars"), "lines").select(
+        "site", "page", "page_chars", F.inline("lines")
+    )
+    on_originals = (
+        salted_join(lines, repeated.select(*keys), keys, hot_keys(repeated, keys), by=["page"])
+        .groupBy("site", "page", "page_chars")
+        .agg(F.sum("n_chars").alias("repeated_chars"), F.collect_list("line").alias("lines"))
+        .filter(2 * F.col("repeated_chars") <= F.col("page_chars"))
+        .select("site", F.explode("lines").alias("line"))
+        .groupBy(*keys)
         .count()
         .filter(F.col("count") >= settings.min_pages)
     )
+    widespread = repeated.filter(F.col("share") > settings.max_copy_share)
     return (
-        salted_join(repeated, sites, ["site"], hot_keys(sites, ["site"], "n_pages"), by=["line"])
-        .filter(F.col("count") / F.col("n_pages") > settings.max_share)
+        on_originals.select(*keys)
+        .union(widespread.select(*keys))
         .groupBy("site")
-        .agg(F.collect_list("line").alias("boilerplate"))
+        .agg(F.collect_set("line").alias("boilerplate"))
     )
 
 

@@ -1,14 +1,21 @@
 WITH pages AS (
-    SELECT source, text, count(*) OVER (PARTITION BY source) AS n_pages
+    SELECT source, text, row_number() OVER () AS page, count(*) OVER (PARTITION BY source) AS n_pages
     FROM (SELECT DISTINCT source, text FROM documents WHERE text IS NOT NULL)
 ), lines AS (
-    SELECT source, n_pages,
+    SELECT source, page, n_pages,
            unnest(list_distinct([trim(l, E' \t\r') FOR l IN string_split(text, E'\n')])) AS line
     FROM pages
+), counted AS (
+    SELECT *, count(*) OVER same >= 3 AND 200 * count(*) OVER same > n_pages AS repeated
+    FROM lines WHERE line <> ''
+    WINDOW same AS (PARTITION BY source, line)
+), weighed AS (
+    SELECT *, sum(if(repeated, -1, 1) * length(line)) OVER (PARTITION BY page) >= 0 AS original
+    FROM counted
 ), boilerplate AS (
     SELECT source AS site, list(line) AS unwanted
-    FROM (SELECT source, line FROM lines WHERE line <> '' GROUP BY source, line, n_pages
-          HAVING count(*) >= 3 AND 20 * count(*) > n_pages)
+    FROM (SELECT source, line FROM weighed WHERE repeated GROUP BY source, line, n_pages
+          HAVING count(*) FILTER (WHERE original) >= 3 OR 20 * count(*) > n_pages)
     GROUP BY source
 ), judged AS (
     SELECT doc_id, text, string_split(text, E'\n') AS whole,
