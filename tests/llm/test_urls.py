@@ -1,5 +1,6 @@
 """URL rules and path templates. All addresses are made up."""
 
+from itertools import product
 from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
@@ -96,6 +97,27 @@ def test_templates_and_their_purity(judged, page, template, n_unwanted, n_labell
     assert row["purity"] == pytest.approx((n_unwanted + 0.8) / (n_labelled + 4))
 
 
+def test_rare_sections_keep_their_name_if_their_labels_set_them_apart(spark):
+    names = ["".join(letters) for letters in product("klmnopq", repeat=3)]
+    # Host, section, pages, label, and the template that they should get.
+    sections = [
+        *(("big", name, 20, False, "/*/*") for name in names),
+        ("big", "casino", 20, True, "/casino/*"),
+        *(("even", name, 20, at % 2 == 0, f"/{name}/*") for at, name in enumerate(names)),
+        ("farm", "news", 5000, False, "/news/*"),
+        *(("farm", name, 6, True, "/*/*") for name in names),
+        ("farm", "help", 6, False, "/help/*"),
+        ("lone", "news", 5000, False, "/news/*"),
+        ("lone", "casino", 20, True, "/casino/*"),
+    ]
+    labelled, expected = [], []
+    for host, name, n_pages, label, template in sections:
+        labelled += [(f"http://{host}/{name}/{n}", label) for n in range(n_pages)]
+        expected += [(template, "block" if label else "allow")] * n_pages
+    found = urls.judge_urls(pages_of(unbroadcast(spark), labelled), F.col("label"))
+    assert keyed(found, "page_id", "template", "verdict") == dict(enumerate(expected))
+
+
 def test_an_empty_table_and_a_rule_without_a_verdict(spark):
     assert urls.judge_urls(pages_of(spark, []), F.lit(None)).isEmpty()
     with pytest.raises(ValueError, match="maybe"):

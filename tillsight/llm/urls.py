@@ -40,10 +40,12 @@ class UrlRule(NamedTuple):
 class TemplateSettings:
     """How the tree is generalised, and when a template is blocked.
 
-    A segment keeps its name if it has ``min_pages`` pages and ``min_share`` of its parent's, which
-    also bounds the branches of a node. A branch with ``min_labelled`` labels merges with its
-    siblings unless its unwanted share is more than ``max_deviations`` standard errors from their
-    median. Segments below ``max_depth`` count as one. Purity is smoothed as if every template had
+    A segment is common, and keeps its name, if it has ``min_pages`` pages and ``min_share`` of its
+    parent's. With ``min_labelled`` labels it merges with its common siblings unless its unwanted
+    share is more than ``max_deviations`` standard errors from their median. A segment with those
+    pages and labels but a smaller share, however small, keeps its name if it is that far from the
+    pool of rare and variable segments, or that far from its parent and pure enough to be blocked
+    alone. Segments below ``max_depth`` count as one. Purity is smoothed as if every template had
     ``prior_pages`` further labels, ``prior_purity`` of them unwanted.
     """
 
@@ -134,7 +136,9 @@ def _with_templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     for level in range(shapes.agg(F.max(F.size("segments"))).first()[0] or 0):
         at_level = shapes.withColumn("segment", F.get("segments", level))
         children = materialize(_totals(at_level, [*_NODE, "segment"]))
-        branches = materialize(_named_branches(children.dropna(subset="segment"), settings))
+        sized = materialize(_with_parents(children.dropna(subset="segment"), settings))
+        common = _common_branches(sized.filter("common"), settings)
+        branches = materialize(common.union(_rare_branches(sized.filter("NOT common"), settings)))
         busy = hot_keys(children, [*_NODE, "segment"])
         branch = F.concat("template", F.lit("/"), F.coalesce("branch", F.lit(WILDCARD)))
         longer = materialize(
@@ -142,41 +146,77 @@ def _with_templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
             .withColumn("template", F.nvl2("segment", branch, "template"))
             .select(*shapes.columns)
         )
-        release(shapes, children, branches)
+        release(shapes, children, sized, branches)
         shapes = longer
     return shapes
 
 
-def _named_branches(children: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The ``branch`` of each segment that is no wildcard: itself, or ``{a|b}`` once merged."""
-    parents = children.groupBy(*_NODE).agg(
-        F.sum("n_pages").alias("n_parent"), F.count("*").alias("n_children")
+def _with_parents(children: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Add the unwanted share of each segment's parent, and whether the segment is ``common``."""
+    enough = F.greatest(F.lit(settings.min_pages), settings.min_share * F.col("group_pages"))
+    common = (F.col("n_pages") >= enough) & (F.col("segment") != WILDCARD)
+    return _with_group_totals(children).select(
+        *children.columns, F.col("group_share").alias("parent_share"), common.alias("common")
     )
-    frequent = children.filter(F.col("n_pages") >= settings.min_pages)
-    wide = hot_keys(parents, _NODE, "n_children")
-    n, n_unwanted, segment = F.col("n_labelled"), F.col("n_unwanted"), F.col("segment")
-    share = F.when(n >= settings.min_labelled, F.try_divide(n_unwanted, n))
-    smoothed = (n_unwanted + 1) / (n + 2)
-    error = F.sqrt(smoothed * (1 - smoothed) / (n + 2))
-    siblings = Window.partitionBy(*_NODE)
-    gap = F.abs(share - F.percentile_approx(share, 0.5).over(siblings))
+
+
+def _with_group_totals(children: DataFrame) -> DataFrame:
+    """Add the pages and the unwanted share of all the given children of the same node."""
+    groups = _totals(children, _NODE)
+    share = F.try_divide("n_unwanted", "n_labelled").alias("group_share")
+    totals = groups.select(*_NODE, F.col("n_pages").alias("group_pages"), share)
+    return salted_join(children, totals, _NODE, hot_keys(groups, _NODE), by=["segment"])
+
+
+def _common_branches(common: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The ``branch`` of each common segment: itself, or ``{a|b}`` once merged."""
+    segment, siblings = F.col("segment"), Window.partitionBy(*_NODE)
+    median = F.percentile_approx(_unwanted_share(settings), 0.5).over(siblings)
     merged = F.sort_array(F.collect_list(F.when(F.col("alike"), segment)).over(siblings))
     together = F.concat(F.lit("{"), F.array_join("merged", "|"), F.lit("}"))
     branch = F.when(F.col("alike") & (F.size("merged") > 1), together).otherwise(segment)
     return (
-        salted_join(frequent, parents, _NODE, wide, by=["segment"])
-        .filter(F.col("n_pages") >= settings.min_share * F.col("n_parent"))
-        .filter(segment != WILDCARD)
-        .withColumn("alike", gap <= settings.max_deviations * error)
+        common.withColumn("alike", ~_differs_from(median, settings))
         .withColumn("merged", merged)
         .select(*_NODE, "segment", branch.alias("branch"))
     )
 
 
+def _rare_branches(pool: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The rare segments whose labels set them apart, each as its own ``branch``."""
+    unlike_pool = _differs_from(F.col("group_share"), settings)
+    unlike_parent = _differs_from(F.col("parent_share"), settings)
+    # Small unwanted sections of a clean parent may have enough labels to be blocked only together.
+    blocked_alone = _purity(settings) >= settings.block_purity
+    return (
+        _with_group_totals(pool)
+        .filter((F.col("n_pages") >= settings.min_pages) & (F.col("segment") != WILDCARD))
+        .filter(unlike_pool | (unlike_parent & blocked_alone))
+        .select(*_NODE, "segment", F.col("segment").alias("branch"))
+    )
+
+
+def _unwanted_share(settings: TemplateSettings) -> Column:
+    n = F.col("n_labelled")
+    return F.when(n >= settings.min_labelled, F.try_divide("n_unwanted", n))
+
+
+def _differs_from(share: Column, settings: TemplateSettings) -> Column:
+    """Whether a branch's unwanted share is far from the given one; null with too few labels."""
+    n = F.col("n_labelled")
+    smoothed = (F.col("n_unwanted") + 1) / (n + 2)
+    error = F.sqrt(smoothed * (1 - smoothed) / (n + 2))
+    return F.abs(_unwanted_share(settings) - share) > settings.max_deviations * error
+
+
+def _purity(settings: TemplateSettings) -> Column:
+    n_unwanted = F.col("n_unwanted") + settings.prior_pages * settings.prior_purity
+    return F.try_divide(n_unwanted, F.col("n_labelled") + settings.prior_pages)
+
+
 def _with_purity(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
     """Add the smoothed share of unwanted pages among the labelled ones of each template."""
-    n_unwanted = F.col("n_unwanted") + settings.prior_pages * settings.prior_purity
-    purity = F.try_divide(n_unwanted, F.col("n_labelled") + settings.prior_pages)
+    purity = _purity(settings)
     templates = materialize(_totals(shapes, _NODE).select(*_NODE, "count", purity.alias("purity")))
     judged = salted_join(shapes, templates, _NODE, hot_keys(templates, _NODE), by=["segments"])
     return materialize(judged.select("host", "segments", "n_pages", "template", "purity"))
