@@ -1,12 +1,13 @@
 """Finding licence statements by the Dice coefficient over word bigrams.
 
 A licence may be a whole document or one sentence of a long one, so every sentence, line and
-paragraph is compared with the templates, as is the whole text.
+paragraph is compared with the templates, as is the whole text. A statement may also be wrapped over
+lines inside a longer paragraph, so each template is compared with windows of its own length too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,64 @@ MIN_DICE = 0.8
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "licences": "licenses"}
 _MATCH = {"licence": pa.string(), "dice": pa.float64(), "start": pa.int32(), "end": pa.int32()}
 _MATCHES = "array<struct<licence string, dice double, start int, end int>>"
+# Windows are scored in batches whose matrices have about this many cells.
+_BATCH_CELLS = 1 << 18
+
+# The coefficient, the licence, and the first and last word of a match within its block.
+_Found = tuple[float, str, int, int]
+
+
+@dataclass(frozen=True)
+class WindowTemplates:
+    """The templates that are ``width`` bigrams long, and which of ``bigrams`` each one holds."""
+
+    width: int
+    licences: np.ndarray
+    sizes: np.ndarray
+    bigrams: np.ndarray
+    holds: np.ndarray
+
+    @classmethod
+    def of(
+        cls, width: int, licences: np.ndarray, owners: np.ndarray, members: np.ndarray
+    ) -> WindowTemplates:
+        """Index distinct pairs of a template, as a place in ``licences``, and a bigram."""
+        used, columns, sizes = np.unique(owners, return_inverse=True, return_counts=True)
+        bigrams, rows = np.unique(members, return_inverse=True)
+        holds = np.zeros((len(bigrams), len(used)), bool)
+        holds[rows, columns] = True
+        return cls(width, licences[used], sizes, bigrams, holds)
+
+    def matches(
+        self, bigrams: np.ndarray, known: np.ndarray, text_ends: np.ndarray, min_dice: float
+    ) -> Iterator[_Found]:
+        """The matching windows, given the places of known bigrams and where their texts end.
+
+        A window needs t / (2 - t) of a template's bigrams to reach the threshold t.
+        """
+        own = np.isin(bigrams[known], self.bigrams)
+        firsts = known[own]
+        ends = np.minimum(firsts + self.width, text_ends[own])
+        most = np.searchsorted(firsts, ends) - np.arange(len(firsts))
+        possible = np.flatnonzero(2 * most / (most + self.sizes.min()) >= min_dice)
+        step = _BATCH_CELLS // max(self.width, *self.holds.shape) + 1
+        for at in range(0, len(possible), step):
+            batch = possible[at : at + step]
+            dice = self._dice(bigrams, firsts[batch], ends[batch])
+            best = dice.max(axis=1)
+            for row in np.flatnonzero(best >= min_dice):
+                closest = set(self.licences[dice[row] == best[row]])
+                if len(closest) == 1:
+                    yield float(best[row]), closest.pop(), firsts[batch[row]], ends[batch[row]]
+
+    def _dice(self, bigrams: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        places = np.minimum(firsts[:, None] + np.arange(self.width), ends[:, None] - 1)
+        windows = np.sort(bigrams[places], axis=1)
+        sizes = 1 + np.count_nonzero(np.diff(windows, axis=1), axis=1)
+        rows, columns = np.nonzero(np.isin(windows, self.bigrams))
+        present = np.zeros((len(windows), len(self.bigrams)))
+        present[rows, np.searchsorted(self.bigrams, windows[rows, columns])] = 1
+        return 2 * (present @ self.holds) / (sizes[:, None] + self.sizes)
 
 
 @dataclass(frozen=True)
@@ -37,6 +96,7 @@ class Templates:
     sizes: np.ndarray
     members: np.ndarray
     vocabulary: np.ndarray
+    by_width: list[WindowTemplates]
 
     @classmethod
     def of(cls, wordings: Iterable[tuple[str, str]]) -> Templates:
@@ -51,7 +111,13 @@ class Templates:
         order = np.argsort(sizes, kind="stable")
         by_size = np.argsort(np.repeat(sizes, sizes), kind="stable")
         licences = [wordings[at][0] for at in used[order]]
-        return cls(licences, sizes[order], members[by_size], vocabulary)
+        names = np.array([licence for licence, _ in wordings], object)
+        widths = np.bincount(words.owners)[owners] - 1
+        by_width = [
+            WindowTemplates.of(width, names, owners[widths == width], members[widths == width])
+            for width in np.unique(widths).tolist()
+        ]
+        return cls(licences, sizes[order], members[by_size], vocabulary, by_width)
 
     def closest(self, known: np.ndarray, size: int, min_dice: float) -> tuple[str, float] | None:
         """The best match of a passage of ``size`` bigrams, given those that are in the vocabulary.
@@ -84,6 +150,10 @@ def scan_licences(
     that sorts first and to the earliest, shortest passage. A text without a match, or a null one,
     has a null licence and a coefficient of 0. Repeated rows each get a result, whole texts are
     read, and nothing is shuffled.
+
+    A window starts at any bigram of the templates of its length and runs across all breaks, at most
+    to the end of its text. It counts as a passage unless it fits two licences equally well, or more
+    than half of its words lie in matches that are at least as good.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
@@ -116,15 +186,44 @@ def _matches(texts: pa.Array, templates: Templates, min_dice: float) -> pa.Array
         for at in np.flatnonzero(2 * shared / np.maximum(sizes + shared, 1) >= min_dice):
             known = members[offsets[at] : offsets[at] + int(shared[at])]
             if match := templates.closest(known, sizes[at], min_dice):
-                owner = words.owners[bounds[at]]
-                span = np.array([words.starts[bounds[at]], words.ends[bounds[at + 1] - 1]])
-                found.append((owner, -match[1], match[0], *(span - block.starts[owner] - 1)))
+                found.append((match[1], match[0], bounds[at], bounds[at + 1] - 1))
+    places = np.flatnonzero((bigrams < n_known) & (np.diff(words.owners) == 0))
+    text_ends = np.searchsorted(words.owners, words.owners[places], side="right") - 1
+    windows = [
+        window
+        for group in templates.by_width
+        for window in group.matches(bigrams, places, text_ends, min_dice)
+    ]
+    found += _uncovered(windows, found, len(words.owners))
     best = [{} for _ in range(len(block))]
-    for owner, rank, licence, start, end in sorted(found):
-        best[owner].setdefault(licence, (licence, -rank, start, end))
+    for dice, licence, first, last in sorted(found, key=lambda match: (-match[0], *match[1:])):
+        owner = words.owners[first]
+        span = np.array([words.starts[first], words.ends[last]]) - block.starts[owner] - 1
+        best[owner].setdefault(licence, (licence, dice, *span))
     return pa.array([list(own.values()) for own in best], pa.list_(pa.struct(_MATCH)))
 
 
+def _uncovered(windows: list[_Found], passages: list[_Found], n_words: int) -> list[_Found]:
+    """The windows that are statements of their own, and not a better match read as a like licence.
+
+    Of equally good matches, passages come first, then the longer and the earlier windows.
+    """
+    ranked = sorted(
+        (-dice, is_window, first - last, first, last, licence)
+        for is_window, matches in enumerate((passages, windows))
+        for dice, licence, first, last in matches
+    )
+    covered, kept = np.zeros(n_words, bool), []
+    for rank, is_window, _, first, last, licence in ranked:
+        own = covered[first : last + 1]
+        if is_window:
+            if 2 * np.count_nonzero(own) > len(own):
+                continue
+            kept.append((-rank, licence, first, last))
+        own[:] = True
+    return kept
+
+
 def _passage_beginnings(kinds: np.ndarray, words: Words) -> list[np.ndarray]:
     """For texts, paragraphs, lines and sentences: whether each word but the first begins one."""
     breaks = np.diff(np.searchsorted(np.flatnonzero(kinds == NEWLINE), words.starts))
