@@ -94,6 +94,16 @@ def test_a_very_long_text_takes_little_memory_beyond_its_own(model):
     assert peak_bytes(lambda: language._excerpts(texts, SETTINGS)) < 8 * texts.nbytes
 
 
+@pytest.mark.parametrize(("runs", "length"), [(4, 24), (16, 48), (40, 64)])
+def test_the_settings_decide_the_size_of_training_excerpts(spark, runs, length):
+    settings = replace(SETTINGS, excerpt_runs=runs, run_length=length)
+    training, unseen = labelled(6, 100, n_words=300), labelled(7, 30)
+    excerpts = language._excerpts(pa.array([row[1] for row in training]), settings)
+    assert set(excerpts.value_lengths().to_pylist()) == {runs * length}
+    fitted = language.fit_language_model(documents(spark, training), settings)
+    assert [name for name, *_ in predictions(spark, fitted, unseen)] == [row[2] for row in unseen]
+
+
 def test_odd_rows_each_get_a_result(spark, model):
     rows = odd_rows()
     for row, (name, score, rejected) in zip(rows, predictions(spark, model, rows), strict=True):

@@ -17,8 +17,6 @@ UNDETERMINED = "und"
 
 _PREDICTION = "lang_pred string, score double, rejected boolean"
 _MULTIPLIER = 0x9E3779B1
-# A training text is represented by this many runs of subwords, spread over its whole length.
-_RUNS, _RUN_LENGTH = 16, 48
 # From a word to a few sentences: short examples teach the model to judge short texts.
 _EXAMPLE_LENGTHS = (12, 24, 48, 96, 192)
 _CALIBRATION_EVERY = 5
@@ -26,7 +24,11 @@ _CALIBRATION_EVERY = 5
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """The model is fitted on at most ``sample_size`` documents, shared evenly among languages."""
+    """The model is fitted on at most ``sample_size`` documents, shared evenly among languages.
+
+    Each gives an excerpt of at most ``excerpt_runs`` runs of ``run_length`` subwords, spread over
+    its whole length. Fitting and calibration see only these excerpts; prediction reads whole texts.
+    """
 
     sample_size: int = 4000
     longest_subword: int = 4
@@ -37,6 +39,13 @@ class LanguageSettings:
     learning_rate: float = 1.0
     min_confidence: float = 0.65
     seed: int = 0
+    excerpt_runs: int = 16
+    run_length: int = 48
+
+    @property
+    def excerpt_size(self) -> int:
+        """The most subwords that one sampled document contributes."""
+        return self.excerpt_runs * self.run_length
 
 
 @dataclass(frozen=True)
@@ -141,16 +150,16 @@ def _excerpts(texts: pa.Array, settings: LanguageSettings) -> pa.Array:
         buckets, has_letter = _subwords(block, settings)
         for row, start, length in zip(rows, block.starts, (block.lengths + 1) * has_letter):
             own = buckets[:, start : start + length].T
-            of_parts[row].append(_spread_runs(own[own > 0]))
-    excerpts = [_spread_runs(np.concatenate(own)) for own in of_parts]
+            of_parts[row].append(_spread_runs(own[own > 0], settings))
+    excerpts = [_spread_runs(np.concatenate(own), settings) for own in of_parts]
     return lists(np.concatenate(excerpts).astype(np.int32), [len(own) for own in excerpts])
 
 
-def _spread_runs(subwords: np.ndarray) -> np.ndarray:
-    if len(subwords) <= _RUNS * _RUN_LENGTH:
+def _spread_runs(subwords: np.ndarray, settings: LanguageSettings) -> np.ndarray:
+    if len(subwords) <= settings.excerpt_size:
         return subwords
-    firsts = np.linspace(0, len(subwords) - _RUN_LENGTH, _RUNS).astype(int)
-    return subwords[(firsts[:, None] + np.arange(_RUN_LENGTH)).ravel()]
+    firsts = np.linspace(0, len(subwords) - settings.run_length, settings.excerpt_runs).astype(int)
+    return subwords[(firsts[:, None] + np.arange(settings.run_length)).ravel()]
 
 
 def _fit(excerpts: pa.ListArray, names: pa.Array, settings: LanguageSettings) -> LanguageModel:
@@ -158,7 +167,7 @@ def _fit(excerpts: pa.ListArray, names: pa.Array, settings: LanguageSettings) ->
     if not usable.any():
         return LanguageModel((), np.empty((0, 0)), np.empty((0, 0)), 1.0, 1.0, settings)
     rows = [row.values.to_numpy() for row in excerpts.filter(usable)]
-    examples = np.stack([np.resize(row, _RUNS * _RUN_LENGTH) for row in rows])
+    examples = np.stack([np.resize(row, settings.excerpt_size) for row in rows])
     lengths = np.array([len(row) for row in rows])
     languages, targets = np.unique(names.filter(usable).to_pylist(), return_inverse=True)
     held = np.zeros(len(rows), bool)
@@ -182,7 +191,7 @@ def _descend(
     weights = random.normal(0, width**-0.5, (width, n_languages)).astype(np.float32)
     for step in range(settings.steps):
         rate = settings.learning_rate * (1 - step / settings.steps)
-        length = _EXAMPLE_LENGTHS[step % len(_EXAMPLE_LENGTHS)]
+        length = min(_EXAMPLE_LENGTHS[step % len(_EXAMPLE_LENGTHS)], examples.shape[1])
         rows = random.integers(len(examples), size=settings.batch_size)
         firsts = random.integers(examples.shape[1] - length + 1, size=settings.batch_size)
         buckets = examples[rows[:, None], firsts[:, None] + np.arange(length)]
