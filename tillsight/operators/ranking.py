@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillsight.operators.skew import hot_keys, salted_join
 from tillsight.sources.storage import materialize
 
 Order = Sequence[Column | str]
@@ -50,6 +51,23 @@ def rank(table: DataFrame, order: Order) -> Ranking:
     return Ranking(stored.withColumn("position", position), offsets[-1])
 
 
+def rank_within(table: DataFrame, group: str, order: Order) -> DataFrame:
+    """Add each row's ``position`` from 1 in its group, the ``group_size`` and the ``group_start``.
+
+    Groups follow each other in ascending order, null first, and a group's start is the number of
+    rows before it. Unlike a window, this spreads a large group over many tasks.
+    """
+    ranked = rank(table, [group, *order]).rows.withColumn("group_key", F.struct(group))
+    groups = materialize(
+        ranked.groupBy("group_key").agg(
+            F.count("*").alias("group_size"), (F.min("position") - 1).alias("group_start")
+        )
+    )
+    large = hot_keys(groups, ["group_key"], "group_size")
+    placed = salted_join(ranked, groups, ["group_key"], large, by=["position"]).drop("group_key")
+    return placed.withColumn("position", F.col("position") - F.col("group_start"))
+
+
 def top(table: DataFrame, order: Order, size: int) -> DataFrame:
     """The first rows with their ``position``. Each task passes on only its own first rows."""
     first = table.orderBy(*order).limit(size)

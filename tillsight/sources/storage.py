@@ -49,6 +49,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tillsight/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new empty folder in shared storage, which is removed when the application ends."""
+    folder = new_folder(spark, "scratch")
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, into shared storage, and read it from there.
 
@@ -86,10 +95,18 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(path, True)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path on the same file system."""
+    file_system, path = _locate(spark, target)
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(_locate(spark, source)[1], path):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def put_in_place(spark: SparkSession, staging: str, parent: str, name: str) -> None:
     """Move a staged entry into a folder. One of that name is set aside, below ``_replaced``."""
     _set_aside(spark, parent, name)
-    _move(spark, f"{staging}/{name}", f"{parent}/{name}")
+    move(spark, f"{staging}/{name}", f"{parent}/{name}")
     _published_folders.add(f"{parent}/{name}")
 
 
@@ -142,15 +159,22 @@ def count_data_files(spark: SparkSession, folder_pattern: str) -> int:
     return len(file_system.globStatus(pattern))
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
+def list_folder(spark: SparkSession, folder: str, skip_empty: bool = False) -> list[str]:
     """The names in a folder, without Spark's hidden files; none if it does not exist."""
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
         return []
-    names = (entry.getPath().getName() for entry in file_system.listStatus(path))
+    entries = (entry for entry in file_system.listStatus(path) if not skip_empty or entry.getLen())
+    names = (entry.getPath().getName() for entry in entries)
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def parent_of(spark: SparkSession, location: str) -> str:
+    """The full path of the folder that holds a file or folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).getParent().toString()
+
+
 @cache
 def _temporary_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tillsight-", ignore_cleanup_errors=True)
@@ -159,17 +183,10 @@ def _temporary_folder() -> tempfile.TemporaryDirectory:
 def _set_aside(spark: SparkSession, parent: str, name: str, suffix: str = "") -> None:
     if exists(spark, f"{parent}/{name}"):
         now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        _move(spark, f"{parent}/{name}", f"{parent}/{REPLACED}/{name}/{now}{suffix}")
+        move(spark, f"{parent}/{name}", f"{parent}/{REPLACED}/{name}/{now}{suffix}")
         _published_folders.discard(f"{parent}/{name}")
 
 
-def _move(spark: SparkSession, source: str, target: str) -> None:
-    file_system, path = _locate(spark, target)
-    file_system.mkdirs(path.getParent())
-    if not file_system.rename(_locate(spark, source)[1], path):
-        raise OSError(f"could not move {source} to {target}")
-
-
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
