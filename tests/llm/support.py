@@ -1,5 +1,6 @@
 """Small corpora for the tests. Every text, label and address here is made up."""
 
+import hashlib
 import random
 import tracemalloc
 
@@ -70,6 +71,11 @@ def with_clashes(table):
     return table.selectExpr("*", *(f"'own' AS `{name}`" for name in CLASHING), "map(1, 2) AS `a.b`")
 
 
+def sha(*parts):
+    """The SHA-256 of joined texts, in hexadecimal."""
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
 def peak_bytes(action):
     """The most memory that Python and NumPy hold at once for an action."""
     tracemalloc.start()

@@ -20,6 +20,10 @@ JOBS = (
     queries.toxicity_scores,
     queries.url_verdicts,
     queries.licence_scan,
+    queries.archive_round_trip,
+    queries.token_alignment,
+    queries.vocabulary_mapping,
+    queries.dataset_manifest,
 )
 
 

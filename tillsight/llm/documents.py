@@ -17,9 +17,10 @@ CORPUS_TABLES = {
 }
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def read_corpus_table(spark: SparkSession, data_dir: str, table: str, *further: str) -> DataFrame:
     """Read ``<table>.parquet`` from a data folder. A missing column raises an error."""
-    return require_columns(spark.read.parquet(f"{data_dir}/{table}.parquet"), CORPUS_TABLES[table])
+    stored = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    return require_columns(stored, (*CORPUS_TABLES[table], *further))
 
 
 def identity() -> Column:

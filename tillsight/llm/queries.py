@@ -8,21 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm import (
+    alignment,
     boilerplate,
     bpe,
     decontamination,
     language,
     licences,
+    merkle,
     quality,
     simhash,
     toxicity,
     urls,
+    warc,
     winnowing,
 )
 from tillsight.llm.documents import fold, read_corpus_table
+from tillsight.llm.tokenizer_pair import TokenizerPair
 from tillsight.operators.skew import hot_keys, salted_join
+from tillsight.sources.storage import scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 URL_RULES = (
     urls.UrlRule(urls.BLOCK, "net", "/"),
     urls.UrlRule(urls.ALLOW, "example.net", "/en/"),
@@ -132,9 +138,68 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return licences.scan_licences(read_corpus_table(spark, data_dir, "documents"))
 
 
+def archive_round_trip(
+    spark: SparkSession, data_dir: str, archive_dir: str | None = None
+) -> DataFrame:
+    """Archive every page, and report its payload and record as the archives give them back.
+
+    Without a folder, the archives are kept in shared storage until the application ends.
+    """
+    folder = archive_dir or f"{scratch_folder(spark)}/archives"
+    warc.write_archives(read_corpus_table(spark, data_dir, "pages", "html"), folder)
+    measures = {
+        "payload_bytes": F.octet_length("payload").cast("long"),
+        "payload_digest": F.sha2("payload", 256),
+    }
+    captures = warc.resolve_revisits(warc.read_records(spark, folder), **measures)
+    return captures.select("page_id", *measures, "record_type", "refers_to")
+
+
+def token_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual its links are."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    aligned = alignment.align_tokens(docs, tokenizer_pair(tokenizer_dir), ("notation", "pairs"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("notation", 256)).otherwise("")
+    weighed = alignment.weigh_links(aligned.withColumn("groups_sha256", digest).drop("notation"))
+    return weighed.select("doc_id", *alignment.COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
+def vocabulary_mapping(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Which ids of one tokenizer overlap which of the other, and in how many documents."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    aligned = alignment.align_tokens(docs, tokenizer_pair(tokenizer_dir), ("pairs",))
+    return alignment.pair_counts(aligned)
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle root of the documents, and each one's proof that it is part of them."""
+    return merkle.build_manifest(read_corpus_table(spark, data_dir, "documents"))
+
+
+def revision_report(docs: DataFrame) -> DataFrame:
+    """The manifest of documents in digests, and whether each one's ``revised_text`` verifies."""
+    audited = merkle.audit_revisions(docs, {"text": F.col("revised_text")})
+    proof = merkle.proof_digest(F.col("proof")).alias("proof_sha256")
+    return audited.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
 def word_tokenizer(tokenizer_dir: str | None = None) -> bpe.WordBpe:
     """The tokenizer of these jobs, from the given folder or the one that TOKENIZER_DIR names."""
+    return bpe.WordBpe(_tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
+
+
+def tokenizer_pair(tokenizer_dir: str | None = None) -> TokenizerPair:
+    """The two tokenizers that these jobs align, from the same folder."""
+    paths = (_tokenizer_path(name, tokenizer_dir) for name in ALIGNED_TOKENIZER_FILES)
+    return TokenizerPair(*paths)
+
+
+def _tokenizer_path(name: str, tokenizer_dir: str | None) -> str:
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError(f"name the folder of {TOKENIZER_FILE}, or set TOKENIZER_DIR to it")
-    return bpe.WordBpe(os.path.join(folder, TOKENIZER_FILE))
+        raise ValueError(f"name the folder of {name}, or set TOKENIZER_DIR to it")
+    return os.path.join(folder, name)
