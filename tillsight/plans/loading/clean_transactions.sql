@@ -1,5 +1,5 @@
 SELECT * REPLACE (coalesce(customer_id, 'UNKNOWN') AS customer_id),
-       (quantity * unit_price)::DECIMAL(24, 4) AS revenue,
+       (quantity * unit_price)::DECIMAL(38, 4) AS revenue,
        invoice_ts::DATE AS date,
        year(invoice_ts)::INT AS year,
        month(invoice_ts)::INT AS month,

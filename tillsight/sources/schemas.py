@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 
 UNKNOWN_CUSTOMER = "UNKNOWN"
+CLEAN_OUTPUT = "clean_transactions"
 
 RAW_LINE = {
     "invoice": "string",
@@ -21,7 +22,8 @@ RAW_LINE = {
 
 CLEAN_LINE = {
     **RAW_LINE,
-    "revenue": "decimal(24,4)",
+    # Wide enough for any quantity at any price.
+    "revenue": "decimal(38,4)",
     "date": "date",
     "year": "int",
     "month": "int",
