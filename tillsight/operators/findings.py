@@ -64,19 +64,19 @@ class Findings:
         return materialize(rollups.product_days(self.lines))
 
     @_finding
-    def code_orders(self) -> DataFrame:
-        """The number of orders of every code."""
-        return materialize(products.code_orders(self.lines))
+    def invoice_sets(self) -> DataFrame:
+        """The set of every product's invoices."""
+        return materialize(products.invoice_sets(self.lines))
 
     @_finding
     def summary(self) -> DataFrame:
         """The headline figures."""
-        return materialize(sales.headline_figures(self.visits, self.code_orders))
+        return materialize(sales.headline_figures(self.visits, self.invoice_sets))
 
     @_finding
     def products(self) -> DataFrame:
         """Product intelligence with estimated economics."""
-        table = products.product_intelligence(self.lines, self.code_orders)
+        table = products.product_intelligence(self.lines, self.invoice_sets)
         return materialize(product_economics(table, self.settings.costs))
 
     @_finding

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import months_before, whole_days
 from tillsight.functions.exact import exact, money_sum, percent, ratio, round_ratio
+from tillsight.operators.id_sets import id_sets, merge_sets, set_sizes
 from tillsight.operators.ranking import rank, top_per_group
+from tillsight.operators.reports import distinct_counts, side_by_side
 from tillsight.sources.schemas import PRODUCT
-from tillsight.sources.storage import materialize
 
 MOMENTUM_MONTHS = 3
 MIN_TREND_MONTHS = 3
@@ -49,30 +50,31 @@ def product_totals(lines: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
+def invoice_sets(lines: DataFrame) -> DataFrame:
+    """The set of each product's invoices. These merge into the orders of codes and of the shop."""
+    return id_sets(lines, PRODUCT, "invoice")
+
+
 def code_orders(lines: DataFrame) -> DataFrame:
-    """The ``code_orders`` and ``last_sale`` of every code. Repeated lines change neither."""
-    return lines.groupBy("stock_code").agg(
-        F.count_distinct("invoice").alias("code_orders"), F.max("invoice_ts").alias("last_sale")
-    )
+    """The ``code_orders`` of every code, over all its descriptions."""
+    return set_sizes(id_sets(lines, ["stock_code"], "invoice"), "code_orders")
 
 
 def product_performance(lines: DataFrame) -> DataFrame:
     """Every product ranked by revenue, with units, orders, customers, price and revenue share."""
-    return _ranked(_product_sales(lines, code_orders(lines))).select(*PERFORMANCE_COLUMNS)
+    return _ranked(_product_sales(lines, invoice_sets(lines))).select(*PERFORMANCE_COLUMNS)
 
 
-def code_dynamics(lines: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+def code_dynamics(lines: DataFrame) -> DataFrame:
     """Trend, momentum and lifecycle stage of every code, from one pass over its monthly sales.
 
     The trend is the least-squares slope of monthly revenue as a share of its mean, skipping months
     without sales. Momentum compares the three months up to the latest sale of any product with
     the three before. A code silent in both is staged by its trend, and one that returns is new.
-    Stored :func:`code_orders` spare the scan for that latest sale.
     """
     month_no = F.row_number().over(Window.partitionBy("stock_code").orderBy("year", "month")) - 1
-    sales = lines if codes is None else codes.select(F.col("last_sale").alias("invoice_ts"))
     series = (
-        _monthly_revenue(lines, sales)
+        _monthly_revenue(lines)
         .withColumn("month_no", month_no)
         .groupBy("stock_code")
         .agg(
@@ -116,14 +118,14 @@ def purchase_frequency(lines: DataFrame) -> DataFrame:
     )
 
 
-def product_intelligence(lines: DataFrame, codes: DataFrame | None = None) -> DataFrame:
+def product_intelligence(lines: DataFrame, invoices: DataFrame | None = None) -> DataFrame:
     """The product table: performance, time on sale, dynamics and purchase frequency.
 
-    Pass the stored :func:`code_orders` of the lines if you have them.
+    Pass the stored :func:`invoice_sets` of the lines if you have them.
     """
-    codes = materialize(code_orders(lines)) if codes is None else codes
-    dynamics = code_dynamics(lines, codes)
-    products = _product_sales(lines, codes).join(dynamics, "stock_code")
+    invoices = invoice_sets(lines) if invoices is None else invoices
+    dynamics = code_dynamics(lines)
+    products = _product_sales(lines, invoices).join(dynamics, "stock_code")
     return _ranked(products).select(
         *PERFORMANCE_COLUMNS,
         "first_seen",
@@ -176,15 +178,17 @@ def _frequency_score() -> Column:
     return round_ratio(F.col("n_active_months") * month, days, 2)
 
 
-def _product_sales(lines: DataFrame, codes: DataFrame) -> DataFrame:
-    products = product_totals(
-        lines,
-        ratio(F.sum("unit_price"), F.count("*")).alias("avg_unit_price"),
-        *_time_on_sale(),
-        F.count_distinct("invoice").alias("n_orders"),
-        F.count_distinct("customer_id").alias("n_customers"),
+def _product_sales(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Sums and three distinct counts. Only the sums need whole lines, and no line is copied."""
+    price = ratio(F.sum("unit_price"), F.count("*")).alias("avg_unit_price")
+    products = side_by_side(
+        product_totals(lines, price, *_time_on_sale()),
+        set_sizes(invoices, "n_orders"),
+        *distinct_counts(lines, PRODUCT, n_customers="customer_id"),
+        by=PRODUCT,
     )
-    return products.join(codes.select("stock_code", "code_orders"), "stock_code")
+    codes = set_sizes(merge_sets(invoices, ["stock_code"]), "code_orders")
+    return products.join(codes, "stock_code")
 
 
 def _ranked(products: DataFrame) -> DataFrame:
@@ -200,7 +204,7 @@ def _ranked(products: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_revenue(lines: DataFrame, sales: DataFrame) -> DataFrame:
+def _monthly_revenue(lines: DataFrame) -> DataFrame:
     """Revenue per code and month, with the parts that fall in the two momentum periods."""
     latest = F.max("invoice_ts")
     starts = F.struct(
@@ -210,7 +214,7 @@ def _monthly_revenue(lines: DataFrame, sales: DataFrame) -> DataFrame:
     in_last = F.col("invoice_ts") >= F.col("starts.last")
     in_previous = (F.col("invoice_ts") >= F.col("starts.previous")) & ~in_last
     return (
-        lines.withColumn("starts", sales.agg(starts).scalar())
+        lines.withColumn("starts", lines.agg(starts).scalar())
         .groupBy("stock_code", "year", "month")
         .agg(
             money_sum("revenue").alias("revenue"),

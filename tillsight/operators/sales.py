@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from tillsight.functions.dates import day_name, week_start, whole_days, year_month
 from tillsight.functions.exact import count_sum, money_sum, percent, ratio, round_ratio
 from tillsight.operators.customers import repeat_rate
-from tillsight.operators.products import by_revenue
-from tillsight.operators.ranking import top
+from tillsight.operators.id_sets import id_sets, merge_sets, set_sizes
+from tillsight.operators.products import by_revenue, product_totals
 from tillsight.operators.reports import distinct_counts, side_by_side
-from tillsight.operators.rollups import BUYER, order_measures
 from tillsight.sources.schemas import PRODUCT
 from tillsight.sources.storage import materialize
 
@@ -117,33 +116,29 @@ def country_metrics(lines: DataFrame) -> DataFrame:
 
 
 def business_summary(lines: DataFrame) -> DataFrame:
-    """The headline figures in one row, with the ten best products, from two passes."""
-    orders, products = _order_and_product_totals(lines)
-    best = top(products, by_revenue(), SUMMARY_PRODUCTS).select(
-        F.col("position").cast("bigint").alias("rank"), *PRODUCT, "total_revenue", "total_units"
-    )
-    codes = materialize(_orders_of_codes(lines, best))
-    n_orders = F.element_at("orders_by_rank", F.col("rank").cast("int")).alias("n_orders")
-    listed = codes.join(F.broadcast(best), "stock_code").select(*best.columns, n_orders)
-    top_products = F.sort_array(F.collect_list(F.struct(*listed.columns))).alias("top_products")
-    return side_by_side(headline_figures(orders, codes), listed.agg(top_products))
+    """The headline figures in one row, with the ten best products.
+
+    It is one plan of narrow aggregates that run side by side. Only the two with sums need repeated
+    lines removed, and they share that shuffle.
+    """
+    return _summary(lines, id_sets(lines, ["stock_code"], "invoice"), _best_products(lines))
 
 
-def headline_figures(orders: DataFrame, codes: DataFrame) -> DataFrame:
-    """One row of figures, from a stored rollup by buyer and the ``code_orders`` of every code."""
+def headline_figures(orders: DataFrame, invoice_sets: DataFrame) -> DataFrame:
+    """One row of figures, from a rollup by buyer and the sets of each product's invoices."""
+    return _summary(orders, merge_sets(invoice_sets, ["stock_code"]))
+
+
+def _summary(lines: DataFrame, code_sets: DataFrame, *further: DataFrame) -> DataFrame:
+    codes = set_sizes(code_sets, "code_orders")
     figures = side_by_side(
-        orders.agg(
-            F.min("first_sale").alias("first_sale"),
-            F.max("invoice_ts").alias("last_sale"),
-            money_sum("revenue").alias("revenue"),
-            count_sum("quantity").alias("total_units_sold"),
-            F.count_distinct("invoice").alias("total_orders"),
-        ),
+        _period_figures(lines),
         codes.agg(F.count("*").alias("total_products"), F.sum("code_orders").alias("n_items")),
-        repeat_rate(orders),
-        _latest_growth(orders),
-        _top_country(orders),
+        set_sizes(merge_sets(code_sets), "total_orders"),
+        repeat_rate(lines),
+        *further,
     )
+    growth = percent(F.col("latest.revenue") - F.col("latest.previous"), F.col("latest.previous"))
     return figures.select(
         F.to_date("first_sale").alias("period_start"),
         F.to_date("last_sale").alias("period_end"),
@@ -156,8 +151,9 @@ def headline_figures(orders: DataFrame, codes: DataFrame) -> DataFrame:
         _average(F.col("revenue"), F.col("total_orders")).alias("average_order_value"),
         _average(F.col("n_items"), F.col("total_orders")).alias("average_basket_size"),
         "repeat_rate_pct",
-        F.coalesce("growth", F.lit(0)).alias("revenue_growth_mom_pct"),
-        F.coalesce("country", F.lit("N/A")).alias("top_country"),
+        growth.alias("revenue_growth_mom_pct"),
+        F.coalesce("leader.country", F.lit("N/A")).alias("top_country"),
+        *(name for report in further for name in report.columns),
     )
 
 
@@ -170,42 +166,46 @@ def _with_previous_month(months: DataFrame) -> DataFrame:
     return months.withColumn("previous", F.lag("revenue").over(Window.orderBy("year", "month")))
 
 
-def _order_and_product_totals(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Totals per buyer and month, and per product, from a single pass over the lines."""
-    order = (*BUYER, "year", "month")
-    groups = lines.groupingSets([order, PRODUCT], *order, *PRODUCT)
-    totals = materialize(groups.agg(*order_measures()))
-    products = totals.dropna(subset="stock_code").withColumnsRenamed(
-        {"revenue": "total_revenue", "quantity": "total_units"}
+def _period_figures(lines: DataFrame) -> DataFrame:
+    """The totals, the ``latest`` month and the ``leader`` among countries, from one aggregate."""
+    first_sale = "first_sale" if "first_sale" in lines.columns else "invoice_ts"
+    measures = (
+        money_sum("revenue").alias("revenue"),
+        count_sum("total_units_sold").alias("total_units_sold"),
+        F.min("first_sale").alias("first_sale"),
+        F.max("last_sale").alias("last_sale"),
     )
-    return totals.dropna(subset="year"), products
-
-
-def _orders_of_codes(lines: DataFrame, best: DataFrame) -> DataFrame:
-    """Each code's ``code_orders``, and a list by rank of how many hold each of a few products."""
-    code, description = map(F.col, PRODUCT)
-    bits = (
-        F.when((code == row.stock_code) & description.eqNullSafe(row.description), 1 << row.rank)
-        for row in best.collect()
+    cells = (
+        lines.selectExpr(
+            *("country", "year", "month", "revenue", "quantity AS total_units_sold"),
+            *(f"{first_sale} AS first_sale", "invoice_ts AS last_sale"),
+        )
+        .groupBy("country", "year", "month")
+        .agg(*measures)
     )
-    held = F.bit_or(F.coalesce(*bits, F.lit(0))).alias("ranks_held")
-    counts = (F.sum(F.bit_get("ranks_held", F.lit(at + 1))) for at in range(SUMMARY_PRODUCTS))
-    return (
-        lines.groupBy("stock_code", "invoice")
-        .agg(held)
-        .groupBy("stock_code")
-        .agg(F.count("*").alias("code_orders"), F.array(*counts).alias("orders_by_rank"))
+    # This window runs over one row per calendar month.
+    standing = F.struct(-F.sum("revenue").over(Window.partitionBy("country")), "country")
+    leader = F.min("leader").alias("leader")
+    months = (
+        cells.withColumn("leader", F.when(F.col("country").isNotNull(), standing))
+        .groupBy("year", "month")
+        .agg(*measures, leader)
     )
-
-
-def _latest_growth(periods: DataFrame) -> DataFrame:
-    months = periods.groupBy("year", "month").agg(money_sum("revenue").alias("revenue"))
-    latest = _with_previous_month(months).orderBy(F.desc("year"), F.desc("month")).limit(1)
-    growth = percent(F.col("revenue") - F.col("previous"), F.col("previous"))
-    return latest.select(growth.alias("growth"))
-
-
-def _top_country(periods: DataFrame) -> DataFrame:
-    named = periods.dropna(subset="country")
-    countries = named.groupBy("country").agg(money_sum("revenue").alias("revenue"))
-    return countries.orderBy(F.desc("revenue"), "country").limit(1).select("country")
+    latest = F.max(F.struct("year", "month", "revenue", "previous")).alias("latest")
+    return _with_previous_month(months).agg(*measures, leader, latest)
+
+
+def _best_products(lines: DataFrame) -> DataFrame:
+    """One row with the ``top_products``. Orders are counted for those few products only."""
+    best = product_totals(lines).orderBy(*by_revenue()).limit(SUMMARY_PRODUCTS)
+    entry = F.struct(-F.col("total_revenue"), *PRODUCT, "total_revenue", "total_units")
+    # As a subquery the list is made once, and filters the lines where they are read.
+    listed = best.agg(F.sort_array(F.collect_list(entry))).scalar()
+    sold = lines.filter(F.array_contains(listed["stock_code"], F.col("stock_code")))
+    counted = sold.groupBy(*PRODUCT).agg(F.count_distinct("invoice").alias("n_orders"))
+    ranked = counted.select("*", F.posexplode(listed).alias("at", "best")).filter(
+        "stock_code = best.stock_code AND description <=> best.description"
+    )
+    rank = (F.col("at") + 1).cast("bigint").alias("rank")
+    product = F.struct(rank, *PRODUCT, "best.total_revenue", "best.total_units", "n_orders")
+    return ranked.agg(F.sort_array(F.collect_list(product)).alias("top_products"))

@@ -1,6 +1,7 @@
 """Small daily summaries from which any period's key figures follow without rereading the lines.
 
-Distinct counts do not add up over days, so each day keeps HyperLogLog sketches, which merge.
+Distinct counts do not add up over days, so each day keeps something that merges: HyperLogLog
+sketches of a fixed size for estimates, or sets of ids for exact counts.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from tillsight.functions.dates import year_month
 from tillsight.functions.exact import count_sum, money_sum
 from tillsight.operators.cleaning import is_known_customer
+from tillsight.operators.id_sets import id_sets
+from tillsight.operators.reports import stack
 
 # 2**14 registers: at most 16 KiB per sketch, for a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -38,24 +41,65 @@ def daily_summaries(lines: DataFrame) -> DataFrame:
 
 def period_kpis(summaries: DataFrame) -> DataFrame:
     """The key figures of every month, every year and all time."""
+    return _in_periods(summaries).groupBy("grain", "period").agg(*_merged())
+
+
+def kpis_between(summaries: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
+    """The key figures of any range of dates, both ends included."""
+    return summaries.filter(F.col("date").between(first, last)).agg(*_merged())
+
+
+def exact_daily_summaries(lines: DataFrame) -> DataFrame:
+    """Per date, one row of sums, and a set of ids for each thing that is ``counted``."""
+    sums = lines.groupBy("date").agg(
+        money_sum("revenue").alias("revenue"), F.sum("quantity").alias("total_units")
+    )
+    sets = {
+        "orders": id_sets(lines, ["date"], "invoice"),
+        "customers": id_sets(lines.filter(is_known_customer()), ["date"], "customer_id"),
+        "products": id_sets(lines, ["date"], "stock_code"),
+    }
+    return stack(sums, *(own.withColumn("counted", F.lit(name)) for name, own in sets.items()))
+
+
+def exact_period_kpis(summaries: DataFrame) -> DataFrame:
+    """The exact key figures of every month, every year and all time."""
+    months = _united(summaries, F.trunc("date", "month").alias("date"))
+    return _exact_figures(_in_periods(months), "grain", "period")
+
+
+def exact_kpis_between(
+    summaries: DataFrame, first: datetime.date, last: datetime.date
+) -> DataFrame:
+    """The exact key figures of any range of dates, both ends included."""
+    return _exact_figures(summaries.filter(F.col("date").between(first, last)))
+
+
+def _in_periods(summaries: DataFrame) -> DataFrame:
     year = F.year("date")
     periods = F.create_map(
         *(F.lit("month"), year_month(year, F.month("date"))),
         *(F.lit("year"), F.format_string("%04d", year)),
         *(F.lit("all"), F.lit("all")),
     )
-    by_period = summaries.select("*", F.explode(periods).alias("grain", "period"))
-    return by_period.groupBy("grain", "period").agg(*_merged())
+    return summaries.select("*", F.explode(periods).alias("grain", "period"))
 
 
-def kpis_between(summaries: DataFrame, first: datetime.date, last: datetime.date) -> DataFrame:
-    """The key figures of any range of dates, both ends included."""
-    return summaries.filter(F.col("date").between(first, last)).agg(*_merged())
+def _united(summaries: DataFrame, *by: Column | str) -> DataFrame:
+    return summaries.groupBy(*by, "counted", "word").agg(*_sums(), F.bit_or("bits").alias("bits"))
+
+
+def _exact_figures(summaries: DataFrame, *by: str) -> DataFrame:
+    def size(name: str) -> Column:
+        return count_sum(F.when(F.col("counted") == name, F.bit_count("bits"))).alias(name)
+
+    return _united(summaries, *by).groupBy(*by).agg(*_sums(), *map(size, _COUNTED))
+
+
+def _sums() -> list[Column]:
+    return [money_sum("revenue").alias("revenue"), count_sum("total_units").alias("total_units")]
 
 
 def _merged() -> list[Column]:
-    return [
-        money_sum("revenue").alias("revenue"),
-        count_sum("total_units").alias("total_units"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _COUNTED),
-    ]
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _COUNTED)
+    return [*_sums(), *estimates]
