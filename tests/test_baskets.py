@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from tests.support import line, raw
-from tillsight.operators.baskets import counting, itemsets, maximal, quick_pairs, rules
+from tillsight.operators.baskets import counting, itemsets, maximal, quick_pairs, rules, vertical
 from tillsight.settings import BasketSettings
 
 
@@ -116,12 +116,70 @@ def test_pairs_that_cannot_reach_the_lift_are_never_listed(spark, listed_pairs):
     assert listed_pairs == [0]
 
 
-def test_equal_long_invoices_are_listed_once_and_kept_at_exactly_the_lift(spark, listed_pairs):
+def test_equal_long_invoices_are_not_listed_and_kept_at_exactly_the_lift(spark, listed_pairs):
     baskets = [[f"p{n}" for n in range(40)]] * 30 + [[f"x{n}", f"y{n}"] for n in range(15)]
     settings = BasketSettings(bulk_invoice_lines=9)
     found = rules.long_tail_pair_rules(as_lines(spark, baskets), settings)
     assert found.groupBy("transaction_count", "lift").count().collect() == [(30, 1.5, 40 * 39)]
-    assert listed_pairs == [40 * 39 // 2]
+    assert listed_pairs == [0]
+
+
+@pytest.fixture(scope="module")
+def wholesale():
+    """Distinct long invoices among ordinary ones. Some codes meet only there, some in both."""
+    draw, codes = random.Random(6), [f"p{n}" for n in range(1500)]
+    sets = [[f"s{kind}.{n}" for n in range(6)] for kind in range(7)]
+    long = [draw.sample(codes, 110) + sets[n % 7] for n in range(135)]
+    ordinary = [draw.sample(codes, 3) for _ in range(600)] + [own[:3] for own in sets[2:5]]
+    return long + ordinary, *count_subsets(long + ordinary, 2)
+
+
+@pytest.fixture
+def indexed_pairs(monkeypatch):
+    """How many pairs leave the vertical index in each mining run."""
+    counts, sightings = [], vertical.VerticalIndex.sightings
+
+    def counted(*arguments):
+        found = sightings(*arguments)
+        counts.append(found.count())
+        return found
+
+    monkeypatch.setattr(vertical.VerticalIndex, "sightings", counted)
+    return counts
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_many_distinct_long_invoices_are_counted_without_listing_their_pairs(
+    spark, wholesale, listed_pairs, indexed_pairs, broadcast_limit
+):
+    (baskets, total, counts), session = wholesale, spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    expected = {
+        (a, b): both
+        for pair, both in counts.items()
+        for a, b in ((pair, pair[::-1]) if len(pair) == 2 and both >= 20 else ())
+        if 5 * both >= counts[a,] and 2 * both * total >= 3 * counts[a,] * counts[b,]
+    }
+    settings = BasketSettings(bulk_invoice_lines=50)
+    found = rules.long_tail_pair_rules(as_lines(session, baskets), settings).collect()
+    assert {row[:2]: row.transaction_count for row in found} == expected
+    assert len(expected) == 2 * (2 * 15 + 3 * 3)
+    assert listed_pairs[0] + indexed_pairs[0] < 200
+
+
+def test_quick_pairs_count_long_invoices_in_bitmaps(spark, wholesale, indexed_pairs):
+    baskets, total, counts = wholesale
+    settings = BasketSettings(min_support=0.006, bulk_invoice_lines=50)
+    found = quick_pairs.approx_frequent_pairs(as_lines(spark, baskets), settings).collect()
+    expected = {it: n / total for it, n in counts.items() if len(it) == 2 and n >= 0.006 * total}
+    assert {row[:2]: row.support for row in found} == expected
+    assert 1000 < len(expected) == indexed_pairs[0] < len(counts) / 100
+
+
+def test_an_invoice_that_repeats_its_codes_does_not_make_them_popular(spark, indexed_pairs):
+    baskets = [[f"r{n}" for n in range(1500)] * 10, *[["a", "b"]] * 499]
+    found = quick_pairs.approx_frequent_pairs(as_lines(spark, baskets))
+    assert (found.collect(), indexed_pairs) == ([("a", "b", 0.998)], [])
 
 
 def test_long_sets_are_found_without_listing_their_subsets(spark):

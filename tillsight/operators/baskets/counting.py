@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.sets import contains_all
 from tillsight.operators.baskets.packing import BASKET, ITEM, Baskets
+from tillsight.operators.baskets.vertical import VerticalIndex, index_baskets
 from tillsight.operators.reports import stack
 from tillsight.operators.skew import hot_keys, salted_join
 from tillsight.sources.storage import materialize, release
@@ -18,38 +19,35 @@ from tillsight.sources.storage import materialize, release
 class NarrowBaskets:
     """Stored baskets of frequent items, which every level of mining scans once.
 
-    As in :class:`Baskets`, ordinary ones are ``packed`` and long ones are ``bulk`` rows. Packed
-    items run from the rarest to the commonest, and a ``weight`` tells how many baskets are alike.
-    ``searches`` marks the items that look for partners in this basket. Joins on the item spread the
+    Ordinary ones are ``packed`` and long ones are in a vertical ``index``. Packed items run from
+    the rarest to the commonest, and a ``weight`` tells how many baskets are alike. ``searches``
+    marks the items that look for partners in this basket. Joins on the item spread the
     ``best_sellers`` over many tasks.
     """
 
     packed: DataFrame
-    bulk: DataFrame | None
+    index: VerticalIndex | None
     best_sellers: DataFrame
 
     def meetings(self) -> DataFrame:
-        """A weighted row for each ``item`` and commoner ``partner`` in a basket it searches."""
+        """A weighted row per ``item`` and commoner ``partner`` in a packed basket it searches."""
         commoner = F.slice("items", F.col("at") + 2, F.size("items"))
-        met = (
+        return (
             self.packed.select("*", F.posexplode("items").alias("at", "item"))
             .filter(F.col("searches")[F.col("at")])
             .select(*ITEM, F.explode(commoner).alias("partner"), "weight")
         )
-        if self.bulk is None:
-            return met
-        # The searching items of a long basket are dealt out in blocks, each to a task of its own.
-        searching = self.bulk.filter("searches")
-        longest = hot_keys(searching.groupBy(*BASKET).count(), BASKET)
-        others = self.bulk.selectExpr(*BASKET, "item AS partner", "popularity AS theirs")
-        met_in_bulk = salted_join(searching, others, BASKET, longest, by=["item"]).filter(
-            "theirs > popularity OR (theirs = popularity AND partner > item)"
-        )
-        return stack(met, met_in_bulk.select(*met.columns))
 
-    def sightings(self) -> DataFrame:
-        """How often each ``item`` meets each commoner ``partner`` where it searches."""
-        return self.meetings().groupBy(*ITEM, "partner").agg(F.sum("weight").alias("count"))
+    def sightings(self, items: DataFrame, least: Column) -> DataFrame:
+        """The row of each ``item`` with every commoner ``partner`` that it meets at ``least`` so
+        often where it searches, and with that ``count``.
+        """
+        wanted = items.withColumn("least", least).withColumnRenamed("count", "popularity")
+        seen = self.meetings().groupBy(*ITEM, "partner").agg(F.sum("weight").alias("count"))
+        if self.index is not None:
+            seen = self.index.sightings(seen, wanted.select(*ITEM, "popularity", "least"))
+        joined = salted_join(seen, wanted, ITEM, self.best_sellers, by=["partner"])
+        return joined.filter(F.col("count") >= F.col("least"))
 
     def count(self, candidates: DataFrame, deferred_only: bool = False) -> DataFrame:
         """Add to distinct candidates the ``count`` of baskets that hold their ``itemset``.
@@ -68,16 +66,8 @@ class NarrowBaskets:
             .filter(contains_all(F.col("items"), F.col("itemset")))
             .select(*columns)
         )
-        if self.bulk is not None:
-            bulk_hits = (
-                salted_join(self.bulk.filter(tried), anchors, ITEM, self.best_sellers, ["invoice"])
-                .withColumn("item", F.explode(F.slice("itemset", 2, F.size("itemset"))))
-                .join(self.bulk.select(*BASKET, "item"), [*BASKET, "item"], "left_semi")
-                .groupBy("invoice", *columns)
-                .count()
-                .filter(F.col("count") == F.size("itemset") - 1)
-            )
-            hits = stack(hits, bulk_hits.select(*columns))
+        if self.index is not None:
+            hits = stack(hits, self.index.hits(candidates, self.best_sellers, deferred_only))
         return hits.groupBy(*candidates.columns).agg(F.sum("weight").alias("count"))
 
 
@@ -101,20 +91,9 @@ def narrow(baskets: Baskets, items: DataFrame) -> NarrowBaskets:
         .groupBy("market", "items", "searches")
         .agg(F.count("*").alias("weight"))
     )
-    bulk = None if baskets.bulk is None else _merge_alike(materialize(frequent(baskets.bulk)))
-    return NarrowBaskets(packed, bulk, best_sellers)
-
-
-def _merge_alike(rows: DataFrame) -> DataFrame:
-    """Keep one of the long baskets that have the same 128-bit digest, with their number."""
-    digest = [F.bit_xor(F.xxhash64(F.lit(half), "item", "searches")) for half in range(2)]
-    kinds = materialize(
-        rows.groupBy(*BASKET)
-        .agg(F.count("*").alias("size"), F.array(*digest).alias("digest"))
-        .groupBy("market", "size", "digest")
-        .agg(F.min("invoice").alias("invoice"), F.count("*").alias("weight"))
-    )
-    weights, longest = kinds.select(*BASKET, "weight"), hot_keys(kinds, BASKET, "size")
-    merged = materialize(salted_join(rows, weights, BASKET, longest, by=["item"]))
-    release(rows, kinds)
-    return merged
+    if baskets.bulk is None:
+        return NarrowBaskets(packed, None, best_sellers)
+    bulk = materialize(frequent(baskets.bulk))
+    index = index_baskets(bulk)
+    release(bulk)
+    return NarrowBaskets(packed, index, best_sellers)

@@ -13,6 +13,7 @@ from tillsight.functions.exact import exact
 from tillsight.operators.baskets.counting import NarrowBaskets, narrow
 from tillsight.operators.baskets.packing import ITEM, Baskets, pack_baskets
 from tillsight.operators.reports import stack
+from tillsight.operators.skew import salted_join
 from tillsight.settings import BasketSettings
 from tillsight.sources.storage import materialize, release
 
@@ -69,9 +70,7 @@ def frequent_pairs(baskets: NarrowBaskets, items: DataFrame) -> DataFrame:
     seen there often enough to still qualify are then looked up in the deferred ones.
     """
     hopefuls = materialize(
-        baskets.sightings()
-        .join(items.drop("count"), ITEM)
-        .filter(F.col("count") + F.col("n_deferred") >= F.col("pair_needs"))
+        baskets.sightings(items, F.col("pair_needs") - F.col("n_deferred"))
         .withColumn("itemset", F.array("item", "partner"))
         .select(*COUNTED, "pair_needs")
     )
@@ -106,10 +105,10 @@ def mine_itemsets(
     narrowed = narrow(baskets, items)
     levels.append(materialize(frequent_pairs(narrowed, items)))
     while len(levels) < max_items and not levels[-1].isEmpty():
-        candidates = _grow(levels[-1], len(levels), pairs=levels[1])
+        candidates = _grow(levels[-1], len(levels), levels[1], narrowed.best_sellers)
         levels.append(materialize(narrowed.count(candidates).filter(F.col("count") >= needed)))
         release(candidates)
-    release(*filter(None, (narrowed.packed, narrowed.bulk)))
+    release(*filter(None, (narrowed.packed, narrowed.index and narrowed.index.words)))
     return stack(*levels)
 
 
@@ -133,14 +132,13 @@ def _share_of(count: Column, share: float) -> Column:
     return F.ceil(count * exact(share)).cast("bigint")
 
 
-def _grow(level: DataFrame, size: int, pairs: DataFrame) -> DataFrame:
+def _grow(level: DataFrame, size: int, pairs: DataFrame, best_sellers: DataFrame) -> DataFrame:
     """Extend sets by the commoner partners of their last item, where all subsets are frequent."""
     itemset = F.col("itemset")
-    links = pairs.select("market", itemset[0].alias("last"), itemset[1].alias("added"))
-    grown = (
-        level.withColumn("last", itemset[size - 1])
-        .join(links, ["market", "last"])
-        .select("market", "n_baskets", F.array_append(itemset, F.col("added")).alias("itemset"))
+    links = pairs.select("market", itemset[0].alias("item"), itemset[1].alias("added"))
+    ends = level.withColumn("item", itemset[size - 1])
+    grown = salted_join(ends, links, ITEM, best_sellers, by=["itemset"]).select(
+        "market", "n_baskets", F.array_append(itemset, F.col("added")).alias("itemset")
     )
     known = level.select("market", itemset.alias("subset"))
     # A triple's last two items are the pair that it was grown by.

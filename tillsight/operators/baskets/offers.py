@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.sets import contains_all
 from tillsight.operators.baskets.rules import SIDES
 from tillsight.operators.cleaning import is_known_customer
+from tillsight.operators.skew import hot_keys, salted_join
 
 MIN_OFFER_CONFIDENCE = 0.5
 
@@ -17,14 +18,14 @@ def offer_rules(rules: DataFrame, min_confidence: float = MIN_OFFER_CONFIDENCE)
     return rules.filter((F.size("consequents") == 1) & (F.col("confidence") >= min_confidence))
 
 
-def holdings(lines: DataFrame, owner: str, rules: DataFrame) -> DataFrame:
-    """The ``items`` each owner has, from a batch or a stream of lines.
+def holdings(lines: DataFrame, owner: str, rules: DataFrame, *measures: Column) -> DataFrame:
+    """The ``items`` that each owner has, and any further aggregates of those lines.
 
     Only codes that occur in a rule are kept, which bounds the set of even the largest account.
     """
-    codes = rules.select(F.explode(F.concat(*SIDES)).alias("stock_code"))
-    relevant = lines.join(codes, "stock_code", "left_semi")
-    return relevant.groupBy(owner).agg(F.collect_set("stock_code").alias("items"))
+    codes = _codes(rules)
+    relevant = salted_join(lines, codes, ["stock_code"], _best_sellers(rules), [owner], "left_semi")
+    return relevant.groupBy(owner).agg(F.collect_set("stock_code").alias("items"), *measures)
 
 
 def match_offers(held: DataFrame, owner: str, rules: DataFrame) -> DataFrame:
@@ -34,10 +35,9 @@ def match_offers(held: DataFrame, owner: str, rules: DataFrame) -> DataFrame:
     """
     items, antecedents = F.col("items"), F.col("antecedents")
     keyed = rules.withColumns({"item": antecedents[0], "stock_code": F.col("consequents")[0]})
-    fitting = (
-        held.withColumn("item", F.explode(items))
-        .join(keyed, "item")
-        .filter(~F.array_contains(items, F.col("stock_code")) & contains_all(items, antecedents))
+    entries = held.withColumn("item", F.explode(items))
+    fitting = salted_join(entries, keyed, ["item"], _best_sellers(rules), by=[owner]).filter(
+        ~F.array_contains(items, F.col("stock_code")) & contains_all(items, antecedents)
     )
     shown = ("antecedents", "confidence", "lift")
     best = F.min(F.struct(-F.col("confidence"), -F.col("transaction_count"), *shown))
@@ -51,3 +51,13 @@ def customer_offers(lines: DataFrame, rules: DataFrame) -> DataFrame:
     dependable = offer_rules(rules)
     bought = holdings(lines.filter(is_known_customer()), "customer_id", dependable)
     return match_offers(bought, "customer_id", dependable)
+
+
+def _codes(rules: DataFrame) -> DataFrame:
+    return rules.select(F.explode(F.concat(*SIDES)).alias("stock_code"), "transaction_count")
+
+
+def _best_sellers(rules: DataFrame) -> DataFrame:
+    """A code is in at least as many baskets as its best attested rule."""
+    sizes = _codes(rules).groupBy("stock_code").agg(F.max("transaction_count").alias("count"))
+    return hot_keys(sizes, ["stock_code"])

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.exact import exact
+from tillsight.operators.baskets.packing import ITEM, pack_baskets
+from tillsight.operators.baskets.vertical import index_baskets
+from tillsight.operators.products import code_orders
 from tillsight.operators.skew import hot_keys, salted_join
+from tillsight.session import run_together
 from tillsight.settings import BasketSettings
 from tillsight.sources.storage import materialize
 
@@ -16,36 +20,44 @@ def approx_frequent_pairs(
 ) -> DataFrame:
     """The pairs of codes in at least ``min_support`` of all baskets, with their support.
 
-    It stores no basket and sizes none. A code's number of lines stands in for its number of
-    baskets; that can only be too high, so no frequent code is missed and the supports come out
-    exact. Every basket is read, at any size, and is cut down to the popular codes before it is
-    gathered. Those are few only at a high support: for rare pairs use the general miner.
+    A code's number of invoices stands in for its number of baskets; that can only be too high, so
+    no frequent code is missed and the supports come out exact. Every basket is read, at any size,
+    but is cut down to the popular codes before it is gathered; one that is still long is counted in
+    bitmaps. Popular codes are few only at a high support: for rare pairs use the general miner.
     """
-    tallies = materialize(_tallies(lines))
-    n_baskets = tallies.filter(F.col("stock_code").isNull()).agg(F.sum("count")).first()[0] or 0
-    is_frequent = F.col("count") >= n_baskets * exact(settings.min_support)
-    popular = materialize(tallies.dropna().filter(is_frequent))
-    sellers = hot_keys(popular, ["stock_code"])
+    n_baskets, codes = run_together(
+        lines.sparkSession, lambda: _count_baskets(lines), lambda: materialize(code_orders(lines))
+    )
+    least = F.greatest(F.ceil(n_baskets * exact(settings.min_support)), F.lit(1)).cast("bigint")
+    popular = materialize(codes.filter(F.col("code_orders") >= least))
+    sellers = hot_keys(popular, ["stock_code"], "code_orders")
     entries = lines.select("invoice", "stock_code")
+    baskets = pack_baskets(
+        salted_join(entries, popular, ["stock_code"], sellers, ["invoice"], "left_semi"), settings
+    )
     later = F.slice("items", F.col("at") + 2, F.size("items"))
-    return (
-        salted_join(entries, popular, ["stock_code"], sellers, ["invoice"], "left_semi")
-        .groupBy("invoice")
-        .agg(F.sort_array(F.collect_set("stock_code")).alias("items"))
-        .select("items", F.posexplode("items").alias("at", "item_a"))
-        .select("item_a", F.explode(later).alias("item_b"))
-        .groupBy("item_a", "item_b")
+    pairs = (
+        baskets.packed.withColumn("items", F.sort_array("items"))
+        .select("market", "items", F.posexplode("items").alias("at", "item"))
+        .select(*ITEM, F.explode(later).alias("partner"))
+        .groupBy(*ITEM, "partner")
         .count()
-        .filter(is_frequent)
-        .select("item_a", "item_b", F.try_divide("count", F.lit(n_baskets)).alias("support"))
+    )
+    if baskets.bulk is not None:
+        # With equal popularity, partners follow their items by name, as they do above.
+        items = popular.selectExpr("0 AS market", "stock_code AS item").withColumns(
+            {"popularity": F.lit(n_baskets), "least": least}
+        )
+        index = index_baskets(baskets.bulk.withColumn("searches", F.lit(True)))
+        pairs = index.sightings(pairs, items)
+    return pairs.filter(F.col("count") >= least).select(
+        F.col("item").alias("item_a"),
+        F.col("partner").alias("item_b"),
+        F.try_divide("count", F.lit(n_baskets)).alias("support"),
     )
 
 
-def _tallies(lines: DataFrame) -> DataFrame:
-    """From one pass: every code's ``count`` of lines, and under a null code that of baskets."""
-    hashed = lines.select("invoice", "stock_code", F.xxhash64("stock_code").alias("code"))
-    groups = hashed.groupingSets([["invoice"], ["stock_code"]], "invoice", "stock_code").agg(
-        F.count("*").alias("n_lines"), (F.min("code") < F.max("code")).alias("is_basket")
-    )
-    counted = F.nvl2("stock_code", "n_lines", F.col("is_basket").cast("bigint"))
-    return groups.groupBy("stock_code").agg(F.sum(counted).alias("count"))
+def _count_baskets(lines: DataFrame) -> int:
+    code = F.xxhash64("stock_code")
+    invoices = lines.groupBy("invoice").agg((F.min(code) < F.max(code)).alias("is_basket"))
+    return invoices.filter("is_basket").count()
