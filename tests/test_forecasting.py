@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, keyed, records, sql_records
-from tillsight.operators.forecasting import boosting, models, selection, series
+from tillsight.operators.forecasting import boosting, models, selection, series, solvers
 from tillsight.plans.forecasts import queries
 from tillsight.settings import ForecastSettings, Settings
 from tillsight.sources.storage import materialize
@@ -150,6 +150,21 @@ def test_smoothing_follows_a_wandering_level(fits):
     assert fits["product:wandering"]["alpha"] >= 0.6
 
 
+def test_the_optimiser_improves_on_the_grid_within_bounds_whatever_it_is_stacked_with():
+    def fit(values, steps):
+        weights, *start = solvers.fit_smoothing(values, 4, steps)
+        return weights, (solvers.smooth(values, weights, *start)[0] ** 2).sum(axis=0)
+
+    # A level that keeps half of every shock, which is a weight between two points of the grid.
+    shocks = np.random.default_rng(1).normal(size=(600, 40))
+    values = np.column_stack([shocks + 0.5 * (shocks.cumsum(axis=0) - shocks), np.ones(600)])
+    (_, on_grid), (weights, refined) = fit(values, 0), fit(values, ForecastSettings.smoothing_steps)
+    assert (refined <= on_grid).all() and (refined < on_grid).mean() > 0.9
+    assert ((0 <= weights) & (weights <= 1)).all()
+    assert np.median(np.abs(weights[0] - 0.5)) < 0.05
+    np.testing.assert_allclose(fit(values[:, 7:9], 3)[0], weights[:, 7:9], atol=1e-9)
+
+
 def test_backtest_scores_come_from_the_earlier_weeks_alone(spark, tested):
     seen = {key: points[: len(points) * 4 // 5] for key, points in SERIES.items()}
     early_fits = smoothing_fits(series.histories(as_table(spark, seen)))

@@ -61,7 +61,7 @@ def holt_winters(revenues: Column, steps: Column, settings: ForecastSettings) ->
     The season is as long as two of them fit in the series, up to ``season_weeks``. The result is
     null for a series too short to have one.
     """
-    longest_season = settings.season_weeks
+    longest_season, refinements = settings.season_weeks, settings.smoothing_steps
 
     @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in SMOOTHING_FIT.items()))
     def fit_holt_winters(series: pd.Series, horizons: pd.Series) -> pd.DataFrame:
@@ -69,7 +69,7 @@ def holt_winters(revenues: Column, steps: Column, settings: ForecastSettings) ->
         for rows in solvers.equal_length_stacks(series):
             values = np.stack(series.values[rows], axis=1)
             period = min(longest_season, len(values) // 2)
-            weights, *start = solvers.fit_smoothing(values, period)
+            weights, *start = solvers.fit_smoothing(values, period, refinements)
             errors, level, trend, season = solvers.smooth(values, weights, *start)
             ahead = np.arange(1, horizons.values[rows].max() + 1)
             future = level + ahead[:, None] * trend + season[(len(values) + ahead - 1) % period]

@@ -7,11 +7,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 
-# Candidate weights of level, trend and season. Without any smoothing, the first one is a plain
-# line-plus-pattern regression, so no fit is worse than that.
+# Starting points in the unit cube: the weights of level and trend, and the season's share of what
+# the level leaves. The first is a plain line-plus-pattern regression, so no fit is worse than that.
 SMOOTHING_GRID = np.array(
     [
-        (alpha, beta, share * (1 - alpha))
+        (alpha, beta, share)
         for alpha in (0.0, 0.1, 0.25, 0.4, 0.6, 0.8, 1.0)
         for beta in ((0.0, 0.1, 0.4) if alpha > 0 else (0.0,))
         for share in ((0.0, 0.3, 0.7) if alpha < 1 else (0.0,))
@@ -21,6 +21,8 @@ SMOOTHING_GRID = np.array(
 _STACK_SIZE = 256
 _EQUAL_ERROR = 1e-9
 _MIN_DEVIATION = 1e-9
+_NUDGE = 1e-6
+_SMALLEST_STEP = 1e-3
 
 
 def equal_length_stacks(series: pd.Series) -> Iterator[np.ndarray]:
@@ -46,33 +48,88 @@ def smooth(values, weights, level, trend, season):
     return errors, level, trend, season
 
 
-def fit_smoothing(values: np.ndarray, period: int):
+def fit_smoothing(values: np.ndarray, period: int, refinements: int = 0):
     """The weights, initial level, trend and season with the least error, per column of ``values``.
 
     For fixed weights the errors are linear in the initial state, and how they respond to it is the
     same for all series of one length. So each grid point solves for all initial states at once.
+    From its best grid point, each series then takes up to so many steps of its own.
     """
     n_weeks, n_series = values.shape
     # Two empty series, started with a unit of trend and a unit of season, give those responses.
     probed = np.hstack([values - values[0], np.zeros((n_weeks, 2))])
-    trend = np.zeros(n_series + 2)
-    season = np.zeros((period, len(SMOOTHING_GRID), n_series + 2))
-    trend[-2] = season[0, :, -1] = 1
-    errors = smooth(probed, SMOOTHING_GRID.T[:, :, None], 0.0, trend, season)[0].swapaxes(0, 1)
+    errors, responses = _probe(probed, SMOOTHING_GRID, period)
+    states = -np.linalg.solve(responses @ responses.mT, responses @ errors)
+    costs = np.nan_to_num(((errors + responses.mT @ states) ** 2).sum(axis=1), nan=np.inf)
+
+    tolerance = _EQUAL_ERROR * n_weeks * values.var(axis=0)
+    best = (costs <= costs.min(axis=0) + tolerance).argmax(axis=0)
+    points, state = SMOOTHING_GRID[best], states[best, :, np.arange(n_series)]
+    if refinements:
+        _refine(values - values[0], points, state, tolerance, refinements)
+    level = state[:, :period].mean(axis=1)
+    return _weights(points), values[0] + level, state[:, period], state[:, :period].T - level
+
+
+def _weights(points: np.ndarray) -> np.ndarray:
+    alpha, beta, share = np.moveaxis(points, -1, 0)
+    return np.array([alpha, beta, share * (1 - alpha)])
+
 
-    responses = np.zeros((len(SMOOTHING_GRID), period + 1, n_weeks))
+def _probe(probed: np.ndarray, points: np.ndarray, period: int):
+    """Per point: the errors from an empty initial state, and their response to each part of it."""
+    n_weeks, n_columns = len(probed), probed.shape[-1]
+    trend, season = np.zeros(n_columns), np.zeros((period, len(points), n_columns))
+    trend[-2] = season[0, :, -1] = 1
+    errors = smooth(probed, _weights(points)[:, :, None], 0.0, trend, season)[0].swapaxes(0, 1)
+    responses = np.zeros((len(points), period + 1, n_weeks))
     responses[:, period] = errors[:, :, -2]
     for slot in range(period):
         responses[:, slot, slot:] = errors[:, : n_weeks - slot, -1]
-    errors = np.ascontiguousarray(errors[:, :, :n_series])
-    states = -np.linalg.solve(responses @ responses.mT, responses @ errors)
-    costs = np.nan_to_num(((errors + responses.mT @ states) ** 2).sum(axis=1), nan=np.inf)
+    return np.ascontiguousarray(errors[:, :, :-2]), responses
+
 
-    good_enough = costs.min(axis=0) + _EQUAL_ERROR * n_weeks * values.var(axis=0)
-    best = (costs <= good_enough).argmax(axis=0)
-    state = states[best, :, np.arange(n_series)].T
-    level = state[:period].mean(axis=0)
-    return SMOOTHING_GRID[best].T, values[0] + level, state[period], state[:period] - level
+def _refine(
+    values: np.ndarray, points: np.ndarray, states: np.ndarray, tolerance: np.ndarray, steps: int
+) -> None:
+    """Improve points and states in place, by Levenberg-Marquardt steps within the unit cube.
+
+    All series step together. A step is kept only if it lowers the error, and a series stops once
+    its steps are tiny.
+    """
+    period, damping = states.shape[1] - 1, np.full(len(points), 1e-3)
+    costs, _, gradients, curvatures = _linearise(values, points, period)
+    for _ in range(steps):
+        free = np.where(gradients > 0, points > 0, points < 1)
+        system = curvatures * free[:, :, None] * free[:, None, :]
+        ridge = damping * np.trace(system, axis1=1, axis2=2) + _MIN_DEVIATION
+        system += ridge[:, None, None] * np.eye(3)
+        moves = np.linalg.solve(system, (gradients * free)[:, :, None])[:, :, 0]
+        trials = np.clip(points - moves, 0, 1)
+        moving = np.flatnonzero(np.abs(trials - points).max(axis=1) > _SMALLEST_STEP)
+        if not len(moving):
+            return
+        found = (*_linearise(values[:, moving], trials[moving], period), trials[moving])
+        better = found[0] < costs[moving] - tolerance[moving]
+        for kept, tried in zip((costs, states, gradients, curvatures, points), found):
+            kept[moving[better]] = tried[better]
+        damping[moving] *= np.where(better, 0.3, 30)
+
+
+def _linearise(values: np.ndarray, points: np.ndarray, period: int):
+    """Each series' least error and its initial state at a point of its own, with the gradient and
+    curvature of that error when the state follows the point (variable projection; Kaufman 1975).
+    """
+    errors, responses = _probe(np.pad(values[:, :, None], ((0, 0), (0, 0), (0, 2))), points, period)
+    gram = responses @ responses.mT
+    states = -np.linalg.solve(gram, responses @ errors)
+    nudged = _weights(points[:, None] + _NUDGE * np.eye(4, 3, -1))
+    season = np.repeat(states[:, :period].swapaxes(0, 1), 4, axis=2)
+    errors = smooth(values[:, :, None], nudged, 0.0, states[:, period], season)[0].swapaxes(0, 1)
+    own = np.ascontiguousarray(errors[:, :, :1])
+    slopes = np.ascontiguousarray(errors[:, :, 1:] - own) / _NUDGE
+    slopes -= responses.mT @ np.linalg.solve(gram, responses @ slopes)
+    return (own.mT @ own)[:, 0, 0], states[:, :, 0], (slopes.mT @ own)[:, :, 0], slopes.mT @ slopes
 
 
 def ridge_lines(features: np.ndarray, targets: np.ndarray, penalty: float):

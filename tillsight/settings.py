@@ -55,8 +55,8 @@ class CostSettings:
 class BasketSettings:
     """Thresholds of co-purchase mining; 0 switches a threshold off.
 
-    ``bulk_invoice_lines`` changes no result: longer invoices are kept as one row per product
-    instead of one array, so that they spread over many tasks.
+    ``bulk_invoice_lines`` changes no result: the pairs of longer invoices are not listed, but
+    counted in bitmaps by many tasks.
     """
 
     min_support: float = 0.01
@@ -109,7 +109,8 @@ class ForecastSettings:
     """Horizon, hold-out split and model parameters of the weekly forecasts.
 
     Boosted trees train in ``boosted_partitions`` tasks, by default as many as the session shuffles
-    to. Set it to get the same trees from sessions of different sizes.
+    to. Set it to get the same trees from sessions of different sizes. Smoothing weights start at
+    the best point of a grid, and an optimiser improves them in up to ``smoothing_steps`` steps.
     """
 
     horizon_weeks: int = 8
@@ -123,6 +124,7 @@ class ForecastSettings:
     boosted_depth: int = 3
     boosted_seed: int = 42
     boosted_partitions: int | None = None
+    smoothing_steps: int = 3
 
     def __post_init__(self) -> None:
         _require(self.horizon_weeks >= 1, "horizon_weeks must be at least 1")
@@ -148,8 +150,9 @@ class Settings:
     """The settings of any job.
 
     Without an ``output_dir``, a job saves to a new folder in shared storage. ``clean_table`` names
-    a saved Parquet table of clean lines; analyses then read it instead of cleaning the raw history
-    again, which is most of their cost.
+    a Parquet table of clean lines, or an output folder whose current run has one; analyses then
+    read it instead of cleaning the raw history again, which is most of their cost. A new table of
+    customer metrics that follows deliveries is spread over ``customer_buckets`` folders.
     """
 
     output_dir: str | None = None
@@ -161,6 +164,7 @@ class Settings:
     inventory: InventorySettings = InventorySettings()
     forecast: ForecastSettings = ForecastSettings()
     business: BusinessSettings = BusinessSettings()
+    customer_buckets: int = 8
 
     def updated(self, changes: Mapping[str, Any]) -> Settings:
         """A copy with changes such as ``{"baskets": {"min_lift": 2}}``; unknown names raise."""
