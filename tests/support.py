@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from tillsight.operators.cleaning import clean_transactions
 from tillsight.plans import statements
+from tillsight.sources.runs import RunStore
 from tillsight.sources.schemas import INPUT_TABLES, ddl
 
 ARROW_TYPES = {
@@ -82,6 +84,12 @@ def data_folder(folder, **rows):
     return str(folder)
 
 
+def published(spark, output_dir):
+    """The folder of each ``<name>.<format>`` in the current run."""
+    entries = RunStore(spark, str(output_dir)).current().entries
+    return {output: Path(output_dir, entry["folder"]) for output, entry in entries.items()}
+
+
 def records(result):
     """A result as a list of plain dictionaries."""
     return result.toArrow().to_pylist() if isinstance(result, DataFrame) else list(result)

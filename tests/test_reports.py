@@ -8,7 +8,7 @@ from functools import partial
 import pytest
 
 from tests import awkward
-from tests.support import assert_same_rows, data_folder, records, sql_records
+from tests.support import assert_same_rows, data_folder, published, records, sql_records
 from tillsight.operators import recommendations
 from tillsight.plans.actions.queries import refresh_recommendations
 from tillsight.plans.reports.queries import planning_reports_run, ranked_table_exports
@@ -25,7 +25,7 @@ def documents(folder):
 def planning(spark, awkward_data, tmp_path_factory):
     folder = tmp_path_factory.mktemp("planning")
     listed = records(planning_reports_run(spark, awkward_data, Settings(output_dir=str(folder))))
-    return listed, lambda report: documents(folder / "reports" / f"{report}.json")
+    return listed, lambda report: documents(published(spark, folder / "reports")[f"{report}.json"])
 
 
 def test_every_report_is_listed_with_the_entries_of_its_sources(planning, awkward_data):
@@ -78,7 +78,7 @@ def test_exported_files_hold_their_records_in_order(spark, small_data, tmp_path)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     found = ranked_table_exports(session, small_data, Settings(output_dir=str(tmp_path)))
     assert_same_rows(found, sql_records(small_data, "ranked_table_exports"))
-    files = sorted(tmp_path.glob("rfm_segments.csv/part-*"))
+    files = sorted(published(spark, tmp_path)["rfm_segments.csv"].glob("part-*"))
     rows = [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
     keys = [(-float(row["monetary"]), row["customer_id"]) for row in rows]
     assert len(files) > 1 and keys == sorted(keys)

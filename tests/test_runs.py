@@ -12,6 +12,7 @@ from tests.support import (
     data_folder,
     keyed,
     line,
+    published,
     raw,
     records,
     run_all,
@@ -24,17 +25,18 @@ from tillsight.plans.runs import analytics, queries
 from tillsight.plans.runs.analytics import run_analytics
 from tillsight.settings import Settings
 from tillsight.sources.exports import HEADER
-from tillsight.sources.files import MANIFEST, load, save
 from tillsight.sources.profile_schema import load_profile
+from tillsight.sources.runs import publish_table, read_current
 from tillsight.sources.schemas import RAW_LINE
 
 JOBS_WITHOUT_SQL = sorted(catalog.jobs().keys() - statements.names())
 
 
-def saved_text(folder):
+def saved_text(spark, output_dir):
     """The sorted lines of every text output, without the profile's generation time."""
     found = {}
-    for file in [*folder.glob("*.csv/part-*"), *folder.glob("*.json/part-*")]:
+    texts = [path for path in published(spark, output_dir).values() if path.suffix != ".parquet"]
+    for file in (file for folder in texts for file in folder.glob("part-*")):
         lines = file.read_text().splitlines()[file.suffix == ".csv" :]
         if file.parent.name == "business_profile.json":
             lines = [json.dumps({**json.loads(text), "generated_at": None}) for text in lines]
@@ -57,7 +59,7 @@ def test_the_profile_keeps_the_figures_of_its_sources(spark, small_data, tmp_pat
     assert profile["n_recommendations"] == len(sql_records(small_data, "recommendation_order"))
     assert None not in profile["forecast_model"].values()
 
-    [file] = tmp_path.glob("business_profile.json/part-*")
+    [file] = published(spark, tmp_path)["business_profile.json"].glob("part-*")
     document = json.loads(file.read_text(), parse_constant=pytest.fail)
     assert datetime.fromisoformat(document["generated_at"]).tzinfo
     assert document["summary"]["period_start"] == profile["summary"]["period_start"].isoformat()
@@ -81,24 +83,25 @@ def test_a_run_restarted_after_a_stop_leaves_the_same_outputs(spark, tmp_path, m
 
     lines = awkward.tables()["invoice_lines"]
     run_analytics(raw(spark, lines), str(tmp_path))
-    first = saved_text(tmp_path)
+    first = saved_text(spark, tmp_path)
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(analytics, "stage_documents", stop)
         run_analytics(raw(spark, lines[:9]), str(tmp_path), mine_baskets=False)
-    assert saved_text(tmp_path) == first
+    assert saved_text(spark, tmp_path) == first
 
-    (tmp_path / "rfm_segments.csv" / "_SUCCESS").unlink()
-    (tmp_path / "rfm_segments.csv" / "part-stray.csv").write_text("customer_id\nhalf written")
+    damaged = published(spark, tmp_path)["rfm_segments.csv"]
+    (damaged / "_SUCCESS").unlink()
+    (damaged / "part-stray.csv").write_text("customer_id\nhalf written")
     run_analytics(raw(spark, lines[::-1]).repartition(3), str(tmp_path))
     assert len(first) == 10
-    assert saved_text(tmp_path) == first
+    assert saved_text(spark, tmp_path) == first
 
 
 def test_the_clean_table_can_be_saved_over_itself(spark, small_data, tmp_path):
     before = records(write_clean(spark, small_data, Settings(output_dir=str(tmp_path))))
-    saved = tmp_path / "clean_transactions.parquet"
-    settings = Settings(output_dir=str(tmp_path), clean_table=str(saved))
+    settings = Settings(output_dir=str(tmp_path), clean_table=str(tmp_path))
     assert_same_rows(write_clean(spark, "no raw lines here", settings), before)
+    saved = published(spark, tmp_path)["clean_transactions.parquet"]
     assert {path.name for path in saved.glob("year=*")} == {f"year={row['year']}" for row in before}
 
 
@@ -118,7 +121,7 @@ def test_the_quick_run_skips_rules_and_forecast(spark, medium_data, tmp_path):
     expected = partial(sql_records, data_folder(tmp_path, invoice_lines=rows))
     kinds = ("retention", "seasonal", "profit")
     settings = Settings(output_dir=str(tmp_path / "out"))
-    save(spark.range(1), settings.output_dir, analytics.RULES_OUTPUT, "csv")
+    publish_table(spark.range(1), settings.output_dir, analytics.RULES_OUTPUT, "csv")
     assert records(queries.quick_analytics_run(spark, medium_data, settings)) == [
         {
             "raw_rows": len(rows),
@@ -132,11 +135,11 @@ def test_the_quick_run_skips_rules_and_forecast(spark, medium_data, tmp_path):
             "has_forecast": False,
         }
     ]
-    written = sorted(path.name for path in (tmp_path / "out").glob("[a-z]*"))
+    written = published(spark, settings.output_dir)
     assert len(written) == 10 and "product_relationships.csv" not in written
-    assert json.loads((tmp_path / "out" / MANIFEST).read_text())["outputs"] == written
+    assert all((folder / "_SUCCESS").exists() for folder in written.values())
     with pytest.raises(FileNotFoundError):
-        load(spark, settings.output_dir, analytics.RULES_OUTPUT, "csv", "id long")
+        read_current(spark, settings.output_dir, analytics.RULES_OUTPUT, "csv")
 
 
 def test_jobs_without_sql_cope_with_empty_tables(spark, tmp_path):
@@ -147,7 +150,12 @@ def test_jobs_without_sql_cope_with_empty_tables(spark, tmp_path):
 
     sizes = run_all({name: partial(size, name) for name in JOBS_WITHOUT_SQL})
     reports = {name: found.result() for name, found in sizes.items() if found.result()}
-    assert reports == {"planning_reports_run": 4, "quick_analytics_run": 1, "read_profile": 1}
+    assert reports == {
+        "analytics_run_history": 14,
+        "planning_reports_run": 4,
+        "quick_analytics_run": 1,
+        "read_profile": 1,
+    }
 
 
 def test_settings_change_by_name_and_reject_nonsense():
@@ -172,7 +180,7 @@ def test_the_command_line_loads_and_analyses_csv_files(spark, tmp_path):
     options = [str(export), "--output", str(out), "--settings", str(changes)]
 
     cli.main(["load", *options])
-    [set_aside] = spark.read.parquet(str(out / "malformed_lines.parquet")).collect()
+    [set_aside] = read_current(spark, str(out), "malformed_lines", "parquet").collect()
     assert (set_aside.line_no, set_aside.raw_line) == (4, "Page 1 of 1")
 
     cli.main(["run", *options, "--skip-baskets", "--skip-forecast"])
@@ -180,8 +188,8 @@ def test_the_command_line_loads_and_analyses_csv_files(spark, tmp_path):
     assert (profile.summary.total_revenue, profile.rules, profile.forecast_model) == (3.0, [], None)
 
 
-def test_a_record_whose_revenue_cannot_be_stored_is_rejected_and_counted(spark, tmp_path):
+def test_a_record_with_the_largest_quantity_is_loaded_and_counted(spark, tmp_path):
     texts = [f"{n},A,MUG,{units},2023-01-10,25,7,V" for n, units in enumerate([2**63 - 1, 10**9])]
     exports = [("a.csv", number, text) for number, text in enumerate(texts, 1)]
     found = load_and_clean_exports(spark, data_folder(tmp_path, invoice_exports=exports))
-    assert found.collect() == [("a.csv", 2, 0, 0, 1, 1, 25e9)]
+    assert found.collect() == [("a.csv", 2, 0, 0, 0, 2, float(25 * (2**63 - 1 + 10**9)))]

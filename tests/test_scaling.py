@@ -5,17 +5,20 @@ from functools import partial
 
 import pytest
 
-from tests.support import assert_same_rows, records, run_all, sql_records
+from tests.support import assert_same_rows, published, records, run_all, sql_records
+from tillsight.operators import ranking
 from tillsight.operators.baskets.itemsets import count_needed, frequent_items
 from tillsight.operators.baskets.packing import pack_baskets
 from tillsight.plans.catalog import jobs
 from tillsight.settings import Settings
+from tillsight.sources.storage import materialize
 
 
 def executed_plan(result):
     result.collect()
     text = result._jdf.queryExecution().executedPlan().toString()
-    return text.split("\n+- == Initial Plan ==")[0]
+    # A subquery lists an initial plan of its own, in lines that are indented further.
+    return re.sub(r"(?m)^([ :]*)\+- == Initial Plan ==\n(\1   .*\n)*", "", text)
 
 
 def shuffles_of_whole_lines(plan):
@@ -35,9 +38,26 @@ def test_repeats_are_removed_once_and_only_where_they_matter(spark, small_data,
     assert shuffles_of_whole_lines(executed_plan(jobs()[name](spark, small_data))) == shuffles
 
 
+@pytest.mark.parametrize(
+    "name", ["business_summary", "product_performance", "product_intelligence"]
+)
+def test_distinct_counts_neither_copy_lines_nor_shuffle_them_again(
+    spark, small_data, monkeypatch, name
+):
+    def watched(table):
+        plans.append(executed_plan(table))
+        return materialize(table)
+
+    plans = []
+    monkeypatch.setattr(ranking, "materialize", watched)
+    plans.append(executed_plan(jobs()[name](spark, small_data)))
+    assert not any("Expand" in plan for plan in plans)
+    assert sum(map(shuffles_of_whole_lines, plans)) == 1
+
+
 def test_a_saved_clean_table_spares_the_cleaning(spark, small_data, tmp_path):
     jobs()["write_clean"](spark, small_data, Settings(output_dir=str(tmp_path)))
-    settings = Settings(clean_table=str(tmp_path / "clean_transactions.parquet"))
+    settings = Settings(clean_table=str(published(spark, tmp_path)["clean_transactions.parquet"]))
     result = jobs()["yearly_sales"](spark, "no raw lines here", settings)
     assert shuffles_of_whole_lines(executed_plan(result)) == 0
     assert_same_rows(result, sql_records(small_data, "yearly_sales"))

@@ -1,4 +1,4 @@
-"""The command line: run all the analytics, or any single job."""
+"""The command line: run all the analytics or any single job, and look after published runs."""
 
 from __future__ import annotations
 
@@ -11,10 +11,12 @@ from pathlib import Path
 from tillsight.plans.catalog import jobs
 from tillsight.plans.loading.ingest import load_exports
 from tillsight.plans.runs.analytics import describe_outputs, run_analytics
+from tillsight.plans.runs.history import run_history
 from tillsight.session import build_session
 from tillsight.settings import Settings
 from tillsight.sources.exports import read_export_files, read_invoice_csv
 from tillsight.sources.files import save
+from tillsight.sources.runs import RunStore
 from tillsight.sources.storage import materialize
 from tillsight.sources.tables import read_as
 
@@ -52,6 +54,12 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("data_dir", help="folder with the input tables")
     job.set_defaults(command=_job)
 
+    runs = commands.add_parser("runs", help="list the kept runs of an output folder")
+    runs.add_argument("output", help="folder that the runs were published to")
+    runs.add_argument("--changes", action="store_true", help="compare each with the one before")
+    runs.add_argument("--expire", type=int, metavar="NUMBER", help="give up a superseded run")
+    runs.set_defaults(command=_runs)
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
     return parser
 
@@ -90,6 +98,20 @@ def _job(options: argparse.Namespace) -> None:
     save(result, f"{options.output}/results", options.name, "parquet").show(_SHOWN_ROWS)
 
 
+def _runs(options: argparse.Namespace) -> None:
+    store = RunStore(build_session(), options.output)
+    if options.expire is not None:
+        store.expire(options.expire)
+    for run in store.runs():
+        print(f"run {run.number}: {run.status}, published at {run.published_at}")
+        for entry in run.entries.values():
+            print(f"  {store.folder}/{entry['folder']}")
+    for folder in store.unused_folders():
+        print(f"in no kept run: {folder}")
+    if options.changes:
+        run_history(store).orderBy("run", "output", ascending=[0, 1]).show(_SHOWN_ROWS, False)
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, job in sorted(jobs().items()):
         print(f"{name}: {inspect.getdoc(job)}")

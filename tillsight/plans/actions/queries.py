@@ -21,14 +21,14 @@ from tillsight.plans.inputs import (
     findings,
     output_folder,
     publish,
-    raw_lines,
+    raw_lines_with_feed,
 )
 from tillsight.session import run_together
 from tillsight.settings import Settings
-from tillsight.sources.files import publishing, save
 from tillsight.sources.profile_schema import FEED_OUTPUT
-from tillsight.sources.schemas import PRODUCT, RAW_LINE
-from tillsight.sources.storage import current_copy, is_complete, materialize
+from tillsight.sources.runs import is_published, publish_table, publishing
+from tillsight.sources.schemas import PRODUCT
+from tillsight.sources.storage import materialize
 from tillsight.sources.tables import read_table
 
 _CHANGES_OUTPUT = "recommendation_changes"
@@ -118,13 +118,12 @@ def refresh_recommendations(
     def of_history() -> DataFrame:
         feed = as_doubles(findings(spark, data_dir, settings).recommendations)
         # A list that is already current stays so until the whole new one is ready.
-        if not is_complete(spark, current_copy(spark, folder, f"{FEED_OUTPUT}.json")):
-            save(feed, folder, FEED_OUTPUT, "json")
+        if not is_published(spark, folder, FEED_OUTPUT, "json"):
+            publish_table(feed, folder, FEED_OUTPUT, "json")
         return feed
 
     def with_new_sales() -> DataFrame:
-        delivered = read_table(spark, data_dir, "invoice_feed").select(*RAW_LINE)
-        valid = valid_lines(raw_lines(spark, data_dir).union(delivered), settings.cleaning)
+        valid = valid_lines(raw_lines_with_feed(spark, data_dir), settings.cleaning)
         lines = as_facts(materialize(drop_duplicate_lines(valid)))
         return as_doubles(Findings(lines, counts, settings).recommendations)
 

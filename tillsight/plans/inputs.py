@@ -9,8 +9,8 @@ from tillsight.operators import cleaning, inventory
 from tillsight.operators.baskets import rules
 from tillsight.operators.findings import Findings
 from tillsight.settings import Settings
-from tillsight.sources.files import save
-from tillsight.sources.schemas import CLEAN_LINE, require_columns
+from tillsight.sources.runs import RunStore, publish_table
+from tillsight.sources.schemas import CLEAN_LINE, CLEAN_OUTPUT, RAW_LINE, require_columns
 from tillsight.sources.storage import materialize, new_folder
 from tillsight.sources.tables import read_table
 
@@ -22,6 +22,12 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "invoice_lines")
 
 
+def raw_lines_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales history together with the lines that the tills have sent since."""
+    delivered = read_table(spark, data_dir, "invoice_feed").select(*RAW_LINE)
+    return raw_lines(spark, data_dir).union(delivered)
+
+
 def valid_lines(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The history's faultless lines, for jobs whose result repeats cannot change."""
     if settings.clean_table:
@@ -32,7 +38,9 @@ def valid_lines(spark: SparkSession, data_dir: str, settings: Settings) -> DataF
 def clean_lines(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The clean history, for jobs that need it in one plan."""
     if settings.clean_table:
-        return require_columns(spark.read.parquet(settings.clean_table), CLEAN_LINE)
+        run = RunStore(spark, settings.clean_table).current()
+        folder = run.folder(CLEAN_OUTPUT, "parquet") if run else settings.clean_table
+        return require_columns(spark.read.parquet(folder), CLEAN_LINE)
     return cleaning.clean_transactions(raw_lines(spark, data_dir), settings.cleaning)
 
 
@@ -69,5 +77,6 @@ def output_folder(spark: SparkSession, settings: Settings) -> str:
 
 
 def publish(table: DataFrame, name: str, file_format: str, settings: Settings) -> DataFrame:
-    """Save a job's result in place of the last one, and return the saved copy."""
-    return save(as_doubles(table), output_folder(table.sparkSession, settings), name, file_format)
+    """Publish a job's result in place of the last one, and return the saved copy."""
+    folder = output_folder(table.sparkSession, settings)
+    return publish_table(as_doubles(table), folder, name, file_format)

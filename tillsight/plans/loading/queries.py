@@ -13,7 +13,8 @@ from tillsight.plans.inputs import DEFAULTS, clean_lines, output_folder, publish
 from tillsight.plans.loading.ingest import load_exports, stage_clean
 from tillsight.settings import Settings
 from tillsight.sources.exports import parse_records
-from tillsight.sources.files import publishing, save
+from tillsight.sources.files import save
+from tillsight.sources.runs import publishing
 from tillsight.sources.tables import read_table
 
 

@@ -19,7 +19,7 @@ from tillsight.operators.segments import by_spend
 from tillsight.plans.inputs import DEFAULTS, findings, output_folder, stored_lines
 from tillsight.session import run_together
 from tillsight.settings import Settings
-from tillsight.sources.files import publishing
+from tillsight.sources.runs import publishing
 from tillsight.sources.storage import materialize
 from tillsight.sources.tables import read_table
 

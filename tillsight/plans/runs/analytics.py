@@ -18,11 +18,12 @@ from tillsight.operators.quality import quality_report
 from tillsight.operators.reports import stack
 from tillsight.operators.seasonality import daily_season_features
 from tillsight.operators.segments import by_spend
-from tillsight.plans.loading.ingest import CLEAN_OUTPUT, stage_clean_parquet
+from tillsight.plans.loading.ingest import stage_clean_parquet
 from tillsight.session import run_together
 from tillsight.settings import Settings
-from tillsight.sources.files import Outputs, Publication, publishing
 from tillsight.sources.profile_schema import FEED_OUTPUT, PROFILE_OUTPUT
+from tillsight.sources.runs import Outputs, Publication, publishing
+from tillsight.sources.schemas import CLEAN_OUTPUT
 
 RULES_OUTPUT = "product_relationships"
 
@@ -40,14 +41,14 @@ def run_analytics(
     mine_baskets: bool = True,
     forecast: bool = True,
 ) -> Outputs:
-    """Write every output to ``<output_dir>/<name>.<format>``, and return the saved copies.
+    """Publish every output as the next run of a folder, and return the saved copies.
 
-    The lines are cleaned once, and all analyses read that Parquet copy side by side. The earlier
-    outputs stay in place until all new ones are complete, so a stopped run is simply started again.
-    With ``mine_baskets`` off no rules are written, and those of an earlier run are set aside.
+    The lines are cleaned once, and all analyses read that Parquet copy side by side. The last run
+    stays current until all new outputs are complete, so a stopped run is simply started again.
+    With ``mine_baskets`` off the run has no rules, not even those of an earlier one.
     """
     clean = clean_transactions(raw, settings.cleaning)
-    with publishing(raw.sparkSession, output_dir, manifest=True) as publication:
+    with publishing(raw.sparkSession, output_dir) as publication:
         lines = stage_clean_parquet(clean, publication)
         findings = Findings(lines, stock_counts, settings, mine_baskets, forecast)
         run_together(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.exact import money_sum
 from tillsight.operators.profile import profile_entries
 from tillsight.operators.reports import side_by_side
-from tillsight.plans.inputs import DEFAULTS, findings, output_folder, raw_lines
+from tillsight.plans.inputs import DEFAULTS, findings, output_folder, raw_lines, raw_lines_with_feed
 from tillsight.plans.runs.analytics import (
     describe_outputs,
     run_analytics,
@@ -16,16 +16,17 @@ from tillsight.plans.runs.analytics import (
     stage_documents,
     stage_tables,
 )
+from tillsight.plans.runs.history import run_history
 from tillsight.settings import Settings
 from tillsight.sources.exports import parse_records, well_formed_lines
-from tillsight.sources.files import publishing
 from tillsight.sources.profile_schema import (
     FEED_OUTPUT,
     PROFILE_OUTPUT,
     load_profile,
     load_recommendations,
 )
-from tillsight.sources.storage import materialize
+from tillsight.sources.runs import RunStore, publishing
+from tillsight.sources.storage import materialize, own_subfolder
 from tillsight.sources.tables import read_table
 
 
@@ -71,6 +72,17 @@ def full_analytics_run(
     return describe_outputs(outputs)
 
 
+def analytics_run_history(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """In a new folder, publish a run without and one with the till feed, and compare them."""
+    counts = read_table(spark, data_dir, "stock_counts")
+    folder = own_subfolder(f"{output_folder(spark, settings)}/run_history")
+    for raw in (raw_lines(spark, data_dir), raw_lines_with_feed(spark, data_dir)):
+        run_analytics(raw, folder, counts, settings)
+    return run_history(RunStore(spark, folder))
+
+
 def quick_analytics_run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

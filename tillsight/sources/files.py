@@ -1,16 +1,13 @@
 """Saving results as CSV, JSON or Parquet so that they read back unchanged.
 
-Outputs are written to a staging folder and replace the earlier ones only when all are complete, so
-a failed job changes nothing and a job may read what it replaces. Reads take a declared schema.
+Reads take a declared schema. Outputs that belong together are published as runs; :func:`save` is
+for a single table that other tools expect at a fixed path.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from datetime import datetime, timezone
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +15,6 @@ from pyspark.sql import types as T
 
 from tillsight.sources import storage
 
-MANIFEST = "_manifest.json"
-
 # Standard CSV: quotes are doubled, backslashes are ordinary and outer spaces belong to the value.
 _CSV_DIALECT = {
     "header": True,
@@ -82,82 +77,30 @@ def read_parquet(spark: SparkSession, folder: str, schema: T.StructType | str) -
     return spark.read.schema(fields).parquet(folder).select(*fields.names)
 
 
-_FORMATS = {
+FORMATS = {
     "csv": (write_csv, read_csv),
     "json": (write_json, read_json),
     "parquet": (write_parquet, read_parquet),
 }
 
 
-# The saved copy of each output, by its name and format.
-Outputs = dict[tuple[str, str], DataFrame]
-
-
-class Publication:
-    """Outputs that are staged together; see :func:`publishing`. Threads may share one."""
-
-    def __init__(self, spark: SparkSession, output_dir: str, staging: str) -> None:
-        self._spark, self._output_dir, self._staging = spark, output_dir, staging
-        self._schemas: dict[tuple[str, str], T.StructType] = {}
-        self._stale: list[str] = []
-
-    def stage(self, table: DataFrame, name: str, file_format: str, **options) -> DataFrame:
-        """Write an output. The returned copy can be read until the outputs are published."""
-        write, _ = _FORMATS[file_format]
-        write(table, f"{self._staging}/{name}.{file_format}", **options)
-        self._schemas[name, file_format] = table.schema
-        return load(self._spark, self._staging, name, file_format, table.schema)
-
-    def withdraw(self, name: str, file_format: str) -> None:
-        """Have an earlier output set aside, which would otherwise look as if it were current."""
-        self._stale.append(f"{name}.{file_format}")
-
-    def outputs(self) -> Outputs:
-        """The published copies."""
-        return {
-            output: load(self._spark, self._output_dir, *output, schema)
-            for output, schema in self._schemas.items()
-        }
-
-    def _publish(self, manifest: bool) -> None:
-        entries = sorted(map(".".join, self._schemas))
-        if manifest:
-            now = datetime.now(timezone.utc).isoformat(timespec="seconds")
-            listing = json.dumps({"published_at": now, "outputs": entries}, indent=2)
-            storage.write_text(self._spark, f"{self._staging}/{MANIFEST}", listing)
-            entries.append(MANIFEST)
-        for entry in self._stale:
-            storage.retire(self._spark, self._output_dir, entry)
-        for entry in entries:
-            storage.put_in_place(self._spark, self._staging, self._output_dir, entry)
-
-
-@contextmanager
-def publishing(
-    spark: SparkSession, output_dir: str, manifest: bool = False
-) -> Iterator[Publication]:
-    """Move all that the block stages to ``<output_dir>/<name>.<format>``, unless it fails.
-
-    Replaced copies are kept below ``_replaced``. A manifest names the outputs, and is written last.
+def save(table: DataFrame, output_dir: str, name: str, file_format: str) -> DataFrame:
+    """Save a table as ``<output_dir>/<name>.<file_format>`` and return the saved copy.
+
+    It is moved there only when it is complete. An earlier copy is kept below ``_replaced``.
     """
+    spark, (write, _) = table.sparkSession, FORMATS[file_format]
     with storage.staging_folder(spark, output_dir) as staging:
-        publication = Publication(spark, output_dir, staging)
-        yield publication
-        publication._publish(manifest)
-
-
-def save(table: DataFrame, output_dir: str, name: str, file_format: str) -> DataFrame:
-    """Publish a single table as ``<output_dir>/<name>.<file_format>`` and return the saved copy."""
-    with publishing(table.sparkSession, output_dir) as publication:
-        publication.stage(table, name, file_format)
-    return publication.outputs()[name, file_format]
+        write(table, f"{staging}/{name}.{file_format}")
+        storage.put_in_place(spark, staging, output_dir, f"{name}.{file_format}")
+    return load(spark, output_dir, name, file_format, table.schema)
 
 
 def load(
     spark: SparkSession, output_dir: str, name: str, file_format: str, schema: T.StructType | str
 ) -> DataFrame:
     """Read a table that :func:`save` wrote."""
-    _, read = _FORMATS[file_format]
+    _, read = FORMATS[file_format]
     return read(spark, storage.current_copy(spark, output_dir, f"{name}.{file_format}"), schema)
 
 

@@ -25,7 +25,8 @@ REPLACED = "_replaced"
 _RETIRED = "-retired"
 
 _first_use = Lock()
-_published_folders: set[str] = set()
+_claiming = Lock()
+_own_folders: set[str] = set()
 _intermediate_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -107,7 +108,7 @@ def put_in_place(spark: SparkSession, staging: str, parent: str, name: str) -> N
     """Move a staged entry into a folder. One of that name is set aside, below ``_replaced``."""
     _set_aside(spark, parent, name)
     move(spark, f"{staging}/{name}", f"{parent}/{name}")
-    _published_folders.add(f"{parent}/{name}")
+    _own_folders.add(f"{parent}/{name}")
 
 
 def retire(spark: SparkSession, parent: str, name: str) -> None:
@@ -115,10 +116,18 @@ def retire(spark: SparkSession, parent: str, name: str) -> None:
     _set_aside(spark, parent, name, _RETIRED)
 
 
+def own_subfolder(parent: str) -> str:
+    """The path of a new folder, named by the time, which this process may :func:`discard`."""
+    folder = f"{parent}/{_timestamp()}-{uuid.uuid4().hex[:12]}"
+    _own_folders.add(folder)
+    return folder
+
+
 def discard(spark: SparkSession, folder: str) -> None:
-    """Delete a folder if this process put it in place. Any other is left alone."""
-    if folder in _published_folders:
-        _published_folders.remove(folder)
+    """Delete a folder if this process made it or the one that holds it. Any other is left alone."""
+    parent, _, name = folder.rpartition("/")
+    if folder in _own_folders or (parent in _own_folders and name.strip(".")):
+        _own_folders.discard(folder)
         file_system, path = _locate(spark, folder)
         file_system.delete(path, True)
 
@@ -153,6 +162,34 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
 
 
+def write_once(spark: SparkSession, location: str, text: str) -> bool:
+    """Make a small file appear whole, unless it exists; returns whether this call made it.
+
+    Of several processes only one succeeds on stores whose rename refuses to overwrite.
+    """
+    file_system, path = _locate(spark, location)
+    with _claiming:
+        if file_system.exists(path):
+            return False
+        with staging_folder(spark, location.rpartition("/")[0]) as staging:
+            write_text(spark, f"{staging}/file", text)
+            if file_system.rename(_locate(spark, f"{staging}/file")[1], path):
+                return True
+    if not file_system.exists(path):
+        raise OSError(f"could not write {location}")
+    return False
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """Read a small file."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.open(path)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
 def count_data_files(spark: SparkSession, folder_pattern: str) -> int:
     """How many files Spark has written to the folders that match a pattern."""
     file_system, pattern = _locate(spark, f"{folder_pattern}/part-*")
@@ -180,13 +217,16 @@ def _temporary_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tillsight-", ignore_cleanup_errors=True)
 
 
+def _timestamp() -> str:
+    return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+
+
 def _set_aside(spark: SparkSession, parent: str, name: str, suffix: str = "") -> None:
     if exists(spark, f"{parent}/{name}"):
-        now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        move(spark, f"{parent}/{name}", f"{parent}/{REPLACED}/{name}/{now}{suffix}")
-        _published_folders.discard(f"{parent}/{name}")
+        move(spark, f"{parent}/{name}", f"{parent}/{REPLACED}/{name}/{_timestamp()}{suffix}")
+        _own_folders.discard(f"{parent}/{name}")
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
