@@ -47,10 +47,10 @@ def deliver(spark, tmp_path):
     landing, folder = tmp_path / "landing", tmp_path / "job"
     landing.mkdir()
 
-    def run(job, rows, *inputs, table="invoice_feed"):
+    def run(job, rows, *inputs, table="invoice_feed", crashed=True):
         number = len(list(landing.iterdir()))
         pq.write_table(arrow_table(table, rows), landing / f"{number}.parquet")
-        for name in (f"{number - 1}", f".{number - 1}.crc"):
+        for name in (f"{number - 1}", f".{number - 1}.crc") if crashed else ():
             (folder / "progress" / "commits" / name).unlink(missing_ok=True)
         stream = read_deliveries(spark, str(landing), table)
         return records(job(stream, *inputs, str(folder)).catch_up())
@@ -112,6 +112,37 @@ def test_an_older_count_that_arrives_later_changes_nothing(spark, deliver):
     assert risks == {"A": ("HIGH", "LOW"), "B": ("LOW", "HIGH")}
 
 
+def test_other_rules_are_matched_with_the_whole_saved_baskets(spark, deliver):
+    def rule(antecedent, consequent):
+        columns = ["antecedents", "consequents", "confidence", "lift", "transaction_count"]
+        return spark.createDataFrame([([antecedent], [consequent], 0.5, 2.0, 20)], columns)
+
+    offers = deliver(jobs.basket_offers, FIRST + SECOND, rule("B", "X"))
+    assert keyed(offers, "invoice", "stock_code") == {"0": "X", "1": "X"}
+    offers = deliver(jobs.basket_offers, [], rule("A", "Y"), crashed=False)
+    assert keyed(offers, "invoice", "stock_code") == {"1": "Y", "2": "Y"}
+
+
+def test_saved_counts_are_assessed_anew_only_if_the_demand_has_changed(spark, deliver, tmp_path):
+    def risks(counts, **units):
+        demand = daily_demand(clean(spark, [line("1", *sale) for sale in units.items()]))
+        found = deliver(jobs.stock_risk, counts, demand, table="stock_counts", crashed=False)
+        return keyed(found, "stock_code", "stockout_risk")
+
+    counts = [(n, code, SENT, 50) for n, code in enumerate("ABC")]
+    assert risks(counts, A=1, C=1) == risks([], A=1, C=1) == {"A": "LOW", "C": "LOW"}
+    assert not (tmp_path / "job" / "table" / "version=32").exists()
+    assert risks([], A=10, B=10) == {"A": "HIGH", "B": "HIGH"}
+
+
+def test_daily_sales_keep_no_state_and_skip_the_lines_of_other_dates(deliver, tmp_path):
+    deliver(jobs.daily_sales, SECOND[3:])
+    [file] = (tmp_path / "job" / "lines").rglob("part-*.parquet")
+    file.write_text("made unreadable for the test")
+    assert len(deliver(jobs.daily_sales, FIRST, crashed=False)) == 3
+    assert not (tmp_path / "job" / "progress" / "state").exists()
+
+
 def test_a_replay_delivers_the_table_once_in_several_batches(spark, small_data, tmp_path):
     def replay():
         feed = replay_table(spark, small_data, "invoice_feed", str(tmp_path))
@@ -135,18 +166,17 @@ def test_lines_that_differ_in_a_microsecond_or_a_null_are_not_repeats(deliver):
 def reruns(spark, tmp_path_factory):
     """Every stream job run on part of its table, then again once the table has grown.
 
-    One file stays as it is, one is rewritten with more rows, and one is new.
+    One file stays as it is, one is rewritten with more rows, and one is new. The history grows too.
     """
     tables, data = awkward.tables(), tmp_path_factory.mktemp("growing")
     settings = Settings(output_dir=str(tmp_path_factory.mktemp("live")))
-    history = arrow_table("invoice_lines", tables["invoice_lines"])
-    pq.write_table(history, data / "invoice_lines.parquet")
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2")
     for setting, value in sinks.STATE_DEFAULTS.items():
         session.conf.set(setting, value)
 
-    def run_with(**parts):
+    def run_with(history, **parts):
+        pq.write_table(arrow_table("invoice_lines", history), data / "invoice_lines.parquet")
         for name in ("invoice_feed", "stock_counts"):
             (data / f"{name}.parquet").mkdir(exist_ok=True)
             for part, quarters in parts.items():
@@ -158,7 +188,9 @@ def reruns(spark, tmp_path_factory):
 
         return run_all({name: partial(run, job) for name, job in STREAMS.items()})
 
-    return run_with(kept=[0], rewritten=[1]), run_with(rewritten=[1, 2], new=[3])
+    whole = tables["invoice_lines"]
+    early = [row for row in whole[: len(whole) // 2] if row[1] != "K3"]
+    return run_with(early, kept=[0], rewritten=[1]), run_with(whole, rewritten=[1, 2], new=[3])
 
 
 @pytest.mark.parametrize("name", STREAMS)

@@ -12,6 +12,9 @@ from tillsight.settings import Settings
 from tillsight.streaming import jobs
 from tillsight.streaming.deliveries import replay_table
 
+# The saved live table holds any revenue exactly. In this listing, one of 1e20 or more is null.
+REPORTED_REVENUE = "decimal(24,4)"
+
 
 def stream_clean_transactions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -19,7 +22,8 @@ def stream_clean_transactions(
     """Clean the till feed as it arrives, appending each line exactly once."""
     folder = f"{output_folder(spark, settings)}/live_clean_transactions"
     feed = replay_table(spark, data_dir, "invoice_feed", folder)
-    return jobs.clean_transactions(feed, folder, settings).catch_up()
+    lines = jobs.clean_transactions(feed, folder, settings).catch_up()
+    return lines.withColumn("revenue", lines.revenue.try_cast(REPORTED_REVENUE))
 
 
 def stream_quality_report(

@@ -10,12 +10,17 @@ from pyspark.sql import functions as F
 from tillsight.sources.files import write_parquet
 from tillsight.sources.storage import (
     discard,
+    exists,
     is_complete,
     list_folder,
     put_in_place,
+    read_text,
     staging_folder,
+    write_text,
 )
 
+_BASIS = "_basis"
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -36,19 +41,26 @@ class KeyedTable:
         """Whether any version has been saved completely."""
         return bool(self._live_versions())
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+    def basis(self) -> str | None:
+        """What the newest version says that its rows were derived from, if it does."""
+        for version in self._live_versions()[:1]:
+            if exists(self.spark, note := f"{self._version_folder(version)}/{_BASIS}"):
+                return read_text(self.spark, note)
+        return None
+
+    def upsert(self, rows: DataFrame, version: int | None = None, basis: str | None = None) -> None:
         """Save rows, one per key, as the next version or as the given one again."""
         if version is None:
             version = max(self._live_versions(), default=-1) + 1
         if version % self.snapshot_every == 0 and (earlier := self._live_versions(before=version)):
             numbered = rows.withColumn("version", F.lit(version))
             rows = self._newest(numbered.unionByName(self._read_versions(earlier)))
-        with staging_folder(self.spark, self.folder) as staging:
-            write_parquet(rows, f"{staging}/version={version}")
-            put_in_place(self.spark, staging, self.folder, f"version={version}")
-        if version % self.snapshot_every == 0:
-            for folder in self.expired_folders():
-                discard(self.spark, folder)
+        self._write(rows, version, basis)
+
+    def replace(self, rows: DataFrame, basis: str | None = None) -> None:
+        """Make these the only rows, by saving them as the next snapshot."""
+        snapshots = max(self._live_versions(), default=-1) // self.snapshot_every + 1
+        self._write(rows, snapshots * self.snapshot_every, basis)
 
     def expired_folders(self) -> list[str]:
         """The versions that neither a reader nor a repeated upsert needs any more."""
@@ -62,6 +74,16 @@ class KeyedTable:
             raise FileNotFoundError(f"nothing has been saved completely at {self.folder}")
         return self._newest(self._read_versions(versions))
 
+    def _write(self, rows: DataFrame, version: int, basis: str | None) -> None:
+        with staging_folder(self.spark, self.folder) as staging:
+            write_parquet(rows, f"{staging}/version={version}")
+            if basis is not None:
+                write_text(self.spark, f"{staging}/version={version}/{_BASIS}", basis)
+            put_in_place(self.spark, staging, self.folder, f"version={version}")
+        if version % self.snapshot_every == 0:
+            for folder in self.expired_folders():
+                discard(self.spark, folder)
+
     def _read_versions(self, versions: list[int]) -> DataFrame:
         folders = map(self._version_folder, versions)
         return self.spark.read.option("basePath", self.folder).parquet(*folders)

@@ -17,15 +17,27 @@ from tillsight.operators.inventory import latest_counts, with_risk
 from tillsight.operators.quality import warning_signs
 from tillsight.operators.segments import with_recency
 from tillsight.settings import Settings
+from tillsight.sources.ledger import Ledger
 from tillsight.sources.schemas import PRODUCT, RAW_LINE
-from tillsight.sources.storage import materialize
+from tillsight.sources.storage import materialize, release
 from tillsight.streaming.repeats import first_arrivals
-from tillsight.streaming.sinks import LiveTable, appending, upserting
+from tillsight.streaming.sinks import (
+    DerivedTable,
+    LiveTable,
+    appending,
+    each_batch,
+    saved_table,
+    upserting,
+)
 
 DEFAULTS = Settings()
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
+_DAYS_PER_FOLDER = 92
+_INVOICE_SLOTS = 4096
+_INVOICE_SLOTS_PER_FOLDER = 512
+
 
 def clean_transactions(feed: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveTable:
     """Clean lines as they arrive, by the rules of the batch job, and append each one once."""
@@ -52,14 +64,27 @@ def quality_report(feed: DataFrame, folder: str, settings: Settings = DEFAULTS)
 
 
 def daily_sales(feed: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveTable:
-    """Keep revenue, units and the exact number of orders of every date of sale."""
-    lines = cleaning.valid_lines(feed, settings.cleaning)
-    days = _lines_and_orders(lines.withColumn("date", F.to_date("invoice_ts")), "date").agg(
+    """Keep revenue, units and the exact number of orders of every date of sale.
+
+    The stream keeps no state. Distinct lines are saved by date, a batch is compared with the saved
+    lines of its own dates only, and the dates that gain a line are added up again.
+    """
+    spark, date = feed.sparkSession, F.to_date("invoice_ts")
+    lines = Ledger(spark, f"{folder}/lines", RAW_LINE, F.unix_date(date), _DAYS_PER_FOLDER)
+    table = saved_table(spark, folder, ("date",))
+    measures = (
         _revenue().alias("revenue"),
         F.sum("quantity").alias("total_units"),
-        _orders().alias("orders"),
+        F.count_distinct("invoice").alias("orders"),
+        _last_batch(),
     )
-    return upserting(days, folder, ("date",))
+
+    def save(arrived: DataFrame, batch: int) -> None:
+        days = lines.read(batch, lines.add_new(arrived, batch)).groupBy(date.alias("date"))
+        table.upsert(_changed_by(days.agg(*measures), batch), batch)
+
+    valid = cleaning.valid_lines(feed, settings.cleaning)
+    return LiveTable(spark, each_batch(valid, folder, save), table.read)
 
 
 def rfm_values(feed: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveTable:
@@ -86,31 +111,51 @@ def basket_offers(
 ) -> LiveTable:
     """Keep the offers that stored rules suggest for each invoice's basket so far.
 
-    An invoice's offers are saved as one list, so an offer vanishes once its product is added.
+    An invoice's offers are saved as one list, so an offer vanishes once its product is added. Whole
+    baskets are saved too, so a job that is started with other rules matches all of them anew.
     """
-    dependable = offer_rules(rules)
-    baskets = holdings(cleaning.valid_lines(feed, settings.cleaning), "invoice", dependable)
-
-    def with_offers(changed: DataFrame) -> DataFrame:
-        offers = match_offers(changed, "invoice", dependable).groupBy("invoice").agg(
+    spark, dependable = feed.sparkSession, offer_rules(rules)
+    # Invoices with neighbouring numbers tend to arrive together, so they share a slot.
+    slot = F.expr(f"pmod(xxhash64(left(invoice, length(invoice) - 3)), {_INVOICE_SLOTS})")
+    columns = {"invoice": "string", "stock_code": "string"}
+    baskets = Ledger(spark, f"{folder}/baskets", columns, slot, _INVOICE_SLOTS_PER_FOLDER)
+
+    def with_offers(held: DataFrame) -> DataFrame:
+        offers = match_offers(held, "invoice", dependable).groupBy("invoice").agg(
             F.collect_list(F.struct("stock_code", "confidence", "n_rules")).alias("offers")
         )
-        return changed.select("invoice").join(offers, "invoice", "left")
+        return held.select("invoice").join(offers, "invoice", "left")
 
-    return upserting(
-        baskets,
-        folder,
-        ("invoice",),
-        before_saving=with_offers,
-        after_reading=lambda saved: saved.select("invoice", F.inline("offers")),
-    )
+    table = DerivedTable(saved_table(spark, folder, ("invoice",)), dependable, with_offers)
+
+    def save(arrived: DataFrame, batch: int) -> None:
+        entries = baskets.read(batch, baskets.add_new(arrived, batch))
+        held = holdings(entries, "invoice", dependable, _last_batch())
+        changed = materialize(_changed_by(held, batch))
+        table.update(changed)
+        release(changed)
+
+    def refresh() -> None:
+        if (last := baskets.last_batch()) >= 0:
+            table.refresh(lambda: materialize(holdings(baskets.read(last), "invoice", dependable)))
+
+    def read() -> DataFrame:
+        return table.read().select("invoice", F.inline("offers"))
+
+    valid = cleaning.valid_lines(feed, settings.cleaning)
+    return LiveTable(spark, each_batch(valid, folder, save), read, refresh)
 
 
 def stock_risk(
     counts: DataFrame, demand: DataFrame, folder: str, settings: Settings = DEFAULTS
 ) -> LiveTable:
-    """Keep the risk of every counted product from its newest count and its fixed daily demand."""
-    products = materialize(demand.select(*PRODUCT, "avg_daily_units"))
+    """Keep the risk of every counted product from its newest count and its daily demand.
+
+    The newest count of every code is saved too, sold or not. So a job that is started with another
+    demand or stock policy assesses all of them anew.
+    """
+    spark, products = counts.sparkSession, materialize(demand.select(*PRODUCT, "avg_daily_units"))
+    newest = saved_table(spark, folder, ("stock_code",), "counts")
 
     def assess(changed: DataFrame) -> DataFrame:
         counted = products.join(changed, "stock_code").select(
@@ -118,7 +163,29 @@ def stock_risk(
         )
         return with_risk(counted, F.col("on_hand_units"), settings.inventory)
 
-    return upserting(latest_counts(counts), folder, PRODUCT, before_saving=assess)
+    static = products.withColumn("policy", F.lit(repr(settings.inventory)))
+    table = DerivedTable(saved_table(spark, folder, PRODUCT), static, assess)
+
+    def save(changed: DataFrame, batch: int) -> None:
+        # The state is committed by running the batch once and in full, which a join may not do.
+        stored = materialize(changed)
+        newest.upsert(stored, batch)
+        table.update(stored)
+        release(stored)
+
+    def refresh() -> None:
+        if newest.exists():
+            table.refresh(newest.read)
+
+    return LiveTable(spark, each_batch(latest_counts(counts), folder, save), table.read, refresh)
+
+
+def _last_batch() -> Column:
+    return F.max("batch").alias("batch")
+
+
+def _changed_by(groups: DataFrame, batch: int) -> DataFrame:
+    return groups.filter(F.col("batch") == batch).drop("batch")
 
 
 def _lines_and_orders(lines: DataFrame, group: str) -> GroupedData:

@@ -11,13 +11,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillsight.session import fixed_partitions
 from tillsight.sources.keyed_table import KeyedTable
-from tillsight.sources.storage import materialize, release
 
 Step = Callable[[DataFrame], DataFrame]
+BatchStep = Callable[[DataFrame, int], None]
 
 # A line counts however late it comes, so state never expires; RocksDB keeps it off the heap.
 STATE_DEFAULTS = {
@@ -35,9 +36,11 @@ class LiveTable:
     spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    before_start: Callable[[], None] = lambda: None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the job with a Spark trigger, such as ``processingTime="1 minute"``."""
+        self.before_start()
         with _state_defaults(self.spark):
             return self.writer.trigger(**trigger).start()
 
@@ -57,30 +60,52 @@ def appending(stream: DataFrame, folder: str) -> LiveTable:
 
 
 def upserting(
-    stream: DataFrame,
-    folder: str,
-    key: tuple[str, ...],
-    before_saving: Step | None = None,
-    after_reading: Step = lambda rows: rows,
+    stream: DataFrame, folder: str, key: tuple[str, ...], after_reading: Step = lambda rows: rows
 ) -> LiveTable:
     """Upsert the groups that each batch changes. A repeated batch rewrites its own version."""
-    table = KeyedTable(stream.sparkSession, f"{folder}/table", key)
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if before_saving is None:
-            table.upsert(changed, batch_id)
-            return
-        # The state is committed by running the batch once and in full, which a join may not do.
-        stored = materialize(changed)
-        table.upsert(before_saving(stored), batch_id)
-        release(stored)
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(upsert)
-    return LiveTable(
-        table.spark,
-        writer.option("checkpointLocation", f"{folder}/progress"),
-        lambda: after_reading(table.read()),
-    )
+    table = saved_table(stream.sparkSession, folder, key)
+    writer = each_batch(stream, folder, table.upsert)
+    return LiveTable(table.spark, writer, lambda: after_reading(table.read()))
+
+
+def saved_table(
+    spark: SparkSession, folder: str, key: tuple[str, ...], name: str = "table"
+) -> KeyedTable:
+    """A keyed table in a job's folder."""
+    return KeyedTable(spark, f"{folder}/{name}", key)
+
+
+def each_batch(stream: DataFrame, folder: str, save: BatchStep) -> DataStreamWriter:
+    """Hand each batch, with its number, to a step that may safely get it a second time."""
+    writer = stream.writeStream.outputMode("update").foreachBatch(save)
+    return writer.option("checkpointLocation", f"{folder}/progress")
+
+
+class DerivedTable:
+    """Saved rows that depend on what a stream has brought, and on a static table too.
+
+    Every version is saved together with a digest of the static table. A job that starts with
+    another one, as after the history has grown, so notices that all saved keys are out of date.
+    """
+
+    def __init__(self, table: KeyedTable, static: DataFrame, derive: Step) -> None:
+        row = F.to_json(F.struct(*static.columns))
+        halves = (F.sum(F.xxhash64(F.lit(half), row).cast("decimal(38,0)")) for half in range(2))
+        self._basis = " ".join(map(str, static.agg(F.count("*"), *halves).collect()[0]))
+        self._table, self._derive = table, derive
+
+    def update(self, changed: DataFrame) -> None:
+        """Derive and upsert the rows of the keys that a batch has changed."""
+        self._table.upsert(self._derive(changed), basis=self._basis)
+
+    def refresh(self, read_all: Callable[[], DataFrame]) -> None:
+        """Derive all rows anew, unless the static table is the one that they stem from."""
+        if self._table.basis() != self._basis:
+            self._table.replace(self._derive(read_all()), self._basis)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._table.read()
 
 
 @contextmanager
