@@ -27,6 +27,11 @@ def customer_metrics(lines: DataFrame) -> DataFrame:
     customers = side_by_side(totals, *counts, by=by).select(
         *by, "total_revenue", "n_orders", "n_products", "first_purchase", "last_purchase"
     )
+    return with_order_value_and_lifespan(customers)
+
+
+def with_order_value_and_lifespan(customers: DataFrame) -> DataFrame:
+    """Add the two figures that follow from a customer's totals."""
     return customers.withColumns(
         {
             "avg_order_value": round_ratio(F.col("total_revenue"), F.col("n_orders"), 2),

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.exact import as_doubles
-from tillsight.operators import clusters, customers, incremental, segments
+from tillsight.operators import clusters, cohorts, customers, segments
+from tillsight.operators.customer_table import CustomerTable
 from tillsight.plans.inputs import (
     DEFAULTS,
     clean_lines,
@@ -30,12 +31,19 @@ def repeat_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return as_doubles(customers.repeat_rate(clean_lines(spark, data_dir, settings)))
 
 
+def cohort_retention(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How many of each month's new customers buy in the later months, and what they bring in."""
+    return as_doubles(cohorts.cohort_retention(clean_lines(spark, data_dir, settings)))
+
+
 def upsert_customer_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Save the customer table of the history, then bring it up to date from the till feed."""
     folder = f"{output_folder(spark, settings)}/customer_table"
-    table = incremental.CustomerTable(spark, folder, settings.cleaning)
+    table = CustomerTable(spark, folder, settings.cleaning, settings.customer_buckets)
     table.load_history(lambda: raw_lines(spark, data_dir))
     table.apply(read_table(spark, data_dir, "invoice_feed"))
     return as_doubles(table.read())
