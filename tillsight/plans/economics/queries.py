@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.exact import as_doubles
-from tillsight.operators import economics, whatif
+from tillsight.operators import economics, elasticity, whatif
 from tillsight.operators.products import product_totals
 from tillsight.plans.inputs import DEFAULTS, clean_lines, publish, valid_lines
 from tillsight.settings import Settings
@@ -72,3 +72,10 @@ def profit_levers(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def _products(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     totals = product_totals(clean_lines(spark, data_dir, settings))
     return economics.product_economics(totals, settings.costs)
+
+
+def price_elasticity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How each code's weekly units have moved with its price, to ground a scenario's guesses."""
+    return as_doubles(elasticity.price_elasticity(clean_lines(spark, data_dir, settings)))

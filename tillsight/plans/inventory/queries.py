@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.exact import as_doubles
-from tillsight.operators import inventory, reordering
+from tillsight.operators import inventory, reconciliation, reordering
 from tillsight.plans.inputs import DEFAULTS, clean_lines, counted_stock, publish
 from tillsight.settings import Settings
 from tillsight.sources.schemas import PRODUCT
+from tillsight.sources.tables import read_table
 
 
 def daily_demand(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -80,3 +81,11 @@ def reorder_policy_backtest(
 
 def _demand(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return inventory.daily_demand(clean_lines(spark, data_dir, settings))
+
+
+def stock_reconciliation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each shelf count less the sales after it, and what the next count leaves unexplained."""
+    counts = read_table(spark, data_dir, "stock_counts")
+    return reconciliation.reconcile_stock(clean_lines(spark, data_dir, settings), counts)

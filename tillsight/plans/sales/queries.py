@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.exact import as_doubles
-from tillsight.operators import sales, summaries
-from tillsight.plans.inputs import DEFAULTS, clean_lines, output_folder
+from tillsight.operators import cancellations, sales, summaries
+from tillsight.plans.inputs import DEFAULTS, clean_lines, output_folder, raw_lines, stored_lines
 from tillsight.settings import Settings
 from tillsight.sources.files import save
+from tillsight.sources.runs import publish_table
 
 
 def business_summary(
@@ -96,3 +97,22 @@ def approx_period_kpis(
     days = summaries.daily_summaries(clean_lines(spark, data_dir, settings))
     saved = save(days, output_folder(spark, settings), "daily_summaries", "parquet")
     return as_doubles(summaries.period_kpis(saved))
+
+
+def exact_period_kpis(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Save each day's sets of orders, customers and codes, and count every period from them."""
+    days = summaries.exact_daily_summaries(clean_lines(spark, data_dir, settings))
+    saved = publish_table(days, output_folder(spark, settings), "exact_daily_summaries", "parquet")
+    return as_doubles(summaries.exact_period_kpis(saved))
+
+
+def net_sales_after_cancellations(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Save every cancellation with the purchase that it undoes, and give each code's net sales."""
+    lines, folder = stored_lines(spark, data_dir, settings), output_folder(spark, settings)
+    traced = cancellations.trace_cancellations(raw_lines(spark, data_dir), lines, settings.cleaning)
+    saved = publish_table(traced, folder, "cancellations", "parquet")
+    return as_doubles(cancellations.net_sales(lines, saved))
