@@ -49,8 +49,20 @@ def test_a_line_goes_only_from_a_site_on_which_it_exceeds_the_share(spark):
 
 
 def test_pages_that_share_very_many_lines(spark):
-    shared = "\n".join(f"line {n}" for n in range(60_000))
-    assert stripped(spark, {"s": [f"{shared}\n{own}" for own in "abc"]}) == {"s": list("abc")}
+    shared, bodies = "\n".join(f"line {n}" for n in range(60_000)), [c * 200_000 for c in "abc"]
+    assert stripped(spark, {"s": [f"{shared}\n{own}" for own in bodies]}) == {"s": bodies}
+
+
+@pytest.mark.parametrize(("n_others", "line_words"), [(0, 50), (47, 50), (47, 5)])
+def test_near_copies_keep_their_article_at_any_share_of_a_site(spark, n_others, line_words):
+    draw = random.Random(2)
+    article = "\n".join(prose(draw, line_words) for _ in range(250 // line_words))
+    bodies = [f"{article}\nUpdated {n}" for n in range(3)]
+    bodies += [prose(draw, 40) for _ in range(n_others)]
+    footer = "\nBack to the top" if n_others else ""
+    docs = documents(spark, [body + footer for body in bodies])
+    result = strip_boilerplate(docs, F.col("source"))
+    assert keyed(result, "doc_id", "text") == dict(enumerate(bodies))
 
 
 def test_rare_footers_go_while_near_copies_and_clean_pages_keep_their_text(spark):

@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.exact import exact
 from tillsight.llm.text import lists
 from tillsight.operators.skew import hot_keys, salted_join
 from tillsight.sources.storage import materialize, release
@@ -23,14 +24,16 @@ class BoilerplateSettings:
 
     They must also be at least ``min_pages``, or a small site would lose all its lines.
 
-    Near copies repeat lines too, but consist of little else. So a line on up to ``max_copy_share``
-    of the pages goes only if ``min_pages`` of them are originals: pages whose distinct lines have
-    at least half of their characters outside such repeated lines.
+    Near copies repeat lines too, so towards that number they all count as one page, however much of
+    the site they are. A page is taken for a near copy if such repeated lines hold more than
+    ``max_repeated`` of the characters of its distinct lines, or if those of ``prose_chars`` or more
+    hold over half. Menus and footers have short lines, and articles long ones.
     """
 
     max_share: float = 0.005
     min_pages: int = 3
-    max_copy_share: float = 0.05
+    max_repeated: float = 0.8
+    prose_chars: int = 60
 
 
 def strip_boilerplate(
@@ -42,7 +45,8 @@ def strip_boilerplate(
     Blank lines always stay, as does a line at exactly the share. A line counts once per page and
     goes wherever it occurs. Equal texts on a host count as one page, so a much-copied article is
     not mistaken for boilerplate. Rows with a null host form one site. A null text is no page and
-    stays null; a text of nothing but boilerplate becomes empty.
+    stays null; a text of nothing but boilerplate becomes empty. Texts of any length are read whole,
+    and an empty table gives an empty one.
     """
     rewritten = F.col("row").withField("text", F.col("text"))
     return _strip(docs, host, settings).select(rewritten.alias("row")).select("row.*")
@@ -82,7 +86,8 @@ def _strip(docs: DataFrame, host: Column, settings: BoilerplateSettings) -> Data
     # Copies weigh on this join too, so its hot sites are found by rows, not by distinct pages.
     busy = hot_keys(pages.groupBy("site").count(), ["site"])
     joined = salted_join(pages, boilerplate, ["site"], busy, ["page", "row.doc_id"], "left")
-    stays = F.arrow_udf(_absent_from, "array<boolean>")("lines", "boilerplate")
+    on_page = F.array_intersect("boilerplate", "lines")
+    stays = F.arrow_udf(_absent_from, "array<boolean>")("lines", on_page)
     kept = F.filter(F.split("row.text", "\n"), lambda _, at: F.col("stays")[at])
     n_dropped = F.array_size(F.array_remove("stays", True))
     return joined.select("row", stays.alias("stays")).select(
@@ -117,20 +122,18 @@ def _boilerplate_by_site(
     lines = pages.select("site", "page", page_chars.alias("page_chars"), "lines").select(
         "site", "page", "page_chars", F.inline("lines")
     )
-    on_originals = (
+    prose = F.when(F.col("n_chars") >= settings.prose_chars, F.col("n_chars")).otherwise(0)
+    mostly_repeated = F.sum("n_chars") > F.col("page_chars") * exact(settings.max_repeated)
+    is_copy = mostly_repeated | (2 * F.sum(prose) > F.col("page_chars"))
+    n_pages = F.count_if(~F.col("is_copy")) + F.max("is_copy").cast("int")
+    return (
         salted_join(lines, repeated.select(*keys), keys, hot_keys(repeated, keys), by=["page"])
         .groupBy("site", "page", "page_chars")
-        .agg(F.sum("n_chars").alias("repeated_chars"), F.collect_list("line").alias("lines"))
-        .filter(2 * F.col("repeated_chars") <= F.col("page_chars"))
-        .select("site", F.explode("lines").alias("line"))
+        .agg(is_copy.alias("is_copy"), F.collect_list("line").alias("lines"))
+        .select("site", "is_copy", F.explode("lines").alias("line"))
         .groupBy(*keys)
-        .count()
-        .filter(F.col("count") >= settings.min_pages)
-    )
-    widespread = repeated.filter(F.col("share") > settings.max_copy_share)
-    return (
-        on_originals.select(*keys)
-        .union(widespread.select(*keys))
+        .agg(n_pages.alias("n_pages"))
+        .filter(F.col("n_pages") >= settings.min_pages)
         .groupBy("site")
         .agg(F.collect_set("line").alias("boilerplate"))
     )

@@ -10,12 +10,13 @@ WITH pages AS (
     FROM lines WHERE line <> ''
     WINDOW same AS (PARTITION BY source, line)
 ), weighed AS (
-    SELECT *, sum(if(repeated, -1, 1) * length(line)) OVER (PARTITION BY page) >= 0 AS original
-    FROM counted
+    SELECT *, sum(if(repeated, -1, 4) * length(line)) OVER own >= 0
+          AND sum(if(repeated AND length(line) >= 60, -1, 1) * length(line)) OVER own >= 0 AS original
+    FROM counted WINDOW own AS (PARTITION BY page)
 ), boilerplate AS (
     SELECT source AS site, list(line) AS unwanted
-    FROM (SELECT source, line FROM weighed WHERE repeated GROUP BY source, line, n_pages
-          HAVING count(*) FILTER (WHERE original) >= 3 OR 20 * count(*) > n_pages)
+    FROM (SELECT source, line FROM weighed WHERE repeated GROUP BY source, line
+          HAVING count(*) FILTER (WHERE original) + bool_or(NOT original)::INT >= 3)
     GROUP BY source
 ), judged AS (
     SELECT doc_id, text, string_split(text, E'\n') AS whole,
