@@ -118,6 +118,18 @@ def test_rare_sections_keep_their_name_if_their_labels_set_them_apart(spark):
     assert keyed(found, "page_id", "template", "verdict") == dict(enumerate(expected))
 
 
+def test_an_unwanted_section_is_blocked_at_any_depth(spark):
+    labelled, expected = [], []
+    for depth, (name, label) in product((0, 4, 5, 10, 300), (("casino", True), ("news", False))):
+        stem = "".join(f"/{'pqr'[level % 3]}" for level in range(depth))
+        labelled += [(f"http://at{depth}{stem}/{name}/{n}", label) for n in range(30)]
+        expected += [(f"{stem}/{name}/*", "block" if label else "allow")] * 30
+    labelled += [("http://at300/p/q", False), ("http://at300/p/q/r/rare/x/y", False)]
+    expected += [("/p/q", "allow"), ("/p/q/r/*/*/*", "allow")]
+    found = urls.judge_urls(pages_of(spark, labelled), F.col("label"))
+    assert keyed(found, "page_id", "template", "verdict") == dict(enumerate(expected))
+
+
 def test_an_empty_table_and_a_rule_without_a_verdict(spark):
     assert urls.judge_urls(pages_of(spark, []), F.lit(None)).isEmpty()
     with pytest.raises(ValueError, match="maybe"):

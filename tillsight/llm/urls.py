@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.documents import ascii_lower
+from tillsight.operators.reports import stack
 from tillsight.operators.skew import hot_keys, salted_join
 from tillsight.sources.storage import materialize, release
 
@@ -26,6 +27,8 @@ _URL = r"://([^/?#]*)([^?#]*)"
 _VARIABLE = r"(?<![^/._-])[0-9a-fA-F][0-9a-fA-F-]{15,}+|[0-9]+"
 _NODE = ["host", "template"]
 _COUNTS = ("n_pages", "n_labelled", "n_unwanted")
+# With no more levels left than this, looking for a shortcut costs more than it can save.
+_FEW_LEVELS = 3
 
 
 class UrlRule(NamedTuple):
@@ -45,15 +48,14 @@ class TemplateSettings:
     share is more than ``max_deviations`` standard errors from their median. A segment with those
     pages and labels but a smaller share, however small, keeps its name if it is that far from the
     pool of rare and variable segments, or that far from its parent and pure enough to be blocked
-    alone. Segments below ``max_depth`` count as one. Purity is smoothed as if every template had
-    ``prior_pages`` further labels, ``prior_purity`` of them unwanted.
+    alone. This holds at any depth. Purity is smoothed as if every template had ``prior_pages``
+    further labels, ``prior_purity`` of them unwanted.
     """
 
     min_pages: int = 3
     min_share: float = 0.005
     min_labelled: int = 5
     max_deviations: float = 2.0
-    max_depth: int = 6
     prior_pages: float = 4.0
     prior_purity: float = 0.2
     block_purity: float = 0.8
@@ -80,11 +82,12 @@ def judge_urls(
     ``unwanted`` is a page's label, or null if it has none; a rule's verdict then stands in for it.
     The longest rule that fits decides, of equally long ones the first; without one the template
     does. A URL that is null or lacks ``://`` has an empty host and path. Repeated rows each count
-    and each get a result. Only ``page_id``, ``url`` and the label are read.
+    and each get a result, and an empty table gives none. Only ``page_id``, ``url`` and the label
+    are read.
     """
     url, path = F.col("url"), F.col("path")
     generalised = F.regexp_replace(F.btrim(path, F.lit("/")), _VARIABLE, WILDCARD)
-    segments = F.array_remove(F.split(generalised, "/+", settings.max_depth), "")
+    segments = F.array_remove(F.split(generalised, "/+"), "")
     parts = (url_host(url).alias("host"), url_path(url).alias("path"))
     parsed = materialize(
         pages.select("page_id", *parts, unwanted.alias("bad")).select(
@@ -131,24 +134,51 @@ def _best_rule(rules: Sequence[UrlRule]) -> Column:
 
 
 def _with_templates(shapes: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """Extend every path's ``template`` by one branch per level of the tree."""
-    shapes = materialize(shapes.withColumn("template", F.lit("")))
-    for level in range(shapes.agg(F.max(F.size("segments"))).first()[0] or 0):
-        at_level = shapes.withColumn("segment", F.get("segments", level))
+    """Extend every path's ``template`` by one branch per level, carrying on with the unfinished."""
+    levels = [materialize(shapes.withColumns({"template": F.lit(""), "rest": F.col("segments")}))]
+    while n_left := levels[-1].agg(F.max(F.size("rest"))).first()[0]:
+        paths = levels[-1].filter(F.size("rest") > 0)
+        if n_left > _FEW_LEVELS:
+            paths = materialize(_past_unbranched(paths, settings))
+        at_level = paths.withColumn("segment", F.get("rest", 0))
         children = materialize(_totals(at_level, [*_NODE, "segment"]))
         sized = materialize(_with_parents(children.dropna(subset="segment"), settings))
         common = _common_branches(sized.filter("common"), settings)
         branches = materialize(common.union(_rare_branches(sized.filter("NOT common"), settings)))
         busy = hot_keys(children, [*_NODE, "segment"])
         branch = F.concat("template", F.lit("/"), F.coalesce("branch", F.lit(WILDCARD)))
-        longer = materialize(
-            salted_join(at_level, branches, [*_NODE, "segment"], busy, ["segments"], "left")
-            .withColumn("template", F.nvl2("segment", branch, "template"))
-            .select(*shapes.columns)
-        )
-        release(shapes, children, sized, branches)
-        shapes = longer
-    return shapes
+        advanced = {"template": F.nvl2("segment", branch, "template"), "rest": _after(F.lit(1))}
+        longer = salted_join(at_level, branches, [*_NODE, "segment"], busy, ["segments"], "left")
+        levels.append(materialize(longer.withColumns(advanced).select(*paths.columns)))
+        release(paths, children, sized, branches)
+    return stack(*levels).filter(F.size("rest") == 0).drop("rest")
+
+
+def _past_unbranched(paths: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """Take in one step the levels at which a node cannot split.
+
+    These are the segments that all its paths share, or all of them if it has too few pages for any
+    segment to keep its name.
+    """
+    nodes = paths.groupBy(*_NODE).agg(
+        F.count("*").alias("count"),
+        (F.sum("n_pages") >= settings.min_pages).alias("has_names"),
+        F.zip_with(F.min("rest"), F.max("rest"), lambda a, b: a.eqNullSafe(b)).alias("agree"),
+    )
+    n_shared = F.array_position(F.array_append("agree", False), False).cast("int") - 1
+    nodes = materialize(nodes.withColumn("n_shared", n_shared).drop("agree"))
+    n_taken = F.when(F.col("has_names"), F.col("n_shared")).otherwise(F.size("rest"))
+    wildcards = F.array_repeat(F.lit(WILDCARD), n_taken)
+    taken = F.when(F.col("has_names"), F.slice("rest", 1, n_taken)).otherwise(wildcards)
+    return (
+        salted_join(paths, nodes, _NODE, hot_keys(nodes, _NODE), by=["segments"])
+        .withColumns({"template": F.concat_ws("/", "template", taken), "rest": _after(n_taken)})
+        .select(*paths.columns)
+    )
+
+
+def _after(n_segments: Column) -> Column:
+    return F.slice("rest", n_segments + 1, F.size("rest"))
 
 
 def _with_parents(children: DataFrame, settings: TemplateSettings) -> DataFrame:
