@@ -3,6 +3,7 @@
 import random
 import re
 import zlib
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -81,25 +82,48 @@ def test_the_whole_text_decides(spark, model):
 def test_a_text_in_parts_adds_up_to_the_whole(model, monkeypatch):
     draw = random.Random(5)
     mixed = " ".join(prose(draw, 20_000, name) for name in SYLLABLES)
-    texts = pa.array(["kalo", mixed, None, "1 " * 100_000 + "über", "2 " * 100_000])
+    texts = pa.array(["kalo", mixed, None, "1 " * 100_000 + "über", "2 " * 100_000, "ka" * 99_999])
     in_parts = model._embed(texts)
-    monkeypatch.setattr("tillsight.llm.text.cut_at_spaces", lambda text: [text])
+    monkeypatch.setattr("tillsight.llm.text.PART_CHARS", 1 << 30)
     for found, whole in zip(in_parts, model._embed(texts), strict=True):
         np.testing.assert_allclose(found, whole, rtol=1e-9)
 
 
-def test_a_very_long_text_takes_little_memory_beyond_its_own(model):
-    texts = pa.array(["kalo mi " * 1_000_000])
+def test_a_prediction_is_the_scaled_softmax_of_the_averaged_embeddings(model):
+    for text in ("kalo", "Über oi!", prose(random.Random(8), 30, "cc")):
+        buckets = [it for it in language._subwords(TextBlock([text]), SETTINGS)[0].flat if it]
+        average = sum(model.embeddings[bucket] for bucket in buckets) / len(buckets)
+        scale = model.sharpness * len(buckets) / (len(buckets) + model.half_length)
+        odds = np.exp(average.astype(float) @ model.weights * scale)
+        [found] = model._predict(pa.array([text])).to_pylist()
+        assert found["lang_pred"] == model.languages[odds.argmax()]
+        assert found["score"] == pytest.approx(odds.max() / odds.sum(), rel=1e-4)
+
+
+def test_every_subword_of_a_sampled_text_is_learnt_from(spark):
+    texts = {"aa": f"{'kalo ' * 30_011}ыюя {'kalo ' * 9000}", "bb": "über " * 9}
+    rows = [document(n, text, name) for n, (name, text) in enumerate(texts.items())]
+    fitted = language.fit_language_model(documents(spark, rows), SETTINGS)
+    buckets, _ = language._subwords(TextBlock([texts["aa"]]), SETTINGS)
+    [example] = language._examples(pa.array([texts["aa"]]), SETTINGS).to_pylist()
+    assert dict(zip(example["buckets"], example["counts"])) == Counter(buckets[buckets > 0])
+    assert set(example["excerpt"]) < set(example["buckets"])
+    assert fitted.embeddings[example["buckets"]].any(axis=1).all()
+
+
+@pytest.mark.parametrize("filler", ["kalo mi ", "kalominu"])
+def test_a_very_long_text_takes_little_memory_beyond_its_own(model, filler):
+    texts = pa.array([filler * 1_000_000])
     assert peak_bytes(lambda: model._predict(texts)) < 8 * texts.nbytes
-    assert peak_bytes(lambda: language._excerpts(texts, SETTINGS)) < 8 * texts.nbytes
+    assert peak_bytes(lambda: language._examples(texts, SETTINGS)) < 8 * texts.nbytes
 
 
 @pytest.mark.parametrize(("runs", "length"), [(4, 24), (16, 48), (40, 64)])
 def test_the_settings_decide_the_size_of_training_excerpts(spark, runs, length):
     settings = replace(SETTINGS, excerpt_runs=runs, run_length=length)
     training, unseen = labelled(6, 100, n_words=300), labelled(7, 30)
-    excerpts = language._excerpts(pa.array([row[1] for row in training]), settings)
-    assert set(excerpts.value_lengths().to_pylist()) == {runs * length}
+    examples = language._examples(pa.array([row[1] for row in training]), settings)
+    assert set(examples.field("excerpt").value_lengths().to_pylist()) == {runs * length}
     fitted = language.fit_language_model(documents(spark, training), settings)
     assert [name for name, *_ in predictions(spark, fitted, unseen)] == [row[2] for row in unseen]
 

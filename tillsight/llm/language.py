@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from tillsight.llm.training import gather, training_sample
 UNDETERMINED = "und"
 
 _PREDICTION = "lang_pred string, score double, rejected boolean"
+_EXAMPLE = "buckets array<int>, counts array<int>, excerpt array<int>"
 _MULTIPLIER = 0x9E3779B1
 # From a word to a few sentences: short examples teach the model to judge short texts.
 _EXAMPLE_LENGTHS = (12, 24, 48, 96, 192)
@@ -26,8 +28,9 @@ _CALIBRATION_EVERY = 5
 class LanguageSettings:
     """The model is fitted on at most ``sample_size`` documents, shared evenly among languages.
 
-    Each gives an excerpt of at most ``excerpt_runs`` runs of ``run_length`` subwords, spread over
-    its whole length. Fitting and calibration see only these excerpts; prediction reads whole texts.
+    Every subword of these texts counts, in fitting and in calibration. So that short texts are
+    judged well too, each also gives short examples, from ``excerpt_runs`` runs of ``run_length``
+    subwords spread over its length.
     """
 
     sample_size: int = 4000
@@ -88,8 +91,9 @@ class LanguageModel:
         """Each text's sum of embeddings, its number of subwords, and whether it has a letter."""
         sums, counts = np.zeros((len(texts), self.embeddings.shape[1])), np.zeros((len(texts), 1))
         has_letter = np.zeros(len(texts), bool)
-        for rows, block in in_parts(texts):
+        for rows, _, block, own in in_parts(texts, self.settings.longest_subword):
             buckets, lettered = _subwords(block, self.settings)
+            buckets *= own
             has_letter[rows[lettered]] = True
             np.add.at(counts[:, 0], rows, block.totals((buckets > 0).sum(axis=0, dtype=np.uint8)))
             if self.languages:
@@ -108,15 +112,16 @@ def fit_language_model(
     """
     rows = docs.select("doc_id", F.col("lang").cast("string"), "text")
     sample = training_sample(rows, rows.drop("text"), settings.sample_size, balance="lang")
-    excerpts = text_udf(lambda texts: _excerpts(texts, settings), "array<int>")
-    fetched = gather(sample, lang=F.col("lang"), subwords=excerpts(F.col("text")))
-    return _fit(fetched["subwords"], fetched["lang"], settings)
+    examples = text_udf(lambda texts: _examples(texts, settings), _EXAMPLE)
+    fetched = gather(sample, lang=F.col("lang"), examples=examples(F.col("text")))
+    return _fit(fetched["examples"], fetched["lang"], settings)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id`` and the fields of :meth:`LanguageModel.predict` for every row, repeats included.
 
-    Whole texts are read, however long, and no other column is. Nothing is shuffled.
+    Whole texts are read in parts, however long, and no other column is. An empty table gives no
+    rows. Nothing is shuffled.
     """
     predicted = docs.select("doc_id", model.predict(F.col("text")).alias("prediction"))
     return predicted.select("doc_id", "prediction.*")
@@ -143,16 +148,25 @@ def _subwords(block: TextBlock, settings: LanguageSettings) -> tuple[np.ndarray,
     return buckets, block.totals(kinds >= LOWER) > 0
 
 
-def _excerpts(texts: pa.Array, settings: LanguageSettings) -> pa.Array:
-    """Runs of subwords from all over each text, so that a training row has a bounded size."""
-    of_parts = [[] for _ in range(len(texts))]
-    for rows, block in in_parts(texts):
+def _examples(texts: pa.Array, settings: LanguageSettings) -> pa.Array:
+    """How often each text fills each bucket, and an excerpt. The hash size bounds such a row."""
+    nothing = np.empty(0, np.intp)
+    tallies, runs = [(nothing, nothing)] * len(texts), [[] for _ in range(len(texts))]
+    for rows, _, block, own in in_parts(texts, settings.longest_subword):
         buckets, has_letter = _subwords(block, settings)
+        buckets *= own
         for row, start, length in zip(rows, block.starts, (block.lengths + 1) * has_letter):
-            own = buckets[:, start : start + length].T
-            of_parts[row].append(_spread_runs(own[own > 0], settings))
-    excerpts = [_spread_runs(np.concatenate(own), settings) for own in of_parts]
-    return lists(np.concatenate(excerpts).astype(np.int32), [len(own) for own in excerpts])
+            part = buckets[:, start : start + length].T
+            subwords, (known, counts) = part[part > 0], tallies[row]
+            known, places = np.unique(np.append(known, subwords), return_inverse=True)
+            tallies[row] = known, np.bincount(places, np.append(counts, np.ones(len(subwords))))
+            runs[row].append(_spread_runs(subwords, settings))
+    excerpts = [_spread_runs(np.concatenate(own), settings) for own in runs]
+    buckets, counts, excerpt = (
+        lists(np.concatenate(column).astype(np.int32), [len(own) for own in column])
+        for column in (*zip(*tallies), excerpts)
+    )
+    return record(buckets=buckets, counts=counts, excerpt=excerpt)
 
 
 def _spread_runs(subwords: np.ndarray, settings: LanguageSettings) -> np.ndarray:
@@ -162,35 +176,56 @@ def _spread_runs(subwords: np.ndarray, settings: LanguageSettings) -> np.ndarray
     return subwords[(firsts[:, None] + np.arange(settings.run_length)).ravel()]
 
 
-def _fit(excerpts: pa.ListArray, names: pa.Array, settings: LanguageSettings) -> LanguageModel:
-    usable = excerpts.value_lengths().to_numpy() > 0
-    if not usable.any():
+class _Example(NamedTuple):
+    """A sampled text: its buckets with their shares of all its subwords, and its excerpt."""
+
+    target: int
+    buckets: np.ndarray
+    shares: np.ndarray
+    n_subwords: int
+    excerpt: np.ndarray
+
+
+def _fit(fetched: pa.StructArray, names: pa.Array, settings: LanguageSettings) -> LanguageModel:
+    usable = np.flatnonzero(fetched.field("buckets").value_lengths().to_numpy())
+    if not len(usable):
         return LanguageModel((), np.empty((0, 0)), np.empty((0, 0)), 1.0, 1.0, settings)
-    rows = [row.values.to_numpy() for row in excerpts.filter(usable)]
-    examples = np.stack([np.resize(row, settings.excerpt_size) for row in rows])
-    lengths = np.array([len(row) for row in rows])
-    languages, targets = np.unique(names.filter(usable).to_pylist(), return_inverse=True)
-    held = np.zeros(len(rows), bool)
-    for language in range(len(languages)):
-        held[np.flatnonzero(targets == language)[1::_CALIBRATION_EVERY]] = True
-    embeddings, weights = _descend(examples[~held], targets[~held], len(languages), settings)
+    languages, targets = np.unique(names.take(usable).to_pylist(), return_inverse=True)
+    trained, held, n_seen = [], [], np.zeros(len(languages), int)
+    for row, target in zip(usable, targets):
+        buckets, counts, excerpt = (field.values.to_numpy() for field in fetched[row].values())
+        shares = (counts / counts.sum()).astype(np.float32)
+        part = held if n_seen[target] % _CALIBRATION_EVERY == 1 else trained
+        part.append(_Example(target, buckets, shares, counts.sum(), excerpt))
+        n_seen[target] += 1
+    embeddings, weights = _descend(trained, len(languages), settings)
     # Only the directions that the linear layer reads matter, and few languages span few of them.
     basis, weights = np.linalg.qr(weights)
     embeddings = embeddings @ basis
-    held = held if held.any() else ~held
-    scaling = _calibrate(embeddings, weights, examples[held], lengths[held], targets[held])
+    scaling = _calibrate(embeddings, weights, held or trained)
     return LanguageModel(tuple(languages.tolist()), embeddings, weights, *scaling, settings)
 
 
 def _descend(
-    examples: np.ndarray, targets: np.ndarray, n_languages: int, settings: LanguageSettings
+    texts: list[_Example], n_languages: int, settings: LanguageSettings
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Stochastic gradient descent on the cross-entropy of random stretches of the examples."""
+    """Stochastic gradient descent on the cross-entropy, once over every whole text.
+
+    In between, each step learns from a batch of short stretches.
+    """
     random, width = np.random.default_rng(settings.seed), settings.dimensions
     embeddings = np.zeros(((1 << settings.bucket_bits) + 1, width), np.float32)
     weights = random.normal(0, width**-0.5, (width, n_languages)).astype(np.float32)
+    examples = np.stack([np.resize(text.excerpt, settings.excerpt_size) for text in texts])
+    targets, order = np.array([text.target for text in texts]), random.permutation(len(texts))
     for step in range(settings.steps):
         rate = settings.learning_rate * (1 - step / settings.steps)
+        for text in (texts[at] for at in order[step :: settings.steps]):
+            average = text.shares @ embeddings[text.buckets]
+            error = _softmax(average[None] @ weights)[0]
+            error[text.target] -= 1
+            embeddings[text.buckets] -= np.outer(text.shares, weights @ error * rate)
+            weights -= np.outer(average, error * (rate / settings.batch_size))
         length = min(_EXAMPLE_LENGTHS[step % len(_EXAMPLE_LENGTHS)], examples.shape[1])
         rows = random.integers(len(examples), size=settings.batch_size)
         firsts = random.integers(examples.shape[1] - length + 1, size=settings.batch_size)
@@ -206,18 +241,15 @@ def _descend(
 
 
 def _calibrate(
-    embeddings: np.ndarray,
-    weights: np.ndarray,
-    examples: np.ndarray,
-    lengths: np.ndarray,
-    targets: np.ndarray,
+    embeddings: np.ndarray, weights: np.ndarray, texts: list[_Example]
 ) -> tuple[float, float]:
-    """The sharpness and half length with the least log loss on unseen examples of all lengths."""
-    cuts = (*_EXAMPLE_LENGTHS, examples.shape[1])
-    averages = [embeddings[row[:cut]].mean(axis=0) for cut in cuts for row in examples]
+    """The sharpness and half length with the least log loss on unseen texts, whole and short."""
+    short = [text.excerpt[:cut] for cut in _EXAMPLE_LENGTHS for text in texts]
+    averages = [embeddings[subwords].mean(axis=0) for subwords in short]
+    averages += [text.shares @ embeddings[text.buckets] for text in texts]
     logits = np.array(averages, np.float64) @ weights
-    counts = np.concatenate([np.minimum(lengths, cut) for cut in cuts])[:, None]
-    truths = np.tile(targets, len(cuts))[:, None]
+    counts = np.array([*map(len, short), *(text.n_subwords for text in texts)])[:, None]
+    truths = np.resize([text.target for text in texts], counts.shape)
 
     def loss(scaling: tuple[float, float]) -> float:
         chances = _softmax(logits * scaling[0] * counts / (counts + scaling[1]))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 # The arrays made from this much text still fit in a processor's cache.
 BLOCK_BYTES = 1 << 17
+PART_CHARS = 1 << 17
 
 # Kinds of character. Words consist of the kinds from DIGIT on.
 SPACE, NEWLINE, STOP, PAUSE, SYMBOL, DIGIT, MARK, LOWER, UPPER = KINDS = range(9)
@@ -106,8 +107,8 @@ class TextBlock:
     ``starts`` are the places of the breaks before the texts. A null text is empty.
     """
 
-    def __init__(self, texts: pa.Array):
-        strings = [text.decode(errors="replace") for text in utf8(texts)]
+    def __init__(self, texts: pa.Array | list[str]):
+        strings = texts if isinstance(texts, list) else _strings(texts)
         joined = "\n".join(["", *strings, ""])
         self.codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.intp)
         self.lengths = np.fromiter(map(len, strings), np.intp, len(strings))
@@ -137,13 +138,39 @@ class TextBlock:
         return np.add.reduceat(values[:-1], self.starts, dtype=np.float64)
 
 
-def in_parts(texts: pa.Array) -> Iterator[tuple[np.ndarray, TextBlock]]:
-    """Blocks of the texts' parts, with the row of each part, for work that adds up word by word."""
-    cut = [cut_at_spaces(text) for text in utf8(texts)]
-    rows = np.repeat(np.arange(len(cut)), [len(own) for own in cut])
-    parts = pa.array([part for own in cut for part in own], pa.large_binary())
-    for block in blocks(pc.binary_length(parts), BLOCK_BYTES):
-        yield rows[block], TextBlock(parts[block])
+class Parts(NamedTuple):
+    """A block of parts of texts, with the row of each part and where in its text it begins.
+
+    Parts overlap, and ``own`` marks each code point of a text, and the break before it, just once.
+    """
+
+    rows: np.ndarray
+    offsets: np.ndarray
+    block: TextBlock
+    own: np.ndarray
+
+
+def in_parts(texts: pa.Array, reach: int) -> Iterator[Parts]:
+    """The texts in bounded blocks, with ``reach`` code points of context around every cut."""
+    strings = _strings(texts)
+    cuts = [
+        (row, start, min(start + PART_CHARS, len(text)))
+        for row, text in enumerate(strings)
+        for start in range(0, max(len(text), 1), PART_CHARS)
+    ]
+    for some in blocks(pa.array([end - start for _, start, end in cuts]), PART_CHARS):
+        rows, starts, ends = np.array(cuts[some]).T
+        offsets = np.maximum(starts - reach, 0)
+        spans = zip(rows, offsets, ends + reach)
+        block = TextBlock([strings[row][first:end] for row, first, end in spans])
+        own, shifts = np.zeros(len(block.codes), bool), block.starts + 1 - offsets
+        for first, end in zip(shifts + starts - (starts == 0), shifts + ends):
+            own[first:end] = True
+        yield Parts(rows, offsets, block, own)
+
+
+def _strings(texts: pa.Array) -> list[str]:
+    return [text.decode(errors="replace") for text in utf8(texts)]
 
 
 def _kind(character: str) -> int:
