@@ -1,6 +1,9 @@
 """The toxicity chain on held-out documents. The abusive texts are made up for the test."""
 
+import math
 import random
+from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import document, documents, frame, odd_rows, prose, with_clashes
+from tests.llm.support import document, documents, frame, odd_rows, peak_bytes, prose, with_clashes
 from tests.support import keyed, records
 from tillsight.llm import queries, toxicity
 from tillsight.llm.training import sigmoid
@@ -23,6 +26,12 @@ def cases(seed, size):
     return [(kind, f"{prose(draw, 60)} {ABUSE[kind]}, {ABUSE[kind].upper()}!") for kind in kinds]
 
 
+def fit_locally(texts, targets, n_kinds=0):
+    settings, folds = toxicity.ToxicitySettings(), np.arange(len(texts)) % 5
+    hits = partial(toxicity._hits, texts, settings=settings)
+    return toxicity._fit(toxicity._word_sets(texts), hits, targets, folds, settings, n_kinds)
+
+
 @pytest.fixture(scope="module")
 def chain(spark):
     training = cases(1, 400)
@@ -30,7 +39,8 @@ def chain(spark):
     marks = [(n, int(kind != "clean")) for n, (kind, _) in enumerate(training)]
     odd_marks = [*marks[:9], (900, 0), (901, 1), (None, 1), (3, None)]
     labels = frame(spark, marks + odd_marks, doc_id="int64", toxic="int32")
-    categories = toxicity.categories_by_cue(F.col("toxic") == 1)
+    categories = {kind: F.col("text").contains(ABUSE[kind]) for kind in ("insult", "contempt")}
+    categories["toxic"] = F.col("toxic") == 1
     return toxicity.fit_toxicity_chain(with_clashes(docs), with_clashes(labels), categories)
 
 
@@ -52,7 +62,7 @@ def test_later_links_are_fed_out_of_fold_probabilities(monkeypatch):
     """A word that marks the first category in one fold only is unknown to that fold's model."""
     folds = np.arange(200) % 5
     first = (folds == 0) & (np.arange(200) < 100)
-    bags = toxicity._bags(pa.array(["grrzk mi" if marked else "kalo mi" for marked in first]))
+    texts = pa.array(["grrzk mi" if marked else "kalo mi" for marked in first])
     inputs, fit_link = [], toxicity._fit_link
 
     def watched(examples, *others):
@@ -60,8 +70,8 @@ def test_later_links_are_fed_out_of_fold_probabilities(monkeypatch):
         return fit_link(examples, *others)
 
     monkeypatch.setattr(toxicity, "_fit_link", watched)
-    fitted = toxicity._fit(bags, {"a": first, "b": first}, folds, toxicity.ToxicitySettings())
-    assert fitted.probabilities(bags)[first, 0].min() > 0.9
+    fitted = fit_locally(texts, {"a": first, "b": first})
+    assert fitted.probabilities(texts)[first, 0].min() > 0.9
     assert inputs[-1][first, -1].max() < 0.1
 
 
@@ -69,20 +79,59 @@ def test_a_link_has_the_least_log_loss_when_a_word_occurs_in_varying_amounts():
     draw = np.random.default_rng(0)
     amounts = draw.uniform(0.1, 3, 4000)
     target = draw.random(4000) < sigmoid(2 * amounts - 3)
-    examples = toxicity.Examples(np.arange(4000), np.zeros(4000, int), amounts, np.ones((4000, 1)))
+    rows = np.arange(4000)
+    examples = toxicity.Examples(rows, np.zeros(4000, int), amounts, rows, np.ones((4000, 1)))
     settings = toxicity.ToxicitySettings(steps=1000)
     link = toxicity._fit_link(examples, target, np.ones(4000, bool), np.ones(1), settings)
     assert [*link.word_weights, *link.dense_weights] == pytest.approx([2, -3], abs=0.2)
 
 
 def test_odd_rows_are_clean_and_abuse_at_the_very_end_counts(spark, chain):
-    late = document(77, prose(random.Random(3), 20_000) + " idiot" * 400)
+    late = document(77, prose(random.Random(3), 20_000) + " idiot" * 2)
     rows = [*odd_rows(), late]
     found = records(toxicity.score_toxicity(with_clashes(documents(spark, rows)), chain))
     assert [row["toxic"] for row in found] == [row is late for row in rows]
     assert all(0 <= row[name] <= 1 for row in found for name in CATEGORIES)
 
 
+def test_kinds_of_abuse_are_learnt_from_the_verdicts_alone():
+    kinds, texts = zip(*cases(4, 600))
+    fitted = fit_locally(pa.array(texts), {"toxic": np.array(kinds) != "clean"}, n_kinds=3)
+    assert fitted.categories == ("kind_1", "kind_2", "kind_3", "toxic")
+    found = fitted.probabilities(pa.array([f"{word} mi {word}" for word in ABUSE.values()])) > 0.5
+    assert sorted(found.tolist()) == [[0, 0, 0, 0], [0, 0, 1, 1], [0, 1, 0, 1], [1, 0, 0, 1]]
+
+
+def test_scores_are_those_of_a_plain_chain_over_all_passages(chain, monkeypatch):
+    def plain(words):
+        chances = [1.0]
+        passages = [Counter(words[max(at, 0) : at + 300]) for at in range(-150, len(words), 150)]
+        for link in chain.links:
+            weights = dict(zip(chain.vocabulary, link.word_weights))
+            sums = (
+                sum(weights.get(hashes[word], 0) * n**0.5 for word, n in passage.items())
+                for passage in passages
+                if any(hashes[word] in weights for word in passage)
+            )
+            margin = max(sums, default=0) + np.dot(chances, link.dense_weights)
+            chances.append(1 / (1 + math.exp(-margin)))
+        return chances[1:]
+
+    draw, known = random.Random(5), list(ABUSE.values())
+    hashes = dict(zip(known, toxicity._read_words(pa.array(known))[1]))
+    texts = [draw.choices(known, [1, 1, 1, 600], k=size) for size in range(0, 3000, 100)]
+    monkeypatch.setattr("tillsight.llm.text.PART_CHARS", 999)
+    found = chain.probabilities(pa.array(map(" ".join, texts)))
+    np.testing.assert_allclose(found, [plain(words) for words in texts], atol=1e-12)
+
+
+@pytest.mark.parametrize("filler", ["kalo mi ", "kalomi.,"])
+def test_clean_text_hides_no_abuse_and_takes_little_memory(chain, filler):
+    short, padded = (pa.array([f"idiot kalo idiot {filler * n}"]) for n in (0, 500_000))
+    assert chain.probabilities(padded).tolist() == chain.probabilities(short).tolist()
+    assert peak_bytes(lambda: chain.probabilities(padded)) < 50e6
+
+
 def test_without_labels_nothing_is_toxic(spark):
     empty, labels = documents(spark, []), frame(spark, [], doc_id="int64", toxic="int32")
     blank = toxicity.fit_toxicity_chain(empty, labels, {"toxic": F.col("toxic") == 1})

@@ -29,6 +29,7 @@ from tillsight.sources.storage import scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+KINDS_OF_ABUSE = 2
 URL_RULES = (
     urls.UrlRule(urls.BLOCK, "net", "/"),
     urls.UrlRule(urls.ALLOW, "example.net", "/en/"),
@@ -109,8 +110,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every document is toxic, and how. The labels of a tenth are ``held_out``."""
     docs, held_out = read_corpus_table(spark, data_dir, "documents"), fold(10) == 0
     labels = read_corpus_table(spark, data_dir, "labels").filter(~held_out)
-    categories = toxicity.categories_by_cue(F.col("toxic") == 1)
-    chain = toxicity.fit_toxicity_chain(docs, labels, categories)
+    verdict = {"toxic": F.col("toxic") == 1}
+    chain = toxicity.fit_toxicity_chain(docs, labels, verdict, n_kinds=KINDS_OF_ABUSE)
     return toxicity.score_toxicity(docs, chain).withColumn("held_out", held_out)
 
 

@@ -1,14 +1,14 @@
 """Toxicity categories from a chain of linear classifiers (Read et al. 2011).
 
-Each link sees a document's words and the probabilities of the categories before it. In training
+Each link weighs the words of every passage of a document and takes the worst, so that clean text
+around it hides no abuse. It also sees the probabilities of the categories before it. In training
 those come from models that did not see the document, so a link trusts them only as far as they
 hold on new text.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,18 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.text import TextBlock, count_pairs, lists, record, text_udf
+from tillsight.llm.text import count_pairs, in_parts, lists, record, text_udf
 from tillsight.llm.training import gather, sigmoid, training_sample
+from tillsight.sources.storage import materialize, release
 
-# Common English words that show which kind of abuse a toxic text holds.
-CATEGORY_CUES = {
-    "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "filth", "pathetic", "scum", "trash", "vermin", "worthless"),
-}
-
-_BAG = "words array<int>, amounts array<float>"
-# A word that occurs once in a text of this many words has an amount of 1.
-_TYPICAL_WORDS = 100
+_HITS = "passages array<int>, words array<int>, counts array<int>"
+# A longer word may be taken for another where it crosses a cut in a long text.
+_LONGEST_WORD = 256
+_CLUSTERING_ROUNDS = 10
 
 
 @dataclass(frozen=True)
@@ -37,7 +33,8 @@ class ToxicitySettings:
 
     A link weighs the ``max_words`` words most typical of its category, among those whose
     likelihood-ratio statistic reaches ``min_evidence`` and that take the category's share of
-    documents at least ``min_gain`` of the way to 1.
+    documents at least ``min_gain`` of the way to 1. A passage has ``passage_words`` words, and
+    overlaps the next by half.
     """
 
     sample_size: int = 12_000
@@ -49,15 +46,19 @@ class ToxicitySettings:
     learning_rate: float = 6.0
     penalty: float = 0.001
     threshold: float = 0.5
+    passage_words: int = 300
 
 
 @dataclass(frozen=True)
 class Examples:
-    """How much of a vocabulary's words each row holds, and further inputs with a column each."""
+    """How much of a vocabulary's words each passage holds, the row that ``owns`` each passage, and
+    further inputs of the rows with a column each.
+    """
 
-    rows: np.ndarray
+    passages: np.ndarray
     words: np.ndarray
     amounts: np.ndarray
+    owns: np.ndarray
     dense: np.ndarray
 
     def extended(self, probabilities: np.ndarray) -> Examples:
@@ -67,16 +68,21 @@ class Examples:
 
 @dataclass(frozen=True)
 class Link:
-    """A logistic regression on words, a constant and earlier probabilities."""
+    """A logistic regression on the worst passage with a known word, and on the dense inputs."""
 
     word_weights: np.ndarray
     dense_weights: np.ndarray
 
-    def probabilities(self, examples: Examples) -> np.ndarray:
-        """The chance that each example is in the link's category."""
+    def judge(self, examples: Examples) -> tuple[np.ndarray, np.ndarray]:
+        """The chance that each row is in the link's category, and each passage's part in it."""
         terms = self.word_weights[examples.words] * examples.amounts
-        by_word = np.bincount(examples.rows, terms, len(examples.dense))
-        return sigmoid(by_word + (examples.dense * self.dense_weights).sum(axis=1))
+        by_passage = np.bincount(examples.passages, terms, len(examples.owns))
+        worst = np.zeros(len(examples.dense))
+        worst[examples.owns] = -np.inf
+        np.maximum.at(worst, examples.owns, by_passage)
+        decides = by_passage == worst[examples.owns]
+        parts = decides / np.bincount(examples.owns, decides)[examples.owns]
+        return sigmoid(worst + (examples.dense * self.dense_weights).sum(axis=1)), parts
 
 
 @dataclass(frozen=True)
@@ -86,108 +92,119 @@ class ToxicityChain:
     categories: tuple[str, ...]
     vocabulary: np.ndarray
     links: tuple[Link, ...]
-    threshold: float
+    settings: ToxicitySettings
 
-    def probabilities(self, bags: pa.StructArray) -> np.ndarray:
+    def probabilities(self, texts: pa.Array) -> np.ndarray:
         """One row per document, with the probability of each category in order."""
-        examples = _examples(bags, self.vocabulary)
+        examples = _examples(_hits(texts, self.vocabulary, self.settings))
         for link in self.links:
-            examples = examples.extended(link.probabilities(examples))
+            examples = examples.extended(link.judge(examples)[0])
         return examples.dense[:, -len(self.links) :]
 
 
-def categories_by_cue(
-    toxic: Column, cues: Mapping[str, Sequence[str]] = CATEGORY_CUES
-) -> dict[str, Column]:
-    """Categories for labels that only say whether a text is toxic, ending in ``toxic`` itself.
-
-    A toxic text belongs to each category of which it holds a cue word.
-    """
-    patterns = {name: "|".join(map(re.escape, words)) for name, words in cues.items()}
-    cued = {name: F.col("text").rlike(rf"(?iU)\b({words})\b") for name, words in patterns.items()}
-    return {**{name: toxic & found for name, found in cued.items()}, "toxic": toxic}
-
-
 def fit_toxicity_chain(
     docs: DataFrame,
     labels: DataFrame,
     categories: Mapping[str, Column],
     label_columns: Sequence[str] = ("toxic",),
     settings: ToxicitySettings = ToxicitySettings(),
+    n_kinds: int = 0,
 ) -> ToxicityChain:
     """Fit one link per category, in order. The last category is the overall verdict.
 
-    A category is a condition on ``text`` and the ``label_columns``; null counts as false. Label
-    rows with a null or without a document are ignored, and a repeated id counts once, with its
-    highest labels. Copies of a text share a fold. Without any label nothing is found toxic.
+    A category is a condition on ``text`` and the ``label_columns``; null counts as false. If labels
+    only give the verdict, its documents can be clustered by their typical words into ``n_kinds``,
+    which head the chain as ``kind_1`` and so on. Label rows with a null or without a document are
+    ignored, and a repeated id counts once, with its highest labels. Copies of a text share a fold.
+    Without any label nothing is found toxic.
     """
-    labels = labels.select("doc_id", *label_columns)
-    sample = training_sample(docs.select("doc_id", "text"), labels, settings.sample_size)
+    texts, labels = docs.select("doc_id", "text"), labels.select("doc_id", *label_columns)
+    sample = materialize(training_sample(texts, labels, settings.sample_size))
     fetched = gather(
         sample,
-        bags=text_udf(_bags, _BAG)(F.col("text")),
+        words=text_udf(_word_sets, "array<int>")(F.col("text")),
         fold=F.pmod(F.xxhash64("text"), F.lit(settings.folds)),
         marks=F.array(*(F.coalesce(mark, F.lit(False)) for mark in categories.values())),
     )
+
+    def fetch_hits(vocabulary: np.ndarray) -> pa.StructArray:
+        hits = text_udf(lambda texts: _hits(texts, vocabulary, settings), _HITS)
+        return gather(sample, hits=hits(F.col("text")))["hits"]
+
     marks = fetched["marks"].flatten().to_numpy(zero_copy_only=False).reshape(-1, len(categories))
-    targets = dict(zip(categories, marks.T))
-    return _fit(fetched["bags"], targets, fetched["fold"].to_numpy(), settings)
+    targets, folds = dict(zip(categories, marks.T)), fetched["fold"].to_numpy()
+    chain = _fit(fetched["words"], fetch_hits, targets, folds, settings, n_kinds)
+    release(sample)
+    return chain
 
 
 def score_toxicity(docs: DataFrame, chain: ToxicityChain) -> DataFrame:
     """``doc_id``, the verdict ``toxic`` with its ``score``, and ``p_<name>`` per earlier category.
 
     A document is toxic if its score exceeds the threshold. Every row is scored on its whole text,
-    repeats included, and a null text like an empty one. No other column is read.
+    repeats included, and a null text like an empty one. No other column is read, and an empty
+    table gives no rows.
     """
 
     def probabilities(texts: pa.Array) -> pa.Array:
-        chances = chain.probabilities(_bags(texts))
+        chances = chain.probabilities(texts)
         return lists(chances.ravel(), [len(chain.links)] * len(texts))
 
     chances = text_udf(probabilities, "array<double>")(F.col("text"))
     *earlier, score = (F.col("chances")[at] for at in range(len(chain.links)))
     return docs.select("doc_id", chances.alias("chances")).select(
         "doc_id",
-        (score > chain.threshold).alias("toxic"),
+        (score > chain.settings.threshold).alias("toxic"),
         score.alias("score"),
         *(chance.alias(f"p_{name}") for name, chance in zip(chain.categories, earlier)),
     )
 
 
-def _bags(texts: pa.Array) -> pa.StructArray:
-    """The hashes of each text's distinct words. An amount grows with the root of a word's share."""
-    block = TextBlock(texts)
-    words = block.words(*block.characters())
-    owners, hashes, counts = count_pairs(words.owners, words.hashes >> 32)
-    n_words = np.bincount(words.owners)[owners]
-    amounts = np.sqrt(2 * _TYPICAL_WORDS * counts / (n_words + _TYPICAL_WORDS))
-    lengths = np.bincount(owners, minlength=len(block))
-    return record(
-        words=lists(hashes.astype(np.int32), lengths),
-        amounts=lists(amounts.astype(np.float32), lengths),
-    )
+def _read_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the hash of every word of the texts, in reading order."""
+    owners, hashes = [], []
+    for rows, _, block, own in in_parts(texts, _LONGEST_WORD):
+        words = block.words(*block.characters())
+        owners.append(rows[words.owners[own[words.starts]]].astype(np.int32))
+        hashes.append((words.hashes[own[words.starts]] >> 33).astype(np.int32))
+    return np.concatenate(owners), np.concatenate(hashes)
 
 
-def _examples(bags: pa.StructArray, vocabulary: np.ndarray) -> Examples:
-    lengths = bags.field("words").value_lengths().to_numpy()
-    places = pc.index_in(bags.field("words").flatten(), pa.array(vocabulary, pa.int32()))
-    known = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False))
-    return Examples(
-        rows=np.searchsorted(np.cumsum(lengths), known, side="right"),
-        words=places.drop_null().to_numpy().astype(np.intp),
-        amounts=bags.field("amounts").flatten().to_numpy()[known],
-        dense=np.ones((len(bags), 1)),
-    )
+def _word_sets(texts: pa.Array) -> pa.ListArray:
+    owners, hashes, _ = count_pairs(*_read_words(texts))
+    return lists(hashes.astype(np.int32), np.bincount(owners, minlength=len(texts)))
+
+
+def _hits(texts: pa.Array, vocabulary: np.ndarray, settings: ToxicitySettings) -> pa.StructArray:
+    """Per text, how often each of its passages holds each word of the vocabulary."""
+    owners, hashes = _read_words(texts)
+    places = pc.index_in(hashes, pa.array(vocabulary, pa.int32()))
+    found = np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False))
+    rows, words = owners[found], places.drop_null().to_numpy()
+    halves = (found - np.searchsorted(owners, rows)) * 2 // settings.passage_words
+    both = np.hstack([[rows, halves, words], [rows, halves + 1, words]]).astype(np.int32)
+    (rows, passages, words), counts = np.unique(both, axis=1, return_counts=True)
+    lengths = np.bincount(rows, minlength=len(texts))
+    columns = {"passages": passages, "words": words, "counts": counts}
+    return record(**{name: lists(own.astype(np.int32), lengths) for name, own in columns.items()})
+
+
+def _examples(hits: pa.StructArray) -> Examples:
+    """A word's amount grows with the root of its count."""
+    passages, words, counts = (field.flatten().to_numpy() for field in hits.flatten())
+    rows = np.repeat(np.arange(len(hits)), hits.field("words").value_lengths().to_numpy())
+    distinct, numbers = np.unique(rows << 32 | passages, return_inverse=True)
+    return Examples(numbers, words, np.sqrt(counts), distinct >> 32, np.ones((len(hits), 1)))
 
 
 def _fit(
-    bags: pa.StructArray,
+    word_sets: pa.ListArray,
+    fetch_hits: Callable[[np.ndarray], pa.StructArray],
     targets: Mapping[str, np.ndarray],
     folds: np.ndarray,
     settings: ToxicitySettings,
+    n_kinds: int = 0,
 ) -> ToxicityChain:
-    word_sets = bags.field("words")
     marked = word_sets.filter(np.any(list(targets.values()), axis=0))
     vocabulary, counts = np.unique(marked.flatten().to_numpy(), return_counts=True)
     vocabulary = vocabulary[counts > 1]
@@ -203,23 +220,52 @@ def _fit(
     # No row is in the last fold, so what is fitted outside that one is the final link.
     training = [folds != at for at in range(settings.folds + 1)]
     overall = outside_each_fold(training[-1])
-    strengths = np.array(
-        [
-            [
-                _strengths(hits, totals, target[rows], settings)
-                for rows, hits, totals in zip(training, outside_each_fold(target), overall)
-            ]
-            for target in targets.values()
-        ]
-    )
+
+    def by_fold(target: np.ndarray) -> list[np.ndarray]:
+        counted = zip(training, outside_each_fold(target), overall)
+        return [_strengths(hits, totals, target[rows], settings) for rows, hits, totals in counted]
+
+    *_, verdict = targets.values()
+    kinds = _kinds(word_sets, verdict, vocabulary[by_fold(verdict)[-1] > 0], n_kinds)
+    targets = {f"kind_{kind + 1}": kinds == kind for kind in range(n_kinds)} | dict(targets)
+    strengths = np.array([by_fold(target) for target in targets.values()])
     used = strengths.any(axis=(0, 1))
-    examples, links = _examples(bags, vocabulary[used]), []
-    for target, by_fold in zip(targets.values(), strengths[:, :, used]):
-        fitted = [_fit_link(examples, target, *own, settings) for own in zip(training, by_fold)]
-        chances = np.array([link.probabilities(examples) for link in fitted])
+    examples, links = _examples(fetch_hits(vocabulary[used])), []
+    for target, own in zip(targets.values(), strengths[:, :, used]):
+        fitted = [_fit_link(examples, target, *fold, settings) for fold in zip(training, own)]
+        chances = np.array([link.judge(examples)[0] for link in fitted])
         examples = examples.extended(chances[folds, np.arange(len(folds))])
         links.append(fitted[-1])
-    return ToxicityChain(tuple(targets), vocabulary[used], tuple(links), settings.threshold)
+    return ToxicityChain(tuple(targets), vocabulary[used], tuple(links), settings)
+
+
+def _kinds(
+    word_sets: pa.ListArray, toxic: np.ndarray, typical: np.ndarray, n_kinds: int
+) -> np.ndarray:
+    """Spherical k-means on the typical words of the toxic rows; -1 for any other row.
+
+    Each first centre is the row that is least like those before it.
+    """
+    found = pc.index_in(word_sets.flatten(), pa.array(typical, pa.int32()))
+    places = found.fill_null(-1).to_numpy()
+    rows = np.repeat(np.arange(len(toxic), dtype=np.int32), word_sets.value_lengths().to_numpy())
+    used = toxic[rows] & (places >= 0)
+    (members, rows), words = np.unique(rows[used], return_inverse=True), places[used]
+    kinds, entries = np.full(len(toxic), -1), np.bincount(rows)[rows] ** -0.5
+    if not n_kinds or not len(members):
+        return kinds
+
+    def likeness(chosen: np.ndarray) -> np.ndarray:
+        centre = np.bincount(words, entries * chosen[rows])
+        return np.bincount(rows, entries * centre[words]) / max(np.linalg.norm(centre), 1e-9)
+
+    scores = [likeness(np.arange(len(members)) == np.bincount(rows).argmax())]
+    while len(scores) < n_kinds:
+        scores.append(likeness(np.arange(len(members)) == np.max(scores, axis=0).argmin()))
+    for _ in range(_CLUSTERING_ROUNDS):
+        kinds[members] = np.argmax(scores, axis=0)
+        scores = [likeness(kinds[members] == kind) for kind in range(n_kinds)]
+    return kinds
 
 
 def _strengths(
@@ -252,9 +298,10 @@ def _fit_link(
     scales = np.append(strengths**2, np.ones(examples.dense.shape[1]))
     free, history = np.zeros(len(scales)), np.full(len(scales), 1e-6)
     for _ in range(settings.steps):
-        link = Link(*np.split(free * scales, [n_words]))
-        errors = (link.probabilities(examples) - target) * training
-        by_word = np.bincount(examples.words, errors[examples.rows] * examples.amounts, n_words)
+        chances, parts = Link(*np.split(free * scales, [n_words])).judge(examples)
+        errors = (chances - target) * training
+        blame = (errors[examples.owns] * parts)[examples.passages]
+        by_word = np.bincount(examples.words, blame * examples.amounts, n_words)
         gradient = np.append(by_word, errors @ examples.dense) * scales + settings.penalty * free
         history += gradient**2
         free -= settings.learning_rate * gradient / np.sqrt(history)
