@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import product
 
+NO_GRANT = "LicenseRef-all-rights-reserved"
+
 # How a short notice begins.
 _OPENINGS = tuple(
     f"{subject}{verb} under{article}"
@@ -23,8 +25,13 @@ _NAMES = {
     "BSD-2-Clause": ("BSD 2-Clause License",),
     "BSD-3-Clause": ("BSD 3-Clause License",),
     "MPL-2.0": ("Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"),
+    "MPL-1.1": ("Mozilla Public License, Version 1.1",),
+    "EPL-2.0": ("Eclipse Public License 2.0",),
+    "Zlib": ("zlib License",),
+    "GPL-1.0": ("GNU General Public License, version 1",),
     "GPL-2.0": ("GNU General Public License, version 2", "GNU General Public License v2.0"),
     "GPL-3.0": ("GNU General Public License, version 3", "GNU General Public License v3.0"),
+    "LGPL-2.0": ("GNU Library General Public License, version 2",),
     "LGPL-2.1": ("GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("GNU Lesser General Public License, version 3",),
     "AGPL-3.0": ("GNU Affero General Public License, version 3",),
@@ -37,7 +44,7 @@ _COMBINATIONS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
 # The paragraph that grants each licence, or its standard file header.
 _PASSAGES = {
-    "LicenseRef-all-rights-reserved": "All rights reserved.",
+    NO_GRANT: "All rights reserved.",
     "MIT": """
         Permission is hereby granted, free of charge, to any person obtaining a copy of this
         software and associated documentation files (the "Software"), to deal in the Software
@@ -60,25 +67,50 @@ _PASSAGES = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
-# The header of the GNU licences, and the word that tells each family apart.
+# The titles with which the whole texts of licences begin.
+_TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License, Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License, Version 2.0, January 2004",
+    "Artistic-1.0": "The Artistic License. Preamble. The intent of this document",
+    "CC0-1.0": "Creative Commons Legal Code. CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License, Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License, Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License, Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License, Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License, Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License, Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License, Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License, Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License, Version 1.1. 1. Definitions",
+    "MPL-2.0": "Mozilla Public License, Version 2.0. 1. Definitions",
+}
+
+# What tells a header from that of another version, or from one that a vendor has rewritten.
+_NAMED_IN_PASSAGE = {
+    "Apache-2.0": "Apache License, Version 2.0",
+    "MPL-2.0": "Mozilla Public License, v. 2.0",
+}
+
+# The header of the GNU licences.
 _GNU_HEADER = """
     This program is free software: you can redistribute it and/or modify it under the terms of the
-    GNU {family} General Public License as published by the Free Software Foundation, either version
-    {version} of the License, or (at your option) any later version."""
-_GNU_FAMILIES = {"GPL": "", "LGPL": "Lesser", "AGPL": "Affero"}
+    {family} as published by the Free Software Foundation, either {version} of the License, or (at
+    your option) any later version."""
 
 
-def default_templates() -> Iterator[tuple[str, str]]:
-    """Pairs of a licence and one way of stating it."""
-    yield from _PASSAGES.items()
+def default_templates() -> Iterator[tuple[str, ...]]:
+    """A licence, one way of stating it, and the phrases in there that name it."""
+    for licence, passage in _PASSAGES.items():
+        yield licence, passage, _NAMED_IN_PASSAGE.get(licence, "")
+    for licence, title in _TITLES.items():
+        yield licence, title, title
     for licence, names in {**_NAMES, **dict(_creative_commons_names())}.items():
-        yield licence, f"SPDX-License-Identifier: {licence}"
+        yield licence, f"SPDX-License-Identifier: {licence}", f"Identifier: {licence}"
         for opening, name in product(_OPENINGS, names):
-            yield licence, f"{opening} {name}"
-        family, _, version = licence.partition("-")
-        if family in _GNU_FAMILIES:
-            fields = {"family": _GNU_FAMILIES[family], "version": version.removesuffix(".0")}
-            yield licence, _GNU_HEADER.format(**fields)
+            yield licence, f"{opening} {name}", name
+        if names[0].startswith("GNU "):
+            family, version = names[0].split(", ")
+            yield licence, _GNU_HEADER.format(family=family, version=version), family, version
 
 
 def _creative_commons_names() -> Iterator[tuple[str, tuple[str, str]]]:

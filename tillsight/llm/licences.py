@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.licence_templates import default_templates
+from tillsight.llm.licence_templates import NO_GRANT, default_templates
 from tillsight.llm.text import DIGIT, NEWLINE, STOP, TextBlock, Words, count_pairs, text_udf
 
 MIN_DICE = 0.8
@@ -34,24 +34,24 @@ _Found = tuple[float, str, int, int]
 
 @dataclass(frozen=True)
 class WindowTemplates:
-    """The templates that are ``width`` bigrams long, and which of ``bigrams`` each one holds."""
+    """The templates that are ``width`` bigrams long, and which ``bigrams`` each holds and needs."""
 
     width: int
     licences: np.ndarray
     sizes: np.ndarray
     bigrams: np.ndarray
     holds: np.ndarray
+    needs: np.ndarray
 
     @classmethod
-    def of(
-        cls, width: int, licences: np.ndarray, owners: np.ndarray, members: np.ndarray
-    ) -> WindowTemplates:
-        """Index distinct pairs of a template, as a place in ``licences``, and a bigram."""
+    def of(cls, width: int, licences: np.ndarray, entries: np.ndarray) -> WindowTemplates:
+        """Index rows of a template's place in ``licences``, a bigram, and whether it is needed."""
+        owners, members, needed = entries.T
         used, columns, sizes = np.unique(owners, return_inverse=True, return_counts=True)
         bigrams, rows = np.unique(members, return_inverse=True)
-        holds = np.zeros((len(bigrams), len(used)), bool)
-        holds[rows, columns] = True
-        return cls(width, licences[used], sizes, bigrams, holds)
+        holds, needs = np.zeros((2, len(bigrams), len(used)), bool)
+        holds[rows, columns], needs[rows, columns] = True, needed
+        return cls(width, licences[used], sizes, bigrams, holds, needs)
 
     def matches(
         self, bigrams: np.ndarray, known: np.ndarray, text_ends: np.ndarray, min_dice: float
@@ -82,42 +82,47 @@ class WindowTemplates:
         rows, columns = np.nonzero(np.isin(windows, self.bigrams))
         present = np.zeros((len(windows), len(self.bigrams)))
         present[rows, np.searchsorted(self.bigrams, windows[rows, columns])] = 1
-        return 2 * (present @ self.holds) / (sizes[:, None] + self.sizes)
+        is_named = (1 - present) @ self.needs == 0
+        return is_named * 2 * (present @ self.holds) / (sizes[:, None] + self.sizes)
 
 
 @dataclass(frozen=True)
 class Templates:
     """Licence wordings as sets of bigrams, from the smallest set to the largest.
 
-    ``members`` lists each template's bigrams in turn, as places in ``vocabulary``.
+    ``members`` lists each template's bigrams in turn, as places in ``vocabulary``, and ``needed``
+    marks those that name its licence.
     """
 
     licences: list[str]
     sizes: np.ndarray
     members: np.ndarray
+    needed: np.ndarray
     vocabulary: np.ndarray
     by_width: list[WindowTemplates]
 
     @classmethod
-    def of(cls, wordings: Iterable[tuple[str, str]]) -> Templates:
-        """Index pairs of a licence and a text. A text of fewer than two words matches nothing."""
+    def of(cls, wordings: Iterable[tuple[str, ...]]) -> Templates:
+        """Index licences with a text and its naming phrases. A single word matches nothing."""
         wordings = sorted(set(wordings))
-        block = TextBlock(pa.array([text for _, text in wordings], pa.string()))
-        words = _normalised_words(block, *block.characters())
-        inside = np.diff(words.owners) == 0
-        vocabulary, places = np.unique(_bigrams(words)[inside], return_inverse=True)
-        owners, members, _ = count_pairs(words.owners[1:][inside], places)
+        texts, bigrams = _bigrams_of([text for _, text, *_ in wordings])
+        vocabulary, places = np.unique(bigrams, return_inverse=True)
+        owners, members, _ = count_pairs(texts, places)
+        phrases, naming = _bigrams_of([phrase for own in wordings for phrase in own[2:]])
+        named = np.array([at for at, own in enumerate(wordings) for _ in own[2:]], np.int64)
+        naming = named[phrases] << 32 | np.searchsorted(vocabulary, naming)
+        needed = np.isin(owners << 32 | members, naming)
         used, sizes = np.unique(owners, return_counts=True)
         order = np.argsort(sizes, kind="stable")
         by_size = np.argsort(np.repeat(sizes, sizes), kind="stable")
         licences = [wordings[at][0] for at in used[order]]
-        names = np.array([licence for licence, _ in wordings], object)
-        widths = np.bincount(words.owners)[owners] - 1
+        names = np.array([licence for licence, *_ in wordings], object)
+        widths, entries = np.bincount(texts)[owners], np.column_stack([owners, members, needed])
         by_width = [
-            WindowTemplates.of(width, names, owners[widths == width], members[widths == width])
+            WindowTemplates.of(width, names, entries[widths == width])
             for width in np.unique(widths).tolist()
         ]
-        return cls(licences, sizes[order], members[by_size], vocabulary, by_width)
+        return cls(licences, sizes[order], members[by_size], needed[by_size], vocabulary, by_width)
 
     def closest(self, known: np.ndarray, size: int, min_dice: float) -> tuple[str, float] | None:
         """The best match of a passage of ``size`` bigrams, given those that are in the vocabulary.
@@ -131,29 +136,35 @@ class Templates:
         present = np.zeros(len(self.vocabulary), bool)
         present[known] = True
         sizes, start = self.sizes[first:end], self.sizes[:first].sum()
-        found = present[self.members[start : start + sizes.sum()]]
-        dice = 2 * np.add.reduceat(found, np.cumsum(sizes) - sizes) / (sizes + size)
+        span, cuts = slice(start, start + sizes.sum()), np.cumsum(sizes) - sizes
+        found = present[self.members[span]]
+        is_named = np.add.reduceat(self.needed[span] & ~found, cuts) == 0
+        dice = is_named * 2 * np.add.reduceat(found, cuts) / (sizes + size)
         if dice.max() < min_dice:
             return None
-        tied = first + np.flatnonzero(dice == dice.max())
-        return min(self.licences[at] for at in tied), float(dice.max())
+        closest = {self.licences[at] for at in first + np.flatnonzero(dice == dice.max())}
+        return (closest.pop(), float(dice.max())) if len(closest) == 1 else None
 
 
 def scan_licences(
-    docs: DataFrame, wordings: Iterable[tuple[str, str]] | None = None, min_dice: float = MIN_DICE
+    docs: DataFrame, wordings: Iterable[tuple[str, ...]] | None = None, min_dice: float = MIN_DICE
 ) -> DataFrame:
     """Per row: ``doc_id``, its best ``licence`` with its ``dice``, and all ``matches``.
 
-    ``wordings`` are pairs of a licence and a template text. Case, punctuation and white space are
-    ignored. A passage counts for its closest template only, and ``matches`` has the best passage of
-    each licence, from ``start`` up to ``end`` in code points, best first. Ties go to the licence
-    that sorts first and to the earliest, shortest passage. A text without a match, or a null one,
-    has a null licence and a coefficient of 0. Repeated rows each get a result, whole texts are
-    read, and nothing is shuffled.
+    Each of the ``wordings`` is a licence, a template text, and any phrases of that text that name
+    the licence. Notices of different licences are mostly the same words, so a passage matches only
+    if it has all bigrams of those phrases. Case, punctuation and white space are ignored.
+
+    A passage counts for its closest template only, and for none if it fits two licences equally.
+    ``matches`` has the best passage of each licence, from ``start`` up to ``end`` in code points,
+    best first, but any grant before "all rights reserved". Ties go to the licence that sorts first
+    and to the earliest, shortest passage. A text without a match, or a null one, has a null licence
+    and a coefficient of 0. Repeated rows each get a result, whole texts are read, further columns
+    are ignored, an empty table gives no rows, and nothing is shuffled.
 
     A window starts at any bigram of the templates of its length and runs across all breaks, at most
-    to the end of its text. It counts as a passage unless it fits two licences equally well, or more
-    than half of its words lie in matches that are at least as good.
+    to the end of its text. It counts as a passage unless more than half of its words lie in matches
+    that are at least as good.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
@@ -196,7 +207,8 @@ def _matches(texts: pa.Array, templates: Templates, min_dice: float) -> pa.Array
     ]
     found += _uncovered(windows, found, len(words.owners))
     best = [{} for _ in range(len(block))]
-    for dice, licence, first, last in sorted(found, key=lambda match: (-match[0], *match[1:])):
+    found.sort(key=lambda match: (match[1] == NO_GRANT, -match[0], *match[1:]))
+    for dice, licence, first, last in found:
         owner = words.owners[first]
         span = np.array([words.starts[first], words.ends[last]]) - block.starts[owner] - 1
         best[owner].setdefault(licence, (licence, dice, *span))
@@ -241,5 +253,13 @@ def _normalised_words(block: TextBlock, kinds: np.ndarray, lowered: np.ndarray)
     return words
 
 
+def _bigrams_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The number of the text that each bigram is in, and its hash."""
+    block = TextBlock(texts)
+    words = _normalised_words(block, *block.characters())
+    inside = np.diff(words.owners) == 0
+    return words.owners[1:][inside], _bigrams(words)[inside]
+
+
 def _bigrams(words: Words) -> np.ndarray:
     return words.hashes[:-1] * 3 + words.hashes[1:]
