@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.text import RollingHash, TextBlock, lists, record, text_udf
+from tillsight.llm.text import RollingHash, in_parts, lists, record, text_udf
 
 GRAM = 12
 WINDOW = 20
@@ -35,7 +35,10 @@ def winnow(text: Column, gram: int = GRAM, window: int = WINDOW) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, gram: int = GRAM, window: int = WINDOW) -> DataFrame:
-    """``doc_id`` and the fields of :func:`winnow` for every row, repeats included."""
+    """``doc_id`` and the fields of :func:`winnow` for every row, repeats included.
+
+    Long texts are read in parts. Further columns are ignored, and an empty table gives no rows.
+    """
     picked = docs.select("doc_id", winnow(F.col("text"), gram, window).alias("picked"))
     return picked.select("doc_id", "picked.*")
 
@@ -48,15 +51,17 @@ def likeness(first: Column, second: Column) -> Column:
 
 
 def _winnow(texts: pa.Array, gram: int, window: int) -> pa.Array:
-    block = TextBlock(texts)
-    rolling = RollingHash(block.codes)
-    hashes, positions = [], []
-    for start, length in zip((block.starts + 1).tolist(), block.lengths.tolist()):
-        width, end = max(min(gram, length), 1), start + length + 1
-        grams = rolling.between(slice(start, end - width), slice(start + width, end))
-        positions.append(_window_minima(grams, window))
-        hashes.append(grams[positions[-1]])
-    counts = [len(own) for own in positions]
+    hashes, positions, counts = [], [], np.zeros(len(texts), np.intp)
+    for rows, offsets, block, own in in_parts(texts, gram + window):
+        rolling = RollingHash(block.codes)
+        for row, offset, start, length in zip(rows, offsets, block.starts + 1, block.lengths):
+            width, end = max(min(gram, length), 1), start + length + 1
+            grams = rolling.between(slice(start, end - width), slice(start + width, end))
+            picked = _window_minima(grams, window)
+            picked = picked[own[start + picked]]
+            hashes.append(grams[picked])
+            positions.append(offset + picked)
+            counts[row] += len(picked)
     return record(
         hashes=lists((np.concatenate(hashes) >> _PLACE_BITS).astype(np.int64), counts),
         positions=lists(np.concatenate(positions).astype(np.int32), counts),
