@@ -250,7 +250,7 @@ def encode(docs: DataFrame, tokenizer: WordBpe, with_decoded: bool = False) -> D
     """``doc_id`` and the ``ids`` of its whole text, and on request what they are ``decoded`` to.
 
     Every row is encoded, repeats included. A null or empty text has no ids and decodes to the empty
-    text. No other column is read, and nothing is shuffled.
+    text. No other column is read, an empty table gives no rows, and nothing is shuffled.
     """
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -136,7 +136,8 @@ def score_quality(
     """``doc_id``, ``score`` from 0 to 1, and ``predicted``: 1 from the threshold on, else 0.
 
     Give the metadata that the model was fitted with; null is a category of its own. Every row is
-    scored on its whole text, repeats included, and a null text like an empty one.
+    scored on its whole text, repeats included, and a null text like an empty one. Further columns
+    are ignored, and an empty table gives no rows.
     """
 
     def probabilities(texts: pa.Array, hashed: pa.Array) -> pa.Array:

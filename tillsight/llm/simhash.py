@@ -55,7 +55,8 @@ def near_duplicate_groups(
 
     Every row gets a result, repeats included. Texts without words share the fingerprint 0 and link
     like any other. A null id is never the smallest, so only a group without any id has a null
-    ``component_id``. Columns other than ``doc_id`` and ``text`` are not read.
+    ``component_id``. Columns other than ``doc_id`` and ``text`` are not read, and an empty table
+    gives no rows.
     """
     rows, prints = _link(docs, settings)
     groups = materialize(
