@@ -34,7 +34,7 @@ def frequent_itemsets(
 def approx_frequent_pairs(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The pairs in at least 1% of baskets, found quickly among the codes with the most lines."""
+    """The pairs in at least 1% of baskets, found quickly among the codes with the most orders."""
     lines = valid_lines(spark, data_dir, settings)
     return quick_pairs.approx_frequent_pairs(lines, settings.baskets)
 
