@@ -105,10 +105,10 @@ def test_every_subword_of_a_sampled_text_is_learnt_from(spark):
     rows = [document(n, text, name) for n, (name, text) in enumerate(texts.items())]
     fitted = language.fit_language_model(documents(spark, rows), SETTINGS)
     buckets, _ = language._subwords(TextBlock([texts["aa"]]), SETTINGS)
-    [example] = language._examples(pa.array([texts["aa"]]), SETTINGS).to_pylist()
-    assert dict(zip(example["buckets"], example["counts"])) == Counter(buckets[buckets > 0])
-    assert set(example["excerpt"]) < set(example["buckets"])
-    assert fitted.embeddings[example["buckets"]].any(axis=1).all()
+    [example] = map(language._Example.unpack, language._examples(pa.array([texts["aa"]]), SETTINGS))
+    assert dict(zip(example.buckets, example.counts)) == Counter(buckets[buckets > 0])
+    assert set(example.excerpt) < set(example.buckets)
+    assert fitted.embeddings[example.buckets].any(axis=1).all()
 
 
 @pytest.mark.parametrize("filler", ["kalo mi ", "kalominu"])
@@ -123,7 +123,7 @@ def test_the_settings_decide_the_size_of_training_excerpts(spark, runs, length):
     settings = replace(SETTINGS, excerpt_runs=runs, run_length=length)
     training, unseen = labelled(6, 100, n_words=300), labelled(7, 30)
     examples = language._examples(pa.array([row[1] for row in training]), settings)
-    assert set(examples.field("excerpt").value_lengths().to_pylist()) == {runs * length}
+    assert {len(language._Example.unpack(text).excerpt) for text in examples} == {runs * length}
     fitted = language.fit_language_model(documents(spark, training), settings)
     assert [name for name, *_ in predictions(spark, fitted, unseen)] == [row[2] for row in unseen]
 

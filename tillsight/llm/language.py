@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
@@ -11,13 +12,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.text import LOWER, MARK, TextBlock, in_parts, lists, record, text_udf
+from tillsight.llm.text import LOWER, MARK, TextBlock, in_parts, record, text_udf
 from tillsight.llm.training import gather, training_sample
 
 UNDETERMINED = "und"
 
 _PREDICTION = "lang_pred string, score double, rejected boolean"
-_EXAMPLE = "buckets array<int>, counts array<int>, excerpt array<int>"
 _MULTIPLIER = 0x9E3779B1
 # From a word to a few sentences: short examples teach the model to judge short texts.
 _EXAMPLE_LENGTHS = (12, 24, 48, 96, 192)
@@ -112,9 +112,11 @@ def fit_language_model(
     """
     rows = docs.select("doc_id", F.col("lang").cast("string"), "text")
     sample = training_sample(rows, rows.drop("text"), settings.sample_size, balance="lang")
-    examples = text_udf(lambda texts: _examples(texts, settings), _EXAMPLE)
+    examples = text_udf(lambda texts: _examples(texts, settings), "binary")
     fetched = gather(sample, lang=F.col("lang"), examples=examples(F.col("text")))
-    return _fit(fetched["examples"], fetched["lang"], settings)
+    model = _fit(fetched.pop("examples"), fetched.pop("lang"), settings)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -148,8 +150,34 @@ def _subwords(block: TextBlock, settings: LanguageSettings) -> tuple[np.ndarray,
     return buckets, block.totals(kinds >= LOWER) > 0
 
 
+class _Example(NamedTuple):
+    """How often a sampled text fills each bucket, and its excerpt. The hash size bounds this."""
+
+    buckets: np.ndarray
+    counts: np.ndarray
+    excerpt: np.ndarray
+
+    def shares(self) -> np.ndarray:
+        """Each bucket's weight in the text's average embedding."""
+        return (self.counts / self.counts.sum()).astype(np.float32)
+
+    def pack(self) -> bytes:
+        """A form that is small enough to hold a whole sample in: small numbers, byte by byte."""
+        gaps, places = np.diff(self.buckets, prepend=0), np.searchsorted(self.buckets, self.excerpt)
+        numbers = np.concatenate([[len(gaps)], gaps, self.counts, places]).astype("<u4")
+        return zlib.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+    @staticmethod
+    def unpack(packed: pa.BinaryScalar) -> _Example:
+        """Undo :meth:`pack`."""
+        planes = np.frombuffer(zlib.decompress(packed.as_py()), np.uint8).reshape(4, -1)
+        numbers = np.frombuffer(planes.T.tobytes(), "<u4").astype(np.intp)
+        gaps, counts, places = np.split(numbers[1:], [numbers[0], 2 * numbers[0]])
+        return _Example(np.cumsum(gaps), counts, np.cumsum(gaps)[places])
+
+
 def _examples(texts: pa.Array, settings: LanguageSettings) -> pa.Array:
-    """How often each text fills each bucket, and an excerpt. The hash size bounds such a row."""
+    """Each text as a packed example; null if it has no letter."""
     nothing = np.empty(0, np.intp)
     tallies, runs = [(nothing, nothing)] * len(texts), [[] for _ in range(len(texts))]
     for rows, _, block, own in in_parts(texts, settings.longest_subword):
@@ -161,12 +189,11 @@ def _examples(texts: pa.Array, settings: LanguageSettings) -> pa.Array:
             known, places = np.unique(np.append(known, subwords), return_inverse=True)
             tallies[row] = known, np.bincount(places, np.append(counts, np.ones(len(subwords))))
             runs[row].append(_spread_runs(subwords, settings))
-    excerpts = [_spread_runs(np.concatenate(own), settings) for own in runs]
-    buckets, counts, excerpt = (
-        lists(np.concatenate(column).astype(np.int32), [len(own) for own in column])
-        for column in (*zip(*tallies), excerpts)
+    examples = (
+        _Example(*tally, _spread_runs(np.concatenate(own), settings))
+        for tally, own in zip(tallies, runs)
     )
-    return record(buckets=buckets, counts=counts, excerpt=excerpt)
+    return pa.array([text.pack() if len(text.buckets) else None for text in examples], pa.binary())
 
 
 def _spread_runs(subwords: np.ndarray, settings: LanguageSettings) -> np.ndarray:
@@ -176,38 +203,25 @@ def _spread_runs(subwords: np.ndarray, settings: LanguageSettings) -> np.ndarray
     return subwords[(firsts[:, None] + np.arange(settings.run_length)).ravel()]
 
 
-class _Example(NamedTuple):
-    """A sampled text: its buckets with their shares of all its subwords, and its excerpt."""
-
-    target: int
-    buckets: np.ndarray
-    shares: np.ndarray
-    n_subwords: int
-    excerpt: np.ndarray
-
-
-def _fit(fetched: pa.StructArray, names: pa.Array, settings: LanguageSettings) -> LanguageModel:
-    usable = np.flatnonzero(fetched.field("buckets").value_lengths().to_numpy())
-    if not len(usable):
+def _fit(texts: pa.BinaryArray, names: pa.Array, settings: LanguageSettings) -> LanguageModel:
+    names, texts = names.filter(texts.is_valid()), texts.drop_null()
+    if not len(texts):
         return LanguageModel((), np.empty((0, 0)), np.empty((0, 0)), 1.0, 1.0, settings)
-    languages, targets = np.unique(names.take(usable).to_pylist(), return_inverse=True)
-    trained, held, n_seen = [], [], np.zeros(len(languages), int)
-    for row, target in zip(usable, targets):
-        buckets, counts, excerpt = (field.values.to_numpy() for field in fetched[row].values())
-        shares = (counts / counts.sum()).astype(np.float32)
-        part = held if n_seen[target] % _CALIBRATION_EVERY == 1 else trained
-        part.append(_Example(target, buckets, shares, counts.sum(), excerpt))
-        n_seen[target] += 1
-    embeddings, weights = _descend(trained, len(languages), settings)
+    languages, targets = np.unique(names.to_pylist(), return_inverse=True)
+    held = np.zeros(len(texts), bool)
+    for language in range(len(languages)):
+        held[np.flatnonzero(targets == language)[1::_CALIBRATION_EVERY]] = True
+    embeddings, weights = _descend(texts.filter(~held), targets[~held], len(languages), settings)
     # Only the directions that the linear layer reads matter, and few languages span few of them.
     basis, weights = np.linalg.qr(weights)
     embeddings = embeddings @ basis
-    scaling = _calibrate(embeddings, weights, held or trained)
+    held = held if held.any() else ~held
+    scaling = _calibrate(embeddings, weights, texts.filter(held), targets[held])
     return LanguageModel(tuple(languages.tolist()), embeddings, weights, *scaling, settings)
 
 
 def _descend(
-    texts: list[_Example], n_languages: int, settings: LanguageSettings
+    texts: pa.BinaryArray, targets: np.ndarray, n_languages: int, settings: LanguageSettings
 ) -> tuple[np.ndarray, np.ndarray]:
     """Stochastic gradient descent on the cross-entropy, once over every whole text.
 
@@ -216,15 +230,18 @@ def _descend(
     random, width = np.random.default_rng(settings.seed), settings.dimensions
     embeddings = np.zeros(((1 << settings.bucket_bits) + 1, width), np.float32)
     weights = random.normal(0, width**-0.5, (width, n_languages)).astype(np.float32)
-    examples = np.stack([np.resize(text.excerpt, settings.excerpt_size) for text in texts])
-    targets, order = np.array([text.target for text in texts]), random.permutation(len(texts))
+    examples = np.empty((len(texts), settings.excerpt_size), np.int32)
+    for row, text in zip(examples, texts):
+        row[:] = np.resize(_Example.unpack(text).excerpt, len(row))
+    order = random.permutation(len(texts))
     for step in range(settings.steps):
         rate = settings.learning_rate * (1 - step / settings.steps)
-        for text in (texts[at] for at in order[step :: settings.steps]):
-            average = text.shares @ embeddings[text.buckets]
+        for row in order[step :: settings.steps]:
+            text = _Example.unpack(texts[row])
+            average = text.shares() @ embeddings[text.buckets]
             error = _softmax(average[None] @ weights)[0]
-            error[text.target] -= 1
-            embeddings[text.buckets] -= np.outer(text.shares, weights @ error * rate)
+            error[targets[row]] -= 1
+            embeddings[text.buckets] -= np.outer(text.shares(), weights @ error * rate)
             weights -= np.outer(average, error * (rate / settings.batch_size))
         length = min(_EXAMPLE_LENGTHS[step % len(_EXAMPLE_LENGTHS)], examples.shape[1])
         rows = random.integers(len(examples), size=settings.batch_size)
@@ -241,15 +258,17 @@ def _descend(
 
 
 def _calibrate(
-    embeddings: np.ndarray, weights: np.ndarray, texts: list[_Example]
+    embeddings: np.ndarray, weights: np.ndarray, texts: pa.BinaryArray, targets: np.ndarray
 ) -> tuple[float, float]:
     """The sharpness and half length with the least log loss on unseen texts, whole and short."""
-    short = [text.excerpt[:cut] for cut in _EXAMPLE_LENGTHS for text in texts]
-    averages = [embeddings[subwords].mean(axis=0) for subwords in short]
-    averages += [text.shares @ embeddings[text.buckets] for text in texts]
-    logits = np.array(averages, np.float64) @ weights
-    counts = np.array([*map(len, short), *(text.n_subwords for text in texts)])[:, None]
-    truths = np.resize([text.target for text in texts], counts.shape)
+    averages, lengths = [], []
+    for text in map(_Example.unpack, texts):
+        short = [text.excerpt[:cut] for cut in _EXAMPLE_LENGTHS]
+        averages += [embeddings[subwords].mean(axis=0) for subwords in short]
+        averages.append(text.shares() @ embeddings[text.buckets])
+        lengths += [*map(len, short), text.counts.sum()]
+    logits, counts = np.array(averages, np.float64) @ weights, np.array(lengths)[:, None]
+    truths = np.repeat(targets, len(_EXAMPLE_LENGTHS) + 1)[:, None]
 
     def loss(scaling: tuple[float, float]) -> float:
         chances = _softmax(logits * scaling[0] * counts / (counts + scaling[1]))
