@@ -130,8 +130,11 @@ def _align_block(
 ) -> Iterator[pa.RecordBatch]:
     """Align the distinct words, and chain their alignments into those of the texts."""
     words, texts = spaced_words(docs["text"])
+    # Arrow would keep what each step frees, which soon adds up to more than any step needs.
+    pa.default_memory_pool().release_unused()
     runs = blocks(pc.binary_length(words), _RUN_BYTES)
     known = pa.concat_batches([_align_words(words[run], a, b, details) for run in runs])
+    pa.default_memory_pool().release_unused()
     is_spelled = known["n_a"].to_numpy() > 0
     for rows in blocks(pc.binary_length(docs["text"]), BLOCK_BYTES):
         own = lists(texts[rows].flatten(), texts[rows].value_lengths())

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tillsight.llm.text import lists, utf8
+from tillsight.llm.text import BLOCK_BYTES, blocks, lists, utf8
 
 SPACE_MARK = "\u2581"
 
@@ -90,6 +90,15 @@ def spaced_words(texts: pa.Array) -> tuple[pa.BinaryArray, pa.ListArray]:
 
     A word starts with a space and has more than that. A null or empty text has none.
     """
+    cuts = blocks(pc.binary_length(texts), BLOCK_BYTES)
+    words, n_words = zip(*(_cut_into_words(texts[rows]) for rows in cuts))
+    numbered = pa.chunked_array(words).dictionary_encode()
+    numbers = pa.chunked_array([chunk.indices for chunk in numbered.chunks], pa.int32())
+    distinct = numbered.chunks[-1].dictionary if len(numbers) else words[0]
+    return distinct, lists(numbers.combine_chunks(), np.concatenate(n_words))
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     spaced = [text and b" " + text for text in utf8(texts)]
     bounds = np.cumsum([0, *map(len, spaced)])
     data = np.frombuffer(b"".join(spaced), np.uint8)
@@ -100,8 +109,8 @@ def spaced_words(texts: pa.Array) -> tuple[pa.BinaryArray, pa.ListArray]:
     opens[bounds] = True
     starts = np.flatnonzero(opens).astype(np.int32)
     buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
-    words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers).dictionary_encode()
-    return words.dictionary, lists(words.indices, np.diff(np.searchsorted(starts, bounds)))
+    words = pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
+    return words, np.diff(np.searchsorted(starts, bounds))
 
 
 def _follows_white_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
