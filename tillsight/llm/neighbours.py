@@ -27,16 +27,14 @@ def compare_with_next(docs: DataFrame, edit: Callable[[Column, Column], Column])
     and an empty table gives an empty one. The texts are shuffled once.
     """
     in_order = Window.partitionBy("range").orderBy("visiting", "place", "text")
-    text, is_home = F.col("text"), F.col("visiting") == 0
-    edited = F.when(is_home, edit(text, F.col("next_text")))
-    picked = (
-        _in_ranges(docs)
-        .withColumn("next_text", F.lead(text).over(in_order))
-        .withColumn("edited", edited)
-        .withColumns({"own": winnow(text), "of_edited": winnow(F.col("edited"))})
-        .withColumn("of_next", F.lead("own").over(in_order))
+    text, following = F.col("text"), F.col("next_text")
+    paired = _in_ranges(docs).withColumn("next_text", F.lead(text).over(in_order))
+    edited = paired.filter(F.col("visiting") == 0).withColumn("edited", edit(text, following))
+    # Taking the next fingerprint from a second window would shuffle all texts again.
+    picked = edited.withColumns(
+        {"own": winnow(text), "of_edited": winnow(F.col("edited")), "of_next": winnow(following)}
     )
-    return picked.filter(is_home).select(
+    return picked.select(
         "doc_id",
         F.length(text).cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
