@@ -1,15 +1,19 @@
 """The factorisation machine against brute force, and quality scores on held-out documents."""
 
+import math
 import random
+import re
 import zlib
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import document, documents, frame, odd_rows, prose, with_clashes
+from tests.llm.support import document, documents, frame, odd_rows, peak_bytes, prose, with_clashes
 from tests.support import keyed, records
 from tillsight.llm import quality, queries
 
@@ -50,6 +54,54 @@ def test_gradients_match_finite_differences(machine_and_rows):
             assert (loss() - before) / 1e-7 == pytest.approx(gradient[at], abs=1e-4)
 
 
+def plain_hash(word):
+    value = 0
+    for letter in reversed(word):
+        value = (value * 0x9E3779B97F4A7C15 + ord(letter) + 1) % 2**64
+    value = (value ^ value >> 32) * 0xD6E8FEB86659FD93 % 2**64
+    return value ^ value >> 32
+
+
+def plain_features(text, metadata):
+    """The statistics and the bucket amounts of one text, from regular expressions and counters."""
+    kinds = ("[ \t]", "\n", "[.!?]", "[,;-]", "[🎁#]", "[0-9]", "\u0301", "[a-zé]", "[A-Z]")
+    words = re.findall("[a-zé0-9\u0301]+", text.lower())
+    n = max(len(words), 1)
+    buckets = Counter(plain_hash(word) % SETTINGS.word_buckets for word in words)
+    statistics = [
+        *(math.sqrt(len(re.findall(kind, "\n" + text)) / (len(text) + 1)) for kind in kinds),
+        math.log(n),
+        n**-0.5,
+        math.log1p(sum(map(len, words)) / n),
+        sum(len(word) <= 3 for word in words) / n,
+        math.sqrt(sum(a == b for a, b in pairwise(words)) / n),
+        len(buckets) / n,
+        math.hypot(*buckets.values()) / n,
+    ]
+    amounts = {bucket: math.sqrt(count / n) for bucket, count in buckets.items()}
+    return statistics, amounts | {SETTINGS.word_buckets + bucket: 1 for bucket in metadata}
+
+
+@pytest.mark.parametrize("slice_chars", [1, 7, 200, 1 << 17])
+def test_features_match_plain_counts_wherever_the_texts_are_cut(monkeypatch, slice_chars):
+    monkeypatch.setattr("tillsight.llm.text.SLICE_CHARS", slice_chars)
+    draw, pieces = random.Random(3), [*"aAbé7\u0301  \t\n.!,-🎁#", " kalo ", " KALO ", "x" * 30]
+    texts = [None, "", "kalo", "kalo", *("".join(draw.choices(pieces, k=n)) for n in range(40)), ""]
+    metadata = [draw.choices(range(3), k=draw.randrange(3)) for _ in texts]
+    found = quality._features(pa.array(texts), pa.array(metadata), SETTINGS).to_pylist()
+    for text, own, row in zip(texts, metadata, found, strict=True):
+        statistics, amounts = plain_features(text or "", own)
+        assert row["statistics"] == pytest.approx(statistics)
+        assert row["buckets"] == sorted(amounts)
+        assert dict(zip(row["buckets"], row["amounts"])) == pytest.approx(amounts)
+
+
+@pytest.mark.parametrize("unit", ["kalo mi ", "kalominu", "a b.c\nd "])
+def test_four_million_characters_take_little_memory(unit):
+    texts, metadata = pa.array([unit * 500_000]), pa.array([[1]])
+    assert peak_bytes(lambda: quality._features(texts, metadata, SETTINGS)) < 50e6
+
+
 def test_it_learns_an_interaction_of_words_and_metadata_that_no_linear_model_can(spark):
     cases = [(word, source) for word in ("kalo", "minu") for source in ("x", None)] * 50
     docs = documents(spark, [document(n, w, source=s) for n, (w, s) in enumerate(cases)])

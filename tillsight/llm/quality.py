@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.text import KINDS, TextBlock, Words, count_pairs, lists, record, text_udf
+from tillsight.llm.text import KINDS, TextStream, Words, count_pairs, lists, record, text_udf
 from tillsight.llm.training import gather, sigmoid, training_sample
 
 _FEATURES = "statistics array<float>, buckets array<int>, amounts array<float>"
@@ -137,7 +137,7 @@ def score_quality(
 
     Give the metadata that the model was fitted with; null is a category of its own. Every row is
     scored on its whole text, repeats included, and a null text like an empty one. Further columns
-    are ignored, and an empty table gives no rows.
+    are ignored, and an empty table gives no rows. A very long text is counted slice by slice.
     """
 
     def probabilities(texts: pa.Array, hashed: pa.Array) -> pa.Array:
@@ -156,50 +156,61 @@ def _hashed(metadata: Sequence[Column], settings: QualitySettings) -> Column:
 
 def _features(texts: pa.Array, metadata: pa.ListArray, settings: QualitySettings) -> pa.Array:
     """Statistics, and each bucket's amount: 1 for metadata, the root of its share for a word."""
-    block = TextBlock(texts)
-    kinds, lowered = block.characters()
-    words = block.words(kinds, lowered)
-    described = np.repeat(np.arange(len(block)), metadata.value_lengths().to_numpy())
-    word_buckets = (words.hashes % settings.word_buckets).astype(np.intp)
-    owners, buckets, counts = count_pairs(
-        np.append(words.owners, described),
-        np.append(word_buckets, metadata.flatten().to_numpy() + settings.word_buckets),
-    )
+    stream, n_texts = TextStream(texts), len(texts)
+    described = np.repeat(np.arange(n_texts), metadata.value_lengths().to_numpy())
+    counted = count_pairs(described, metadata.flatten().to_numpy() + settings.word_buckets)
+    kinds, tallies, previous = np.zeros((n_texts, len(KINDS))), np.zeros((4, n_texts)), None
+    for part in stream:
+        words = part.words
+        kinds += stream.kind_counts(part)
+        if len(words.owners):
+            tallies += _word_tallies(words, previous, n_texts)
+            hashed = count_pairs(words.owners, words.hashes % settings.word_buckets)
+            counted, previous = _added(counted, hashed), (words.owners[-1], words.hashes[-1])
+    owners, buckets, counts = counted
     is_word = buckets < settings.word_buckets
-    n_words = np.maximum(np.bincount(words.owners, minlength=len(block)), 1)
+    n_words = np.maximum(tallies[0], 1)
+    mean_size, short_share, stutter_share = tallies[1:] / n_words
     shares = counts / n_words[owners] * is_word
     statistics = np.column_stack(
         [
-            *(np.sqrt(block.totals(kinds == kind) / (block.lengths + 1)) for kind in KINDS),
-            *_word_statistics(words, n_words),
-            np.bincount(owners, is_word, len(block)) / n_words,
-            np.sqrt(np.bincount(owners, shares**2, len(block))),
+            np.sqrt(kinds / (stream.lengths + 1)[:, None]),
+            np.log(n_words),
+            n_words**-0.5,
+            np.log1p(mean_size),
+            short_share,
+            np.sqrt(stutter_share),
+            np.bincount(owners, is_word, n_texts) / n_words,
+            np.sqrt(np.bincount(owners, shares**2, n_texts)),
         ]
     )
-    lengths = np.bincount(owners, minlength=len(block))
+    lengths = np.bincount(owners, minlength=n_texts)
     return record(
-        statistics=lists(statistics.astype(np.float32).ravel(), [_N_STATISTICS] * len(block)),
+        statistics=lists(statistics.astype(np.float32).ravel(), [_N_STATISTICS] * n_texts),
         buckets=lists(buckets.astype(np.int32), lengths),
         amounts=lists(np.where(is_word, np.sqrt(shares), 1).astype(np.float32), lengths),
     )
 
 
-def _word_statistics(words: Words, n_words: np.ndarray) -> list[np.ndarray]:
-    """Number and mean length of words, the share of short ones, and of those that stutter."""
-
-    def mean(values: np.ndarray) -> np.ndarray:
-        return np.bincount(words.owners, values, len(n_words)) / n_words
+def _word_tallies(words: Words, previous: tuple | None, n_texts: int) -> np.ndarray:
+    """Each text's words, their code points, the short ones, and those equal to the one before.
 
+    ``previous`` is the owner and the hash of the word before these, if there is one.
+    """
     sizes = words.ends - words.starts
-    stutters = np.zeros(len(sizes), bool)
-    stutters[1:] = (words.hashes[1:] == words.hashes[:-1]) & (np.diff(words.owners) == 0)
-    return [
-        np.log(n_words),
-        n_words**-0.5,
-        np.log1p(mean(sizes)),
-        mean(sizes <= _SHORT_WORD),
-        np.sqrt(mean(stutters)),
-    ]
+    repeats = (words.hashes[1:] == words.hashes[:-1]) & (np.diff(words.owners) == 0)
+    stutters = np.append(previous == (words.owners[0], words.hashes[0]), repeats)
+    weights = (None, sizes, sizes <= _SHORT_WORD, stutters)
+    return np.array([np.bincount(words.owners, weight, n_texts) for weight in weights])
+
+
+def _added(*counted: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    """The sum of several counts of pairs, in order again."""
+    owners, buckets, counts = map(np.concatenate, zip(*counted))
+    packed = owners << 32 | buckets
+    order = np.argsort(packed, kind="stable")
+    firsts = np.flatnonzero(np.diff(packed[order], prepend=-1))
+    return owners[order[firsts]], buckets[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
 def _statistics_of(features: pa.StructArray) -> np.ndarray:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # The arrays made from this much text still fit in a processor's cache.
 BLOCK_BYTES = 1 << 17
 PART_CHARS = 1 << 17
+# A block without a long text fits in one slice.
+SLICE_CHARS = 3 << 16
 
 # Kinds of character. Words consist of the kinds from DIGIT on.
 SPACE, NEWLINE, STOP, PAUSE, SYMBOL, DIGIT, MARK, LOWER, UPPER = KINDS = range(9)
@@ -89,7 +91,11 @@ class RollingHash:
 
     def between(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         """The hash of the values from each start up to its end."""
-        return scramble((self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts])
+        return scramble(self.polynomials(starts, ends))
+
+    def polynomials(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        """The hashes before scrambling, in which form those of adjacent stretches can be joined."""
+        return (self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts]
 
 
 class Words(NamedTuple):
@@ -108,22 +114,15 @@ class TextBlock:
     """
 
     def __init__(self, texts: pa.Array | list[str]):
-        strings = texts if isinstance(texts, list) else _strings(texts)
-        joined = "\n".join(["", *strings, ""])
-        self.codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.intp)
-        self.lengths = np.fromiter(map(len, strings), np.intp, len(strings))
-        self.starts = np.cumsum(self.lengths + 1) - self.lengths - 1
+        joined, self.lengths, self.starts = _laid_out(texts)
+        self.codes = _code_points(joined)
 
     def __len__(self) -> int:
         return len(self.lengths)
 
     def characters(self) -> tuple[np.ndarray, np.ndarray]:
         """The kind and the lower-case form of every code point."""
-        present = np.flatnonzero(np.bincount(self.codes))
-        kinds, lowered = np.zeros(present[-1] + 1, np.uint8), np.zeros(present[-1] + 1, np.uint32)
-        kinds[present] = [_kind(chr(code)) for code in present.tolist()]
-        lowered[present] = [ord(chr(code).lower()[0]) for code in present.tolist()]
-        return kinds.take(self.codes), lowered.take(self.codes)
+        return _characters(self.codes)
 
     def words(self, kinds: np.ndarray, lowered: np.ndarray) -> Words:
         """The runs of letters and digits among the block's characters, hashed in lower case."""
@@ -138,6 +137,51 @@ class TextBlock:
         return np.add.reduceat(values[:-1], self.starts, dtype=np.float64)
 
 
+class Slice(NamedTuple):
+    """The code points from ``start`` up to ``end``, and the whole words that end among them.
+
+    ``kinds`` also has the kind of the code point that follows.
+    """
+
+    start: int
+    end: int
+    kinds: np.ndarray
+    words: Words
+    is_last: bool
+
+
+class TextStream:
+    """The texts of a :class:`TextBlock`, with the same places and words, read slice by slice."""
+
+    def __init__(self, texts: pa.Array | list[str]):
+        self._joined, self.lengths, self.starts = _laid_out(texts)
+
+    def __iter__(self) -> Iterator[Slice]:
+        total, unfinished = len(self._joined) - 1, None
+        for start in range(0, total, SLICE_CHARS):
+            end = min(start + SLICE_CHARS, total)
+            kinds, lowered = _characters(_code_points(self._joined[start : end + 1]))
+            inside = kinds >= DIGIT
+            edges = np.flatnonzero(np.diff(inside[:-1], prepend=False, append=False))
+            sums = RollingHash(lowered).polynomials(edges[::2], edges[1::2])
+            starts, ends = edges[::2] + start, edges[1::2] + start
+            if unfinished:
+                begun, head = unfinished
+                tail = int(sums[0]) * pow(_BASE, start - begun, 1 << 64)
+                starts[0], sums[0], unfinished = begun, (head + tail) % (1 << 64), None
+            if inside[-2:].all():
+                unfinished = int(starts[-1]), int(sums[-1])
+                starts, ends, sums = starts[:-1], ends[:-1], sums[:-1]
+            words = Words(np.searchsorted(self.starts, starts) - 1, starts, ends, scramble(sums))
+            yield Slice(start, end, kinds, words, end == total)
+
+    def kind_counts(self, part: Slice) -> np.ndarray:
+        """How many code points of each kind each text has in a slice, with the break before it."""
+        sizes = np.diff(np.clip(self.starts, part.start, part.end), append=part.end)
+        cells = np.repeat(np.arange(len(sizes)) * len(KINDS), sizes) + part.kinds[:-1]
+        return np.bincount(cells, minlength=len(sizes) * len(KINDS)).reshape(-1, len(KINDS))
+
+
 class Parts(NamedTuple):
     """A block of parts of texts, with the row of each part and where in its text it begins.
 
@@ -173,6 +217,25 @@ def _strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in utf8(texts)]
 
 
+def _laid_out(texts: pa.Array | list[str]) -> tuple[str, np.ndarray, np.ndarray]:
+    """The texts between line breaks, their lengths, and the place of the break before each."""
+    strings = texts if isinstance(texts, list) else _strings(texts)
+    lengths = np.fromiter(map(len, strings), np.intp, len(strings))
+    return "\n".join(["", *strings, ""]), lengths, np.cumsum(lengths + 1) - lengths - 1
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.intp)
+
+
+def _characters(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    present = np.flatnonzero(np.bincount(codes))
+    kinds, lowered = np.zeros(present[-1] + 1, np.uint8), np.zeros(present[-1] + 1, np.uint32)
+    kinds[present] = [_kind(chr(code)) for code in present.tolist()]
+    lowered[present] = [ord(chr(code).lower()[0]) for code in present.tolist()]
+    return kinds.take(codes), lowered.take(codes)
+
+
 def _kind(character: str) -> int:
     if character.isalpha():
         return UPPER if character.isupper() else LOWER
