@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.licence_templates import NO_GRANT, default_templates
-from tillsight.llm.text import DIGIT, NEWLINE, STOP, TextBlock, Words, count_pairs, text_udf
+from tillsight.llm.text import DIGIT, NEWLINE, STOP, TextBlock, TextStream, count_pairs, text_udf
 
 MIN_DICE = 0.8
 
@@ -27,9 +28,34 @@ _MATCH = {"licence": pa.string(), "dice": pa.float64(), "start": pa.int32(), "en
 _MATCHES = "array<struct<licence string, dice double, start int, end int>>"
 # Windows are scored in batches whose matrices have about this many cells.
 _BATCH_CELLS = 1 << 18
+# What is known of a word. The last two count the line breaks and full stops before it.
+_WORD_FIELDS = "number,owner,start,end,hash,breaks,stops"
+_N_PASSAGE_KINDS = 4
 
-# The coefficient, the licence, and the first and last word of a match within its block.
-_Found = tuple[float, str, int, int]
+
+class _Found(NamedTuple):
+    """A match, with the numbers of its first and last word and its place in the block."""
+
+    dice: float
+    licence: str
+    first: int
+    last: int
+    owner: int
+    start: int
+    end: int
+
+    @classmethod
+    def between(cls, dice: float, licence: str, first: np.record, last: np.record) -> _Found:
+        places = first.number, last.number, first.owner, first.start, last.end
+        return cls(dice, licence, *map(int, places))
+
+
+class _Run(NamedTuple):
+    """Consecutive words. The bigrams from ``n_own`` on are only context, and begin the next run."""
+
+    words: np.recarray
+    n_own: int
+    is_last: bool
 
 
 @dataclass(frozen=True)
@@ -54,17 +80,18 @@ class WindowTemplates:
         return cls(width, licences[used], sizes, bigrams, holds, needs)
 
     def matches(
-        self, bigrams: np.ndarray, known: np.ndarray, text_ends: np.ndarray, min_dice: float
+        self, run: _Run, bigrams: np.ndarray, known: np.ndarray, limits: np.ndarray, min_dice: float
     ) -> Iterator[_Found]:
-        """The matching windows, given the places of known bigrams and where their texts end.
+        """A run's matching windows, given the places of known bigrams and where their texts end.
 
         A window needs t / (2 - t) of a template's bigrams to reach the threshold t.
         """
         own = np.isin(bigrams[known], self.bigrams)
         firsts = known[own]
-        ends = np.minimum(firsts + self.width, text_ends[own])
+        ends = np.minimum(firsts + self.width, limits[own])
         most = np.searchsorted(firsts, ends) - np.arange(len(firsts))
-        possible = np.flatnonzero(2 * most / (most + self.sizes.min()) >= min_dice)
+        has_enough = 2 * most / (most + self.sizes.min()) >= min_dice
+        possible = np.flatnonzero(has_enough & (firsts < run.n_own))
         step = _BATCH_CELLS // max(self.width, *self.holds.shape) + 1
         for at in range(0, len(possible), step):
             batch = possible[at : at + step]
@@ -73,7 +100,8 @@ class WindowTemplates:
             for row in np.flatnonzero(best >= min_dice):
                 closest = set(self.licences[dice[row] == best[row]])
                 if len(closest) == 1:
-                    yield float(best[row]), closest.pop(), firsts[batch[row]], ends[batch[row]]
+                    first, last = run.words[firsts[batch[row]]], run.words[ends[batch[row]]]
+                    yield _Found.between(float(best[row]), closest.pop(), first, last)
 
     def _dice(self, bigrams: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         places = np.minimum(firsts[:, None] + np.arange(self.width), ends[:, None] - 1)
@@ -129,7 +157,7 @@ class Templates:
 
         Only templates whose size is within a factor of (2 - t) / t can reach the threshold t.
         """
-        factor = (2 - min_dice) / min_dice + 1e-9
+        factor = _size_factor(min_dice)
         first, end = np.searchsorted(self.sizes, [size / factor, size * factor])
         if first == end:
             return None
@@ -146,6 +174,44 @@ class Templates:
         return (closest.pop(), float(dice.max())) if len(closest) == 1 else None
 
 
+class _Passages:
+    """Matches the passages of one kind, run after run.
+
+    A passage that a run leaves unfinished is carried on as its first word and distinct bigrams.
+    Once it has too many for the largest template, it makes no difference which ones they are.
+    """
+
+    def __init__(self, templates: Templates, min_dice: float):
+        self.carried = np.zeros(0, np.uint64)
+        self._first_word: np.record | None = None
+        self._templates, self._min_dice = templates, min_dice
+        self._too_many = int(templates.sizes.max(initial=0) * _size_factor(min_dice)) + 1
+
+    def matches(
+        self, run: _Run, begins: np.ndarray, bigrams: np.ndarray, hashes: np.ndarray
+    ) -> list[_Found]:
+        """The matches that end in a run. ``bigrams`` are the carried and its own, in ``hashes``."""
+        bounds = np.flatnonzero(np.concatenate([[True], begins, [True]]))
+        cuts = np.append(np.zeros(len(self.carried), bool), begins)
+        passages, members, _ = count_pairs(np.cumsum(cuts)[~cuts], bigrams[~cuts])
+        sizes = np.bincount(passages, minlength=len(bounds) - 1)
+        shared = np.bincount(passages, members < len(self._templates.vocabulary), len(sizes))
+        offsets, found = np.cumsum(sizes) - sizes, []
+        opening = run.words[0] if self._first_word is None else self._first_word
+        # Even a template of exactly the passage's known bigrams would have no higher coefficient.
+        possible = 2 * shared / np.maximum(sizes + shared, 1) >= self._min_dice
+        possible[-1] &= run.is_last
+        for at in np.flatnonzero(possible):
+            known = members[offsets[at] : offsets[at] + int(shared[at])]
+            if match := self._templates.closest(known, sizes[at], self._min_dice):
+                first = run.words[bounds[at]] if at else opening
+                last = run.words[bounds[at + 1] - 1]
+                found.append(_Found.between(match[1], match[0], first, last))
+        self._first_word = run.words[bounds[-2]].copy() if begins.any() else opening.copy()
+        self.carried = hashes[members[offsets[-1] :][: self._too_many]]
+        return found
+
+
 def scan_licences(
     docs: DataFrame, wordings: Iterable[tuple[str, ...]] | None = None, min_dice: float = MIN_DICE
 ) -> DataFrame:
@@ -165,6 +231,8 @@ def scan_licences(
     A window starts at any bigram of the templates of its length and runs across all breaks, at most
     to the end of its text. It counts as a passage unless more than half of its words lie in matches
     that are at least as good.
+
+    A very long text is read slice by slice, with the same result. Only its matches are kept.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
@@ -180,86 +248,98 @@ def scan_licences(
 
 
 def _matches(texts: pa.Array, templates: Templates, min_dice: float) -> pa.Array:
-    block = TextBlock(texts)
-    kinds, lowered = block.characters()
-    words = _normalised_words(block, kinds, lowered)
-    # Numbered after the vocabulary, the templates' bigrams keep their places in it.
-    n_known = len(templates.vocabulary)
-    numbered = pc.dictionary_encode(np.append(templates.vocabulary, _bigrams(words)))
-    bigrams = numbered.indices.to_numpy()[n_known:]
-    found = []
-    for begins in _passage_beginnings(kinds, words):
-        passages, members, _ = count_pairs(np.cumsum(begins)[~begins], bigrams[~begins])
-        sizes, shared = np.bincount(passages), np.bincount(passages, members < n_known)
-        offsets = np.cumsum(sizes) - sizes
-        bounds = np.flatnonzero(np.concatenate([[True], begins, [True]]))
-        # Even a template of exactly the passage's known bigrams would have no higher coefficient.
-        for at in np.flatnonzero(2 * shared / np.maximum(sizes + shared, 1) >= min_dice):
-            known = members[offsets[at] : offsets[at] + int(shared[at])]
-            if match := templates.closest(known, sizes[at], min_dice):
-                found.append((match[1], match[0], bounds[at], bounds[at + 1] - 1))
-    places = np.flatnonzero((bigrams < n_known) & (np.diff(words.owners) == 0))
-    text_ends = np.searchsorted(words.owners, words.owners[places], side="right") - 1
-    windows = [
-        window
-        for group in templates.by_width
-        for window in group.matches(bigrams, places, text_ends, min_dice)
-    ]
-    found += _uncovered(windows, found, len(words.owners))
-    best = [{} for _ in range(len(block))]
-    found.sort(key=lambda match: (match[1] == NO_GRANT, -match[0], *match[1:]))
-    for dice, licence, first, last in found:
-        owner = words.owners[first]
-        span = np.array([words.starts[first], words.ends[last]]) - block.starts[owner] - 1
-        best[owner].setdefault(licence, (licence, dice, *span))
+    stream, found, windows = TextStream(texts), [], []
+    kinds = [_Passages(templates, min_dice) for _ in range(_N_PASSAGE_KINDS)]
+    for run in _runs(stream, max((group.width for group in templates.by_width), default=0)):
+        # Numbered after the vocabulary, the templates' bigrams keep their places in it.
+        lists = [templates.vocabulary, _bigrams(run.words.hash), *(kind.carried for kind in kinds)]
+        numbered = pc.dictionary_encode(np.concatenate(lists))
+        ends = np.cumsum([len(own) for own in lists[:-1]])
+        _, bigrams, *carried = np.split(numbered.indices.to_numpy(), ends)
+        for kind, earlier, begins in zip(kinds, carried, _passage_beginnings(run), strict=True):
+            own = np.append(earlier, bigrams[: run.n_own])
+            found += kind.matches(run, begins, own, numbered.dictionary.to_numpy())
+        owners = np.ascontiguousarray(run.words.owner)
+        places = np.flatnonzero((bigrams < len(templates.vocabulary)) & (np.diff(owners) == 0))
+        text_ends = np.searchsorted(owners, owners[places], side="right") - 1
+        for group in templates.by_width:
+            windows += group.matches(run, bigrams, places, text_ends, min_dice)
+    found += _uncovered(windows, found)
+    best = [{} for _ in range(len(texts))]
+    found.sort(key=lambda match: (match.licence == NO_GRANT, -match.dice, *match[1:]))
+    for dice, licence, _, _, owner, start, end in found:
+        origin = stream.starts[owner] + 1
+        best[owner].setdefault(licence, (licence, dice, start - origin, end - origin))
     return pa.array([list(own.values()) for own in best], pa.list_(pa.struct(_MATCH)))
 
 
-def _uncovered(windows: list[_Found], passages: list[_Found], n_words: int) -> list[_Found]:
+def _runs(stream: TextStream, reach: int) -> Iterator[_Run]:
+    """The normalised words of each slice, each own bigram followed by ``reach`` more."""
+    rest, n_words, n_breaks, n_stops = [], 0, 0, 0
+    for start, _, kinds, (owners, starts, ends, hashes), is_last in stream:
+        breaks = np.flatnonzero(kinds[:-1] == NEWLINE) + start
+        stops = np.flatnonzero((kinds[:-1] == STOP) & (kinds[1:] < DIGIT)) + start
+        fields = [n_words + np.arange(len(owners)), owners, starts, ends, _respelt(hashes)]
+        fields += [n_breaks + breaks.searchsorted(starts), n_stops + stops.searchsorted(starts)]
+        words = np.rec.fromarrays(fields, names=_WORD_FIELDS)
+        n_words += len(words)
+        n_breaks += len(breaks)
+        n_stops += len(stops)
+        if len(rest):
+            words = np.concatenate([rest, words]).view(np.recarray)
+        if len(words):
+            n_own = max(len(words) - 1 - (0 if is_last else reach), 0)
+            yield _Run(words, n_own, is_last)
+            rest = words[n_own:].copy()
+
+
+def _uncovered(windows: list[_Found], passages: list[_Found]) -> list[_Found]:
     """The windows that are statements of their own, and not a better match read as a like licence.
 
     Of equally good matches, passages come first, then the longer and the earlier windows.
     """
     ranked = sorted(
-        (-dice, is_window, first - last, first, last, licence)
+        (-match.dice, is_window, match.first - match.last, match.first, match)
         for is_window, matches in enumerate((passages, windows))
-        for dice, licence, first, last in matches
+        for match in matches
     )
-    covered, kept = np.zeros(n_words, bool), []
-    for rank, is_window, _, first, last, licence in ranked:
-        own = covered[first : last + 1]
+    covered = np.zeros(max((match.last + 1 for *_, match in ranked), default=0), bool)
+    kept = []
+    for _, is_window, _, _, match in ranked:
+        own = covered[match.first : match.last + 1]
         if is_window:
             if 2 * np.count_nonzero(own) > len(own):
                 continue
-            kept.append((-rank, licence, first, last))
+            kept.append(match)
         own[:] = True
     return kept
 
 
-def _passage_beginnings(kinds: np.ndarray, words: Words) -> list[np.ndarray]:
-    """For texts, paragraphs, lines and sentences: whether each word but the first begins one."""
-    breaks = np.diff(np.searchsorted(np.flatnonzero(kinds == NEWLINE), words.starts))
-    full_stops = np.flatnonzero((kinds[:-1] == STOP) & (kinds[1:] < DIGIT))
-    stops = np.diff(np.searchsorted(full_stops, words.starts))
-    texts = np.diff(words.owners) > 0
+def _passage_beginnings(run: _Run) -> list[np.ndarray]:
+    """For texts, paragraphs, lines and sentences: whether one begins inside each own bigram."""
+    words = run.words[: run.n_own + 1]
+    texts, breaks, stops = np.diff(words.owner) > 0, np.diff(words.breaks), np.diff(words.stops)
     return [texts, texts | (breaks > 1), breaks > 0, breaks + stops > 0]
 
 
-def _normalised_words(block: TextBlock, kinds: np.ndarray, lowered: np.ndarray) -> Words:
-    words = block.words(kinds, lowered)
-    pairs = TextBlock(pa.array([word for pair in _SPELLINGS.items() for word in pair]))
+def _size_factor(min_dice: float) -> float:
+    return (2 - min_dice) / min_dice + 1e-9
+
+
+def _respelt(hashes: np.ndarray) -> np.ndarray:
+    pairs = TextBlock([word for pair in _SPELLINGS.items() for word in pair])
     for variant, usual in pairs.words(*pairs.characters()).hashes.reshape(-1, 2):
-        words.hashes[words.hashes == variant] = usual
-    return words
+        hashes = np.where(hashes == variant, usual, hashes)
+    return hashes
 
 
 def _bigrams_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The number of the text that each bigram is in, and its hash."""
     block = TextBlock(texts)
-    words = _normalised_words(block, *block.characters())
+    words = block.words(*block.characters())
     inside = np.diff(words.owners) == 0
-    return words.owners[1:][inside], _bigrams(words)[inside]
+    return words.owners[1:][inside], _bigrams(_respelt(words.hashes))[inside]
 
 
-def _bigrams(words: Words) -> np.ndarray:
-    return words.hashes[:-1] * 3 + words.hashes[1:]
+def _bigrams(hashes: np.ndarray) -> np.ndarray:
+    return hashes[:-1] * 3 + hashes[1:]
