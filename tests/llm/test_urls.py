@@ -1,6 +1,11 @@
 """URL rules and path templates. All addresses are made up."""
 
+import math
+import random
+import re
+from collections import defaultdict
 from itertools import product
+from statistics import median_low
 from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
@@ -130,6 +135,79 @@ def test_an_unwanted_section_is_blocked_at_any_depth(spark):
     assert keyed(found, "page_id", "template", "verdict") == dict(enumerate(expected))
 
 
+def plain_branches(children, settings):
+    """The branch of each segment below one node, given the labels of each segment's pages."""
+    known = {name: [x for x in labels if x is not None] for name, labels in children.items()}
+    tested = {name for name in children if len(known[name]) >= settings.min_labelled}
+    named = {name for name in children if name != "*" and len(children[name]) >= settings.min_pages}
+    enough = settings.min_share * sum(map(len, children.values()))
+    common = {name for name in named if len(children[name]) >= enough}
+
+    def share(*names):
+        return sum(sum(known[name]) for name in names) / sum(len(known[name]) for name in names)
+
+    def differs(name, other):
+        n = len(known[name]) + 2
+        smoothed = (sum(known[name]) + 1) / n
+        error = math.sqrt(smoothed * (1 - smoothed) / n)
+        return abs(share(name) - other) > settings.max_deviations * error
+
+    shares = [share(name) for name in common & tested]
+    alike = sorted(name for name in common & tested if not differs(name, median_low(shares)))
+    branches = {name: name if name in common else "*" for name in children}
+    if len(alike) > 1:
+        branches |= dict.fromkeys(alike, "{" + "|".join(alike) + "}")
+    for name in named & tested - common:
+        is_pure = plain_purity(known[name], settings) >= settings.block_purity
+        unlike_pool = differs(name, share(*children.keys() - common))
+        if unlike_pool or (is_pure and differs(name, share(*children))):
+            branches[name] = name
+    return branches
+
+
+def plain_purity(labels, settings):
+    known = [label for label in labels if label is not None]
+    prior = settings.prior_pages * settings.prior_purity
+    return (sum(known) + prior) / (len(known) + settings.prior_pages)
+
+
+def plain_tree(pages, settings, template=""):
+    """The template and purity of pages given as id, segments and label, by recursion."""
+    here, children, below = {}, defaultdict(list), defaultdict(list)
+    for page_id, segments, label in pages:
+        if segments:
+            children[segments[0]].append(label)
+        else:
+            here[page_id] = label
+    found = dict.fromkeys(here, (template or "/", plain_purity(here.values(), settings)))
+    branches = plain_branches(children, settings)
+    for page_id, segments, label in pages:
+        if segments:
+            below[branches[segments[0]]].append((page_id, segments[1:], label))
+    for branch, own in below.items():
+        found |= plain_tree(own, settings, f"{template}/{branch}")
+    return found
+
+
+def test_random_sites_get_the_templates_of_a_plain_recursive_tree(spark):
+    draw, settings = random.Random(6), urls.TemplateSettings(min_share=0.08)
+    names, weights = "news shop tag win p7 12 x y z".split(), (9, 9, 6, 4, 3, 3, 1, 1, 1)
+    labelled, sites = [], defaultdict(list)
+    for page_id, host in enumerate(draw.choices("abcd", (300, 60, 10, 1), k=3000)):
+        path = "/".join(draw.choices(names, weights, k=draw.randrange(6)))
+        is_unwanted = draw.random() < (0.97 if re.search("win|^x", path) else 0.1)
+        label = is_unwanted if draw.random() < 0.8 else None
+        labelled.append((f"http://{host}/{path}", label))
+        sites[host].append((page_id, re.findall("[^/]+", re.sub("[0-9]+", "*", path)), label))
+    expected = {n: own for site in sites.values() for n, own in plain_tree(site, settings).items()}
+    assert any("|" in template for template, _ in expected.values())
+    assert any(template.startswith("/x") for template, _ in expected.values())
+    found = records(urls.judge_urls(pages_of(spark, labelled), F.col("label"), settings=settings))
+    assert keyed(found, "page_id", "template", "purity") == expected
+    blocked = {row["page_id"] for row in found if row["verdict"] == "block"}
+    assert blocked == {n for n, (_, purity) in expected.items() if purity >= 0.8} != set()
+
+
 def test_an_empty_table_and_a_rule_without_a_verdict(spark):
     assert urls.judge_urls(pages_of(spark, []), F.lit(None)).isEmpty()
     with pytest.raises(ValueError, match="maybe"):
