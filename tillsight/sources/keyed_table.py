@@ -3,21 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsight.sources.files import write_parquet
-from tillsight.sources.storage import (
-    discard,
-    exists,
-    is_complete,
-    list_folder,
-    put_in_place,
-    read_text,
-    staging_folder,
-    write_text,
-)
+from tillsight.sources.storage import discard, exists, read_text, write_text
+from tillsight.sources.versions import Versions
 
 _BASIS = "_basis"
 
@@ -39,19 +31,19 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether any version has been saved completely."""
-        return bool(self._live_versions())
+        return self._versions.last() >= 0
 
     def basis(self) -> str | None:
         """What the newest version says that its rows were derived from, if it does."""
-        for version in self._live_versions()[:1]:
-            if exists(self.spark, note := f"{self._version_folder(version)}/{_BASIS}"):
-                return read_text(self.spark, note)
+        live = self._live_versions()
+        if live and exists(self.spark, note := f"{live[max(live)]}/{_BASIS}"):
+            return read_text(self.spark, note)
         return None
 
     def upsert(self, rows: DataFrame, version: int | None = None, basis: str | None = None) -> None:
         """Save rows, one per key, as the next version or as the given one again."""
         if version is None:
-            version = max(self._live_versions(), default=-1) + 1
+            version = self._versions.last() + 1
         if version % self.snapshot_every == 0 and (earlier := self._live_versions(before=version)):
             numbered = rows.withColumn("version", F.lit(version))
             rows = self._newest(numbered.unionByName(self._read_versions(earlier)))
@@ -59,53 +51,50 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, basis: str | None = None) -> None:
         """Make these the only rows, by saving them as the next snapshot."""
-        snapshots = max(self._live_versions(), default=-1) // self.snapshot_every + 1
+        snapshots = self._versions.last() // self.snapshot_every + 1
         self._write(rows, snapshots * self.snapshot_every, basis)
 
     def expired_folders(self) -> list[str]:
         """The versions that neither a reader nor a repeated upsert needs any more."""
-        first_needed = min(self._live_versions(), default=0) - self.snapshot_every
-        return [self._version_folder(old) for old in self._versions() if old < first_needed]
+        live = self._live_versions()
+        first_needed = min(live, default=0) - self.snapshot_every
+        return self._versions.all_but(range(first_needed, max(live, default=0) + 1))
 
-    def read(self) -> DataFrame:
-        """The current rows; later upserts do not show in them."""
-        versions = self._live_versions()
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those before a recent version. Later upserts do not show in them."""
+        versions = self._live_versions(before)
         if not versions:
             raise FileNotFoundError(f"nothing has been saved completely at {self.folder}")
         return self._newest(self._read_versions(versions))
 
+    @property
+    def _versions(self) -> Versions:
+        return Versions(self.spark, self.folder, "version=")
+
     def _write(self, rows: DataFrame, version: int, basis: str | None) -> None:
-        with staging_folder(self.spark, self.folder) as staging:
-            write_parquet(rows, f"{staging}/version={version}")
-            if basis is not None:
-                write_text(self.spark, f"{staging}/version={version}/{_BASIS}", basis)
-            put_in_place(self.spark, staging, self.folder, f"version={version}")
+        attempt = self._versions.begin(version)
+        if basis is not None:
+            write_text(self.spark, f"{attempt}/{_BASIS}", basis)
+        rows.write.parquet(attempt, mode="append")
         if version % self.snapshot_every == 0:
             for folder in self.expired_folders():
                 discard(self.spark, folder)
 
-    def _read_versions(self, versions: list[int]) -> DataFrame:
-        folders = map(self._version_folder, versions)
-        return self.spark.read.option("basePath", self.folder).parquet(*folders)
+    def _read_versions(self, versions: dict[int, str]) -> DataFrame:
+        reader = self.spark.read.schema(self.spark.read.parquet(versions[max(versions)]).schema)
+        numbered = (reader.parquet(versions[n]).withColumn("version", F.lit(n)) for n in versions)
+        return reduce(DataFrame.union, numbered)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("version")))
         return rows.withColumn("age", age).filter(F.col("age") == 1).drop("age", "version")
 
-    def _live_versions(self, before: int | None = None) -> list[int]:
-        """The complete versions, from the newest back to the last snapshot."""
-        live = []
-        for version in reversed(self._versions()):
-            wanted = before is None or version < before
-            if wanted and is_complete(self.spark, self._version_folder(version)):
-                live.append(version)
+    def _live_versions(self, before: int | None = None) -> dict[int, str]:
+        """The folders of the complete versions, from the newest back to the last snapshot."""
+        live = {}
+        for version, folder in self._versions.complete():
+            if before is None or version < before:
+                live[version] = folder
                 if version % self.snapshot_every == 0:
                     break
         return live
-
-    def _versions(self) -> list[int]:
-        names = list_folder(self.spark, self.folder)
-        return sorted(int(name.removeprefix("version=")) for name in names)
-
-    def _version_folder(self, version: int) -> str:
-        return f"{self.folder}/version={version}"

@@ -123,6 +123,16 @@ def own_subfolder(parent: str) -> str:
     return folder
 
 
+def make_own_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder that does not exist yet, which this process may then :func:`discard`."""
+    file_system, path = _locate(spark, folder)
+    if file_system.exists(path):
+        raise FileExistsError(f"{folder} exists already")
+    file_system.mkdirs(path)
+    _own_folders.add(folder)
+    return folder
+
+
 def discard(spark: SparkSession, folder: str) -> None:
     """Delete a folder if this process made it or the one that holds it. Any other is left alone."""
     parent, _, name = folder.rpartition("/")
