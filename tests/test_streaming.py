@@ -86,6 +86,17 @@ def test_a_late_order_counts_but_is_not_the_last_purchase(deliver):
     assert tuple(customer.values()) == ("c1", moment("2024-03-01 10:00"), 1, 2, 16)
 
 
+def test_a_batch_saves_only_the_customers_who_gained_a_line(spark, deliver, tmp_path):
+    quiet = (7, SENT, *line("1", customer="quiet"))
+    deliver(jobs.rfm_values, [*FIRST, quiet])
+    found = deliver(jobs.rfm_values, [*SECOND, quiet], crashed=False)
+    assert keyed(found, "customer_id", "frequency") == {"c1": 2, "quiet": 1}
+    saved = spark.read.parquet(f"{tmp_path}/job/table/version=1")
+    assert keyed(saved, "customer_id", "monetary") == {"c1": 16}
+    assert_same_rows(deliver(jobs.rfm_values, []), found)
+    assert not (tmp_path / "job" / "progress" / "state").exists()
+
+
 def test_a_retried_message_is_reported_once(deliver):
     deliver(jobs.quality_report, FIRST)
     [day] = deliver(jobs.quality_report, SECOND)
@@ -135,24 +146,48 @@ def test_saved_counts_are_assessed_anew_only_if_the_demand_has_changed(spark, de
     assert risks([], A=10, B=10) == {"A": "HIGH", "B": "HIGH"}
 
 
-def test_daily_sales_keep_no_state_and_skip_the_lines_of_other_dates(deliver, tmp_path):
-    deliver(jobs.daily_sales, SECOND[3:])
-    [file] = (tmp_path / "job" / "lines").rglob("part-*.parquet")
+@pytest.mark.parametrize(
+    ("job", "saved_lines", "n_rows"),
+    [
+        (jobs.daily_sales, "lines", 3),
+        (jobs.clean_transactions, "table", 3),
+        (jobs.quality_report, "lines", 2),
+    ],
+)
+def test_no_state_is_kept_and_other_dates_are_skipped(deliver, tmp_path, job, saved_lines, n_rows):
+    deliver(job, [(5, moment("2023-06-02"), *SECOND[3][2:])])
+    [file] = (tmp_path / "job" / saved_lines).rglob("part-*.parquet")
+    content = file.read_bytes()
     file.write_text("made unreadable for the test")
-    assert len(deliver(jobs.daily_sales, FIRST, crashed=False)) == 3
+
+    def repaired_after_its_batch(stream, folder):
+        live = job(stream, folder)
+        live.start(availableNow=True).awaitTermination()
+        file.write_bytes(content)
+        return live
+
+    assert len(deliver(repaired_after_its_batch, FIRST, crashed=False)) == n_rows
     assert not (tmp_path / "job" / "progress" / "state").exists()
 
 
+def test_a_retried_message_without_a_time_is_reported_once(deliver):
+    untimed = (9, None, *line())
+    deliver(jobs.quality_report, [untimed])
+    days = deliver(jobs.quality_report, [untimed, FIRST[0]], crashed=False)
+    assert keyed(days, "sent_date", "n_messages") == {None: 1, SENT.date(): 1}
+
+
 def test_a_replay_delivers_the_table_once_in_several_batches(spark, small_data, tmp_path):
     def replay():
-        feed = replay_table(spark, small_data, "invoice_feed", str(tmp_path))
-        query = jobs.quality_report(feed, str(tmp_path)).start(availableNow=True)
+        counts = replay_table(spark, small_data, "stock_counts", str(tmp_path))
+        query = jobs.stock_risk(counts, demand, str(tmp_path)).start(availableNow=True)
         query.awaitTermination()
         return [batch for batch in query.recentProgress if batch.numInputRows]
 
+    demand = daily_demand(clean(spark, [line()]))
     batches = replay()
-    n_messages = spark.read.parquet(f"{small_data}/invoice_feed.parquet").count()
-    assert (len(batches), sum(batch.numInputRows for batch in batches)) == (3, n_messages)
+    n_counts = spark.read.parquet(f"{small_data}/stock_counts.parquet").count()
+    assert (len(batches), sum(batch.numInputRows for batch in batches)) == (3, n_counts)
     assert any("rocksdb" in metric for metric in batches[0].stateOperators[0].customMetrics)
     assert replay() == []
 

@@ -2,33 +2,28 @@
 
 Tills deliver at least once and sometimes months late. There is therefore no watermark: a late line
 corrects the past, a repeated one counts once, and neither the order of arrival nor the split into
-deliveries changes a result.
+deliveries changes a result. Nor does a stream keep state per line. It saves what has arrived by
+date or by hash, and compares each batch with the parts that concern it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.exact import money_sum
 from tillsight.operators import cleaning
 from tillsight.operators.baskets.offers import holdings, match_offers, offer_rules
+from tillsight.operators.incremental import LINE_IDENTITY, STORED_LINE, as_stored
 from tillsight.operators.inventory import latest_counts, with_risk
 from tillsight.operators.quality import warning_signs
+from tillsight.operators.reports import stack
 from tillsight.operators.segments import with_recency
 from tillsight.settings import Settings
 from tillsight.sources.ledger import Ledger
-from tillsight.sources.schemas import PRODUCT, RAW_LINE
+from tillsight.sources.schemas import CLEAN_LINE, PRODUCT, RAW_LINE
 from tillsight.sources.storage import materialize, release
-from tillsight.streaming.repeats import first_arrivals
-from tillsight.streaming.sinks import (
-    DerivedTable,
-    LiveTable,
-    appending,
-    each_batch,
-    saved_table,
-    upserting,
-)
+from tillsight.streaming.sinks import DerivedTable, LiveTable, each_batch, saved_table
 
 DEFAULTS = Settings()
 
@@ -41,8 +36,14 @@ _INVOICE_SLOTS_PER_FOLDER = 512
 
 def clean_transactions(feed: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveTable:
     """Clean lines as they arrive, by the rules of the batch job, and append each one once."""
-    lines = first_arrivals(cleaning.valid_lines(feed, settings.cleaning))
-    return appending(cleaning.as_facts(lines), folder)
+    spark, day = feed.sparkSession, F.unix_date("date")
+    table = Ledger(spark, f"{folder}/table", STORED_LINE, day, _DAYS_PER_FOLDER, key=LINE_IDENTITY)
+
+    def read() -> DataFrame:
+        return table.read(table.last_batch()).select(*CLEAN_LINE)
+
+    lines = as_stored(cleaning.valid_lines(feed, settings.cleaning))
+    return LiveTable(spark, each_batch(lines, folder, table.add_new), read)
 
 
 def quality_report(feed: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveTable:
@@ -57,53 +58,55 @@ def quality_report(feed: DataFrame, folder: str, settings: Settings = DEFAULTS)
     messages = feed.withColumns(signs).select(
         "message_id", F.to_date("sent_at").alias("sent_date"), *signs
     )
-    counts = (F.count_if(name).alias(name) for name in signs)
-    by_day = first_arrivals(messages).groupBy("sent_date")
-    days = by_day.agg(F.count("*").alias("n_messages"), *counts)
-    return upserting(days, folder, ("sent_date",))
+    counts = (F.count("*").alias("n_messages"), *(F.count_if(name).alias(name) for name in signs))
+    return _daily_totals(messages, folder, "sent_date", F.col("sent_date"), *counts)
 
 
 def daily_sales(feed: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveTable:
-    """Keep revenue, units and the exact number of orders of every date of sale.
-
-    The stream keeps no state. Distinct lines are saved by date, a batch is compared with the saved
-    lines of its own dates only, and the dates that gain a line are added up again.
-    """
-    spark, date = feed.sparkSession, F.to_date("invoice_ts")
-    lines = Ledger(spark, f"{folder}/lines", RAW_LINE, F.unix_date(date), _DAYS_PER_FOLDER)
-    table = saved_table(spark, folder, ("date",))
+    """Keep revenue, units and the exact number of orders of every date of sale."""
     measures = (
         _revenue().alias("revenue"),
         F.sum("quantity").alias("total_units"),
         F.count_distinct("invoice").alias("orders"),
-        _last_batch(),
     )
-
-    def save(arrived: DataFrame, batch: int) -> None:
-        days = lines.read(batch, lines.add_new(arrived, batch)).groupBy(date.alias("date"))
-        table.upsert(_changed_by(days.agg(*measures), batch), batch)
-
-    valid = cleaning.valid_lines(feed, settings.cleaning)
-    return LiveTable(spark, each_batch(valid, folder, save), table.read)
+    lines = cleaning.valid_lines(feed, settings.cleaning)
+    return _daily_totals(lines, folder, "date", F.to_date("invoice_ts"), *measures)
 
 
 def rfm_values(feed: DataFrame, folder: str, settings: Settings = DEFAULTS) -> LiveTable:
     """Keep each known customer's last purchase, order count and spend.
 
-    Recency changes for everybody with each new day, so it is added on reading, not stored.
+    Lines are saved by invoice, so one table tells which lines and which orders are new, and only
+    those are added to their buyers' totals. Recency changes for everybody with each new day, so it
+    is added on reading, not stored.
     """
-    lines = cleaning.valid_lines(feed, settings.cleaning).filter(cleaning.is_known_customer())
-    customers = _lines_and_orders(lines, "customer_id").agg(
-        F.max("invoice_ts").alias("last_purchase"),
-        _orders().alias("frequency"),
-        _revenue().alias("monetary"),
-    )
-    return upserting(
-        customers,
-        folder,
-        ("customer_id",),
-        after_reading=lambda saved: with_recency(saved, settings.rfm),
-    )
+    spark, order = feed.sparkSession, ["customer_id", "invoice"]
+    lines = _by_invoice(spark, f"{folder}/lines", RAW_LINE)
+    table = saved_table(spark, folder, ("customer_id",))
+
+    def save(arrived: DataFrame, batch: int) -> None:
+        slots, new = lines.add_new(arrived, batch), lines.added_by(batch)
+        gains = new.groupBy(*order).agg(
+            F.max("invoice_ts").alias("last_purchase"),
+            F.lit(1).alias("frequency"),
+            _revenue().alias("monetary"),
+        )
+        if batch:
+            orders, buyers = new.select(*order).distinct(), new.select("customer_id").distinct()
+            continued = lines.read(batch - 1, slots).select(*order).join(orders, order)
+            counted_before = continued.distinct().withColumn("frequency", F.lit(-1))
+            earlier = table.read(before=batch).join(buyers, "customer_id", "left_semi")
+            gains = stack(gains, counted_before, earlier)
+        totals = gains.groupBy("customer_id").agg(
+            F.max("last_purchase").alias("last_purchase"),
+            F.sum("frequency").alias("frequency"),
+            money_sum("monetary").alias("monetary"),
+        )
+        table.upsert(totals, batch)
+
+    known = cleaning.valid_lines(feed, settings.cleaning).filter(cleaning.is_known_customer())
+    writer = each_batch(known, folder, save)
+    return LiveTable(spark, writer, lambda: with_recency(table.read(), settings.rfm))
 
 
 def basket_offers(
@@ -115,10 +118,7 @@ def basket_offers(
     baskets are saved too, so a job that is started with other rules matches all of them anew.
     """
     spark, dependable = feed.sparkSession, offer_rules(rules)
-    # Invoices with neighbouring numbers tend to arrive together, so they share a slot.
-    slot = F.expr(f"pmod(xxhash64(left(invoice, length(invoice) - 3)), {_INVOICE_SLOTS})")
-    columns = {"invoice": "string", "stock_code": "string"}
-    baskets = Ledger(spark, f"{folder}/baskets", columns, slot, _INVOICE_SLOTS_PER_FOLDER)
+    baskets = _by_invoice(spark, f"{folder}/baskets", {"invoice": "string", "stock_code": "string"})
 
     def with_offers(held: DataFrame) -> DataFrame:
         offers = match_offers(held, "invoice", dependable).groupBy("invoice").agg(
@@ -180,28 +180,34 @@ def stock_risk(
     return LiveTable(spark, each_batch(latest_counts(counts), folder, save), table.read, refresh)
 
 
-def _last_batch() -> Column:
-    return F.max("batch").alias("batch")
-
+def _daily_totals(
+    rows: DataFrame, folder: str, name: str, date: Column, *measures: Column
+) -> LiveTable:
+    """Keep aggregates of each date's distinct rows. Only dates that gain a row are saved again."""
+    spark, day = rows.sparkSession, F.coalesce(F.unix_date(date), F.lit(0))
+    seen = Ledger(spark, f"{folder}/lines", dict(rows.dtypes), day, _DAYS_PER_FOLDER)
+    table = saved_table(spark, folder, (name,))
 
-def _changed_by(groups: DataFrame, batch: int) -> DataFrame:
-    return groups.filter(F.col("batch") == batch).drop("batch")
+    def save(arrived: DataFrame, batch: int) -> None:
+        days = seen.read(batch, seen.add_new(arrived, batch)).groupBy(date.alias(name))
+        table.upsert(_changed_by(days.agg(*measures, _last_batch()), batch), batch)
 
+    return LiveTable(spark, each_batch(rows, folder, save), table.read)
 
-def _lines_and_orders(lines: DataFrame, group: str) -> GroupedData:
-    """Group every distinct line, and one otherwise empty row per invoice of a group.
 
-    Streams have no exact distinct count. Sending a marker for its order along with each line lets
-    a single deduplication remove repeated lines and repeated orders alike.
-    """
-    rest = F.struct(*(name for name in RAW_LINE if name not in (group, "invoice")))
-    marked = lines.select(group, "invoice", F.inline(F.array(rest, F.lit(None))))
-    return first_arrivals(marked).groupBy(group)
+def _by_invoice(spark: SparkSession, folder: str, columns: dict[str, str]) -> Ledger:
+    """Invoices with neighbouring numbers tend to arrive together, so they share a slot."""
+    slot = F.expr(f"pmod(xxhash64(left(invoice, length(invoice) - 3)), {_INVOICE_SLOTS})")
+    return Ledger(spark, folder, columns, slot, _INVOICE_SLOTS_PER_FOLDER)
 
 
 def _revenue() -> Column:
     return money_sum(F.col("quantity") * F.col("unit_price"))
 
 
-def _orders() -> Column:
-    return F.count_if(F.col("stock_code").isNull())
+def _last_batch() -> Column:
+    return F.max("batch").alias("batch")
+
+
+def _changed_by(groups: DataFrame, batch: int) -> DataFrame:
+    return groups.filter(F.col("batch") == batch).drop("batch")

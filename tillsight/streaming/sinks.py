@@ -18,9 +18,9 @@ from tillsight.session import fixed_partitions
 from tillsight.sources.keyed_table import KeyedTable
 
 Step = Callable[[DataFrame], DataFrame]
-BatchStep = Callable[[DataFrame, int], None]
+BatchStep = Callable[[DataFrame, int], object]
 
-# A line counts however late it comes, so state never expires; RocksDB keeps it off the heap.
+# The newest count of a code never expires; RocksDB keeps such state off the heap.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -50,24 +50,6 @@ class LiveTable:
         return self.read()
 
 
-def appending(stream: DataFrame, folder: str) -> LiveTable:
-    """Append each row to a Parquet table, whose commit log hides the files of failed batches."""
-    spark, table = stream.sparkSession, f"{folder}/table"
-    writer = stream.writeStream.format("parquet").options(
-        path=table, checkpointLocation=f"{folder}/progress"
-    )
-    return LiveTable(spark, writer, lambda: spark.read.schema(stream.schema).parquet(table))
-
-
-def upserting(
-    stream: DataFrame, folder: str, key: tuple[str, ...], after_reading: Step = lambda rows: rows
-) -> LiveTable:
-    """Upsert the groups that each batch changes. A repeated batch rewrites its own version."""
-    table = saved_table(stream.sparkSession, folder, key)
-    writer = each_batch(stream, folder, table.upsert)
-    return LiveTable(table.spark, writer, lambda: after_reading(table.read()))
-
-
 def saved_table(
     spark: SparkSession, folder: str, key: tuple[str, ...], name: str = "table"
 ) -> KeyedTable:
