@@ -9,6 +9,7 @@ from __future__ import annotations
 import io
 import string
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from itertools import chain
@@ -41,6 +42,7 @@ _HTTP_HEAD = (
 # The text writer ends each row with a line feed. This extension frame takes that as its content.
 _OPEN_ENDING = skippable_frame(warc_format.EXTENSION_MAGIC, b"\n")[:-1]
 _BATCH_BYTES = 1 << 22
+_PARALLEL_RENAMES = 64
 _SCANNED = pa.schema(
     {
         "archive": pa.string(),
@@ -113,8 +115,7 @@ def write_archives(
     with storage.staging_folder(spark, storage.parent_of(spark, folder)) as staging:
         as_text = archives.select(F.col("archive").cast("string"))
         as_text.write.options(maxRecordsPerFile=1, compression="none").text(staging, lineSep="\n")
-        for number, name in enumerate(storage.list_folder(spark, staging, skip_empty=True)):
-            storage.move(spark, f"{staging}/{name}", f"{staging}/whole/pages-{number:06}{SUFFIX}")
+        _name_archives(spark, staging, f"{staging}/whole")
         storage.write_text(spark, f"{staging}/whole/_SUCCESS", "")
         storage.move(spark, f"{staging}/whole", folder)
 
@@ -184,6 +185,18 @@ def resolve_revisits(records: DataFrame, **of_payload: Column) -> DataFrame:
     return stack(captures.filter(is_response), resolved).select(*own, "refers_to", *of_payload)
 
 
+def _name_archives(spark: SparkSession, written: str, folder: str) -> None:
+    """Give Spark's files the names of archives. A rename mostly waits for the store."""
+    names = storage.list_folder(spark, written, skip_empty=True)
+
+    def rename_from(first: int) -> None:
+        for number in range(first, len(names), _PARALLEL_RENAMES):
+            storage.move(spark, f"{written}/{names[number]}", f"{folder}/pages-{number:06}{SUFFIX}")
+
+    with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+        list(pool.map(rename_from, range(min(len(names), _PARALLEL_RENAMES))))
+
+
 def _captures(pages: DataFrame, settings: ArchiveSettings) -> DataFrame:
     """Each page with its ``original`` if it is a revisit. Only digests are shuffled to find it."""
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
