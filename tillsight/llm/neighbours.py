@@ -11,24 +11,31 @@ from pyspark.sql import functions as F
 
 from tillsight.llm.winnowing import likeness, winnow
 
-_RANGES_PER_PARTITION = 64
+TASK_BYTES = 32 << 20
+
+_RANGES_PER_TASK = 64
+# Every task gets the first id of each range, so this bounds what is sent to about 32 MB.
+_MAX_RANGES = 1 << 22
 # A range averages this many documents at least, so that few texts travel twice.
 _MIN_RANGE_ROWS = 64
 _SMALLEST_ID = -(2**63)
 
 
-def compare_with_next(docs: DataFrame, edit: Callable[[Column, Column], Column]) -> DataFrame:
+def compare_with_next(
+    docs: DataFrame, edit: Callable[[Column, Column], Column], task_bytes: int = TASK_BYTES
+) -> DataFrame:
     """Per row: the digests of its fingerprint and of that of its edited text, and its likeness
     ``near_edited`` to that text and ``near_next`` to the next document.
 
     ``edit`` makes the edited text from a text and the next. Documents follow each other by id, and
     the first follows the last. Null texts are empty, null ids come first, and rows that share an id
     are ordered by text. Every row gets a result from its whole text, further columns are ignored,
-    and an empty table gives an empty one. The texts are shuffled once.
+    and an empty table gives an empty one. The texts are shuffled once, to tasks of about
+    ``task_bytes`` at most, so a larger corpus gets more tasks and not larger ones.
     """
     in_order = Window.partitionBy("range").orderBy("visiting", "place", "text")
     text, following = F.col("text"), F.col("next_text")
-    paired = _in_ranges(docs).withColumn("next_text", F.lead(text).over(in_order))
+    paired = _in_ranges(docs, task_bytes).withColumn("next_text", F.lead(text).over(in_order))
     edited = paired.filter(F.col("visiting") == 0).withColumn("edited", edit(text, following))
     # Taking the next fingerprint from a second window would shuffle all texts again.
     picked = edited.withColumns(
@@ -51,8 +58,8 @@ def _digest(picked: str) -> Column:
     return F.lower(F.lpad(F.hex(F.xxhash64(picked)), 16, "0"))
 
 
-def _in_ranges(docs: DataFrame) -> DataFrame:
-    """Cut the ids into ranges, many per shuffle partition, at ids that are drawn by hash.
+def _in_ranges(docs: DataFrame, task_bytes: int) -> DataFrame:
+    """Cut the ids into ranges, many per task, at ids that are drawn by hash.
 
     The document that opens a range is also ``visiting`` the one before, so no window is global.
     """
@@ -61,9 +68,11 @@ def _in_ranges(docs: DataFrame) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce("doc_id", F.lit(_SMALLEST_ID)).alias("place"),
     )
-    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_rows, first = rows.agg(F.count("*"), F.min("place")).first()
-    range_rows = max(n_rows // (_RANGES_PER_PARTITION * n_partitions), _MIN_RANGE_ROWS)
+    size = F.coalesce(F.sum(F.octet_length("text")), F.lit(0))
+    n_rows, n_bytes, first = rows.agg(F.count("*"), size, F.min("place")).first()
+    n_cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = n_cores * (n_bytes // (n_cores * task_bytes) + 1)
+    range_rows = max(n_rows // min(_RANGES_PER_TASK * n_tasks, _MAX_RANGES), _MIN_RANGE_ROWS)
     opens = F.pmod(F.xxhash64("place"), F.lit(range_rows)) == 0
     drawn = rows.select("place").filter(opens).distinct().toArrow()["place"].to_numpy()
     starts = np.union1d(drawn, [first or 0])
@@ -78,4 +87,5 @@ def _in_ranges(docs: DataFrame) -> DataFrame:
         rows.withColumn("at", locate.asNondeterministic()("place"))
         .select("*", F.posexplode(F.array("at.home", "at.visits")).alias("visiting", "range"))
         .filter(F.col("range").isNotNull())
+        .repartition(n_tasks, "range")
     )
