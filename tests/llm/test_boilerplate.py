@@ -1,6 +1,8 @@
 """Line dedup at its thresholds, and against its SQL."""
 
 import random
+from collections import Counter, defaultdict
+from dataclasses import replace
 from importlib.resources import files
 
 import duckdb
@@ -24,16 +26,48 @@ from tillsight.llm.boilerplate import BoilerplateSettings, strip_boilerplate
 HALF = BoilerplateSettings(max_share=0.5)
 
 
-def stripped(spark, sites):
+@pytest.fixture(params=["lookup", "join"])
+def half(request):
+    return HALF if request.param == "lookup" else replace(HALF, max_broadcast_lines=0)
+
+
+def plainly_stripped(rows, settings):
+    """Every id with its stripped text, by the definition and one site at a time."""
+    sites, unwanted = defaultdict(dict), {}
+    for _, text, _, site, _ in rows:
+        if text is not None:
+            sites[site][text] = {line.strip(" \t\r") for line in text.split("\n")} - {""}
+    for site, pages in sites.items():
+        counts = Counter(line for lines in pages.values() for line in lines)
+        repeated = {
+            line
+            for line, n in counts.items()
+            if n >= settings.min_pages and n / len(pages) > settings.max_share
+        }
+        in_originals, in_copies = Counter(), set()
+        for lines in pages.values():
+            whole, shared = sum(map(len, lines)), [len(line) for line in lines & repeated]
+            long = sum(n for n in shared if n >= settings.prose_chars)
+            is_copy = sum(shared) > whole * settings.max_repeated or 2 * long > whole
+            (in_copies if is_copy else in_originals).update(lines)
+        n_pages = in_originals + Counter(in_copies)
+        unwanted[site] = {line for line in repeated if n_pages[line] >= settings.min_pages}
+    for doc_id, text, _, site, _ in rows:
+        lines = text.split("\n") if text else ()
+        kept = [line for line in lines if line.strip(" \t\r") not in unwanted[site]]
+        yield doc_id, text and "\n".join(kept)
+
+
+def stripped(spark, sites, settings):
     pages = [(site, text) for site, texts in sites.items() for text in texts]
     docs = documents(spark, [document(at, text, source=s) for at, (s, text) in enumerate(pages)])
-    result = strip_boilerplate(with_clashes(docs), F.col("source"), HALF)
+    result = strip_boilerplate(with_clashes(docs), F.col("source"), settings)
     assert result.columns == with_clashes(docs).columns
     texts = keyed(result.select("doc_id", "text"), "doc_id", "text")
     return {site: [texts[at] for at, page in enumerate(pages) if page[0] == site] for site in sites}
 
 
-def test_a_line_goes_only_from_a_site_on_which_it_exceeds_the_share(spark):
+def test_a_line_goes_only_from_a_site_on_which_it_exceeds_the_share(spark, half):
     unchanged = {
         "at the share": ["menu\na", "menu\nb", "menu\nc", "d", "e", "f"],
         "too few pages": ["menu\na", "menu\nb"],
@@ -41,16 +75,37 @@ def test_a_line_goes_only_from_a_site_on_which_it_exceeds_the_share(spark):
         "repeats count once": ["menu\nmenu\nmenu", "a", "b"],
     }
     over = ["menu\na\n\nmenu", " menu\r\n\nb", "c\n\nMenu\nmenu\n", "d", None, None]
-    assert stripped(spark, {**unchanged, "over": over, None: ["menu", "menu\na", "b\nmenu"]}) == {
+    sites = {**unchanged, "over": over, None: ["menu", "menu\na", "b\nmenu"]}
+    assert stripped(spark, sites, half) == {
         **unchanged,
         "over": ["a\n", "\nb", "c\n\nMenu\n", "d", None, None],
         None: ["", "a", "b"],
     }
 
 
-def test_pages_that_share_very_many_lines(spark):
+def test_pages_that_share_very_many_lines(spark, half):
     shared, bodies = "\n".join(f"line {n}" for n in range(60_000)), [c * 200_000 for c in "abc"]
-    assert stripped(spark, {"s": [f"{shared}\n{own}" for own in bodies]}) == {"s": bodies}
+    assert stripped(spark, {"s": [f"{shared}\n{own}" for own in bodies]}, half) == {"s": bodies}
+
+
+def test_hot_sites_and_copies_agree_with_a_plain_version(spark, half):
+    draw, settings = random.Random(3), replace(half, max_share=0.02)
+    menus, article = [f" menu {n}\r" for n in range(60)], prose(draw, 40)
+
+    def page():
+        lines = [article if draw.random() < 0.1 else prose(draw, 12), *draw.sample(menus, 2), ""]
+        return "\n".join(draw.sample(lines, len(lines)))
+
+    hosts = draw.choices(["hot", "small", "menu 1", None], [20, 1, 2, 2], k=700)
+    rows = odd_rows() + [document(100 + n, page(), source=host) for n, host in enumerate(hosts)]
+    rows += [document(1000 + n, "much copied\nmenu 1\nhot", source="hot") for n in range(600)]
+    rows += [document(2000, "hot\nits own line", source="menu 1")]
+    expected = Counter(plainly_stripped(rows, settings))
+    assert expected[1000, "much copied\nhot"] and expected[2000, "hot\nits own line"]
+    result = strip_boilerplate(documents(unbroadcast(spark), rows), F.col("source"), settings)
+    assert Counter(map(tuple, result.select("doc_id", "text").collect())) == expected
+    is_joined = "Join" in result._jdf.queryExecution().optimizedPlan().toString()
+    assert is_joined == (settings.max_broadcast_lines == 0)
 
 
 @pytest.mark.parametrize(("n_others", "line_words"), [(0, 50), (47, 50), (47, 5)])

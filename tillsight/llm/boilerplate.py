@@ -28,12 +28,16 @@ class BoilerplateSettings:
     the site they are. A page is taken for a near copy if such repeated lines hold more than
     ``max_repeated`` of the characters of its distinct lines, or if those of ``prose_chars`` or more
     hold over half. Menus and footers have short lines, and articles long ones.
+
+    Up to ``max_broadcast_lines`` boilerplate lines of all sites are broadcast, at eight bytes each.
+    More are joined, which shuffles the texts once and gives the same result.
     """
 
     max_share: float = 0.005
     min_pages: int = 3
     max_repeated: float = 0.8
     prose_chars: int = 60
+    max_broadcast_lines: int = 2_000_000
 
 
 def strip_boilerplate(
@@ -81,16 +85,15 @@ def _strip(docs: DataFrame, host: Column, settings: BoilerplateSettings) -> Data
     )
     sites = materialize(distinct.groupBy("site").agg(F.count("*").alias("n_pages")))
     repeated = materialize(_repeated_lines(distinct, sites, settings))
-    boilerplate = materialize(_boilerplate_by_site(distinct, repeated, settings))
-    release(distinct, sites, repeated)
-    # Copies weigh on this join too, so its hot sites are found by rows, not by distinct pages.
-    busy = hot_keys(pages.groupBy("site").count(), ["site"])
-    joined = salted_join(pages, boilerplate, ["site"], busy, ["page", "row.doc_id"], "left")
-    on_page = F.array_intersect("boilerplate", "lines")
-    stays = F.arrow_udf(_absent_from, "array<boolean>")("lines", on_page)
+    boilerplate = materialize(_boilerplate_lines(distinct, repeated, settings))
+    if boilerplate.count() <= settings.max_broadcast_lines:
+        marked = _marked_by_lookup(pages, boilerplate)
+    else:
+        marked = _marked_by_join(pages, distinct, boilerplate)
+    release(distinct, sites, repeated, boilerplate)
     kept = F.filter(F.split("row.text", "\n"), lambda _, at: F.col("stays")[at])
     n_dropped = F.array_size(F.array_remove("stays", True))
-    return joined.select("row", stays.alias("stays")).select(
+    return marked.select(
         "row",
         F.when(n_dropped > 0, F.array_join(kept, "\n")).otherwise(F.col("row.text")).alias("text"),
         F.coalesce(F.array_size("stays"), F.lit(0)).alias("n_lines"),
@@ -113,10 +116,10 @@ def _repeated_lines(pages: DataFrame, sites: DataFrame, settings: BoilerplateSet
     )
 
 
-def _boilerplate_by_site(
+def _boilerplate_lines(
     pages: DataFrame, repeated: DataFrame, settings: BoilerplateSettings
 ) -> DataFrame:
-    """Each site's repeated lines as one list, without those that only near copies share."""
+    """Each site's repeated lines, without those that only near copies share."""
     keys = ["site", "line"]
     page_chars = F.aggregate("lines.n_chars", F.lit(0), lambda total, n: total + n)
     lines = pages.select("site", "page", page_chars.alias("page_chars"), "lines").select(
@@ -132,11 +135,42 @@ def _boilerplate_by_site(
         .agg(is_copy.alias("is_copy"), F.collect_list("line").alias("lines"))
         .select("site", "is_copy", F.explode("lines").alias("line"))
         .groupBy(*keys)
-        .agg(n_pages.alias("n_pages"))
+        .agg(n_pages.alias("n_pages"), F.count("*").alias("count"))
         .filter(F.col("n_pages") >= settings.min_pages)
-        .groupBy("site")
-        .agg(F.collect_set("line").alias("boilerplate"))
+        .drop("n_pages")
+    )
+
+
+def _marked_by_lookup(pages: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """Whether each line of a ``row`` ``stays``, looked up where the page is read."""
+    # Hashed once more, so that a line which spells a host's name cannot cancel that host out.
+    site = F.xxhash64("site")
+    keys = boilerplate.select(site.bitwiseXOR(F.col("line"))).toArrow().column(0)
+    shared = pages.sparkSession.sparkContext.broadcast(np.sort(keys.to_numpy()))
+
+    def absent(sites: pa.Array, lines: pa.Array) -> pa.Array:
+        unwanted, lengths = shared.value, lines.value_lengths().fill_null(0).to_numpy()
+        sought = np.repeat(sites.to_numpy(), lengths) ^ lines.flatten().to_numpy()
+        first, after = (np.searchsorted(unwanted, sought, side) for side in ("left", "right"))
+        return lists(first == after, lengths)
+
+    return pages.select("row", F.arrow_udf(absent, "array<boolean>")(site, "lines").alias("stays"))
+
+
+def _marked_by_join(pages: DataFrame, distinct: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """The same by joins: each distinct page gets its boilerplate, and hands it to its copies."""
+    of_line, of_page = ["site", "line"], ["site", "page"]
+    lines = distinct.select(*of_page, F.explode("lines.line").alias("line"))
+    common = hot_keys(boilerplate, of_line)
+    on_page = materialize(
+        salted_join(lines, boilerplate.select(*of_line), of_line, common, ["page"], "left_semi")
+        .groupBy(*of_page)
+        .agg(F.collect_list("line").alias("unwanted"))
     )
+    copied = hot_keys(pages.groupBy(*of_page).count(), of_page)
+    joined = salted_join(pages, on_page, of_page, copied, ["row.doc_id"], "left")
+    stays = F.arrow_udf(_absent_from, "array<boolean>")("lines", "unwanted")
+    return joined.select("row", stays.alias("stays"))
 
 
 def _absent_from(lines: pa.Array, unwanted: pa.Array) -> pa.Array:
