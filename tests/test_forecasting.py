@@ -241,7 +241,7 @@ def test_the_forecast_jobs_agree_and_save_history_and_scores(spark, awkward_data
     scores = records(queries.forecast_backtest(spark, awkward_data))
     total = records(queries.total_forecast(spark, awkward_data, settings))
     products = records(queries.product_forecast(spark, awkward_data, settings))
-    saved = spark.read.parquet(*map(str, tmp_path.glob("*_history_and_scores.parquet")))
+    saved = spark.read.parquet(*map(str, tmp_path.glob("runs/*/*_history_and_scores.parquet")))
     assert_same_rows(saved.select(*selection.SCORE_COLUMNS), scores)
     winners = keyed(scores, "series_key", "best_model")
     assert [row["best_model"] for row in total] == [winners.pop("total")] * 8

@@ -9,8 +9,10 @@ import pytest
 from tests import awkward
 from tests.support import assert_same_rows, data_folder, run_all, sql_records
 from tillsight import cli
+from tillsight.plans import catalog
 from tillsight.plans.runs.history import COMPARED
 from tillsight.plans.runs.queries import analytics_run_history
+from tillsight.settings import Settings
 from tillsight.sources import storage
 from tillsight.sources.runs import RunStore, publish_table, publishing
 
@@ -125,3 +127,22 @@ def test_the_history_tells_what_the_feed_changed_in_every_table(spark, awkward_d
             old, old_amounts = new, amounts
     assert sum(row["n_restated"] for row in expected) > 100
     assert_same_rows(analytics_run_history(spark, awkward_data), expected)
+
+
+def test_jobs_that_share_a_folder_publish_without_moving_data(spark, store, awkward_data):
+    saved_by = {
+        "rejected_lines": "quarantine",
+        "approx_period_kpis": "daily_summaries",
+        "total_forecast": "total_history_and_scores",
+    }
+    settings = Settings(output_dir=store.folder)
+    jobs = {name: partial(catalog.jobs()[name], spark, awkward_data, settings) for name in saved_by}
+    results = {name: done.result() for name, done in run_all(jobs).items()}
+    before = store.current()
+    again = jobs["rejected_lines"]()
+    assert_same_rows(results["rejected_lines"], again)
+    for output in saved_by.values():
+        old, new = (run.folder(output, "parquet") for run in (before, store.current()))
+        assert storage.is_complete(spark, old) and storage.is_complete(spark, new)
+        assert (old != new) == (output == "quarantine")
+    assert {entry.name for entry in Path(store.folder).iterdir()} == {"runs", "published"}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators.forecasting import boosting, models, selection, series
 from tillsight.plans.inputs import DEFAULTS, clean_lines, output_folder
 from tillsight.settings import Settings
-from tillsight.sources.files import save
+from tillsight.sources.runs import publish_table
 
 
 def weekly_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -90,4 +90,4 @@ def _histories(spark: SparkSession, data_dir: str, settings: Settings) -> DataFr
 
 def _save_backtest(weeks: DataFrame, name: str, settings: Settings) -> DataFrame:
     tested = selection.backtest(series.histories(weeks), settings.forecast)
-    return save(tested, output_folder(weeks.sparkSession, settings), name, "parquet")
+    return publish_table(tested, output_folder(weeks.sparkSession, settings), name, "parquet")

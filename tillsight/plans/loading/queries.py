@@ -13,8 +13,7 @@ from tillsight.plans.inputs import DEFAULTS, clean_lines, output_folder, publish
 from tillsight.plans.loading.ingest import load_exports, stage_clean
 from tillsight.settings import Settings
 from tillsight.sources.exports import parse_records
-from tillsight.sources.files import save
-from tillsight.sources.runs import publishing
+from tillsight.sources.runs import publish_table, publishing
 from tillsight.sources.tables import read_table
 
 
@@ -86,7 +85,7 @@ def cleaning_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 def rejected_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Quarantine every line that cleaning removes, with the reason."""
     rejected = quality.rejected_lines(raw_lines(spark, data_dir), settings.cleaning)
-    return save(rejected, output_folder(spark, settings), "quarantine", "parquet")
+    return publish_table(rejected, output_folder(spark, settings), "quarantine", "parquet")
 
 
 def write_clean(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,7 +8,6 @@ from tillsight.functions.exact import as_doubles
 from tillsight.operators import cancellations, sales, summaries
 from tillsight.plans.inputs import DEFAULTS, clean_lines, output_folder, raw_lines, stored_lines
 from tillsight.settings import Settings
-from tillsight.sources.files import save
 from tillsight.sources.runs import publish_table
 
 
@@ -95,7 +94,7 @@ def approx_period_kpis(
 ) -> DataFrame:
     """Save one small summary per day, and estimate every month's and year's figures from them."""
     days = summaries.daily_summaries(clean_lines(spark, data_dir, settings))
-    saved = save(days, output_folder(spark, settings), "daily_summaries", "parquet")
+    saved = publish_table(days, output_folder(spark, settings), "daily_summaries", "parquet")
     return as_doubles(summaries.period_kpis(saved))
 
 
