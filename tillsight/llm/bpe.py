@@ -35,7 +35,7 @@ _SPELLED_BYTES = dict(enumerate((byte for byte in range(256) if byte not in _PRI
 _PLAIN_LETTERS = "".join(filter(str.islower, map(chr, [*range(0x80), *range(0xDF, 0x100)])))
 
 _IDS = pa.list_(pa.int32())
-_BLOCK_BYTES = 1 << 22
+_BLOCK_BYTES = 1 << 21
 _BLOCK_TOKENS = 1 << 20
 # A task forgets what it has worked out beyond this much; the results stay the same.
 _MEMORY_BYTES = 1 << 25
@@ -254,10 +254,13 @@ def encode(docs: DataFrame, tokenizer: WordBpe, with_decoded: bool = False) -> D
     """
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_texts = tokenizer.encoder()
+        encode_texts, pool = tokenizer.encoder(), pa.default_memory_pool()
         for batch in batches:
             for rows in blocks(pc.binary_length(batch["text"]), _BLOCK_BYTES):
+                # Arrow would keep what each step frees, and what this worker's earlier tasks did.
+                pool.release_unused()
                 ids = encode_texts(batch["text"][rows])
+                pool.release_unused()
                 decoded = {"decoded": tokenizer.decode(ids)} if with_decoded else {}
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids, **decoded})
 
