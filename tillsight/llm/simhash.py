@@ -75,7 +75,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group, with all its columns: that with the smallest ``doc_id``.
 
-    Rows that share this id are chosen among by their content, never by their order.
+    Rows that share this id are chosen among by their content, never by their order. The kept keys
+    and the roots grow with the corpus, so they are never broadcast: that would build their hash
+    tables on the driver, at many times their stored size.
     """
     _, prints = _link(docs, settings)
     firsts = prints.groupBy("root").agg(F.min("first").dropFields("no_id").alias("key"))
@@ -86,7 +88,7 @@ def drop_near_duplicates(
     return (
         keyed.withColumn("copy", F.row_number().over(by_content))
         .filter(F.col("copy") == 1)
-        .join(firsts, "key")
+        .join(firsts.hint("merge"), "key")
         .select("row.*")
     )
 
@@ -105,7 +107,7 @@ def _link(docs: DataFrame, settings: SimHashSettings) -> tuple[DataFrame, DataFr
     )
     links = spanning_links(prints, settings.max_distance, settings.bit_groups)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    rooted = prints.join(roots, "fingerprint", "left")
+    rooted = prints.join(roots.hint("merge"), "fingerprint", "left")
     return rows, materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
 
 
