@@ -31,7 +31,7 @@ def planning_reports_run(
     found, table = findings(spark, data_dir, settings), partial(read_table, spark, data_dir)
 
     def forecasts() -> DataFrame:
-        histories = series.histories(series.weekly_series(found.product_days))
+        histories = series.histories(series.weekly_series(found.lines))
         tested = materialize(selection.backtest(histories, settings.forecast))
         return planning.forecast_reports(tested, settings.forecast)
 
