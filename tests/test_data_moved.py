@@ -1,12 +1,17 @@
 """Jobs move few rows between tasks and leave little behind, with the results of the plain way."""
 
+import re
+
 import pytest
 
 from tests.support import assert_same_rows, clean, line, raw
 from tillsight.operators import cleaning, layout, rollups
 from tillsight.plans import inputs
 from tillsight.plans.catalog import jobs
+from tillsight.plans.loading import ingest
+from tillsight.plans.runs.history import run_history
 from tillsight.settings import Settings
+from tillsight.sources.runs import RunStore, publish_table, publishing
 
 REPEATS = [
     *[line("1", "A", 2, "1.25")] * 3,
@@ -20,6 +25,12 @@ REPEATS = [
 ]
 
 
+def shuffles_by(plans, *columns):
+    """How many hash shuffles have all these columns among their keys."""
+    keys = re.findall(r"Exchange hashpartitioning\((.*)", plans)
+    return sum(all(f"{name}#" in key for name in columns) for key in keys)
+
+
 @pytest.fixture
 def plans_of(spark, small_data, monkeypatch, capsys):
     """The plans of all that a job writes, and of its result, as one text."""
@@ -60,3 +71,21 @@ def test_lines_net_of_repeats_add_up_like_the_clean_ones(spark, rollup):
     valid = cleaning.valid_lines(raw(spark, REPEATS))
     netted = rollups.net_of_repeats(valid, cleaning.with_copies(valid))
     assert_same_rows(rollup(netted), rollup(clean(spark, REPEATS)))
+
+
+def test_a_first_run_is_reported_without_matching_its_lines(spark, tmp_path, capsys):
+    publish_table(clean(spark, REPEATS), str(tmp_path), "clean_transactions", "parquet")
+    history = run_history(RunStore(spark, str(tmp_path)))
+    history.explain()
+    assert shuffles_by(capsys.readouterr().out, "unit_price") == 0
+    assert history.select("n_added", "n_removed", "n_restated").collect() == [(7, 0, 0)]
+
+
+@pytest.mark.parametrize(("most_plain", "suffix"), [(9, ".csv"), (8, ".gz")])
+def test_a_large_clean_csv_is_gzipped_unchanged(spark, tmp_path, monkeypatch, most_plain, suffix):
+    monkeypatch.setattr(ingest, "PLAIN_CSV_LINES", most_plain)
+    lines = clean(spark, [*REPEATS, line(description=' "É",\r\n\\ '), line(description="")])
+    with publishing(spark, str(tmp_path)) as publication:
+        ingest.stage_clean(lines, publication)
+    assert {file.suffix for file in tmp_path.rglob("*.csv/part-*")} == {suffix}
+    assert_same_rows(publication.outputs()["clean_transactions", "csv"], lines)
