@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, clean, line, raw
@@ -9,8 +10,10 @@ from tillsight.operators import cleaning, layout, rollups
 from tillsight.plans import inputs
 from tillsight.plans.catalog import jobs
 from tillsight.plans.loading import ingest
+from tillsight.plans.runs.analytics import run_analytics
 from tillsight.plans.runs.history import run_history
 from tillsight.settings import Settings
+from tillsight.sources import storage
 from tillsight.sources.runs import RunStore, publish_table, publishing
 
 REPEATS = [
@@ -89,3 +92,12 @@ def test_a_large_clean_csv_is_gzipped_unchanged(spark, tmp_path, monkeypatch, mo
         ingest.stage_clean(lines, publication)
     assert {file.suffix for file in tmp_path.rglob("*.csv/part-*")} == {suffix}
     assert_same_rows(publication.outputs()["clean_transactions", "csv"], lines)
+
+
+def test_a_run_frees_its_working_copies_of_the_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "shared_folder", lambda _: str(tmp_path / "shared"))
+    lines, folder = raw(spark, REPEATS), str(tmp_path / "output")
+    outputs = run_analytics(lines, folder, mine_baskets=False, forecast=False)
+    left = (pq.read_schema(file).names for file in (tmp_path / "shared").rglob("part-*.parquet"))
+    assert not any("invoice_ts" in columns for columns in left)
+    assert_same_rows(outputs["clean_transactions", "parquet"], clean(spark, REPEATS))

@@ -18,7 +18,7 @@ from tillsight.operators.layout import store_by_product
 from tillsight.operators.recommendations import recommendation_feed
 from tillsight.session import run_together
 from tillsight.settings import Settings
-from tillsight.sources.storage import materialize
+from tillsight.sources.storage import materialize, release
 
 
 def _finding(compute: Callable[[Findings], DataFrame | None]) -> property:
@@ -65,7 +65,13 @@ class Findings:
         """Clean raw lines once and store them by product, ready for every analysis."""
         valid = valid_lines(raw, settings.cleaning)
         stored = store_by_product(valid)
-        return cls(as_facts(stored), stock_counts, settings, mine_baskets, forecast, valid)
+        findings = cls(as_facts(stored), stock_counts, settings, mine_baskets, forecast, valid)
+        findings._found["lines"] = stored
+        return findings
+
+    def close(self) -> None:
+        """Free the stored findings, and the lines if they were stored here. None is read again."""
+        release(*(table for table in self._found.values() if table is not None))
 
     def prepare(self, *names: str) -> None:
         """Compute several findings side by side."""

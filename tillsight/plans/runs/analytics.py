@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import closing
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -47,7 +48,7 @@ def run_analytics(
     With ``mine_baskets`` off the run has no rules, not even those of an earlier one.
     """
     findings = Findings.from_raw(raw, stock_counts, settings, mine_baskets, forecast)
-    with publishing(raw.sparkSession, output_dir) as publication:
+    with closing(findings), publishing(raw.sparkSession, output_dir) as publication:
         lines = stage_clean_parquet(findings.lines.select(*CLEAN_LINE), publication)
         run_together(
             raw.sparkSession,
