@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, clean, line, raw
-from tillsight.operators import cleaning, layout, rollups
+from tillsight.operators import cleaning, layout, products, rollups
 from tillsight.plans import inputs
 from tillsight.plans.catalog import jobs
 from tillsight.plans.loading import ingest
@@ -101,3 +101,12 @@ def test_a_run_frees_its_working_copies_of_the_lines(spark, tmp_path, monkeypatc
     left = (pq.read_schema(file).names for file in (tmp_path / "shared").rglob("part-*.parquet"))
     assert not any("invoice_ts" in columns for columns in left)
     assert_same_rows(outputs["clean_transactions", "parquet"], clean(spark, REPEATS))
+
+
+def test_stored_lines_give_order_counts_without_a_shuffle_of_invoices(spark, capsys):
+    stored = layout.store_by_product(cleaning.valid_lines(raw(spark, REPEATS)))
+    products.order_counts(stored).explain()
+    assert "invoice#" not in capsys.readouterr().out
+    for lines in (stored, clean(spark, REPEATS)):
+        counts = sorted(products.order_counts(lines).collect())
+        assert counts == [("A", "JUG", 1, 1), ("A", "MUG", 2, 1), ("B", "MUG", 2, 2)]

@@ -84,19 +84,19 @@ class Findings:
         return materialize(rollups.visits(lines), compression="zstd")
 
     @_finding
-    def invoice_sets(self) -> DataFrame:
-        """The set of every product's invoices."""
-        return materialize(products.invoice_sets(self.lines))
+    def order_counts(self) -> DataFrame:
+        """How many invoices hold each product."""
+        return materialize(products.order_counts(self.lines))
 
     @_finding
     def summary(self) -> DataFrame:
         """The headline figures."""
-        return materialize(sales.headline_figures(self.visits, self.invoice_sets))
+        return materialize(sales.headline_figures(self.visits, self.order_counts))
 
     @_finding
     def products(self) -> DataFrame:
         """Product intelligence with estimated economics."""
-        table = products.product_intelligence(self.lines, self.invoice_sets)
+        table = products.product_intelligence(self.lines, self.order_counts)
         return materialize(product_economics(table, self.settings.costs))
 
     @_finding

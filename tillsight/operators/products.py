@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import months_before, whole_days
 from tillsight.functions.exact import exact, money_sum, percent, ratio, round_ratio
-from tillsight.operators.id_sets import id_sets, merge_sets, set_sizes
+from tillsight.operators.id_sets import id_sets, set_sizes
+from tillsight.operators.layout import ORDER_ITEM, in_ranges, with_order_marks
 from tillsight.operators.ranking import rank, top_per_group
 from tillsight.operators.reports import distinct_counts, side_by_side
 from tillsight.sources.schemas import PRODUCT
@@ -50,9 +51,14 @@ def product_totals(lines: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
-def invoice_sets(lines: DataFrame) -> DataFrame:
-    """The set of each product's invoices. These merge into the orders of codes and of the shop."""
-    return id_sets(lines, PRODUCT, "invoice")
+def order_counts(lines: DataFrame) -> DataFrame:
+    """Each product's ``n_orders``, and the part of its code's ``code_orders`` booked under it."""
+    if "first_of_code" not in lines.columns:
+        lines = with_order_marks(in_ranges(lines.select(*PRODUCT, "invoice"), ORDER_ITEM))
+    return lines.groupBy(*PRODUCT).agg(
+        F.count_if("first_of_product").alias("n_orders"),
+        F.count_if("first_of_code").alias("code_orders"),
+    )
 
 
 def code_orders(lines: DataFrame) -> DataFrame:
@@ -62,7 +68,7 @@ def code_orders(lines: DataFrame) -> DataFrame:
 
 def product_performance(lines: DataFrame) -> DataFrame:
     """Every product ranked by revenue, with units, orders, customers, price and revenue share."""
-    return _ranked(_product_sales(lines, invoice_sets(lines))).select(*PERFORMANCE_COLUMNS)
+    return _ranked(_product_sales(lines, order_counts(lines))).select(*PERFORMANCE_COLUMNS)
 
 
 def code_dynamics(lines: DataFrame) -> DataFrame:
@@ -118,14 +124,14 @@ def purchase_frequency(lines: DataFrame) -> DataFrame:
     )
 
 
-def product_intelligence(lines: DataFrame, invoices: DataFrame | None = None) -> DataFrame:
+def product_intelligence(lines: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """The product table: performance, time on sale, dynamics and purchase frequency.
 
-    Pass the stored :func:`invoice_sets` of the lines if you have them.
+    Pass the stored :func:`order_counts` of the lines if you have them.
     """
-    invoices = invoice_sets(lines) if invoices is None else invoices
+    orders = order_counts(lines) if orders is None else orders
     dynamics = code_dynamics(lines)
-    products = _product_sales(lines, invoices).join(dynamics, "stock_code")
+    products = _product_sales(lines, orders).join(dynamics, "stock_code")
     return _ranked(products).select(
         *PERFORMANCE_COLUMNS,
         "first_seen",
@@ -178,27 +184,26 @@ def _frequency_score() -> Column:
     return round_ratio(F.col("n_active_months") * month, days, 2)
 
 
-def _product_sales(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+def _product_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Sums and three distinct counts. Only the sums need whole lines, and no line is copied."""
     price = ratio(F.sum("unit_price"), F.count("*")).alias("avg_unit_price")
-    products = side_by_side(
+    return side_by_side(
         product_totals(lines, price, *_time_on_sale()),
-        set_sizes(invoices, "n_orders"),
+        orders,
         *distinct_counts(lines, PRODUCT, n_customers="customer_id"),
         by=PRODUCT,
     )
-    codes = set_sizes(merge_sets(invoices, ["stock_code"]), "code_orders")
-    return products.join(codes, "stock_code")
 
 
 def _ranked(products: DataFrame) -> DataFrame:
     """Ranking stores the products, so the figures that add them up come cheaply afterwards."""
     ranked = rank(products, by_revenue()).rows.withColumnRenamed("position", "rank")
-    codes = ranked.groupBy("stock_code").agg(F.sum("total_units").alias("code_units"))
+    codes = ranked.groupBy("stock_code").agg(
+        ratio(F.sum("total_units"), F.sum("code_orders")).alias("avg_qty_per_order")
+    )
     whole = ranked.agg(money_sum("total_revenue")).scalar()
     return (
         ranked.join(codes, "stock_code", "left")
-        .withColumn("avg_qty_per_order", ratio(F.col("code_units"), F.col("code_orders")))
         .withColumn("whole", whole)
         .withColumn("revenue_contribution_pct", percent(F.col("total_revenue"), F.col("whole"), 4))
     )

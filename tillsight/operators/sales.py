@@ -121,20 +121,24 @@ def business_summary(lines: DataFrame) -> DataFrame:
     It is one plan of narrow aggregates that run side by side. Only the two with sums need repeated
     lines removed, and they share that shuffle.
     """
-    return _summary(lines, id_sets(lines, ["stock_code"], "invoice"), _best_products(lines))
+    code_sets = id_sets(lines, ["stock_code"], "invoice")
+    n_orders = set_sizes(merge_sets(code_sets), "total_orders")
+    return _summary(lines, set_sizes(code_sets, "code_orders"), n_orders, _best_products(lines))
 
 
-def headline_figures(orders: DataFrame, invoice_sets: DataFrame) -> DataFrame:
-    """One row of figures, from a rollup by buyer and the sets of each product's invoices."""
-    return _summary(orders, merge_sets(invoice_sets, ["stock_code"]))
+def headline_figures(orders: DataFrame, product_orders: DataFrame) -> DataFrame:
+    """One row of figures, from a rollup by buyer and the order counts of the products."""
+    codes = product_orders.groupBy("stock_code").agg(F.sum("code_orders").alias("code_orders"))
+    return _summary(orders, codes, order_count(orders))
 
 
-def _summary(lines: DataFrame, code_sets: DataFrame, *further: DataFrame) -> DataFrame:
-    codes = set_sizes(code_sets, "code_orders")
+def _summary(
+    lines: DataFrame, codes: DataFrame, n_orders: DataFrame, *further: DataFrame
+) -> DataFrame:
     figures = side_by_side(
         _period_figures(lines),
         codes.agg(F.count("*").alias("total_products"), F.sum("code_orders").alias("n_items")),
-        set_sizes(merge_sets(code_sets), "total_orders"),
+        n_orders,
         repeat_rate(lines),
         *further,
     )
