@@ -110,3 +110,13 @@ def test_stored_lines_give_order_counts_without_a_shuffle_of_invoices(spark, cap
     for lines in (stored, clean(spark, REPEATS)):
         counts = sorted(products.order_counts(lines).collect())
         assert counts == [("A", "JUG", 1, 1), ("A", "MUG", 2, 1), ("B", "MUG", 2, 2)]
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "16m"), ("64m", "64m")])
+def test_scans_are_bounded_unless_the_session_has_its_own_size(spark, small_data, chosen, used):
+    session, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    session.conf.unset(setting)
+    if chosen:
+        session.conf.set(setting, chosen)
+    inputs.raw_lines(session, small_data)
+    assert session.conf.get(setting) == used
