@@ -120,3 +120,8 @@ def test_scans_are_bounded_unless_the_session_has_its_own_size(spark, small_data
         session.conf.set(setting, chosen)
     inputs.raw_lines(session, small_data)
     assert session.conf.get(setting) == used
+
+
+def test_buyers_are_counted_without_scattering_the_products(plans_of):
+    plans = plans_of("product_performance")
+    assert shuffles_by(plans, "description", "customer_id") == shuffles_by(plans, "unit_price")

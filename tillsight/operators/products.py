@@ -187,10 +187,11 @@ def _frequency_score() -> Column:
 def _product_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Sums and three distinct counts. Only the sums need whole lines, and no line is copied."""
     price = ratio(F.sum("unit_price"), F.count("*")).alias("avg_unit_price")
+    buyers = in_ranges(lines.select(*PRODUCT, "customer_id"), ["stock_code", "customer_id"])
     return side_by_side(
         product_totals(lines, price, *_time_on_sale()),
         orders,
-        *distinct_counts(lines, PRODUCT, n_customers="customer_id"),
+        *distinct_counts(buyers, PRODUCT, n_customers="customer_id"),
         by=PRODUCT,
     )
 
