@@ -125,3 +125,9 @@ def test_scans_are_bounded_unless_the_session_has_its_own_size(spark, small_data
 def test_buyers_are_counted_without_scattering_the_products(plans_of):
     plans = plans_of("product_performance")
     assert shuffles_by(plans, "description", "customer_id") == shuffles_by(plans, "unit_price")
+
+
+def test_the_clean_table_is_saved_by_product_after_one_shuffle(plans_of):
+    plans = plans_of("write_clean")
+    assert plans.count("Exchange rangepartitioning(stock_code") == 1
+    assert shuffles_by(plans, "unit_price") == 0
