@@ -131,3 +131,7 @@ def test_the_clean_table_is_saved_by_product_after_one_shuffle(plans_of):
     plans = plans_of("write_clean")
     assert plans.count("Exchange rangepartitioning(stock_code") == 1
     assert shuffles_by(plans, "unit_price") == 0
+
+
+def test_ranked_exports_shuffle_no_row_per_product_and_day(plans_of):
+    assert shuffles_by(plans_of("ranked_table_exports"), "description", "date") == 0

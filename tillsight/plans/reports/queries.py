@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.exact import as_documents, as_doubles
 from tillsight.operators import planning
-from tillsight.operators.findings import Findings
 from tillsight.operators.forecasting import selection, series
 from tillsight.operators.products import by_revenue
 from tillsight.operators.ranking import rank
 from tillsight.operators.reports import stack
 from tillsight.operators.segments import by_spend
-from tillsight.plans.inputs import DEFAULTS, findings, output_folder, stored_lines
+from tillsight.plans.inputs import DEFAULTS, findings, output_folder, sales_findings
 from tillsight.session import run_together
 from tillsight.settings import Settings
 from tillsight.sources.runs import publishing
@@ -67,7 +66,7 @@ def ranked_table_exports(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Export all customers and the whole inventory as CSV, the most valuable first."""
-    found = Findings(stored_lines(spark, data_dir, settings), settings=settings)
+    found = sales_findings(spark, data_dir, settings)
     tables = {
         "rfm_segments": lambda: found.customers.orderBy(*by_spend()),
         "inventory_model": lambda: found.inventory.orderBy(*by_revenue()),
