@@ -135,3 +135,7 @@ def test_the_clean_table_is_saved_by_product_after_one_shuffle(plans_of):
 
 def test_ranked_exports_shuffle_no_row_per_product_and_day(plans_of):
     assert shuffles_by(plans_of("ranked_table_exports"), "description", "date") == 0
+
+
+def test_only_the_delivery_is_shuffled_again_to_be_saved(plans_of):
+    assert plans_of("merge_feed_into_clean").count("REBALANCE_PARTITIONS_BY_COL") == 1
