@@ -139,3 +139,7 @@ def test_ranked_exports_shuffle_no_row_per_product_and_day(plans_of):
 
 def test_only_the_delivery_is_shuffled_again_to_be_saved(plans_of):
     assert plans_of("merge_feed_into_clean").count("REBALANCE_PARTITIONS_BY_COL") == 1
+
+
+def test_purchases_are_added_up_in_the_shuffle_that_joins_their_segments(plans_of):
+    assert shuffles_by(plans_of("segment_top_products"), "customer_id", "description") == 0

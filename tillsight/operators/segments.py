@@ -16,6 +16,7 @@ from tillsight.functions.exact import MONEY, money_sum, percent, ratio, round_ra
 from tillsight.operators.cleaning import is_known_customer
 from tillsight.operators.economics import line_economics
 from tillsight.operators.ranking import rank, top_per_group
+from tillsight.operators.skew import LANE, deal, repeat_in_lanes, sampled_hot_keys
 from tillsight.session import run_together
 from tillsight.settings import CostSettings, RfmSettings
 from tillsight.sources.schemas import PRODUCT
@@ -200,14 +201,18 @@ def segment_top_products(
     lines: DataFrame, customers: DataFrame, size: int = 10, costs: CostSettings = CostSettings()
 ) -> DataFrame:
     """The products that earn the most estimated profit from each segment's customers."""
-    # One row per customer and product keeps a very large account from dominating the join.
+    # The sums and the join share one shuffle, which spreads a very large account by product.
+    known, buyer = lines.filter(is_known_customer()), ["customer_id"]
+    large = sampled_hot_keys(known, buyer)
+    members = repeat_in_lanes(customers.select(*buyer, "segment"), buyer, large)
     purchases = (
-        lines.filter(is_known_customer())
-        .groupBy("customer_id", *PRODUCT)
+        deal(known, buyer, large, by=PRODUCT)
+        .repartition(*buyer, LANE)
+        .groupBy(*buyer, LANE, *PRODUCT)
         .agg(money_sum("revenue").alias("revenue"))
     )
     sales = (
-        purchases.join(customers.select("customer_id", "segment"), "customer_id")
+        purchases.join(members, [*buyer, LANE])
         .groupBy("segment", *PRODUCT)
         .agg(money_sum("revenue").alias("revenue"), F.count("*").alias("n_customers"))
     )

@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.sources.storage import materialize
+
 LANE = "lane"
 LANE_ROWS = 256
 # A key outside this many heaviest ones holds at most one such share of the rows.
 MAX_HOT_KEYS = 10_000
 
+_SAMPLED_SHARE = 0.01
+
 
 def hot_keys(sizes: DataFrame, keys: Sequence[str], size: str = "count") -> DataFrame:
     """The number of lanes for each of the heaviest keys, given one row per key with its size.
@@ -31,6 +35,18 @@ def hot_keys(sizes: DataFrame, keys: Sequence[str], size: str = "count") -> Data
     )
 
 
+def sampled_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`hot_keys` judged from a sample, for keys too many to count. Lanes change no result."""
+    sizes = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).count()
+    # Stored, so that both sides of a join are dealt by the same draw.
+    return materialize(hot_keys(sizes, keys))
+
+
+def repeat_in_lanes(table: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Repeat each row once for every ``lane`` that :func:`deal` may give its key."""
+    return _with_lane(table, keys, hot, F.explode(F.sequence(F.lit(0), _n_lanes() - 1)))
+
+
 def deal(
     rows: DataFrame, keys: Sequence[str], hot: DataFrame, by: Sequence[Column | str]
 ) -> DataFrame:
@@ -53,7 +69,7 @@ def salted_join(
     """
     if _within_broadcast_limit(table):
         return rows.join(table, list(keys), how)
-    repeated = _with_lane(table, keys, hot, F.explode(F.sequence(F.lit(0), _n_lanes() - 1)))
+    repeated = repeat_in_lanes(table, keys, hot)
     return deal(rows, keys, hot, by).join(repeated, [*keys, LANE], how).drop(LANE)
 
 

@@ -13,7 +13,7 @@ from tillsight.plans.inputs import (
     output_folder,
     publish,
     raw_lines,
-    stored_lines,
+    sales_findings,
 )
 from tillsight.settings import Settings
 from tillsight.sources.tables import read_table
@@ -103,9 +103,9 @@ def segment_top_products(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The ten products that earn the most estimated profit in each segment."""
-    lines = stored_lines(spark, data_dir, settings)
-    segmented = segments.customer_segments(lines, settings.rfm)
-    return as_doubles(segments.segment_top_products(lines, segmented, costs=settings.costs))
+    found = sales_findings(spark, data_dir, settings)
+    segmented = segments.customer_segments(found.visits, settings.rfm)
+    return as_doubles(segments.segment_top_products(found.lines, segmented, costs=settings.costs))
 
 
 def customer_clusters(
