@@ -143,3 +143,13 @@ def test_only_the_delivery_is_shuffled_again_to_be_saved(plans_of):
 
 def test_purchases_are_added_up_in_the_shuffle_that_joins_their_segments(plans_of):
     assert shuffles_by(plans_of("segment_top_products"), "customer_id", "description") == 0
+
+
+def test_a_crowded_bitmap_finds_exactly_the_repeated_lines(spark, monkeypatch):
+    monkeypatch.setattr(layout, "BITMAP_WORDS", 1)
+    lines = [*REPEATS, *(line(str(number), "D") for number in range(300))]
+    valid = cleaning.valid_lines(raw(spark, lines))
+    repeated = layout.repeated_lines(valid)
+    assert sorted(row.copies for row in repeated.collect()) == [2, 2, 3]
+    netted = products.product_intelligence(rollups.net_of_repeats(valid, repeated))
+    assert_same_rows(netted, products.product_intelligence(clean(spark, lines)))

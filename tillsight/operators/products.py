@@ -15,6 +15,7 @@ from tillsight.operators.id_sets import id_sets, set_sizes
 from tillsight.operators.layout import ORDER_ITEM, in_ranges, with_order_marks
 from tillsight.operators.ranking import rank, top_per_group
 from tillsight.operators.reports import distinct_counts, side_by_side
+from tillsight.operators.rollups import line_count, without_corrections
 from tillsight.sources.schemas import PRODUCT
 
 MOMENTUM_MONTHS = 3
@@ -54,7 +55,8 @@ def product_totals(lines: DataFrame, *measures: Column) -> DataFrame:
 def order_counts(lines: DataFrame) -> DataFrame:
     """Each product's ``n_orders``, and the part of its code's ``code_orders`` booked under it."""
     if "first_of_code" not in lines.columns:
-        lines = with_order_marks(in_ranges(lines.select(*PRODUCT, "invoice"), ORDER_ITEM))
+        items = without_corrections(lines).select(*PRODUCT, "invoice")
+        lines = with_order_marks(in_ranges(items, ORDER_ITEM))
     return lines.groupBy(*PRODUCT).agg(
         F.count_if("first_of_product").alias("n_orders"),
         F.count_if("first_of_code").alias("code_orders"),
@@ -186,8 +188,9 @@ def _frequency_score() -> Column:
 
 def _product_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Sums and three distinct counts. Only the sums need whole lines, and no line is copied."""
-    price = ratio(F.sum("unit_price"), F.count("*")).alias("avg_unit_price")
-    buyers = in_ranges(lines.select(*PRODUCT, "customer_id"), ["stock_code", "customer_id"])
+    price = ratio(F.sum("unit_price"), line_count(lines)).alias("avg_unit_price")
+    bought = without_corrections(lines).select(*PRODUCT, "customer_id")
+    buyers = in_ranges(bought, ["stock_code", "customer_id"])
     return side_by_side(
         product_totals(lines, price, *_time_on_sale()),
         orders,
@@ -220,7 +223,7 @@ def _monthly_revenue(lines: DataFrame) -> DataFrame:
     in_last = F.col("invoice_ts") >= F.col("starts.last")
     in_previous = (F.col("invoice_ts") >= F.col("starts.previous")) & ~in_last
     return (
-        lines.withColumn("starts", lines.agg(starts).scalar())
+        lines.withColumn("starts", without_corrections(lines).agg(starts).scalar())
         .groupBy("stock_code", "year", "month")
         .agg(
             money_sum("revenue").alias("revenue"),

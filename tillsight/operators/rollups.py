@@ -40,6 +40,11 @@ def net_of_repeats(valid: DataFrame, distinct: DataFrame) -> DataFrame:
     return sales.union(corrections.select(*sales.columns))
 
 
+def without_corrections(lines: DataFrame) -> DataFrame:
+    """The rows that distinct values and extremes need; see :func:`net_of_repeats`."""
+    return lines.filter(~F.col("is_correction")) if "is_correction" in lines.columns else lines
+
+
 def order_measures(n_lines: Column | None = None) -> list[Column]:
     """The sums of a group of lines, with the time of its ``first_sale`` and of its last."""
     return [

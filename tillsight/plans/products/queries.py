@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.exact import as_doubles
 from tillsight.operators import products
-from tillsight.plans.inputs import DEFAULTS, clean_lines, publish
+from tillsight.plans.inputs import DEFAULTS, clean_lines, netted_lines, publish
 from tillsight.settings import Settings
 from tillsight.sources.storage import materialize
 
@@ -51,7 +51,7 @@ def product_intelligence(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Save the product table of sales, trend, momentum, stage and purchase frequency as CSV."""
-    table = products.product_intelligence(clean_lines(spark, data_dir, settings))
+    table = products.product_intelligence(netted_lines(spark, data_dir, settings))
     return publish(table, "product_intelligence", "csv", settings)
 
 
