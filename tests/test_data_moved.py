@@ -153,3 +153,7 @@ def test_a_crowded_bitmap_finds_exactly_the_repeated_lines(spark, monkeypatch):
     assert sorted(row.copies for row in repeated.collect()) == [2, 2, 3]
     netted = products.product_intelligence(rollups.net_of_repeats(valid, repeated))
     assert_same_rows(netted, products.product_intelligence(clean(spark, lines)))
+
+
+def test_family_revenue_compares_only_lines_with_a_repeated_hash(plans_of):
+    assert re.search(r"BroadcastHashJoin \[word#", plans_of("product_families"))

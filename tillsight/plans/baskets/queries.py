@@ -15,7 +15,7 @@ from tillsight.operators.baskets import (
     quick_pairs,
     rules,
 )
-from tillsight.plans.inputs import DEFAULTS, clean_lines, described_rules, publish, valid_lines
+from tillsight.plans.inputs import DEFAULTS, described_rules, netted_lines, publish, valid_lines
 from tillsight.settings import Settings
 
 
@@ -104,7 +104,7 @@ def product_families(
 ) -> DataFrame:
     """Groups of codes that rules link, directly or through others."""
     links = long_tail_pair_rules(spark, data_dir, settings)
-    return as_doubles(families.product_families(links, clean_lines(spark, data_dir, settings)))
+    return as_doubles(families.product_families(links, netted_lines(spark, data_dir, settings)))
 
 
 def customer_cross_sell_offers(
