@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, clean, line, raw
-from tillsight.operators import cleaning, layout, products, rollups
+from tillsight.operators import cleaning, layout, products, rollups, skew
 from tillsight.plans import inputs
 from tillsight.plans.catalog import jobs
 from tillsight.plans.loading import ingest
@@ -157,3 +157,12 @@ def test_a_crowded_bitmap_finds_exactly_the_repeated_lines(spark, monkeypatch):
 
 def test_family_revenue_compares_only_lines_with_a_repeated_hash(plans_of):
     assert re.search(r"BroadcastHashJoin \[word#", plans_of("product_families"))
+
+
+def test_lanes_from_a_sample_spread_a_hot_key_and_lose_no_row(spark):
+    rows = spark.range(200_000).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
+    hot = skew.sampled_hot_keys(rows, ["key"])
+    dealt = skew.deal(rows, ["key"], hot, by=["id"])
+    keys = skew.repeat_in_lanes(rows.select("key").distinct(), ["key"], hot)
+    assert dealt.filter("key = 0").select(skew.LANE).distinct().count() > 2
+    assert dealt.join(keys, ["key", skew.LANE]).count() == 200_000

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.exact import count_sum, money_sum, ratio
 from tillsight.operators import cleaning
 from tillsight.operators.reports import stack
-from tillsight.operators.skew import hot_keys, salted_join
+from tillsight.operators.skew import salted_join, sampled_hot_keys
 from tillsight.operators.timeline import as_of
 from tillsight.settings import CleaningSettings
 from tillsight.sources.schemas import RAW_LINE
@@ -34,7 +34,7 @@ def trace_cancellations(
     )
     known = lines.filter(cleaning.is_known_customer())
     concerned = materialize(cancellations.select(*_BOUGHT).distinct())
-    regulars = hot_keys(known.groupBy(*_BOUGHT).count(), _BOUGHT)
+    regulars = sampled_hot_keys(known, _BOUGHT)
     purchases = (
         salted_join(known, concerned, _BOUGHT, regulars, list(RAW_LINE), "left_semi")
         .groupBy(*_BOUGHT, "invoice_ts")
