@@ -166,3 +166,7 @@ def test_lanes_from_a_sample_spread_a_hot_key_and_lose_no_row(spark):
     keys = skew.repeat_in_lanes(rows.select("key").distinct(), ["key"], hot)
     assert dealt.filter("key = 0").select(skew.LANE).distinct().count() > 2
     assert dealt.join(keys, ["key", skew.LANE]).count() == 200_000
+
+
+def test_product_ranks_compare_only_lines_with_a_repeated_hash(plans_of):
+    assert re.search(r"BroadcastHashJoin \[word#", plans_of("product_performance"))

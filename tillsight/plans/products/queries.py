@@ -15,7 +15,7 @@ def product_performance(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """All products ranked by revenue, with units, orders, customers, price and revenue share."""
-    return as_doubles(products.product_performance(clean_lines(spark, data_dir, settings)))
+    return as_doubles(products.product_performance(netted_lines(spark, data_dir, settings)))
 
 
 def product_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
