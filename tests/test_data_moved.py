@@ -170,3 +170,7 @@ def test_lanes_from_a_sample_spread_a_hot_key_and_lose_no_row(spark):
 
 def test_product_ranks_compare_only_lines_with_a_repeated_hash(plans_of):
     assert re.search(r"BroadcastHashJoin \[word#", plans_of("product_performance"))
+
+
+def test_profit_by_country_compares_only_lines_with_a_repeated_hash(plans_of):
+    assert re.search(r"BroadcastHashJoin \[word#", plans_of("profit_by_country_month"))

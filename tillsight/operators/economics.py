@@ -13,6 +13,7 @@ from tillsight.functions.dates import year_month
 from tillsight.functions.exact import MONEY, RATIO, count_sum, exact, money_sum, percent, ratio
 from tillsight.operators.cleaning import is_known_customer
 from tillsight.operators.reports import side_by_side, stack
+from tillsight.operators.rollups import without_corrections
 from tillsight.settings import CostSettings
 from tillsight.sources.schemas import PRODUCT
 
@@ -86,7 +87,7 @@ def profit_by_country_month(lines: DataFrame, costs: CostSettings = DEFAULTS) ->
         return cells.cube(*cell).agg(level, *measures)
 
     def distinct(source: DataFrame, column: str, name: str) -> DataFrame:
-        values = source.select(*cell, column).distinct()
+        values = without_corrections(source).select(*cell, column).distinct()
         return at_all_levels(values, F.count_distinct(column).alias(name))
 
     # A cube copies its input once per level, so each figure is first reduced to the finest one.

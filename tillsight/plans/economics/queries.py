@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.functions.exact import as_doubles
 from tillsight.operators import economics, elasticity, whatif
 from tillsight.operators.products import product_totals
-from tillsight.plans.inputs import DEFAULTS, clean_lines, publish, valid_lines
+from tillsight.plans.inputs import DEFAULTS, clean_lines, netted_lines, publish, valid_lines
 from tillsight.settings import Settings
 from tillsight.sources.schemas import RAW_LINE
 from tillsight.sources.storage import materialize
@@ -44,7 +44,7 @@ def profit_by_country_month(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Revenue, orders and estimated profit by country and month, with subtotals and a total."""
-    lines = clean_lines(spark, data_dir, settings)
+    lines = netted_lines(spark, data_dir, settings)
     return as_doubles(economics.profit_by_country_month(lines, settings.costs))
 
 
