@@ -178,3 +178,7 @@ def test_profit_by_country_compares_only_lines_with_a_repeated_hash(plans_of):
 
 def test_the_cleaning_log_compares_only_lines_with_a_repeated_hash(plans_of):
     assert re.search(r"BroadcastHashJoin \[word#", plans_of("cleaning_log"))
+
+
+def test_the_quality_report_compares_only_lines_with_a_repeated_hash(plans_of):
+    assert re.search(r"BroadcastHashJoin \[word#", plans_of("quality_report"))
