@@ -182,3 +182,7 @@ def test_the_cleaning_log_compares_only_lines_with_a_repeated_hash(plans_of):
 
 def test_the_quality_report_compares_only_lines_with_a_repeated_hash(plans_of):
     assert re.search(r"BroadcastHashJoin \[word#", plans_of("quality_report"))
+
+
+def test_the_quarantine_compares_only_faulty_lines_and_those_with_a_repeated_hash(plans_of):
+    assert re.search(r"BroadcastHashJoin \[word#", plans_of("rejected_lines"))
