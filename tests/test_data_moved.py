@@ -186,3 +186,9 @@ def test_the_quality_report_compares_only_lines_with_a_repeated_hash(plans_of):
 
 def test_the_quarantine_compares_only_faulty_lines_and_those_with_a_repeated_hash(plans_of):
     assert re.search(r"BroadcastHashJoin \[word#", plans_of("rejected_lines"))
+
+
+def test_daily_demand_is_added_up_in_the_shuffle_that_removes_repeats(plans_of):
+    plans = plans_of("reorder_policy_backtest")
+    assert plans.count("Exchange rangepartitioning") == 1
+    assert shuffles_by(plans, "date") == shuffles_by(plans, "unit_price") == 0

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.functions.exact import as_doubles
 from tillsight.operators import inventory, reconciliation, reordering
-from tillsight.plans.inputs import DEFAULTS, clean_lines, counted_stock, publish
+from tillsight.plans.inputs import DEFAULTS, clean_lines, clean_lines_by, counted_stock, publish
 from tillsight.settings import Settings
 from tillsight.sources.schemas import PRODUCT
 from tillsight.sources.tables import read_table
@@ -75,7 +75,7 @@ def reorder_policy_backtest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Where each product's stock and reorder policy would have run out against its real sales."""
-    lines = clean_lines(spark, data_dir, settings)
+    lines = clean_lines_by(spark, data_dir, settings, "stock_code", "date")
     return reordering.reorder_policy_backtest(lines, settings.inventory)
 
 
