@@ -192,3 +192,7 @@ def test_daily_demand_is_added_up_in_the_shuffle_that_removes_repeats(plans_of):
     plans = plans_of("reorder_policy_backtest")
     assert plans.count("Exchange rangepartitioning") == 1
     assert shuffles_by(plans, "date") == shuffles_by(plans, "unit_price") == 0
+
+
+def test_sales_before_every_count_are_left_at_the_scan(plans_of):
+    assert re.search(r"Filter .*invoice_ts#\d+ > \d{4}-", plans_of("stock_reconciliation"))

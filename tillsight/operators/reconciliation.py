@@ -29,7 +29,10 @@ def reconcile_stock(lines: DataFrame, counts: DataFrame) -> DataFrame:
     the sales reached the counted stock, or the time of the count if it found none.
     """
     standing = materialize(standing_counts(counts))
-    sales = lines.groupBy("stock_code", F.col("invoice_ts").alias("at")).agg(
+    # Sales up to the earliest count belong to no count, so they need not be followed in time.
+    earliest = standing.agg(F.min("counted_at").cast("string")).first()[0]
+    counted = lines.filter(F.col("invoice_ts") > F.lit(earliest).cast("timestamp_ntz"))
+    sales = counted.groupBy("stock_code", F.col("invoice_ts").alias("at")).agg(
         F.sum("quantity").alias("quantity")
     )
     marks = standing.selectExpr("stock_code", "counted_at AS at", "on_hand_units")
