@@ -196,3 +196,7 @@ def test_daily_demand_is_added_up_in_the_shuffle_that_removes_repeats(plans_of):
 
 def test_sales_before_every_count_are_left_at_the_scan(plans_of):
     assert re.search(r"Filter .*invoice_ts#\d+ > \d{4}-", plans_of("stock_reconciliation"))
+
+
+def test_the_inventory_table_shuffles_a_row_per_product_not_per_day(plans_of):
+    assert shuffles_by(plans_of("daily_demand"), "description", "date") == 0
