@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import assert_same_rows, clean, line, raw
 from tillsight.operators import cleaning, layout, products, rollups, skew
+from tillsight.operators.findings import Findings
 from tillsight.plans import inputs
 from tillsight.plans.catalog import jobs
 from tillsight.plans.loading import ingest
@@ -200,3 +201,8 @@ def test_sales_before_every_count_are_left_at_the_scan(plans_of):
 
 def test_the_inventory_table_shuffles_a_row_per_product_not_per_day(plans_of):
     assert shuffles_by(plans_of("daily_demand"), "description", "date") == 0
+
+
+def test_findings_from_raw_lines_count_each_visit_without_its_repeats(spark):
+    found = Findings.from_raw(raw(spark, REPEATS))
+    assert_same_rows(found.visits, rollups.visits(clean(spark, REPEATS)))
