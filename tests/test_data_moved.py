@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_same_rows, clean, line, raw
 from tillsight.operators import cleaning, layout, products, rollups, skew
 from tillsight.operators.findings import Findings
+from tillsight.operators.forecasting.series import weekly_series
 from tillsight.plans import inputs
 from tillsight.plans.catalog import jobs
 from tillsight.plans.loading import ingest
@@ -206,3 +207,8 @@ def test_the_inventory_table_shuffles_a_row_per_product_not_per_day(plans_of):
 def test_findings_from_raw_lines_count_each_visit_without_its_repeats(spark):
     found = Findings.from_raw(raw(spark, REPEATS))
     assert_same_rows(found.visits, rollups.visits(clean(spark, REPEATS)))
+
+
+def test_weekly_series_need_no_copy_by_product_and_day(spark):
+    found = Findings.from_raw(raw(spark, REPEATS))
+    assert_same_rows(weekly_series(found.lines), weekly_series(clean(spark, REPEATS)))
