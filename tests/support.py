@@ -111,6 +111,23 @@ def sql_records(data_dir, name):
         return database.sql(statements.statement(name)).to_arrow_table().to_pylist()
 
 
+def shuffled_bytes(result):
+    """Run a plan, and add up what its shuffles wrote."""
+
+    def written(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own, children = node.metrics().get("shuffleBytesWritten"), node.children()
+        below = sum(written(children.apply(at)) for at in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    return written(execution.executedPlan())
+
+
 def run_all(actions: Mapping[str, Callable]) -> dict[str, Future]:
     """Run many small Spark jobs side by side; each failure is raised by its own result."""
     with ThreadPoolExecutor(max_workers=os.cpu_count()) as pool:

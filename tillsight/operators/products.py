@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tillsight.functions.dates import months_before, whole_days
 from tillsight.functions.exact import exact, money_sum, percent, ratio, round_ratio
 from tillsight.operators.id_sets import id_sets, set_sizes
-from tillsight.operators.layout import ORDER_ITEM, in_ranges, with_order_marks
+from tillsight.operators.layout import ORDER_ITEM, distinct_in_ranges, in_ranges, with_order_marks
 from tillsight.operators.ranking import rank, top_per_group
-from tillsight.operators.reports import distinct_counts, side_by_side
+from tillsight.operators.reports import side_by_side
 from tillsight.operators.rollups import line_count, without_corrections
 from tillsight.sources.schemas import PRODUCT
 
@@ -190,11 +190,11 @@ def _product_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Sums and three distinct counts. Only the sums need whole lines, and no line is copied."""
     price = ratio(F.sum("unit_price"), line_count(lines)).alias("avg_unit_price")
     bought = without_corrections(lines).select(*PRODUCT, "customer_id")
-    buyers = in_ranges(bought, ["stock_code", "customer_id"])
+    buyers = distinct_in_ranges(bought).groupBy(*PRODUCT)
     return side_by_side(
         product_totals(lines, price, *_time_on_sale()),
         orders,
-        *distinct_counts(buyers, PRODUCT, n_customers="customer_id"),
+        buyers.agg(F.count("customer_id").alias("n_customers")),
         by=PRODUCT,
     )
 
