@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.operators.layout import range_count
+from tillsight.operators.parcels import distinct_values
 from tillsight.operators.reports import stack
 from tillsight.operators.skew import hot_keys, salted_join
 from tillsight.session import run_together
@@ -98,9 +101,10 @@ def _size_class(size: Column) -> Column:
 
 
 def _as_arrays(entries: DataFrame) -> DataFrame:
-    invoices = entries.groupBy(*BASKET).agg(F.collect_set("item").alias("items"))
+    invoices = distinct_values(entries, partial(range_count, entries.sparkSession), "items")
     size = F.size("items")
-    return materialize(invoices.filter(size >= 2).select("*", _size_class(size)))
+    baskets = invoices.filter(size >= 2).select("*", _size_class(size))
+    return materialize(baskets, compression="zstd")
 
 
 def _as_rows(entries: DataFrame) -> DataFrame:
