@@ -1,6 +1,7 @@
 """Planning reports, ranked exports and refreshed recommendations, as they lie on disk."""
 
 import csv
+import gzip
 import json
 from collections import defaultdict
 from functools import partial
@@ -11,6 +12,7 @@ from tests import awkward
 from tests.support import assert_same_rows, data_folder, published, records, sql_records
 from tillsight.operators import recommendations
 from tillsight.plans.actions.queries import refresh_recommendations
+from tillsight.plans.reports import queries
 from tillsight.plans.reports.queries import planning_reports_run, ranked_table_exports
 from tillsight.settings import Settings
 from tillsight.sources.profile_schema import load_recommendations
@@ -55,6 +57,18 @@ def test_every_report_is_listed_with_the_entries_of_its_sources(planning, awkwar
     assert_same_rows([{**row, "notes": len(row["notes"])} for row in planning[0]], expected)
 
 
+def test_reports_on_a_long_history_are_gzipped_unchanged(
+    spark, planning, awkward_data, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(queries, "PLAIN_REPORT_LINES", 10)
+    listed = planning_reports_run(spark, awkward_data, Settings(output_dir=str(tmp_path)))
+    assert_same_rows(listed, planning[0])
+    assert {file.suffix for file in tmp_path.rglob("part-*")} == {".gz"}
+    files = published(spark, tmp_path / "reports")["forecast.json"].glob("part-*")
+    texts = (text for file in files for text in gzip.decompress(file.read_bytes()).splitlines())
+    assert_same_rows(map(json.loads, texts), planning[1]("forecast"))
+
+
 def test_plans_explain_their_levers_and_hold_no_infinite_target(planning):
     plans = {plan["target_id"]: plan for plan in planning[1]("profit_plan")}
     assert [plans[n]["target_profit"] for n in range(4)] == [None, None, None, -5]

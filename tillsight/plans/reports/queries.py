@@ -22,6 +22,9 @@ from tillsight.sources.runs import publishing
 from tillsight.sources.storage import materialize
 from tillsight.sources.tables import read_table
 
+# Forecasts hold every week of every code, so as plain JSON the reports outgrow the sales history.
+PLAIN_REPORT_LINES = 1 << 20
+
 
 def planning_reports_run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -41,7 +44,8 @@ def planning_reports_run(
         "watchlist": lambda: planning.watchlist_reports(found.stock),
     }
     folder = f"{output_folder(spark, settings)}/reports"
-    saved = _save_together(spark, reports, as_documents, folder, "json")
+    compression = "gzip" if found.lines.count() > PLAIN_REPORT_LINES else None
+    saved = _save_together(spark, reports, as_documents, folder, "json", compression)
     n_weeks = F.size("history") + F.size("forecast")
     contents = {
         "scenario": ("scenario_id", F.lit(1), F.col("delta.profit")),
@@ -94,9 +98,10 @@ def _save_together(
     finish: Callable[[DataFrame], DataFrame],
     folder: str,
     file_format: str,
+    compression: str | None = None,
 ) -> dict[str, DataFrame]:
     def stage(name: str) -> None:
-        publication.stage(finish(builders[name]()), name, file_format)
+        publication.stage(finish(builders[name]()), name, file_format, compression=compression)
 
     with publishing(spark, folder) as publication:
         run_together(spark, *(partial(stage, name) for name in builders))
