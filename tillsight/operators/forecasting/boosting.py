@@ -1,25 +1,20 @@
-"""Gradient-boosted trees on calendar and lag features, one MLlib model for all series.
+"""Gradient-boosted trees on calendar and lag features, one model for all series.
 
 Each series is divided by the mean of its own training weeks, so small and large sellers teach the
 same shapes, and a short series profits from the others.
 """
 
-from __future__ import annotations
-
-from collections.abc import Callable
-
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.operators.forecasting.models import last_values
+from tillsight.operators.forecasting import trees
 from tillsight.operators.forecasting.series import (
     LAGS,
     calendar_features,
     training_size,
     usable_lags,
-    with_calendar_features,
     with_lag_features,
 )
 from tillsight.operators.reports import stack
@@ -32,8 +27,6 @@ DEFAULTS = ForecastSettings()
 # Trees cannot take nulls. Scaled revenue is positive, so they can split this value off.
 _NO_LAG = -1.0
 
-Predictor = Callable[[DataFrame], DataFrame]
-
 
 def boosted_forecast(series: DataFrame, settings: ForecastSettings = DEFAULTS) -> DataFrame:
     """Predictions for each series' held-out weeks, beside the truth, and for its coming weeks."""
@@ -50,68 +43,79 @@ def boosted_forecast(series: DataFrame, settings: ForecastSettings = DEFAULTS) -
             .withColumn("scale", F.avg(F.when(learnt_from, F.col("revenue"))).over(whole_series))
         )
     )
-    predict = _train(rows.filter("is_training"), settings)
-    held_out = predict(rows.filter(~F.col("is_training") & (n_weeks > 1))).select(
+    model = _train(rows.filter("is_training"), settings)
+    held_out = rows.filter(~F.col("is_training") & (n_weeks > 1)).select(
         "series_key",
         "week_start",
         "t",
         F.lit("holdout").alias("kind"),
         F.col("revenue").alias("actual"),
-        "predicted",
+        _path(model, 1)[0].alias("predicted"),
     )
-    coming = _walk_forward(rows.filter(F.col("t") == n_weeks - 1), predict, settings.horizon_weeks)
+    coming = _walk_forward(rows.filter(F.col("t") == n_weeks - 1), model, settings.horizon_weeks)
     return stack(held_out, coming.withColumn("kind", F.lit("forecast")))
 
 
-def _with_inputs(rows: DataFrame) -> DataFrame:
-    scaled = {
-        f"scaled_{lag}": F.coalesce(F.try_divide(lag, "scale"), F.lit(_NO_LAG)) for lag in LAGS
-    }
-    names = ["t", *calendar_features(F.col("week_start")), *scaled]
-    described = with_calendar_features(rows).withColumns(scaled)
-    return VectorAssembler(inputCols=names, outputCol="features").transform(described)
+def _time_features(ahead: int = 0) -> dict[str, Column]:
+    """The features that are known in advance, of the week so many after each row's."""
+    features = {"t": F.col("t") + ahead, **calendar_features(F.col("week_start") + 7 * ahead)}
+    return {name: value.cast("double") for name, value in features.items()}
 
 
-def _train(rows: DataFrame, settings: ForecastSettings) -> Predictor:
-    """Fit the trees, and return a function that adds ``predicted`` to rows with lags."""
-    if rows.isEmpty():
-        return lambda weeks: weeks.withColumn("predicted", F.col("scale"))
-    # MLlib draws its split points partition by partition, so the layout must not be left to chance.
+def _train(rows: DataFrame, settings: ForecastSettings) -> trees.BoostedTrees | None:
+    """Fit the trees to stored rows with lags, if there are any."""
+    n_rows = rows.count()
+    if not n_rows:
+        return None
+    scaled = {lag: F.coalesce(F.try_divide(lag, "scale"), F.lit(_NO_LAG)) for lag in LAGS}
+    features = [value.alias(name) for name, value in (_time_features() | scaled).items()]
+    # The edges of the bins are drawn partition by partition, so the layout must be fixed.
     tasks = settings.boosted_partitions or fixed_partitions(rows.sparkSession)
-    spread = rows.repartition(tasks, "series_key")
-    arranged = spread.sortWithinPartitions("series_key", "t")
-    trees = GBTRegressor(
-        maxIter=settings.boosted_trees, maxDepth=settings.boosted_depth, seed=settings.boosted_seed
-    )
+    arranged = rows.repartition(tasks, "series_key").sortWithinPartitions("series_key", "t")
+    edges = trees.bin_edges(arranged.select(*features), n_rows, settings.boosted_seed)
     label = F.coalesce(F.try_divide("revenue", "scale"), F.lit(0.0)).alias("label")
-    model = trees.fit(_with_inputs(arranged).select("features", label))
-
-    def predict(weeks: DataFrame) -> DataFrame:
-        share = F.when(F.col("n_weeks") > 1, F.greatest("prediction", F.lit(0.0))).otherwise(1.0)
-        predicted = (share * F.col("scale")).alias("predicted")
-        return model.transform(_with_inputs(weeks)).select(*weeks.columns, predicted)
-
-    return predict
-
-
-def _walk_forward(last_weeks: DataFrame, predict: Predictor, horizon: int) -> DataFrame:
-    """Predict week after week, each prediction becoming the next lag. No step shuffles."""
-    known = F.array(*reversed(LAGS), "revenue").alias("values")
-    state = last_weeks.select("series_key", "n_weeks", "scale", "week_start", "t", known)
+    labelled = rows.select(*features, label)
+    return trees.fit(labelled, edges, settings.boosted_trees, settings.boosted_depth)
+
+
+def _path(model: trees.BoostedTrees | None, n_steps: int) -> Column:
+    """Predictions from each row's week on, each becoming the next lag. No step shuffles."""
+    level = F.array_repeat("scale", n_steps)
+    if model is None:
+        return level
+
+    @F.arrow_udf("array<double>")
+    def walk(times: pa.Array, earlier: pa.Array, scales: pa.Array) -> pa.Array:
+        scale = scales.to_numpy(zero_copy_only=False)
+        lags = earlier.flatten().to_numpy(zero_copy_only=False).reshape(len(scale), -1).T
+        usable = ~np.isnan(lags) & (scale != 0)
+        path = np.empty((len(scale), n_steps))
+        known = times.flatten().to_numpy().reshape(*path.shape, -1)
+        for step in range(n_steps):
+            scaled = np.divide(lags, scale, out=np.full(lags.shape, _NO_LAG), where=usable)
+            path[:, step] = model.predict([*known[:, step].T, *scaled]).clip(0) * scale
+            lags = np.vstack([path[:, step], lags[:-1]])
+        return pa.ListArray.from_arrays(np.arange(len(path) + 1) * n_steps, path.ravel())
+
+    times = (value for ahead in range(n_steps) for value in _time_features(ahead).values())
+    walked = walk(F.array(*times), F.array(*LAGS), "scale")
+    return F.when(F.col("n_weeks") > 1, walked).otherwise(level)
+
+
+def _walk_forward(
+    last_weeks: DataFrame, model: trees.BoostedTrees | None, horizon: int
+) -> DataFrame:
+    """A row for each of the weeks that follow a series' last one."""
     lags = {
-        name: F.when(usable_lags(F.col("n_weeks")) >= back, F.element_at("values", -back))
-        for back, name in enumerate(LAGS, start=1)
+        name: F.when(usable_lags(F.col("n_weeks")) >= back, F.col(newer))
+        for back, (name, newer) in enumerate(zip(LAGS, ("revenue", *LAGS)), start=1)
     }
     one_week_on = {"week_start": F.col("week_start") + 7, "t": F.col("t") + 1, **lags}
-    for _ in range(horizon):
-        extended = F.array_append("values", F.col("predicted"))
-        predicted = predict(state.withColumns(one_week_on))
-        state = predicted.withColumn("values", extended).select(*state.columns)
-    newest_first = F.reverse(last_values(F.col("values"), horizon))
-    steps = state.select("*", F.posexplode(newest_first).alias("back", "predicted"))
+    paths = last_weeks.withColumns(one_week_on).withColumn("path", _path(model, horizon))
+    steps = paths.select("*", F.posexplode_outer("path").alias("ahead", "predicted"))
     return steps.select(
         "series_key",
-        (F.col("week_start") - F.col("back") * 7).alias("week_start"),
-        (F.col("t") - F.col("back")).alias("t"),
+        (F.col("week_start") + F.col("ahead") * 7).alias("week_start"),
+        (F.col("t") + F.col("ahead")).alias("t"),
         "predicted",
     )

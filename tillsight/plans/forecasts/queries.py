@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators.forecasting import boosting, models, selection, series
-from tillsight.plans.inputs import DEFAULTS, clean_lines, output_folder
+from tillsight.plans.inputs import DEFAULTS, clean_lines, netted_lines, output_folder
 from tillsight.settings import Settings
 from tillsight.sources.runs import publish_table
 
 
 def weekly_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The weekly revenue of the whole business and of every code."""
-    return series.weekly_series(clean_lines(spark, data_dir, settings))
+    return series.weekly_series(netted_lines(spark, data_dir, settings))
 
 
 def calendar_features(
